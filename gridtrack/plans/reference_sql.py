@@ -1,0 +1,12 @@
+"""Reference SQL of the jobs, for DuckDB over the landed tables as views.
+
+Each constant states independently what a job returns; the tests run it next
+to the Spark job and compare the rows.
+"""
+
+from __future__ import annotations
+
+
+def reference_sql() -> dict[str, str]:
+    """Reference SQL by job name."""
+    return {}
