@@ -1,12 +1,523 @@
-"""Reference SQL of the jobs, for DuckDB over the landed tables as views.
+"""Reference SQL of the jobs, for DuckDB over the landed tables registered as views.
 
-Each constant states independently what a job returns; the tests run it next
-to the Spark job and compare the rows.
+Each constant states what a job returns, written independently of the Spark
+code (long-form unpivots, plain joins, window functions); the tests run both
+and compare rows. Jobs that keep state or stream return the same rows as a
+stateless job, so they share its SQL. Approximate jobs have none.
+
+The constants are built from common table expressions defined once here:
+``STATISTICS_CELLS`` (the long form of the statistics files),
+``ECONTROL_MONTHLY``, ``VALUE_ROWS`` (one row per JSON value row),
+``WIDE_ROWS`` (stacked hourly rows of both feeds) and ``UNIT_ENERGY``.
 """
 
 from __future__ import annotations
 
+# White-space trim, first-comma-to-dot number and year-month-day date rules.
+_TRIM = "regexp_replace({x}, '^\\s+|\\s+$', '', 'g')"
+_NUMBER_RE = "^[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?$"
+
+
+def _number(x: str) -> str:
+    s = f"regexp_replace({_TRIM.format(x=x)}, ',', '.')"
+    return f"(CASE WHEN regexp_matches({s}, '{_NUMBER_RE}') THEN TRY_CAST({s} AS DOUBLE) END)"
+
+
+def _date(x: str) -> str:
+    s = _TRIM.format(x=x)
+    pats = [
+        "^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})$",
+        "^([0-9]{4})/([0-9]{1,2})/([0-9]{1,2})$",
+        "^([0-9]{4})\\.([0-9]{1,2})\\.([0-9]{1,2})$",
+        "^([0-9]{4})([0-9]{2})([0-9]{2})$",
+    ]
+
+    def part(i: int) -> str:
+        return "coalesce(" + ", ".join(f"NULLIF(regexp_extract({s}, '{p}', {i}), '')" for p in pats) + ")"
+
+    return (
+        f"TRY_CAST(printf('%04d-%02d-%02d', TRY_CAST({part(1)} AS INT), TRY_CAST({part(2)} AS INT), "
+        f"TRY_CAST({part(3)} AS INT)) AS DATE)"
+    )
+
+
+def _day_time(df: str, tf: str) -> str:
+    d = "^([0-9]{1,2})\\.([0-9]{1,2})\\.([0-9]{4})$"
+    t = "^([0-9]{1,2}):([0-9]{2})$"
+    h = f"TRY_CAST(NULLIF(regexp_extract({tf}, '{t}', 1), '') AS INT)"
+    mi = f"TRY_CAST(NULLIF(regexp_extract({tf}, '{t}', 2), '') AS INT)"
+    parts = [f"TRY_CAST(NULLIF(regexp_extract({df}, '{d}', {i}), '') AS INT)" for i in (3, 2, 1)]
+    return (
+        f"(CASE WHEN {h} <= 23 AND {mi} <= 59 THEN TRY_CAST(printf('%04d-%02d-%02d %02d:%02d:00', "
+        f"{parts[0]}, {parts[1]}, {parts[2]}, {h}, {mi}) AS TIMESTAMP) END)"
+    )
+
+
+_CELLS = f"list_transform(string_split(line, ';'), lambda c: {_TRIM.format(x='c')})"
+
+STATISTICS_CELLS_CTE = f"""
+header_lines AS (
+  SELECT coalesce(a.file_name, b.file_name) AS file_name, coalesce(a.cells, []) AS a, coalesce(b.cells, []) AS b
+  FROM (SELECT file_name, {_CELLS} AS cells FROM statistics_lines WHERE line_no = 5) a
+  FULL JOIN (SELECT file_name, {_CELLS} AS cells FROM statistics_lines WHERE line_no = 6) b USING (file_name)
+),
+header_positions AS (
+  SELECT file_name, a, b, unnest(range(1, greatest(len(a), len(b)) + 1)) AS pos FROM header_lines
+),
+header AS (
+  SELECT file_name, pos, coalesce(a[pos], '') || coalesce(b[pos], '') AS column_name FROM header_positions
+  QUALIFY row_number() OVER (PARTITION BY file_name, coalesce(a[pos], '') || coalesce(b[pos], '') ORDER BY pos) = 1
+),
+data_lines AS (
+  SELECT file_name, line_no, {_CELLS} AS cells FROM statistics_lines
+  WHERE line_no >= 14 AND {_TRIM.format(x='line')} <> ''
+),
+statistics_cells AS (
+  SELECT d.file_name, CAST(d.line_no AS INT) AS line_no, h.column_name, d.cells[h.pos] AS cell
+  FROM data_lines d JOIN header h USING (file_name)
+)"""
+
+ECONTROL_MONTHLY_CTE = STATISTICS_CELLS_CTE + f""",
+statistics_wide AS (
+  SELECT file_name, line_no,
+    max(CASE WHEN column_name = 'Gliederung1Gliederung2' THEN cell END) AS month_cell,
+    max(CASE WHEN column_name = 'Hydr_' THEN cell END) AS hydr,
+    max(CASE WHEN column_name = 'KalBioFe' THEN cell END) AS biofe,
+    max(CASE WHEN column_name = 'KalBioG' THEN cell END) AS biog,
+    max(CASE WHEN column_name = 'PV_' THEN cell END) AS pv,
+    max(CASE WHEN column_name = 'WindWind' THEN cell END) AS wind
+  FROM statistics_cells GROUP BY file_name, line_no
+),
+statistics_parsed AS (
+  SELECT file_name, line_no, {_date('month_cell')} AS month, {_number('hydr')} AS hydr, {_number('biofe')} AS biofe,
+    {_number('biog')} AS biog, {_number('pv')} AS pv, {_number('wind')} AS wind
+  FROM statistics_wide
+),
+statistics_long AS (
+  SELECT file_name, month, 'Biomasse' AS technology, biofe + biog AS value FROM statistics_parsed WHERE month IS NOT NULL
+  UNION ALL SELECT file_name, month, 'Wasserkraft', hydr FROM statistics_parsed WHERE month IS NOT NULL
+  UNION ALL SELECT file_name, month, 'PV', pv FROM statistics_parsed WHERE month IS NOT NULL
+  UNION ALL SELECT file_name, month, 'Wind', wind FROM statistics_parsed WHERE month IS NOT NULL
+),
+econtrol_monthly AS (
+  SELECT file_name, month, technology, CASE WHEN count(value) = count(*) THEN sum(value) END AS value
+  FROM statistics_long GROUP BY file_name, month, technology
+)"""
+
+_TARGET_CTE = """,
+series AS (SELECT DISTINCT {keys} FROM {monthly}),
+baseline AS (
+  SELECT {keys}, technology, coalesce(sum(value), 0) {scale} AS baseline
+  FROM {monthly} WHERE month >= DATE '2020-01-01' AND month < DATE '2021-01-01' GROUP BY {keys}, technology
+),
+span AS (SELECT i, CAST(DATE '2020-01-01' + to_months(CAST(i AS INT)) AS DATE) AS month FROM range(0, 132) r(i)),
+target_rows AS (
+  SELECT s.{keys}, span.month, t.technology, 'Ziel' AS series_type,
+    b.baseline + t.increment_twh * span.i / 131.0 AS value
+  FROM series s CROSS JOIN technology_targets t
+  LEFT JOIN baseline b ON b.{keys} = s.{keys} AND b.technology = t.technology
+  CROSS JOIN span
+),
+actual_rows AS (
+  SELECT {keys}, month, technology, 'Realisiert' AS series_type,
+    CASE WHEN count(value) OVER w = 12 THEN sum(value) OVER w END {scale} AS value
+  FROM {monthly}
+  WINDOW w AS (PARTITION BY {keys}, technology ORDER BY month ROWS BETWEEN 11 PRECEDING AND CURRENT ROW)
+)"""
+
+_LATEST_FILE_CTE = """,
+region_files AS (
+  SELECT DISTINCT file_name, regexp_extract(file_name, '^el_dataset_mn_(.+)_([0-9]{6})\\.csv$', 2) AS release
+  FROM statistics_lines WHERE regexp_extract(file_name, '^el_dataset_mn_(.+)_([0-9]{6})\\.csv$', 1) = 'r00000'
+),
+latest_file AS (SELECT file_name FROM region_files ORDER BY release DESC LIMIT 1),
+file_monthly AS (SELECT * FROM econtrol_monthly WHERE file_name IN (SELECT file_name FROM latest_file))"""
+
+VALUE_ROWS_CTE = f"""
+parsed_responses AS (
+  SELECT response_id, zone, feed, day, json_extract(body, '$.ResponseData.ValueRows[*]') AS vrs
+  FROM grid_responses WHERE body IS NOT NULL AND json_valid(body)
+),
+raw_rows AS (
+  SELECT response_id, zone, feed, day, unnest(vrs) AS vr, unnest(generate_series(1, len(vrs))) AS row_no
+  FROM parsed_responses
+),
+value_rows AS (
+  SELECT response_id, CAST(row_no AS INT) AS row_no, zone, feed, day,
+    json_extract_string(vr, '$.DF') AS df, json_extract_string(vr, '$.TF') AS tf,
+    CAST(coalesce(len(json_extract(vr, '$.V[*]')), 0) AS INT) AS n_values,
+    list_transform(coalesce(json_extract(vr, '$.V[*]'), []),
+      lambda o: TRY_CAST(json_extract_string(o, '$."' || json_keys(o)[1] || '"') AS DOUBLE)) AS vals,
+    {_day_time("json_extract_string(vr, '$.DF')", "json_extract_string(vr, '$.TF')")} AS datetime
+  FROM raw_rows
+)"""
+
+_REALIZED = ["wind", "pv", "biomasse", "gas", "kohle", "oel", "geothermie", "pumpspeicher", "laufwasserkraft",
+             "speicher", "sonstige_erneuerbare", "muell", "andere"]
+_REALIZED_FUELS = ["Wind", "PV", "Biomasse", "Gas", "Kohle", "Oel", "Geothermie", "Pumpspeicher", "Laufwasserkraft",
+                   "Speicher", "Sonstige Erneuerbare", "Muell", "Andere"]
+_FORECAST = ["gesamt", "wind", "pv"]
+_FORECAST_FUELS = ["Gesamt", "Wind", "PV"]
+_ALL = ["gesamt"] + _REALIZED
+
+
+def _wide_column(name: str) -> str:
+    r = f"CASE WHEN feed = 'realized' THEN vals[{_REALIZED.index(name) + 1}] END" if name in _REALIZED else None
+    f = f"CASE WHEN feed = 'forecast' THEN vals[{_FORECAST.index(name) + 1}] END" if name in _FORECAST else None
+    if r and f:
+        return f"coalesce({r}, {f}) AS {name}"
+    return f"{r or f} AS {name}"
+
+
+WIDE_ROWS_CTE = VALUE_ROWS_CTE + """,
+wide_rows AS (
+  SELECT response_id, row_no, zone, feed, day, datetime, """ + ", ".join(_wide_column(c) for c in _ALL) + """
+  FROM value_rows
+  WHERE (feed = 'realized' AND n_values = 13) OR (feed = 'forecast' AND n_values = 3)
+)"""
+
+_LONG = " UNION ALL ".join(
+    [f"SELECT response_id, row_no, zone, feed, datetime, '{fu}' AS fuel, {c} AS value FROM wide_rows WHERE feed = 'realized'"
+     for fu, c in zip(_REALIZED_FUELS, _REALIZED)]
+    + [f"SELECT response_id, row_no, zone, feed, datetime, '{fu}' AS fuel, {c} AS value FROM wide_rows WHERE feed = 'forecast'"
+       for fu, c in zip(_FORECAST_FUELS, _FORECAST)]
+)
+_RECODE = ("CASE WHEN fuel IN ('Laufwasserkraft', 'Speicher', 'Pumpspeicher') THEN 'Wasserkraft' "
+           "WHEN fuel IN ('Sonstige Erneuerbare', 'Muell', 'Andere') THEN 'Biomasse' ELSE fuel END")
+
+LONG_FUELS_CTE = WIDE_ROWS_CTE + f""",
+long_fuels AS ({_LONG}),
+long_technologies AS (SELECT *, {_RECODE} AS technology FROM long_fuels),
+hourly_lenient AS (
+  SELECT zone, feed, datetime, technology, coalesce(sum(value), 0) AS value
+  FROM long_technologies GROUP BY zone, feed, datetime, technology
+),
+monthly_rollup AS (
+  SELECT zone, feed, CAST(date_trunc('month', datetime) AS DATE) AS month, technology, sum(value) AS value
+  FROM hourly_lenient WHERE datetime IS NOT NULL GROUP BY ALL
+),
+apg_monthly AS (
+  SELECT zone, CAST(date_trunc('month', datetime) AS DATE) AS month, technology,
+    CASE WHEN sum(value) <> 0 THEN sum(value) / 1000000.0 END AS value
+  FROM long_technologies
+  WHERE datetime IS NOT NULL AND ((feed = 'realized' AND technology IN ('Biomasse', 'Wasserkraft', 'Wind'))
+    OR (feed = 'forecast' AND technology = 'PV'))
+  GROUP BY ALL
+)"""
+
+_RECODE_TYPE = ("CASE WHEN starts_with(production_type, 'Hydro') THEN 'Wasserkraft' WHEN production_type = 'Solar' THEN 'PV' "
+                "WHEN production_type = 'Wind Onshore' THEN 'Wind' WHEN production_type = 'Biomass' THEN 'Biomasse' "
+                "ELSE production_type END")
+
+UNIT_ENERGY_CTE = f"""
+unit_energy AS (
+  SELECT CAST(date_trunc('month', date_time) AS DATE) AS month, area_name, production_type,
+    CASE WHEN count(actual_generation_output) = count(*) THEN sum(actual_generation_output) / 4.0 END AS energy_mwh
+  FROM unit_generation GROUP BY ALL
+),
+unit_technology AS (
+  SELECT month, area_name, {_RECODE_TYPE} AS technology,
+    CASE WHEN count(energy_mwh) = count(*) THEN sum(energy_mwh) END AS energy_mwh
+  FROM unit_energy GROUP BY ALL
+),
+area_rolling AS (
+  SELECT area_name, month, technology, 'Realisiert entso-e' AS series_type,
+    CASE WHEN count(v) OVER w = 12 THEN sum(v) OVER w END AS value
+  FROM (SELECT area_name, month, technology, energy_mwh / 1000000.0 AS v FROM unit_technology
+        WHERE technology IN ('Biomasse', 'Wasserkraft', 'PV', 'Wind'))
+  WINDOW w AS (PARTITION BY area_name, technology ORDER BY month ROWS BETWEEN 11 PRECEDING AND CURRENT ROW)
+)"""
+
+_FUELS = ", ".join(_REALIZED)
+
+# --- Statistics files -----------------------------------------------------
+
+SCAN_MULTIHEADER_CSV = f"WITH {STATISTICS_CELLS_CTE} SELECT file_name, line_no, column_name, cell FROM statistics_cells"
+PARSE_NUMBER = (f"WITH {STATISTICS_CELLS_CTE} SELECT file_name, line_no, column_name, cell, {_number('cell')} AS number "
+                "FROM statistics_cells WHERE column_name <> 'Gliederung1Gliederung2'")
+PARSE_DATE = (f"WITH {STATISTICS_CELLS_CTE} SELECT file_name, line_no, cell, {_date('cell')} AS month "
+              "FROM statistics_cells WHERE column_name = 'Gliederung1Gliederung2'")
+RECODE_ECONTROL = (f"WITH {STATISTICS_CELLS_CTE} SELECT file_name, line_no, column_name, "
+                   "CASE WHEN starts_with(column_name, 'Kal') THEN 'Biomasse' WHEN column_name = 'Hydr_' THEN 'Wasserkraft' "
+                   "WHEN column_name = 'PV_' THEN 'PV' ELSE 'Wind' END AS technology, cell FROM statistics_cells "
+                   "WHERE column_name IN ('Hydr_', 'KalBioFe', 'KalBioG', 'WindWind', 'PV_')")
+ECONTROL_MONTHLY = f"WITH {ECONTROL_MONTHLY_CTE} SELECT * FROM econtrol_monthly"
+MWH_TO_TWH = (f"WITH {ECONTROL_MONTHLY_CTE} SELECT file_name, month, technology, value / 1000000.0 AS value_twh "
+              "FROM econtrol_monthly")
+ANNUAL_TOTALS = (f"WITH {ECONTROL_MONTHLY_CTE} SELECT file_name, CAST(year(month) AS INT) AS year, technology, "
+                 "coalesce(sum(value), 0) AS value FROM econtrol_monthly GROUP BY ALL")
+BASELINE_YEAR = (f"WITH {ECONTROL_MONTHLY_CTE} SELECT file_name, CAST(year(month) AS INT) AS year, technology, "
+                 "coalesce(sum(value), 0) / 1000000.0 AS value FROM econtrol_monthly WHERE year(month) = 2020 GROUP BY ALL")
+_JOIN_TARGETS = f"""WITH {ECONTROL_MONTHLY_CTE},
+baseline AS (
+  SELECT file_name, technology, coalesce(sum(value), 0) / 1000000.0 AS baseline_twh
+  FROM econtrol_monthly WHERE year(month) = 2020 GROUP BY ALL
+),
+grid AS (SELECT f.file_name, t.technology, t.increment_twh FROM (SELECT DISTINCT file_name FROM econtrol_monthly) f
+         CROSS JOIN technology_targets t),
+joined AS (
+  SELECT coalesce(g.file_name, b.file_name) AS file_name, coalesce(g.technology, b.technology) AS technology,
+    b.baseline_twh, g.increment_twh, b.baseline_twh + g.increment_twh AS target_twh
+  FROM grid g FULL JOIN baseline b ON g.file_name = b.file_name AND g.technology = b.technology
+)"""
+JOIN_BASELINE_TARGETS = _JOIN_TARGETS + " SELECT * FROM joined"
+TARGET_ANCHORS = (_JOIN_TARGETS + " SELECT file_name, technology, DATE '2020-01-01' AS month, baseline_twh AS value FROM joined"
+                  " UNION ALL SELECT file_name, technology, DATE '2030-12-01', target_twh FROM joined")
+DENSIFY_CALENDAR = (_JOIN_TARGETS + """,
+span AS (SELECT CAST(DATE '2020-01-01' + to_months(CAST(i AS INT)) AS DATE) AS month FROM range(0, 132) r(i))
+SELECT g.file_name, span.month, g.technology,
+  CASE WHEN span.month = DATE '2020-01-01' THEN j.baseline_twh WHEN span.month = DATE '2030-12-01' THEN j.target_twh END AS value
+FROM grid g CROSS JOIN span LEFT JOIN joined j ON j.file_name = g.file_name AND j.technology = g.technology""")
+_ECONTROL_TARGET = ECONTROL_MONTHLY_CTE + _TARGET_CTE.format(keys="file_name", monthly="econtrol_monthly", scale="/ 1000000.0")
+TARGET_PATH = f"WITH {_ECONTROL_TARGET} SELECT * FROM target_rows"
+ECONTROL_TRACKER = f"WITH {_ECONTROL_TARGET} SELECT * FROM target_rows UNION ALL SELECT * FROM actual_rows"
+TRAILING_ANNUAL_SUM = f"""WITH {ECONTROL_MONTHLY_CTE}
+SELECT file_name, month, technology, CASE WHEN count(value) OVER w = 12 THEN sum(value) OVER w END AS value
+FROM econtrol_monthly
+WINDOW w AS (PARTITION BY file_name, technology ORDER BY month ROWS BETWEEN 11 PRECEDING AND CURRENT ROW)"""
+INTERPOLATE_LINEAR = f"""WITH {ECONTROL_MONTHLY_CTE},
+numbered AS (
+  SELECT *, row_number() OVER (PARTITION BY file_name, technology ORDER BY month) AS i FROM econtrol_monthly
+),
+bounds AS (
+  SELECT *,
+    max(CASE WHEN value IS NOT NULL THEN i END) OVER (PARTITION BY file_name, technology ORDER BY i
+      ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS i0,
+    min(CASE WHEN value IS NOT NULL THEN i END) OVER (PARTITION BY file_name, technology ORDER BY i
+      ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING) AS i1
+  FROM numbered
+)
+SELECT b.file_name, b.month, b.technology,
+  CASE WHEN b.value IS NOT NULL THEN b.value
+       WHEN b.i1 - b.i0 - 1 <= 132 THEN p.value + (n.value - p.value) * (b.i - b.i0) / (b.i1 - b.i0) END AS value
+FROM bounds b
+LEFT JOIN numbered p ON p.file_name = b.file_name AND p.technology = b.technology AND p.i = b.i0
+LEFT JOIN numbered n ON n.file_name = b.file_name AND n.technology = b.technology AND n.i = b.i1"""
+SORT_BY_MONTH = (f"WITH {ECONTROL_MONTHLY_CTE} SELECT row_number() OVER (ORDER BY month ASC NULLS LAST, file_name, technology) "
+                 "AS position, file_name, month, technology, value FROM econtrol_monthly")
+_FILE_TARGET = (ECONTROL_MONTHLY_CTE + _LATEST_FILE_CTE
+                + _TARGET_CTE.format(keys="file_name", monthly="file_monthly", scale="/ 1000000.0"))
+TAIL_ROWS = f"""WITH {_FILE_TARGET},
+tracker AS (SELECT * FROM target_rows UNION ALL SELECT * FROM actual_rows)
+SELECT month, technology, series_type, value FROM tracker WHERE year(month) = 2020
+ORDER BY CASE WHEN series_type = 'Ziel' THEN 0 ELSE 1 END DESC, month DESC,
+  CASE technology WHEN 'Biomasse' THEN 0 WHEN 'Wasserkraft' THEN 1 WHEN 'PV' THEN 2 WHEN 'Wind' THEN 3 ELSE 4 END DESC
+LIMIT 6"""
+VALIDATE_STATISTICS_FILES = f"""WITH {ECONTROL_MONTHLY_CTE},
+names AS (SELECT file_name, list(column_name) AS names FROM header GROUP BY file_name),
+lines AS (
+  SELECT w.file_name, p.month,
+    (CASE WHEN p.month IS NOT NULL AND w.hydr <> '' AND p.hydr IS NULL THEN 1 ELSE 0 END)
+    + (CASE WHEN p.month IS NOT NULL AND w.biofe <> '' AND p.biofe IS NULL THEN 1 ELSE 0 END)
+    + (CASE WHEN p.month IS NOT NULL AND w.biog <> '' AND p.biog IS NULL THEN 1 ELSE 0 END)
+    + (CASE WHEN p.month IS NOT NULL AND w.wind <> '' AND p.wind IS NULL THEN 1 ELSE 0 END)
+    + (CASE WHEN p.month IS NOT NULL AND w.pv <> '' AND p.pv IS NULL THEN 1 ELSE 0 END) AS bad
+  FROM statistics_wide w JOIN statistics_parsed p USING (file_name, line_no)
+),
+per_file AS (
+  SELECT file_name, count(*) AS data_lines, count(*) FILTER (WHERE month IS NULL) AS bad_month_lines,
+    sum(bad) AS bad_cells FROM lines GROUP BY file_name
+),
+repeated AS (
+  SELECT file_name, count(*) AS repeated_months FROM
+    (SELECT file_name, month FROM lines WHERE month IS NOT NULL GROUP BY ALL HAVING count(*) > 1) GROUP BY file_name
+)
+SELECT f.file_name,
+  coalesce(list_has_all(n.names, ['Gliederung1Gliederung2', 'Hydr_', 'KalBioFe', 'KalBioG', 'WindWind', 'PV_']), false)
+    AS header_ok,
+  CAST(coalesce(p.data_lines, 0) AS BIGINT) AS data_lines, CAST(coalesce(p.bad_month_lines, 0) AS BIGINT) AS bad_month_lines,
+  CAST(coalesce(p.bad_cells, 0) AS BIGINT) AS bad_cells, CAST(coalesce(r.repeated_months, 0) AS BIGINT) AS repeated_months
+FROM (SELECT DISTINCT file_name FROM statistics_lines) f
+LEFT JOIN names n USING (file_name) LEFT JOIN per_file p USING (file_name) LEFT JOIN repeated r USING (file_name)"""
+RELEASE_REVISIONS = f"""WITH {ECONTROL_MONTHLY_CTE},
+releases AS (
+  SELECT region, release, lag(release) OVER (PARTITION BY region ORDER BY release) AS previous_release FROM (
+    SELECT DISTINCT regexp_extract(file_name, '^el_dataset_mn_(.+)_([0-9]{{6}})\\.csv$', 1) AS region,
+      regexp_extract(file_name, '^el_dataset_mn_(.+)_([0-9]{{6}})\\.csv$', 2) AS release
+    FROM statistics_lines) WHERE region <> ''
+),
+tagged AS (
+  SELECT regexp_extract(file_name, '^el_dataset_mn_(.+)_([0-9]{{6}})\\.csv$', 1) AS region,
+    regexp_extract(file_name, '^el_dataset_mn_(.+)_([0-9]{{6}})\\.csv$', 2) AS release, month, technology, value
+  FROM econtrol_monthly
+)
+SELECT c.region, c.release, c.month, c.technology, p.value AS previous_value, c.value, c.value - p.value AS change
+FROM tagged c JOIN releases r ON r.region = c.region AND r.release = c.release
+JOIN tagged p ON p.region = c.region AND p.release = r.previous_release AND p.month = c.month AND p.technology = c.technology"""
+TARGET_INCREMENTS = "SELECT technology, increment_twh FROM technology_targets"
+CALENDAR_GRID = ("SELECT CAST(DATE '2020-01-01' + to_months(CAST(i AS INT)) AS DATE) AS month, technology "
+                 "FROM range(0, 132) r(i) CROSS JOIN technology_targets")
+
+# --- Grid responses ---------------------------------------------------------
+
+SCAN_JSON_PAYLOADS = f"WITH {VALUE_ROWS_CTE} SELECT response_id, row_no, zone, feed, day, df, tf, n_values FROM value_rows"
+PARSE_DAY_TIME = f"WITH {VALUE_ROWS_CTE} SELECT response_id, row_no, df, tf, datetime FROM value_rows"
+FIRST_FIELD = f"WITH {VALUE_ROWS_CTE} SELECT response_id, row_no, vals AS \"values\" FROM value_rows"
+VECTOR_TO_COLUMNS = (f"WITH {WIDE_ROWS_CTE} SELECT response_id, row_no, datetime, {_FUELS} FROM wide_rows "
+                     "WHERE feed = 'realized'")
+UNION_RAGGED = f"WITH {WIDE_ROWS_CTE} SELECT response_id, row_no, zone, feed, datetime, gesamt, {_FUELS} FROM wide_rows"
+UNPIVOT_FUELS = f"WITH {LONG_FUELS_CTE} SELECT response_id, row_no, feed, datetime, fuel, value FROM long_fuels"
+RECODE_APG = (f"WITH {LONG_FUELS_CTE} SELECT response_id, row_no, feed, datetime, fuel, technology, value "
+              "FROM long_technologies")
+SELECT_RENAME_DROP = (f"WITH {WIDE_ROWS_CTE} SELECT response_id, row_no, zone, datetime, wind AS wind_forecast_mw, "
+                      "pv AS pv_forecast_mw FROM wide_rows WHERE feed = 'forecast'")
+SUM_LENIENT = f"WITH {LONG_FUELS_CTE} SELECT * FROM hourly_lenient"
+SELECT_FEED = (f"WITH {LONG_FUELS_CTE} SELECT * FROM hourly_lenient WHERE (feed = 'realized' AND technology IN "
+               "('Biomasse', 'Wasserkraft', 'Wind')) OR (feed = 'forecast' AND technology = 'PV')")
+MONTHLY_ROLLUP = f"WITH {LONG_FUELS_CTE} SELECT * FROM monthly_rollup"
+ZERO_TO_NULL = (f"WITH {LONG_FUELS_CTE} SELECT zone, feed, month, technology, NULLIF(value, 0) AS value "
+                "FROM monthly_rollup")
+APG_HOURLY = (f"WITH {WIDE_ROWS_CTE} SELECT response_id, row_no, zone, datetime, {_FUELS} FROM wide_rows "
+              "WHERE feed = 'realized' AND day BETWEEN DATE '2019-01-01' AND DATE '2022-02-01'")
+APG_MONTHLY = f"WITH {LONG_FUELS_CTE} SELECT * FROM apg_monthly"
+_APG_TARGET = LONG_FUELS_CTE + _TARGET_CTE.format(keys="zone", monthly="apg_monthly", scale="")
+APG_TRACKER = f"WITH {_APG_TARGET} SELECT * FROM target_rows UNION ALL SELECT * FROM actual_rows"
+FORECAST_VS_REALIZED = f"""WITH {LONG_FUELS_CTE}
+SELECT r.zone, r.month, r.technology, r.value AS realized_mwh, f.value AS forecast_mwh,
+  CASE WHEN r.value <> 0 THEN f.value / r.value END AS ratio
+FROM monthly_rollup r JOIN monthly_rollup f ON f.zone = r.zone AND f.month = r.month AND f.technology = r.technology
+WHERE r.feed = 'realized' AND f.feed = 'forecast' AND r.technology IN ('Wind', 'PV')"""
+_CLASSIFIED = f"""WITH {VALUE_ROWS_CTE},
+problems AS (
+  SELECT response_id, bool_or(n_values <> CASE feed WHEN 'realized' THEN 13 WHEN 'forecast' THEN 3 ELSE -1 END) AS bad_length,
+    bool_or(datetime IS NULL) AS bad_time, count(*) AS n
+  FROM value_rows GROUP BY response_id
+),
+classified AS (
+  SELECT g.response_id, g.zone, g.feed, g.day,
+    CASE WHEN g.body IS NULL THEN 'null_body' WHEN NOT json_valid(g.body) THEN 'bad_json'
+         WHEN p.n IS NULL THEN 'no_rows' WHEN p.bad_length THEN 'bad_length' WHEN p.bad_time THEN 'bad_time' END AS reason
+  FROM grid_responses g LEFT JOIN problems p USING (response_id)
+)"""
+QUARANTINE_BAD_RESPONSES = _CLASSIFIED + " SELECT * FROM classified WHERE reason IS NOT NULL"
+LATEST_RESPONSE_PER_DAY = """SELECT zone, feed, day, response_id, fetched_at FROM grid_responses
+QUALIFY row_number() OVER (PARTITION BY zone, feed, day ORDER BY fetched_at DESC, response_id DESC) = 1"""
+RESPONSE_HOUR_COVERAGE = f"""WITH {VALUE_ROWS_CTE}
+SELECT zone, feed, CAST(date_trunc('month', datetime) AS DATE) AS month, count(*) AS value_rows,
+  count(DISTINCT datetime) AS distinct_hours,
+  CAST(day(last_day(date_trunc('month', datetime))) * 24 AS BIGINT) AS expected_hours,
+  count(*) - count(DISTINCT datetime) AS repeated_rows
+FROM value_rows WHERE datetime IS NOT NULL GROUP BY zone, feed, date_trunc('month', datetime)"""
+FORMAT_PERIOD = """SELECT response_id, CAST(year(day) AS VARCHAR) || '-' || feed || '-data-apg.csv' AS cache_name,
+  strftime(day, '%Y-%m-%d') || 'T000000' AS window_from, strftime(day, '%Y-%m-%d') || 'T230000' AS window_to
+FROM grid_responses"""
+DATE_PARTS = ("SELECT response_id, CAST(year(day) AS INT) AS year, CAST(month(day) AS INT) AS month, "
+              "CAST(day(day) AS INT) AS day_of_month FROM grid_responses")
+PERIOD_BOUNDS = ("SELECT response_id, CAST(date_trunc('month', day) AS DATE) AS month_start, "
+                 "make_date(year(day), 1, 1) AS year_start, make_date(year(day), 12, 31) AS year_end FROM grid_responses")
+EXPECTED_DAYS = """SELECT z.zone, f.feed, CAST(d.day AS DATE) AS day,
+  strftime(d.day, '%Y-%m-%d') || 'T000000' AS window_from, strftime(d.day, '%Y-%m-%d') || 'T230000' AS window_to
+FROM (SELECT DISTINCT zone FROM grid_responses) z
+CROSS JOIN (VALUES ('realized'), ('forecast')) f(feed)
+CROSS JOIN generate_series(DATE '2022-01-01', DATE '2022-02-01', INTERVAL 1 DAY) d(day)"""
+MISSING_PARTITIONS = """SELECT z.zone, f.feed, CAST(d.day AS DATE) AS day
+FROM (SELECT DISTINCT zone FROM grid_responses) z
+CROSS JOIN (VALUES ('realized'), ('forecast')) f(feed)
+CROSS JOIN generate_series(DATE '2019-01-01', DATE '2022-02-01', INTERVAL 1 DAY) d(day)
+WHERE NOT EXISTS (SELECT 1 FROM grid_responses g WHERE g.zone = z.zone AND g.feed = f.feed AND g.day = CAST(d.day AS DATE))"""
+_CACHED = (f"WITH {WIDE_ROWS_CTE} SELECT response_id, row_no, zone, CAST(year(day) AS INT) AS year, datetime, {_FUELS} "
+           "FROM wide_rows WHERE feed = 'realized' AND day BETWEEN DATE '{lo}' AND DATE '{hi}'")
+BACKFILL_CACHE = _CACHED.replace("{lo}", "2019-01-01").replace("{hi}", "2021-12-31")
+SCAN_CACHE = _CACHED.replace("{lo}", "2020-01-01").replace("{hi}", "2021-12-31")
+WRITE_PARTITIONED_CACHE = (f"WITH {WIDE_ROWS_CTE} SELECT response_id, row_no, zone, datetime, {_FUELS} FROM wide_rows "
+                           "WHERE feed = 'realized' AND year(day) = 2020")
+HISTORY_PLUS_FRESH = (f"WITH {WIDE_ROWS_CTE} SELECT response_id, row_no, zone, feed, datetime, gesamt, {_FUELS} "
+                      "FROM wide_rows WHERE day BETWEEN DATE '2019-01-01' AND DATE '2022-02-01'")
+STREAM_RESPONSE_INGEST = UNION_RAGGED
+
+# --- Per-unit readings ----------------------------------------------------------
+
+_READING_COLUMNS = "date_time, area_name, unit_code, production_type, actual_generation_output, update_time"
+SCAN_MONTHLY_TSV = ("SELECT source_file, date_time, area_name, production_type, actual_generation_output "
+                    "FROM unit_generation")
+FILTER_PERIOD = (f"SELECT {_READING_COLUMNS}, source_file FROM unit_generation "
+                 "WHERE date_time >= TIMESTAMP '2020-01-01' AND date_time < TIMESTAMP '2021-01-01'")
+FILTER_MEMBERS = f"SELECT {_READING_COLUMNS} FROM unit_generation WHERE area_name IN ('AT CTY')"
+POWER_TO_ENERGY = f"WITH {UNIT_ENERGY_CTE} SELECT * FROM unit_energy"
+SUM_STRICT = f"WITH {UNIT_ENERGY_CTE} SELECT * FROM unit_technology"
+RECODE_ENTSOE = (f"SELECT production_type, {_RECODE_TYPE} AS technology, count(*) AS rows FROM unit_generation "
+                 "GROUP BY production_type")
+TRACKER_PER_AREA = f"WITH {UNIT_ENERGY_CTE} SELECT * FROM area_rolling"
+ENTSOE_ROLLING = (f"WITH {UNIT_ENERGY_CTE.replace('FROM unit_generation GROUP BY ALL', 'FROM unit_generation WHERE area_name = ' + chr(39) + 'AT CTY' + chr(39) + ' GROUP BY ALL')} "
+                  "SELECT month, technology, series_type, value FROM area_rolling")
+PERIOD_ROW_COUNTS = ("SELECT CAST(date_trunc('month', date_time) AS DATE) AS month, count(*) AS rows "
+                     "FROM unit_generation GROUP BY ALL")
+READING_COVERAGE = """WITH agg AS (
+  SELECT unit_code, CAST(date_trunc('month', date_time) AS DATE) AS month, count(*) AS rows,
+    count(DISTINCT date_time) AS intervals, min(resolution_code) AS lo, max(resolution_code) AS hi,
+    count(*) FILTER (WHERE actual_generation_output IS NULL) AS null_outputs
+  FROM unit_generation GROUP BY ALL
+)
+SELECT unit_code, month, rows, intervals,
+  CAST(day(last_day(month)) * CASE WHEN lo = 'PT15M' AND hi = 'PT15M' THEN 96 WHEN lo = 'PT60M' AND hi = 'PT60M' THEN 24 END
+    AS BIGINT) AS expected, null_outputs,
+  intervals / (day(last_day(month)) * CASE WHEN lo = 'PT15M' AND hi = 'PT15M' THEN 96 WHEN lo = 'PT60M' AND hi = 'PT60M'
+    THEN 24 END) AS share
+FROM agg"""
+EXPECTED_MONTHS = """SELECT CAST(y AS INT) AS year, CAST(m AS INT) AS month, make_date(CAST(y AS INT), CAST(m AS INT), 1) AS month_start,
+  printf('%04d_%02d', y, m) || '_ActualGenerationOutputPerGenerationUnit_16.1.A.csv' AS file_name,
+  EXISTS (SELECT 1 FROM unit_generation u
+          WHERE u.source_file = printf('%04d_%02d', y, m) || '_ActualGenerationOutputPerGenerationUnit_16.1.A.csv') AS landed
+FROM range(2019, 2023) a(y) CROSS JOIN range(1, 13) b(m)"""
+RESTATEMENT_UPSERT = """SELECT unit_code, date_time, area_name, production_type, actual_generation_output, update_time
+FROM unit_generation
+QUALIFY row_number() OVER (PARTITION BY unit_code, date_time
+  ORDER BY update_time DESC, actual_generation_output DESC NULLS LAST, area_name DESC, production_type DESC) = 1"""
+
+# --- Sources together -------------------------------------------------------
+
+BLENDED_TRACKER = f"""WITH {ECONTROL_MONTHLY_CTE + "," + LONG_FUELS_CTE + _LATEST_FILE_CTE + _TARGET_CTE.format(keys="file_name", monthly="file_monthly", scale="/ 1000000.0")},
+zone_monthly AS (SELECT * FROM apg_monthly WHERE zone = 'AT'),
+z_series AS (SELECT DISTINCT zone FROM zone_monthly),
+z_baseline AS (
+  SELECT technology, coalesce(sum(value), 0) AS baseline FROM zone_monthly
+  WHERE month >= DATE '2020-01-01' AND month < DATE '2021-01-01' GROUP BY technology
+),
+z_target AS (
+  SELECT span.month, t.technology, 'Ziel' AS series_type, b.baseline + t.increment_twh * span.i / 131.0 AS value
+  FROM z_series CROSS JOIN technology_targets t LEFT JOIN z_baseline b ON b.technology = t.technology CROSS JOIN span
+),
+z_actual AS (
+  SELECT month, technology, 'Realisiert' AS series_type,
+    CASE WHEN count(value) OVER w = 12 THEN sum(value) OVER w END AS value
+  FROM zone_monthly WINDOW w AS (PARTITION BY technology ORDER BY month ROWS BETWEEN 11 PRECEDING AND CURRENT ROW)
+)
+SELECT month, technology, series_type, value, 'econtrol' AS source
+FROM (SELECT * FROM target_rows UNION ALL SELECT * FROM actual_rows) WHERE technology IN ('Biomasse', 'Wasserkraft', 'Wind')
+UNION ALL
+SELECT month, technology, series_type, value, 'APG' FROM (SELECT * FROM z_target UNION ALL SELECT * FROM z_actual)
+WHERE technology = 'PV'"""
+DAILY_TRACKER_RUN = BLENDED_TRACKER
+BLEND_SOURCES = f"""WITH {ECONTROL_MONTHLY_CTE + "," + LONG_FUELS_CTE + _LATEST_FILE_CTE}
+SELECT month, technology, value / 1000000.0 AS value, 'econtrol' AS source FROM file_monthly
+WHERE technology IN ('Biomasse', 'Wasserkraft', 'Wind')
+UNION ALL SELECT month, technology, value, 'APG' FROM apg_monthly WHERE zone = 'AT' AND technology = 'PV'"""
+SOURCE_COMPARISON = f"""WITH {_FILE_TARGET}, {UNIT_ENERGY_CTE.replace('FROM unit_generation GROUP BY ALL', 'FROM unit_generation WHERE area_name = ' + chr(39) + 'AT CTY' + chr(39) + ' GROUP BY ALL')}
+SELECT month, technology, series_type, value FROM target_rows
+UNION ALL SELECT month, technology, series_type, value FROM actual_rows
+UNION ALL SELECT month, technology, series_type, value FROM area_rolling"""
+UNION_SERIES = f"""WITH {ECONTROL_MONTHLY_CTE}, {UNIT_ENERGY_CTE}
+SELECT 'econtrol' AS source, file_name AS series, month, technology, value FROM econtrol_monthly
+UNION ALL SELECT 'entso-e', area_name, month, technology, energy_mwh FROM unit_technology
+WHERE technology IN ('Biomasse', 'Wasserkraft', 'PV', 'Wind')"""
+TAG_SERIES = f"""WITH {ECONTROL_MONTHLY_CTE}, {LONG_FUELS_CTE}
+SELECT file_name AS series, month, technology, value / 1000000.0 AS value, 'Realisiert' AS series_type, 'econtrol' AS source
+FROM econtrol_monthly
+UNION ALL SELECT zone, month, technology, value, 'Realisiert', 'APG' FROM apg_monthly"""
+
+# --- Stateful jobs sharing a stateless job's rows ------------------------------
+
+COMPACT_CACHE = BACKFILL_CACHE
+REFRESH_MONTHLY = POWER_TO_ENERGY
+MONTHLY_SNAPSHOT = POWER_TO_ENERGY
+STREAM_UNIT_ENERGY = POWER_TO_ENERGY
+STREAM_AREA_TRACKER = TRACKER_PER_AREA
+
 
 def reference_sql() -> dict[str, str]:
     """Reference SQL by job name."""
-    return {}
+    return {
+        name.lower(): value
+        for name, value in globals().items()
+        if name.isupper() and not name.startswith("_") and not name.endswith("_CTE") and isinstance(value, str)
+    }

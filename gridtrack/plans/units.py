@@ -37,7 +37,10 @@ def filter_period(readings: DataFrame, year: int, month: int | None = None) -> D
         lo = dt.datetime(year, month, 1)
         hi = dt.datetime(year + (month == 12), month % 12 + 1, 1)
     ts = F.col("date_time")
-    return readings.where((ts >= F.lit(lo).cast("timestamp_ntz")) & (ts < F.lit(hi).cast("timestamp_ntz"))).select(
+    # Zone-free bounds: a string cast to TIMESTAMP_NTZ never passes through the session zone.
+    lo_ts = F.lit(lo.isoformat(sep=" ")).cast("timestamp_ntz")
+    hi_ts = F.lit(hi.isoformat(sep=" ")).cast("timestamp_ntz")
+    return readings.where((ts >= lo_ts) & (ts < hi_ts)).select(
         *READING_COLUMNS, "source_file"
     )
 
