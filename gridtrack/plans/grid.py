@@ -21,6 +21,7 @@ from gridtrack.operators.periods import expected_days, missing
 from gridtrack.operators.reshape import recode_fuels, unpivot_fuels
 from gridtrack.operators.targets import target_path
 from gridtrack.operators.timeseries import trailing_sum
+from gridtrack.sources.store import materialize
 from gridtrack.sources.grid import expected_length, parse_responses, value_rows, wide_value_rows
 
 WIDE_COLUMNS = ("response_id", "row_no", "zone", "feed", "datetime") + config.ALL_FUEL_COLUMNS
@@ -175,7 +176,10 @@ def apg_tracker(monthly: DataFrame, targets: DataFrame, keys: Sequence[str] = ("
     """Target path plus trailing twelve-month actuals per zone and technology (TWh per year).
 
     The monthly values are already in TWh, so the baseline is not rescaled.
+    The small monthly table is checkpointed once, so the responses are parsed
+    once for its three consumers.
     """
+    monthly = materialize(monthly)
     target = target_path(monthly, targets, keys, scale=None)
     actual = trailing_sum(monthly, [*keys, "technology"]).select(
         *keys, "month", "technology", F.lit(config.ACTUAL_LABEL).alias("series_type"), "value"

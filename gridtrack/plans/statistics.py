@@ -13,6 +13,7 @@ from gridtrack.functions.text import parse_date, parse_number
 from gridtrack.operators.aggregate import lenient_sum, strict_sum
 from gridtrack.operators.targets import join_baseline_targets, target_path, year_range
 from gridtrack.operators.timeseries import trailing_sum
+from gridtrack.sources.store import materialize
 from gridtrack.sources.statistics import (
     file_parts, scan_statistics_cells, statistics_columns, statistics_header,
 )
@@ -119,8 +120,12 @@ def econtrol_targets(monthly: DataFrame, targets: DataFrame) -> DataFrame:
 def econtrol_tracker(monthly: DataFrame, targets: DataFrame, keys: Sequence[str] = KEYS) -> DataFrame:
     """Target path plus trailing twelve-month actuals in TWh per year.
 
-    Columns: ``*keys, month, technology, series_type, value``.
+    Columns: ``*keys, month, technology, series_type, value``. The monthly
+    table feeds three branches (series, baseline, trailing window); it is
+    small, so it is checkpointed once instead of re-parsing the raw lines three
+    times.
     """
+    monthly = materialize(monthly)
     target = target_path(monthly, targets, keys)
     actual = trailing_sum(monthly, [*keys, "technology"]).select(
         *keys, "month", "technology", F.lit(config.ACTUAL_LABEL).alias("series_type"),

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
+from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -90,3 +91,18 @@ def _ddl(schema: StructType | str) -> str:
 def checkpoint_root(spark: SparkSession) -> str | None:
     """The shared checkpoint folder the session names, if any."""
     return spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and continue from its copy in the session's checkpoint folder.
+
+    A reliable checkpoint writes its input in a second pass, so the rows are
+    held in memory (spilling to disk) for that pass and released afterwards.
+    Use it for small tables with several consumers, so the raw input behind
+    them is read once.
+    """
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return kept.checkpoint(eager=True)
+    finally:
+        kept.unpersist()
