@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 import math
 import os
-from collections import Counter
 
 import duckdb
 
@@ -20,31 +19,45 @@ def duck(folder: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
-def _norm(v, digits: int):
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        if v == 0:
-            return 0.0
-        return float(f"{v:.{digits}g}")
+def _plain(v):
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None)
     if isinstance(v, (list, tuple)):
-        return tuple(_norm(x, digits) for x in v)
+        return tuple(_plain(x) for x in v)
     return v
 
 
-def rows_of(records, digits: int = 9) -> Counter:
-    return Counter(tuple(_norm(v, digits) for v in r) for r in records)
+def _sort_key(v):
+    if v is None:
+        return (0,)
+    if isinstance(v, tuple):
+        return (1, tuple(_sort_key(x) for x in v))
+    return (1, v)
 
 
-def compare(df, con, sql: str, digits: int = 9) -> tuple[Counter, Counter]:
-    """Rows only in Spark and rows only in DuckDB, comparing doubles to ``digits`` significant digits."""
+def _close(a, b, rel: float) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=rel, abs_tol=1e-12) or (math.isnan(a) and math.isnan(b))
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y, rel) for x, y in zip(a, b))
+    return a == b
+
+
+def compare(df, con, sql: str, rel: float = 1e-9) -> tuple[list, list]:
+    """Rows only in Spark and rows only in DuckDB; doubles match within a relative ``rel``.
+
+    Both sides are sorted on all columns and compared row by row, so values
+    that differ only in summation order still pair up.
+    """
     cols = df.columns
-    got = rows_of([tuple(r[c] for c in cols) for r in df.collect()], digits)
-    rel = con.sql(sql)
-    want_cols = rel.columns
-    ref = rel.fetchall()
-    ordered = [tuple(row[want_cols.index(c)] for c in cols) for row in ref]
-    want = rows_of(ordered, digits)
-    return got - want, want - got
+    got = [tuple(_plain(r[c]) for c in cols) for r in df.collect()]
+    rel_ = con.sql(sql)
+    idx = [rel_.columns.index(c) for c in cols]
+    want = [tuple(_plain(row[i]) for i in idx) for row in rel_.fetchall()]
+    got.sort(key=lambda r: tuple(_sort_key(v) for v in r))
+    want.sort(key=lambda r: tuple(_sort_key(v) for v in r))
+    if len(got) != len(want):
+        gs, ws = set(got), set(want)
+        return [r for r in got if r not in ws][:5] or got[:1], [r for r in want if r not in gs][:5] or want[:1]
+    bad = [(g, w) for g, w in zip(got, want) if not _close(g, w, rel)]
+    return [g for g, _ in bad], [w for _, w in bad]
