@@ -11,7 +11,7 @@ Sub-packages:
 
 * :mod:`gridtrack.functions` -- Column expressions (parsing, recoding, periods).
 * :mod:`gridtrack.sources` -- readers of the landed tables and the stores the
-  incremental jobs keep (hourly cache, monthly snapshot, versioned tables).
+  incremental jobs keep (hourly cache, monthly snapshot, merged readings).
 * :mod:`gridtrack.operators` -- DataFrame -> DataFrame building blocks
   (strict and lenient sums, trailing windows, target paths, reshaping).
 * :mod:`gridtrack.plans` -- end-to-end jobs (trackers, reports, refreshes).

@@ -175,20 +175,31 @@ def merge_readings(spark: SparkSession, batch: DataFrame, current: str) -> DataF
     """Merge a batch of readings into the current table keyed by (unit_code, date_time).
 
     Later publications replace earlier ones (see :func:`units.latest_readings`).
-    Each merge commits a new version of the table, so a merge stopped midway
-    leaves the previous version current; re-merging a batch changes nothing.
+    The table is partitioned by month of ``date_time``, and a merge rewrites
+    only the months the batch touches: their stored rows are read (partition
+    pruning), merged with the batch, checkpointed, and written back over those
+    partitions. The merge rule is idempotent, associative and commutative, so
+    re-merging a batch changes nothing and a merge stopped midway is completed
+    by running it again.
     """
-    version = store.latest_version(spark, current)
-    existing = store.read_version(spark, current, READINGS_SCHEMA, version)
-    incoming = batch.select(*[c.split()[0] for c in READINGS_SCHEMA.split(", ")])
-    merged = units.latest_readings(existing.unionByName(incoming))
-    store.write_version(spark, merged, current, version + 1)
+    cols = [c.split()[0] for c in READINGS_SCHEMA.split(", ")]
+    incoming = batch.select(*cols).withColumn("month", month_start(F.col("date_time")))
+    # The touched months are a short list bounded by the calendar, not data.
+    months = [r["month"] for r in incoming.select("month").distinct().collect()]
+    if not months:
+        return read_current(spark, current)
+    stored = store.read_or_empty(spark, current, f"{READINGS_SCHEMA}, month date").where(F.col("month").isin(*months))
+    merged = units.latest_readings(stored.unionByName(incoming))
+    merged = store.materialize(merged.withColumn("month", month_start(F.col("date_time"))))
+    store.overwrite_partitions(merged, current, ["month"])
     return read_current(spark, current)
 
 
 def read_current(spark: SparkSession, current: str) -> DataFrame:
-    """The latest committed version of the merged readings."""
-    return store.read_version(spark, current, READINGS_SCHEMA, store.latest_version(spark, current))
+    """The merged readings, one row per (unit_code, date_time)."""
+    return store.read_or_empty(spark, current, f"{READINGS_SCHEMA}, month date").select(
+        *[c.split()[0] for c in READINGS_SCHEMA.split(", ")]
+    )
 
 
 def daily_tracker_run(

@@ -62,32 +62,6 @@ def append_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) ->
     df.write.mode("append").partitionBy(*partition_by).parquet(path)
 
 
-def latest_version(spark: SparkSession, root: str) -> int:
-    """Highest committed version of a versioned table, 0 when there is none."""
-    got = stored_partitions(spark, root, "version int").agg(F.max("version")).head()[0]
-    return int(got or 0)
-
-
-def read_version(spark: SparkSession, root: str, schema: StructType | str, version: int) -> DataFrame:
-    """Rows of one version of a versioned table (partition pruning on ``version``)."""
-    if version == 0:
-        return spark.createDataFrame([], schema)
-    full = spark.read.schema(f"{_ddl(schema)}, version int").parquet(root)
-    return full.where(F.col("version") == version).drop("version")
-
-
-def write_version(spark: SparkSession, df: DataFrame, root: str, version: int) -> None:
-    """Commit ``df`` as ``version`` of a versioned table, then record it."""
-    overwrite_partitions(df.withColumn("version", F.lit(version)), root, ["version"])
-    record_partitions(spark, root, [(version,)], "version int")
-
-
-def _ddl(schema: StructType | str) -> str:
-    if isinstance(schema, str):
-        return schema
-    return ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schema.fields)
-
-
 def checkpoint_root(spark: SparkSession) -> str | None:
     """The shared checkpoint folder the session names, if any."""
     return spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
