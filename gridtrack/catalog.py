@@ -357,6 +357,14 @@ def union_series(spark: SparkSession, folder: str) -> DataFrame:
     return trackers.union_series(_lines(spark, folder), _readings(spark, folder))
 
 
+def gap_to_target(spark: SparkSession, folder: str) -> DataFrame:
+    return trackers.gap_to_target(blended_tracker(spark, folder))
+
+
+def unit_capacity_factor(spark: SparkSession, folder: str) -> DataFrame:
+    return units.unit_capacity_factor(_readings(spark, folder))
+
+
 def tag_series(spark: SparkSession, folder: str) -> DataFrame:
     return trackers.tag_series(_lines(spark, folder), _responses(spark, folder))
 

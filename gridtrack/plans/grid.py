@@ -222,7 +222,11 @@ def classify_responses(responses: DataFrame) -> DataFrame:
     (a vector not of the feed's length) and ``bad_time`` (a value row whose
     date or time does not parse).
     """
-    parsed = parse_responses(responses)
+    return classify_parsed(parse_responses(responses))
+
+
+def classify_parsed(parsed: DataFrame) -> DataFrame:
+    """:func:`classify_responses` from responses already passed through ``parse_responses``."""
     rows = F.col("rows")
     need = F.coalesce(expected_length(F.col("feed")), F.lit(-1))
     bad_length = F.exists(rows, lambda r: F.coalesce(F.size(r["V"]), F.lit(0)) != need)

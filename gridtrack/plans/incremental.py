@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +18,7 @@ from gridtrack.functions.periods import month_start
 from gridtrack.operators.reshape import union_ragged
 from gridtrack.plans import grid, trackers, units
 from gridtrack.sources import store
-from gridtrack.sources.grid import feed_columns, value_rows, wide_value_rows
+from gridtrack.sources.grid import feed_columns, parse_responses, value_rows, value_rows_parsed, wide_value_rows
 
 CACHE_SCHEMA = (
     "response_id bigint, row_no int, zone string, datetime timestamp_ntz, "
@@ -30,6 +31,9 @@ READINGS_SCHEMA = (
     "unit_code string, date_time timestamp_ntz, area_name string, production_type string, "
     "actual_generation_output double, update_time timestamp_ntz"
 )
+# Problems that make a response unusable for the hourly table; an unparseable
+# time only blanks that row's datetime.
+QUARANTINE_ON_INGEST = ("null_body", "bad_json", "bad_length")
 TRACKER_SCHEMA = "month date, technology string, series_type string, value double, source string"
 
 
@@ -248,14 +252,29 @@ def write_response_outcomes(spark: SparkSession, responses: DataFrame, path: str
 def write_hourly(
     spark: SparkSession, responses: DataFrame, path: str, feed: str, start: dt.date, end: dt.date
 ) -> DataFrame:
-    """Write a feed's wide hourly table for a day range under ``path/feed=<feed>`` and read it back."""
-    from gridtrack.sources.grid import hourly_rows
-
-    rows = hourly_rows(responses, feed, start, end).withColumn("feed", F.lit(feed))
-    store.overwrite_partitions(rows, path, ["feed"])
-    cols = ["response_id", "row_no", "zone", "datetime", *feed_columns(feed)]
-    back = spark.read.parquet(path).where(F.col("feed") == feed)
-    return back.select(*cols)
+    """Write a feed's wide hourly table for a day range, quarantining bad responses.
+
+    Bodies are parsed once; the parsed responses feed both outputs:
+    ``path/hourly/feed=<feed>`` (value rows of usable length, rows with an
+    unparseable time kept) and ``path/quarantine/feed=<feed>`` (null or invalid
+    bodies and vectors of wrong length, with the response id). Returns the
+    hourly rows read back.
+    """
+    selected = responses.where(
+        (F.col("feed") == feed) & (F.col("day") >= F.lit(start)) & (F.col("day") <= F.lit(end))
+    )
+    parsed = parse_responses(selected).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        rows = wide_value_rows(value_rows_parsed(parsed)).select(
+            "response_id", "row_no", "zone", "datetime", *feed_columns(feed), "feed"
+        )
+        store.overwrite_partitions(rows, f"{path}/hourly", ["feed"])
+        bad = grid.classify_parsed(parsed).where(F.col("reason").isin(*QUARANTINE_ON_INGEST))
+        store.overwrite_partitions(bad, f"{path}/quarantine", ["feed"])
+    finally:
+        parsed.unpersist()
+    back = spark.read.parquet(f"{path}/hourly").where(F.col("feed") == feed)
+    return back.select("response_id", "row_no", "zone", "datetime", *feed_columns(feed))
 
 
 def write_report(spark: SparkSession, report: DataFrame, path: str) -> DataFrame:

@@ -505,6 +505,30 @@ SELECT file_name AS series, month, technology, value / 1000000.0 AS value, 'Real
 FROM econtrol_monthly
 UNION ALL SELECT zone, month, technology, value, 'Realisiert', 'APG' FROM apg_monthly"""
 
+GAP_TO_TARGET = "WITH blended AS (" + BLENDED_TRACKER + """)
+SELECT month, technology, source, max(value) FILTER (WHERE series_type = 'Ziel') AS target_twh,
+  max(value) FILTER (WHERE series_type = 'Realisiert') AS actual_twh,
+  max(value) FILTER (WHERE series_type = 'Ziel') - max(value) FILTER (WHERE series_type = 'Realisiert') AS gap_twh,
+  CASE WHEN max(value) FILTER (WHERE series_type = 'Ziel') > 0
+       THEN max(value) FILTER (WHERE series_type = 'Realisiert') / max(value) FILTER (WHERE series_type = 'Ziel') END AS share
+FROM blended GROUP BY month, technology, source
+HAVING count(*) FILTER (WHERE series_type = 'Ziel') > 0 AND count(*) FILTER (WHERE series_type = 'Realisiert') > 0"""
+UNIT_CAPACITY_FACTOR = """WITH current AS (
+  SELECT * FROM unit_generation
+  QUALIFY row_number() OVER (PARTITION BY unit_code, date_time
+    ORDER BY update_time DESC, actual_generation_output DESC NULLS LAST, area_name DESC, production_type DESC,
+      resolution_code DESC, installed_gen_capacity DESC NULLS LAST) = 1
+),
+agg AS (
+  SELECT unit_code, CAST(date_trunc('month', date_time) AS DATE) AS month,
+    sum(actual_generation_output * CASE resolution_code WHEN 'PT15M' THEN 0.25 WHEN 'PT60M' THEN 1.0 END) AS energy_mwh,
+    max(installed_gen_capacity) AS capacity_mw
+  FROM current GROUP BY ALL
+)
+SELECT unit_code, month, energy_mwh, capacity_mw, CAST(day(last_day(month)) * 24 AS DOUBLE) AS hours,
+  CASE WHEN capacity_mw > 0 THEN energy_mwh / (capacity_mw * day(last_day(month)) * 24) END AS capacity_factor
+FROM agg"""
+
 # --- Stateful jobs sharing a stateless job's rows ------------------------------
 
 COMPACT_CACHE = BACKFILL_CACHE

@@ -101,3 +101,26 @@ def tag_series(lines: DataFrame, responses: DataFrame) -> DataFrame:
         F.lit(config.ACTUAL_LABEL).alias("series_type"), F.lit(config.GRID_SOURCE).alias("source"),
     )
     return stat.unionByName(apg)
+
+
+def gap_to_target(tracker: DataFrame) -> DataFrame:
+    """Target against actuals per month and technology of a tracker.
+
+    One row per (month, technology, source) carrying both series types:
+    ``target_twh``, ``actual_twh`` (trailing annual actuals, NULL while the
+    window is incomplete), ``gap_twh = target_twh - actual_twh`` and
+    ``share = actual_twh / target_twh`` (NULL without a positive target).
+    """
+    is_target = F.col("series_type") == config.TARGET_LABEL
+    is_actual = F.col("series_type") == config.ACTUAL_LABEL
+    paired = tracker.groupBy("month", "technology", "source").agg(
+        F.max(F.when(is_target, F.col("value"))).alias("target_twh"),
+        F.max(F.when(is_actual, F.col("value"))).alias("actual_twh"),
+        F.count(F.when(is_target, 1)).alias("_t"),
+        F.count(F.when(is_actual, 1)).alias("_a"),
+    ).where((F.col("_t") > 0) & (F.col("_a") > 0))
+    return paired.select(
+        "month", "technology", "source", "target_twh", "actual_twh",
+        (F.col("target_twh") - F.col("actual_twh")).alias("gap_twh"),
+        F.when(F.col("target_twh") > 0, F.col("actual_twh") / F.col("target_twh")).alias("share"),
+    )

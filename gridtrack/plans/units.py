@@ -146,7 +146,7 @@ def expected_unit_files(readings: DataFrame, years: tuple[int, int], months: tup
     return out.select("year", "month", "month_start", "file_name", F.coalesce("landed", F.lit(False)).alias("landed"))
 
 
-def latest_readings(readings: DataFrame) -> DataFrame:
+def latest_readings(readings: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
     """One row per (unit_code, date_time): the latest publication.
 
     Among rows with the same ``update_time`` the largest output wins, NULL
@@ -160,6 +160,7 @@ def latest_readings(readings: DataFrame) -> DataFrame:
             "actual_generation_output",
             "area_name",
             "production_type",
+            *extra,
         )).alias("b")
     )
     return best.select(
@@ -167,4 +168,30 @@ def latest_readings(readings: DataFrame) -> DataFrame:
         F.col("b.production_type").alias("production_type"),
         F.col("b.actual_generation_output").alias("actual_generation_output"),
         F.col("b.update_time").alias("update_time"),
+        *[F.col(f"b.{c}").alias(c) for c in extra],
+    )
+
+
+def unit_capacity_factor(readings: DataFrame) -> DataFrame:
+    """Monthly energy of each unit against what its installed capacity could give.
+
+    Each interval counts once, in its latest publication (restatements replace
+    earlier values, repeats collapse). ``energy_mwh`` sums the known outputs
+    times the interval length (a quarter-hour for ``PT15M``, an hour for
+    ``PT60M``); ``capacity_mw`` is the largest installed capacity reported in
+    the month; ``capacity_factor = energy_mwh / (capacity_mw * hours of the
+    month)``, NULL without a positive capacity.
+    """
+    current = latest_readings(readings, extra=("resolution_code", "installed_gen_capacity"))
+    interval_hours = (
+        F.when(F.col("resolution_code") == "PT15M", F.lit(0.25)).when(F.col("resolution_code") == "PT60M", F.lit(1.0))
+    )
+    agg = current.groupBy("unit_code", month_start(F.col("date_time")).alias("month")).agg(
+        F.sum(F.col("actual_generation_output") * interval_hours).alias("energy_mwh"),
+        F.max("installed_gen_capacity").alias("capacity_mw"),
+    )
+    hours = (days_in_month(F.col("month")) * 24).cast("double")
+    return agg.select(
+        "unit_code", "month", "energy_mwh", "capacity_mw", hours.alias("hours"),
+        F.when(F.col("capacity_mw") > 0, F.col("energy_mwh") / (F.col("capacity_mw") * hours)).alias("capacity_factor"),
     )

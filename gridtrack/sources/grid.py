@@ -68,8 +68,12 @@ def value_rows(responses: DataFrame) -> DataFrame:
     n_values, values`` (first fields as DOUBLE) and ``datetime`` (wall-clock,
     NULL when DF or TF does not parse).
     """
-    parsed = parse_responses(responses).where(F.col("status") == "ok")
-    exploded = parsed.select(
+    return value_rows_parsed(parse_responses(responses))
+
+
+def value_rows_parsed(parsed: DataFrame) -> DataFrame:
+    """:func:`value_rows` from responses already passed through :func:`parse_responses`."""
+    exploded = parsed.where(F.col("status") == "ok").select(
         "response_id", "zone", "feed", "day", F.posexplode("rows").alias("pos", "vr")
     )
     return exploded.select(

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -13,8 +14,9 @@ from gridtrack.functions.periods import month_start, to_twh
 from gridtrack.functions.recode import recode_production_type
 from gridtrack.operators.timeseries import trailing_sum
 from gridtrack.plans import grid
+from gridtrack.plans.incremental import QUARANTINE_ON_INGEST
 from gridtrack.sources import store
-from gridtrack.sources.grid import value_rows, wide_value_rows
+from gridtrack.sources.grid import parse_responses, value_rows_parsed, wide_value_rows
 
 
 def _read_stream(
@@ -142,17 +144,16 @@ def stream_response_ingest(
     """
     base = root.rstrip("/")
     hourly, quarantine = f"{base}/hourly", f"{base}/quarantine"
-    stream_reasons = ("null_body", "bad_json", "bad_length")
 
     def handle(df: DataFrame, batch_id: int) -> None:
-        df = df.persist()
+        parsed = parse_responses(df).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            rows = wide_value_rows(value_rows(df)).select(*grid.WIDE_COLUMNS)
+            rows = wide_value_rows(value_rows_parsed(parsed)).select(*grid.WIDE_COLUMNS)
             _write_batch(rows, hourly, batch_id)
-            bad = grid.classify_responses(df).where(F.col("reason").isin(*stream_reasons))
+            bad = grid.classify_parsed(parsed).where(F.col("reason").isin(*QUARANTINE_ON_INGEST))
             _write_batch(bad, quarantine, batch_id)
         finally:
-            df.unpersist()
+            parsed.unpersist()
 
     _run(_read_stream(spark, source, schema, files_per_batch, files).writeStream.foreachBatch(handle), f"{base}/_checkpoint")
     return read_ingested(spark, root)

@@ -106,3 +106,16 @@ def test_history_plus_fresh_counts_every_row(spark, scratch):
 
     out = incremental.history_plus_fresh(spark, responses, f"{scratch}/compacted", (2019, 2021), dt.date(2022, 1, 1), dt.date(2022, 2, 1))
     assert rows(out) == rows(grid.union_ragged_rows(responses))
+
+
+def test_hourly_write_quarantines_bad_responses(spark, scratch):
+    import datetime as dt
+
+    responses = tables(spark)["grid_responses"]
+    out = incremental.write_hourly(spark, responses, scratch, "realized", dt.date(2019, 1, 1), dt.date(2022, 2, 1))
+    assert rows(out) == rows(hourly_rows(responses, "realized", dt.date(2019, 1, 1), dt.date(2022, 2, 1)))
+    quarantined = spark.read.parquet(f"{scratch}/quarantine").select("response_id", "reason")
+    expected = grid.quarantine_bad_responses(responses.where(F.col("feed") == "realized")).where(
+        F.col("reason").isin(*incremental.QUARANTINE_ON_INGEST)
+    ).select("response_id", "reason")
+    assert rows(quarantined) == rows(expected) and len(rows(expected)) > 0
