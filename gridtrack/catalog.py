@@ -20,12 +20,11 @@ from gridtrack.functions.periods import cache_file_name, month_start, window_fro
 from gridtrack.operators.targets import calendar_grid as _calendar_grid
 from gridtrack.operators.targets import densify_calendar as _densify
 from gridtrack.operators.targets import target_anchors as _anchors
-from gridtrack.operators.targets import target_path as _target_path
 from gridtrack.operators.timeseries import interpolate, series_type_rank, technology_rank, trailing_sum, with_position
 from gridtrack.plans import grid, incremental, statistics, trackers, units
 from gridtrack.sources import grid as grid_source
 from gridtrack.sources.statistics import scan_statistics_cells
-from gridtrack.sources.store import checkpoint_root
+from gridtrack.sources.store import checkpoint_root, materialize
 from gridtrack.sources.tables import read_table
 from gridtrack.sources.units import unit_readings
 from gridtrack import streaming
@@ -114,11 +113,12 @@ def target_anchors(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def densify_calendar(spark: SparkSession, folder: str) -> DataFrame:
-    return _densify(join_baseline_targets(spark, folder), _targets(spark, folder), statistics.KEYS)
+    joined = materialize(join_baseline_targets(spark, folder))
+    return _densify(joined, _targets(spark, folder), statistics.KEYS)
 
 
 def target_path(spark: SparkSession, folder: str) -> DataFrame:
-    return _target_path(_monthly(spark, folder), _targets(spark, folder), statistics.KEYS)
+    return statistics.econtrol_target_path(_monthly(spark, folder), _targets(spark, folder))
 
 
 def econtrol_tracker(spark: SparkSession, folder: str) -> DataFrame:

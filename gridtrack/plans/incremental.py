@@ -149,8 +149,10 @@ def refresh_monthly(spark: SparkSession, readings: DataFrame, snapshot: str) ->
     join before the aggregation, so stored months cost one scan and no shuffle.
     """
     stored = store.read_or_empty(spark, snapshot, SNAPSHOT_SCHEMA).select("month").distinct()
+    # One row per stored month: bounded by the calendar, so it is broadcast and
+    # the readings are never shuffled for this join.
     fresh = readings.withColumn("_month", month_start(F.col("date_time"))).join(
-        stored.withColumnRenamed("month", "_month"), "_month", "left_anti"
+        F.broadcast(stored.withColumnRenamed("month", "_month")), "_month", "left_anti"
     )
     new_rows = units.monthly_energy(fresh.drop("_month"))
     store.append_partitions(new_rows.select(*[c.split()[0] for c in SNAPSHOT_SCHEMA.split(", ")]), snapshot, ["month"])

@@ -113,8 +113,17 @@ def baseline_year(monthly: DataFrame, year: int = config.BASELINE_YEAR) -> DataF
 
 
 def econtrol_targets(monthly: DataFrame, targets: DataFrame) -> DataFrame:
-    """Baseline, increment and 2030 target per file and technology."""
-    return join_baseline_targets(monthly, targets, KEYS)
+    """Baseline, increment and 2030 target per file and technology.
+
+    The monthly table feeds both the series list and the baseline totals, so
+    it is checkpointed once (it is small) and the raw lines are parsed once.
+    """
+    return join_baseline_targets(materialize(monthly), targets, KEYS)
+
+
+def econtrol_target_path(monthly: DataFrame, targets: DataFrame) -> DataFrame:
+    """Monthly target path per file and technology, from one pass over the raw lines."""
+    return target_path(materialize(monthly), targets, KEYS)
 
 
 def econtrol_tracker(monthly: DataFrame, targets: DataFrame, keys: Sequence[str] = KEYS) -> DataFrame:
