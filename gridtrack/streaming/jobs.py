@@ -42,13 +42,26 @@ def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     store.overwrite_partitions(df.withColumn("batch_id", F.lit(batch_id)), path, ["batch_id"])
 
 
-def _newest(spark: SparkSession, path: str, schema: str, keys: Sequence[str]) -> DataFrame:
-    """Newest row per key across batch partitions (the running aggregate's latest value)."""
-    rows = store.read_or_empty(spark, path, f"{schema}, batch_id bigint")
-    cols = [c.split()[0] for c in schema.split(", ")]
-    rest = [c for c in cols if c not in keys]
-    best = rows.groupBy(*keys).agg(F.max(F.struct("batch_id", *rest)).alias("b"))
-    return best.select(*keys, *[F.col(f"b.{c}").alias(c) for c in rest])
+def _upsert_groups(updates: DataFrame, path: str, schema: str, keys: Sequence[str]) -> None:
+    """Replace the stored rows of the groups in ``updates`` (running aggregates, newest wins).
+
+    The table is partitioned by ``month``; only the months a micro-batch
+    touches are rewritten, so the table keeps one row per group however many
+    batches have run. Replaying a batch writes the same rows again.
+    """
+    spark = updates.sparkSession
+    updates = updates.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        # The months of one micro-batch: a short list bounded by the calendar.
+        months = [r["month"] for r in updates.select("month").distinct().collect()]
+        if not months:
+            return
+        stored = store.read_or_empty(spark, path, schema).where(F.col("month").isin(*months))
+        kept = stored.join(updates.select(*keys), list(keys), "left_anti")
+        merged = store.materialize(kept.unionByName(updates.select(*kept.columns)))
+        store.overwrite_partitions(merged, path, ["month"])
+    finally:
+        updates.unpersist()
 
 
 _ENERGY_STATE = "month date, area_name string, production_type string, total double, known bigint, rows bigint"
@@ -82,26 +95,29 @@ def stream_unit_energy(
     are written per micro-batch; the result equals the batch aggregate over
     every reading that has landed.
     """
-    updates = f"{root.rstrip('/')}/updates"
+    groups = f"{root.rstrip('/')}/groups"
+    keys = ("month", "area_name", "production_type")
     state = _energy_state(_read_stream(spark, source, schema, files_per_batch, files), "production_type")
-    writer = state.writeStream.outputMode("update").foreachBatch(lambda df, bid: _write_batch(df, updates, bid))
+    writer = state.writeStream.outputMode("update").foreachBatch(
+        lambda df, _bid: _upsert_groups(df, groups, _ENERGY_STATE, keys)
+    )
     _run(writer, f"{root.rstrip('/')}/_checkpoint")
     return read_unit_energy(spark, root)
 
 
 def read_unit_energy(spark: SparkSession, root: str) -> DataFrame:
     """Current monthly energy kept by :func:`stream_unit_energy`."""
-    newest = _newest(spark, f"{root.rstrip('/')}/updates", _ENERGY_STATE, ["month", "area_name", "production_type"])
-    return newest.select("month", "area_name", "production_type", _energy(newest).alias("energy_mwh"))
+    groups = store.read_or_empty(spark, f"{root.rstrip('/')}/groups", _ENERGY_STATE)
+    return groups.select("month", "area_name", "production_type", _energy(groups).alias("energy_mwh"))
 
 
 _TECH_STATE = "month date, area_name string, technology string, total double, known bigint, rows bigint"
 
 
-def _tracker_from_state(spark: SparkSession, updates: str) -> DataFrame:
-    newest = _newest(spark, updates, _TECH_STATE, ["month", "area_name", "technology"])
-    monthly = newest.where(F.col("technology").isin(*config.TECHNOLOGIES)).select(
-        "area_name", "month", "technology", to_twh(_energy(newest)).alias("value")
+def _tracker_from_state(spark: SparkSession, groups: str) -> DataFrame:
+    state = store.read_or_empty(spark, groups, _TECH_STATE)
+    monthly = state.where(F.col("technology").isin(*config.TECHNOLOGIES)).select(
+        "area_name", "month", "technology", to_twh(_energy(state)).alias("value")
     )
     rolled = trailing_sum(monthly, ["area_name", "technology"])
     return rolled.select("area_name", "month", "technology", F.lit(config.UNIT_ACTUAL_LABEL).alias("series_type"), "value")
@@ -119,11 +135,11 @@ def stream_area_tracker(
     following months' trailing values.
     """
     base = root.rstrip("/")
-    updates, tracker = f"{base}/updates", f"{base}/tracker"
+    groups, tracker = f"{base}/groups", f"{base}/tracker"
 
-    def handle(df: DataFrame, batch_id: int) -> None:
-        _write_batch(df, updates, batch_id)
-        _tracker_from_state(df.sparkSession, updates).write.mode("overwrite").parquet(tracker)
+    def handle(df: DataFrame, _batch_id: int) -> None:
+        _upsert_groups(df, groups, _TECH_STATE, ("month", "area_name", "technology"))
+        _tracker_from_state(df.sparkSession, groups).write.mode("overwrite").parquet(tracker)
 
     state = _energy_state(_read_stream(spark, source, schema, files_per_batch, files), "technology")
     _run(state.writeStream.outputMode("update").foreachBatch(handle), f"{base}/_checkpoint")
