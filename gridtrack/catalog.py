@@ -154,7 +154,7 @@ def tail_rows(spark: SparkSession, folder: str, region: str = config.DEFAULT_REG
 
 def validate_statistics_files(spark: SparkSession, folder: str) -> DataFrame:
     report = statistics.validate_statistics_files(_lines(spark, folder))
-    return incremental.write_report(spark, report, work_folder(spark, "validation"))
+    return incremental.write_report(spark, report, work_folder(spark, "validation"), ("file_name",))
 
 
 def release_revisions(spark: SparkSession, folder: str) -> DataFrame:

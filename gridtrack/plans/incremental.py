@@ -231,8 +231,8 @@ def daily_tracker_run(
     hourly = history_plus_fresh(spark, responses, compacted, history_years, fresh_start, fresh_end)
     monthly = grid.apg_monthly_wide(hourly.where(F.col("zone") == zone))
     result = trackers.blended_tracker_from(lines, monthly, targets, zone, region)
-    result.write.mode("overwrite").parquet(tracker)
-    return spark.read.schema(TRACKER_SCHEMA).parquet(tracker)
+    store.overwrite_partitions(result, tracker, ["source"])
+    return spark.read.schema(TRACKER_SCHEMA).parquet(tracker).select(*trackers.TRACKER_COLUMNS)
 
 
 def write_response_outcomes(spark: SparkSession, responses: DataFrame, path: str) -> DataFrame:
@@ -245,7 +245,7 @@ def write_response_outcomes(spark: SparkSession, responses: DataFrame, path: str
     classified = grid.classify_responses(responses).withColumn(
         "outcome", F.when(F.col("reason").isNull(), F.lit("accepted")).otherwise(F.lit("quarantined"))
     )
-    classified.write.mode("overwrite").partitionBy("outcome").parquet(path)
+    store.overwrite_partitions(classified, path, ["outcome"])
     schema = "response_id bigint, zone string, feed string, day date, reason string, outcome string"
     back = spark.read.schema(schema).parquet(path)
     return back.where(F.col("outcome") == "quarantined").drop("outcome")
@@ -279,7 +279,10 @@ def write_hourly(
     return back.select("response_id", "row_no", "zone", "datetime", *feed_columns(feed))
 
 
-def write_report(spark: SparkSession, report: DataFrame, path: str) -> DataFrame:
-    """Write a small report table (replacing the previous one) and read it back."""
-    report.coalesce(1).write.mode("overwrite").parquet(path)
-    return spark.read.schema(report.schema).parquet(path)
+def write_report(spark: SparkSession, report: DataFrame, path: str, partition_by: tuple[str, ...]) -> DataFrame:
+    """Write a report partitioned by its key, replacing only the partitions it reports on.
+
+    Returns the report read back, columns in the report's order.
+    """
+    store.overwrite_partitions(report, path, list(partition_by))
+    return spark.read.schema(report.schema).parquet(path).select(*report.columns)

@@ -139,12 +139,12 @@ def stream_area_tracker(
 
     def handle(df: DataFrame, _batch_id: int) -> None:
         _upsert_groups(df, groups, _TECH_STATE, ("month", "area_name", "technology"))
-        _tracker_from_state(df.sparkSession, groups).write.mode("overwrite").parquet(tracker)
+        store.overwrite_partitions(_tracker_from_state(df.sparkSession, groups), tracker, ["area_name"])
 
     state = _energy_state(_read_stream(spark, source, schema, files_per_batch, files), "technology")
     _run(state.writeStream.outputMode("update").foreachBatch(handle), f"{base}/_checkpoint")
-    out_schema = "area_name string, month date, technology string, series_type string, value double"
-    return store.read_or_empty(spark, tracker, out_schema)
+    out_schema = "month date, technology string, series_type string, value double, area_name string"
+    return store.read_or_empty(spark, tracker, out_schema).select("area_name", "month", "technology", "series_type", "value")
 
 
 def stream_response_ingest(
