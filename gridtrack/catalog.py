@@ -9,7 +9,6 @@ back from there.
 from __future__ import annotations
 
 import datetime as dt
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,7 +23,7 @@ from gridtrack.operators.timeseries import interpolate, series_type_rank, techno
 from gridtrack.plans import grid, incremental, statistics, trackers, units
 from gridtrack.sources import grid as grid_source
 from gridtrack.sources.statistics import scan_statistics_cells
-from gridtrack.sources.store import checkpoint_root, materialize
+from gridtrack.sources.store import ensure_checkpoint_root, materialize
 from gridtrack.sources.tables import read_table
 from gridtrack.sources.units import unit_readings
 from gridtrack import streaming
@@ -35,19 +34,8 @@ ALL_DAYS = (dt.date(2019, 1, 1), dt.date(2022, 2, 1))
 
 
 def work_folder(spark: SparkSession, name: str) -> str:
-    """A fresh folder for a stateful job under the session's checkpoint folder.
-
-    On a cluster ``spark.checkpoint.dir`` must name a shared folder. Only a
-    local session without one gets a new temporary folder, set as its
-    checkpoint folder.
-    """
-    root = checkpoint_root(spark)
-    if not root:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError("spark.checkpoint.dir must name a shared folder for stateful jobs")
-        root = tempfile.mkdtemp(prefix="gridtrack-")
-        spark.sparkContext.setCheckpointDir(root)
-    return f"{root.rstrip('/')}/gridtrack/{name}-{uuid.uuid4().hex}"
+    """A fresh folder for a stateful job under the session's checkpoint folder."""
+    return f"{ensure_checkpoint_root(spark).rstrip('/')}/gridtrack/{name}-{uuid.uuid4().hex}"
 
 
 def _lines(spark, folder):

@@ -10,6 +10,7 @@ file listing, so the manifest lives inside the dataset folder.
 
 from __future__ import annotations
 
+import tempfile
 from collections.abc import Iterable, Sequence
 
 from pyspark import StorageLevel
@@ -75,8 +76,25 @@ def materialize(df: DataFrame) -> DataFrame:
     Use it for small tables with several consumers, so the raw input behind
     them is read once.
     """
+    ensure_checkpoint_root(df.sparkSession)
     kept = df.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         return kept.checkpoint(eager=True)
     finally:
         kept.unpersist()
+
+
+def ensure_checkpoint_root(spark: SparkSession) -> str:
+    """The session's checkpoint folder; a local session without one gets a new temporary folder.
+
+    On a cluster ``spark.checkpoint.dir`` must name a shared folder, so a
+    missing setting is an error there rather than a machine-local fallback.
+    """
+    root = checkpoint_root(spark)
+    if root:
+        return root
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("spark.checkpoint.dir must name a shared folder")
+    root = tempfile.mkdtemp(prefix="gridtrack-")
+    spark.sparkContext.setCheckpointDir(root)
+    return root

@@ -107,3 +107,14 @@ def test_results_do_not_depend_on_partitioning(spark, tmp_path):
     many = sorted(tuple(r) for r in catalog.units.rolling_by_area(readings.repartition(13)).collect())
     assert [tuple(round(v, 9) if isinstance(v, float) else v for v in r) for r in one] == [
         tuple(round(v, 9) if isinstance(v, float) else v for v in r) for r in many]
+
+
+def test_adding_an_area_leaves_other_areas_unchanged(spark):
+    folder = scale_folder("sf0.01")
+    readings = read_table(spark, folder, "unit_generation")
+    alone = catalog.units.rolling_by_area(readings.where(F.col("area_name") == "AT CTY"))
+    together = catalog.units.rolling_by_area(readings).where(F.col("area_name") == "AT CTY")
+    assert sorted(tuple(r) for r in alone.collect()) == sorted(tuple(r) for r in together.collect())
+    single = catalog.units.entsoe_rolling(readings)
+    assert sorted(tuple(r) for r in single.collect()) == sorted(
+        tuple(r)[1:] for r in alone.select("area_name", "month", "technology", "series_type", "value").collect())
