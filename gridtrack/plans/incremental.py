@@ -141,21 +141,51 @@ def history_plus_fresh(
     return out.select(*grid.WIDE_COLUMNS)
 
 
+def _month_ranges(months: list[dt.date]) -> list[tuple[dt.datetime, dt.datetime]]:
+    """Contiguous runs of first-of-month dates as half-open timestamp ranges."""
+    def next_month(d: dt.date) -> dt.date:
+        return dt.date(d.year + (d.month == 12), d.month % 12 + 1, 1)
+
+    ranges: list[list[dt.date]] = []
+    for m in sorted(months):
+        if ranges and ranges[-1][1] == m:
+            ranges[-1][1] = next_month(m)
+        else:
+            ranges.append([m, next_month(m)])
+    return [(dt.datetime.combine(a, dt.time()), dt.datetime.combine(b, dt.time())) for a, b in ranges]
+
+
+def _ntz(ts: dt.datetime):
+    return F.lit(ts.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def refresh_monthly(spark: SparkSession, readings: DataFrame, snapshot: str) -> DataFrame:
     """Aggregate only the months missing from the monthly snapshot and append them.
 
-    Stored months are never revised; a second run adds nothing. The months
-    already stored are a small table, joined to the readings by a hash anti
-    join before the aggregation, so stored months cost one scan and no shuffle.
+    Stored months are never revised; a second run adds nothing. The months to
+    load are found from the readings' time span (one column, min and max) and
+    the stored months (one row per month, bounded by the calendar); the
+    readings are then read only within those months' time ranges, a filter
+    that reaches the Parquet scan and skips row groups of stored months.
     """
-    stored = store.read_or_empty(spark, snapshot, SNAPSHOT_SCHEMA).select("month").distinct()
-    # One row per stored month: bounded by the calendar, so it is broadcast and
-    # the readings are never shuffled for this join.
-    fresh = readings.withColumn("_month", month_start(F.col("date_time"))).join(
-        F.broadcast(stored.withColumnRenamed("month", "_month")), "_month", "left_anti"
-    )
-    new_rows = units.monthly_energy(fresh.drop("_month"))
-    store.append_partitions(new_rows.select(*[c.split()[0] for c in SNAPSHOT_SCHEMA.split(", ")]), snapshot, ["month"])
+    stored = {r["month"] for r in store.read_or_empty(spark, snapshot, SNAPSHOT_SCHEMA).select("month").distinct().collect()}
+    lo, hi = readings.agg(F.min("date_time"), F.max("date_time")).head()
+    if lo is not None:
+        month, last = lo.date().replace(day=1), hi.date().replace(day=1)
+        todo = []
+        while month <= last:
+            if month not in stored:
+                todo.append(month)
+            month = dt.date(month.year + (month.month == 12), month.month % 12 + 1, 1)
+        cond = None
+        for a, b in _month_ranges(todo):
+            c = (F.col("date_time") >= _ntz(a)) & (F.col("date_time") < _ntz(b))
+            cond = c if cond is None else cond | c
+        if cond is not None:
+            new_rows = units.monthly_energy(readings.where(cond))
+            store.append_partitions(
+                new_rows.select("area_name", "production_type", "energy_mwh", "month"), snapshot, ["month"]
+            )
     return load_snapshot(spark, snapshot)
 
 
