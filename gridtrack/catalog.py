@@ -4,6 +4,11 @@
 write it under the session's ``spark.checkpoint.dir`` (a shared folder on a
 cluster), each call in a fresh sub-folder, and return what they stored read
 back from there.
+
+A job whose result can be stated in SQL has its reference SQL for DuckDB just
+above it, as ``<JOB>_SQL``, over the same tables registered as views under
+their names; the tests run both and compare rows. Stateful and streaming jobs
+that must return the rows of a stateless job share its SQL.
 """
 
 from __future__ import annotations
@@ -21,6 +26,28 @@ from gridtrack.operators.targets import densify_calendar as _densify
 from gridtrack.operators.targets import target_anchors as _anchors
 from gridtrack.operators.timeseries import interpolate, series_type_rank, technology_rank, trailing_sum, with_position
 from gridtrack.plans import grid, incremental, statistics, trackers, units
+from gridtrack.plans.shared_sql import (
+    APG_TARGET_CTE,
+    AREA_UNIT_ENERGY_CTE,
+    CACHED_ROWS_TEMPLATE,
+    CLASSIFIED_WITH,
+    ECONTROL_MONTHLY_CTE,
+    ECONTROL_TARGET_CTE,
+    FILE_TARGET_CTE,
+    JOIN_TARGETS_WITH,
+    LATEST_FILE_CTE,
+    LONG_FUELS_CTE,
+    READING_COLUMNS,
+    REALIZED_FUEL_LIST,
+    RECODE_TYPE_SQL,
+    STATISTICS_CELLS_CTE,
+    TARGET_CTE,
+    UNIT_ENERGY_CTE,
+    VALUE_ROWS_CTE,
+    WIDE_ROWS_CTE,
+    date_sql,
+    number_sql,
+)
 from gridtrack.sources import grid as grid_source
 from gridtrack.sources.statistics import scan_statistics_cells
 from gridtrack.sources.store import ensure_checkpoint_root, materialize
@@ -60,76 +87,184 @@ def _monthly(spark, folder):
 
 # Statistics files ---------------------------------------------------------
 
+SCAN_MULTIHEADER_CSV_SQL = f"WITH {STATISTICS_CELLS_CTE} SELECT file_name, line_no, column_name, cell FROM statistics_cells"
+
+
 def scan_multiheader_csv(spark: SparkSession, folder: str) -> DataFrame:
     return scan_statistics_cells(_lines(spark, folder))
 
 
+PARSE_NUMBER_SQL = (
+    f"WITH {STATISTICS_CELLS_CTE} SELECT file_name, line_no, column_name, cell, {number_sql('cell')} AS number "
+    "FROM statistics_cells WHERE column_name <> 'Gliederung1Gliederung2'"
+)
+
+
 def parse_number(spark: SparkSession, folder: str) -> DataFrame:
     return statistics.parse_number_cells(_lines(spark, folder))
 
 
+PARSE_DATE_SQL = (
+    f"WITH {STATISTICS_CELLS_CTE} SELECT file_name, line_no, cell, {date_sql('cell')} AS month "
+    "FROM statistics_cells WHERE column_name = 'Gliederung1Gliederung2'"
+)
+
+
 def parse_date(spark: SparkSession, folder: str) -> DataFrame:
     return statistics.parse_date_cells(_lines(spark, folder))
 
 
+RECODE_ECONTROL_SQL = (
+    f"WITH {STATISTICS_CELLS_CTE} SELECT file_name, line_no, column_name, "
+    "CASE WHEN starts_with(column_name, 'Kal') THEN 'Biomasse' WHEN column_name = 'Hydr_' THEN 'Wasserkraft' "
+    "WHEN column_name = 'PV_' THEN 'PV' ELSE 'Wind' END AS technology, cell FROM statistics_cells "
+    "WHERE column_name IN ('Hydr_', 'KalBioFe', 'KalBioG', 'WindWind', 'PV_')"
+)
+
+
 def recode_econtrol(spark: SparkSession, folder: str) -> DataFrame:
     return statistics.recode_econtrol(_lines(spark, folder))
 
 
+ECONTROL_MONTHLY_SQL = f"WITH {ECONTROL_MONTHLY_CTE} SELECT * FROM econtrol_monthly"
+
+
 def econtrol_monthly(spark: SparkSession, folder: str) -> DataFrame:
     return _monthly(spark, folder).select("file_name", "month", "technology", "value")
 
 
+MWH_TO_TWH_SQL = (
+    f"WITH {ECONTROL_MONTHLY_CTE} SELECT file_name, month, technology, value / 1000000.0 AS value_twh "
+    "FROM econtrol_monthly"
+)
+
+
 def mwh_to_twh(spark: SparkSession, folder: str) -> DataFrame:
     return statistics.to_twh_rows(_monthly(spark, folder))
 
 
+ANNUAL_TOTALS_SQL = (
+    f"WITH {ECONTROL_MONTHLY_CTE} SELECT file_name, CAST(year(month) AS INT) AS year, technology, "
+    "coalesce(sum(value), 0) AS value FROM econtrol_monthly GROUP BY ALL"
+)
+
+
 def annual_totals(spark: SparkSession, folder: str) -> DataFrame:
     return statistics.annual_totals(_monthly(spark, folder))
 
 
+BASELINE_YEAR_SQL = (
+    f"WITH {ECONTROL_MONTHLY_CTE} SELECT file_name, CAST(year(month) AS INT) AS year, technology, "
+    "coalesce(sum(value), 0) / 1000000.0 AS value FROM econtrol_monthly WHERE year(month) = 2020 GROUP BY ALL"
+)
+
+
 def baseline_year(spark: SparkSession, folder: str) -> DataFrame:
     return statistics.baseline_year(_monthly(spark, folder))
 
 
+JOIN_BASELINE_TARGETS_SQL = JOIN_TARGETS_WITH + " SELECT * FROM joined"
+
+
 def join_baseline_targets(spark: SparkSession, folder: str) -> DataFrame:
     return statistics.econtrol_targets(_monthly(spark, folder), _targets(spark, folder))
 
 
+TARGET_ANCHORS_SQL = (
+    JOIN_TARGETS_WITH + " SELECT file_name, technology, DATE '2020-01-01' AS month, baseline_twh AS value FROM joined"
+    " UNION ALL SELECT file_name, technology, DATE '2030-12-01', target_twh FROM joined"
+)
+
+
 def target_anchors(spark: SparkSession, folder: str) -> DataFrame:
     return _anchors(join_baseline_targets(spark, folder), statistics.KEYS)
 
 
+DENSIFY_CALENDAR_SQL = (
+    JOIN_TARGETS_WITH + """,
+span AS (SELECT CAST(DATE '2020-01-01' + to_months(CAST(i AS INT)) AS DATE) AS month FROM range(0, 132) r(i))
+SELECT g.file_name, span.month, g.technology,
+  CASE WHEN span.month = DATE '2020-01-01' THEN j.baseline_twh WHEN span.month = DATE '2030-12-01' THEN j.target_twh END AS value
+FROM grid g CROSS JOIN span LEFT JOIN joined j ON j.file_name = g.file_name AND j.technology = g.technology"""
+)
+
+
 def densify_calendar(spark: SparkSession, folder: str) -> DataFrame:
     joined = materialize(join_baseline_targets(spark, folder))
     return _densify(joined, _targets(spark, folder), statistics.KEYS)
 
 
+TARGET_PATH_SQL = f"WITH {ECONTROL_TARGET_CTE} SELECT * FROM target_rows"
+
+
 def target_path(spark: SparkSession, folder: str) -> DataFrame:
     return statistics.econtrol_target_path(_monthly(spark, folder), _targets(spark, folder))
 
 
+ECONTROL_TRACKER_SQL = f"WITH {ECONTROL_TARGET_CTE} SELECT * FROM target_rows UNION ALL SELECT * FROM actual_rows"
+
+
 def econtrol_tracker(spark: SparkSession, folder: str) -> DataFrame:
     return statistics.econtrol_tracker(_monthly(spark, folder), _targets(spark, folder))
 
 
+TRAILING_ANNUAL_SUM_SQL = f"""WITH {ECONTROL_MONTHLY_CTE}
+SELECT file_name, month, technology, CASE WHEN count(value) OVER w = 12 THEN sum(value) OVER w END AS value
+FROM econtrol_monthly
+WINDOW w AS (PARTITION BY file_name, technology ORDER BY month ROWS BETWEEN 11 PRECEDING AND CURRENT ROW)"""
+
+
 def trailing_annual_sum(spark: SparkSession, folder: str) -> DataFrame:
     return trailing_sum(_monthly(spark, folder), ["file_name", "technology"]).select(
         "file_name", "month", "technology", "value"
     )
 
 
+INTERPOLATE_LINEAR_SQL = f"""WITH {ECONTROL_MONTHLY_CTE},
+numbered AS (
+  SELECT *, row_number() OVER (PARTITION BY file_name, technology ORDER BY month) AS i FROM econtrol_monthly
+),
+bounds AS (
+  SELECT *,
+    max(CASE WHEN value IS NOT NULL THEN i END) OVER (PARTITION BY file_name, technology ORDER BY i
+      ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS i0,
+    min(CASE WHEN value IS NOT NULL THEN i END) OVER (PARTITION BY file_name, technology ORDER BY i
+      ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING) AS i1
+  FROM numbered
+)
+SELECT b.file_name, b.month, b.technology,
+  CASE WHEN b.value IS NOT NULL THEN b.value
+       WHEN b.i1 - b.i0 - 1 <= 132 THEN p.value + (n.value - p.value) * (b.i - b.i0) / (b.i1 - b.i0) END AS value
+FROM bounds b
+LEFT JOIN numbered p ON p.file_name = b.file_name AND p.technology = b.technology AND p.i = b.i0
+LEFT JOIN numbered n ON n.file_name = b.file_name AND n.technology = b.technology AND n.i = b.i1"""
+
+
 def interpolate_linear(spark: SparkSession, folder: str) -> DataFrame:
     return interpolate(_monthly(spark, folder), ["file_name", "technology"], max_gap=config.MAX_GAP).select(
         "file_name", "month", "technology", "value"
     )
 
 
+SORT_BY_MONTH_SQL = (
+    f"WITH {ECONTROL_MONTHLY_CTE} SELECT row_number() OVER (ORDER BY month ASC NULLS LAST, file_name, technology) "
+    "AS position, file_name, month, technology, value FROM econtrol_monthly"
+)
+
+
 def sort_by_month(spark: SparkSession, folder: str) -> DataFrame:
     m = _monthly(spark, folder).select("file_name", "month", "technology", "value")
     return with_position(m, [F.col("month").asc_nulls_last(), F.col("file_name").asc(), F.col("technology").asc()])
 
 
+TAIL_ROWS_SQL = f"""WITH {FILE_TARGET_CTE},
+tracker AS (SELECT * FROM target_rows UNION ALL SELECT * FROM actual_rows)
+SELECT month, technology, series_type, value FROM tracker WHERE year(month) = 2020
+ORDER BY CASE WHEN series_type = 'Ziel' THEN 0 ELSE 1 END DESC, month DESC,
+  CASE technology WHEN 'Biomasse' THEN 0 WHEN 'Wasserkraft' THEN 1 WHEN 'PV' THEN 2 WHEN 'Wind' THEN 3 ELSE 4 END DESC
+LIMIT 6"""
+
+
 def tail_rows(spark: SparkSession, folder: str, region: str = config.DEFAULT_REGION, n: int = 6) -> DataFrame:
     file_lines = statistics.latest_release_lines(_lines(spark, folder), region)
     tracker = statistics.econtrol_tracker(statistics.econtrol_monthly(file_lines), _targets(spark, folder))
@@ -140,103 +275,247 @@ def tail_rows(spark: SparkSession, folder: str, region: str = config.DEFAULT_REG
     return last.select("month", "technology", "series_type", "value")
 
 
+VALIDATE_STATISTICS_FILES_SQL = f"""WITH {ECONTROL_MONTHLY_CTE},
+names AS (SELECT file_name, list(column_name) AS names FROM header GROUP BY file_name),
+lines AS (
+  SELECT w.file_name, p.month,
+    (CASE WHEN p.month IS NOT NULL AND w.hydr <> '' AND p.hydr IS NULL THEN 1 ELSE 0 END)
+    + (CASE WHEN p.month IS NOT NULL AND w.biofe <> '' AND p.biofe IS NULL THEN 1 ELSE 0 END)
+    + (CASE WHEN p.month IS NOT NULL AND w.biog <> '' AND p.biog IS NULL THEN 1 ELSE 0 END)
+    + (CASE WHEN p.month IS NOT NULL AND w.wind <> '' AND p.wind IS NULL THEN 1 ELSE 0 END)
+    + (CASE WHEN p.month IS NOT NULL AND w.pv <> '' AND p.pv IS NULL THEN 1 ELSE 0 END) AS bad
+  FROM statistics_wide w JOIN statistics_parsed p USING (file_name, line_no)
+),
+per_file AS (
+  SELECT file_name, count(*) AS data_lines, count(*) FILTER (WHERE month IS NULL) AS bad_month_lines,
+    sum(bad) AS bad_cells FROM lines GROUP BY file_name
+),
+repeated AS (
+  SELECT file_name, count(*) AS repeated_months FROM
+    (SELECT file_name, month FROM lines WHERE month IS NOT NULL GROUP BY ALL HAVING count(*) > 1) GROUP BY file_name
+)
+SELECT f.file_name,
+  coalesce(list_has_all(n.names, ['Gliederung1Gliederung2', 'Hydr_', 'KalBioFe', 'KalBioG', 'WindWind', 'PV_']), false)
+    AS header_ok,
+  CAST(coalesce(p.data_lines, 0) AS BIGINT) AS data_lines, CAST(coalesce(p.bad_month_lines, 0) AS BIGINT) AS bad_month_lines,
+  CAST(coalesce(p.bad_cells, 0) AS BIGINT) AS bad_cells, CAST(coalesce(r.repeated_months, 0) AS BIGINT) AS repeated_months
+FROM (SELECT DISTINCT file_name FROM statistics_lines) f
+LEFT JOIN names n USING (file_name) LEFT JOIN per_file p USING (file_name) LEFT JOIN repeated r USING (file_name)"""
+
+
 def validate_statistics_files(spark: SparkSession, folder: str) -> DataFrame:
     report = statistics.validate_statistics_files(_lines(spark, folder))
     return incremental.write_report(spark, report, work_folder(spark, "validation"), ("file_name",))
 
 
+RELEASE_REVISIONS_SQL = f"""WITH {ECONTROL_MONTHLY_CTE},
+releases AS (
+  SELECT region, release, lag(release) OVER (PARTITION BY region ORDER BY release) AS previous_release FROM (
+    SELECT DISTINCT regexp_extract(file_name, '^el_dataset_mn_(.+)_([0-9]{{6}})\\.csv$', 1) AS region,
+      regexp_extract(file_name, '^el_dataset_mn_(.+)_([0-9]{{6}})\\.csv$', 2) AS release
+    FROM statistics_lines) WHERE region <> ''
+),
+tagged AS (
+  SELECT regexp_extract(file_name, '^el_dataset_mn_(.+)_([0-9]{{6}})\\.csv$', 1) AS region,
+    regexp_extract(file_name, '^el_dataset_mn_(.+)_([0-9]{{6}})\\.csv$', 2) AS release, month, technology, value
+  FROM econtrol_monthly
+)
+SELECT c.region, c.release, c.month, c.technology, p.value AS previous_value, c.value, c.value - p.value AS change
+FROM tagged c JOIN releases r ON r.region = c.region AND r.release = c.release
+JOIN tagged p ON p.region = c.region AND p.release = r.previous_release AND p.month = c.month AND p.technology = c.technology"""
+
+
 def release_revisions(spark: SparkSession, folder: str) -> DataFrame:
     return statistics.release_revisions(_lines(spark, folder))
 
 
+TARGET_INCREMENTS_SQL = "SELECT technology, increment_twh FROM technology_targets"
+
+
 def target_increments(spark: SparkSession, folder: str) -> DataFrame:
     return _targets(spark, folder).select("technology", "increment_twh")
 
 
+CALENDAR_GRID_SQL = (
+    "SELECT CAST(DATE '2020-01-01' + to_months(CAST(i AS INT)) AS DATE) AS month, technology "
+    "FROM range(0, 132) r(i) CROSS JOIN technology_targets"
+)
+
+
 def calendar_grid(spark: SparkSession, folder: str) -> DataFrame:
     return _calendar_grid(_targets(spark, folder))
 
 
 # Grid responses -----------------------------------------------------------
 
+SCAN_JSON_PAYLOADS_SQL = f"WITH {VALUE_ROWS_CTE} SELECT response_id, row_no, zone, feed, day, df, tf, n_values FROM value_rows"
+
+
 def scan_json_payloads(spark: SparkSession, folder: str) -> DataFrame:
     return grid_source.value_rows(_responses(spark, folder)).select(
         "response_id", "row_no", "zone", "feed", "day", "df", "tf", "n_values"
     )
 
 
+PARSE_DAY_TIME_SQL = f"WITH {VALUE_ROWS_CTE} SELECT response_id, row_no, df, tf, datetime FROM value_rows"
+
+
 def parse_day_time(spark: SparkSession, folder: str) -> DataFrame:
     return grid_source.value_rows(_responses(spark, folder)).select("response_id", "row_no", "df", "tf", "datetime")
 
 
+FIRST_FIELD_SQL = f"WITH {VALUE_ROWS_CTE} SELECT response_id, row_no, vals AS \"values\" FROM value_rows"
+
+
 def first_field(spark: SparkSession, folder: str) -> DataFrame:
     return grid_source.value_rows(_responses(spark, folder)).select("response_id", "row_no", "values")
 
 
+VECTOR_TO_COLUMNS_SQL = (
+    f"WITH {WIDE_ROWS_CTE} SELECT response_id, row_no, datetime, {REALIZED_FUEL_LIST} FROM wide_rows "
+    "WHERE feed = 'realized'"
+)
+
+
 def vector_to_columns(spark: SparkSession, folder: str) -> DataFrame:
     return grid.vector_to_columns(_responses(spark, folder))
 
 
+UNION_RAGGED_SQL = f"WITH {WIDE_ROWS_CTE} SELECT response_id, row_no, zone, feed, datetime, gesamt, {REALIZED_FUEL_LIST} FROM wide_rows"
+
+
 def union_ragged(spark: SparkSession, folder: str) -> DataFrame:
     return grid.union_ragged_rows(_responses(spark, folder))
 
 
+UNPIVOT_FUELS_SQL = f"WITH {LONG_FUELS_CTE} SELECT response_id, row_no, feed, datetime, fuel, value FROM long_fuels"
+
+
 def unpivot_fuels(spark: SparkSession, folder: str) -> DataFrame:
     return grid.long_fuels(_responses(spark, folder))
 
 
+RECODE_APG_SQL = (
+    f"WITH {LONG_FUELS_CTE} SELECT response_id, row_no, feed, datetime, fuel, technology, value "
+    "FROM long_technologies"
+)
+
+
 def recode_apg(spark: SparkSession, folder: str) -> DataFrame:
     return grid.long_technologies(_responses(spark, folder))
 
 
+SELECT_RENAME_DROP_SQL = (
+    f"WITH {WIDE_ROWS_CTE} SELECT response_id, row_no, zone, datetime, wind AS wind_forecast_mw, "
+    "pv AS pv_forecast_mw FROM wide_rows WHERE feed = 'forecast'"
+)
+
+
 def select_rename_drop(spark: SparkSession, folder: str) -> DataFrame:
     return grid.forecast_wind_pv(_responses(spark, folder))
 
 
+SUM_LENIENT_SQL = f"WITH {LONG_FUELS_CTE} SELECT * FROM hourly_lenient"
+
+
 def sum_lenient(spark: SparkSession, folder: str) -> DataFrame:
     return grid.sum_lenient(_responses(spark, folder))
 
 
+SELECT_FEED_SQL = (
+    f"WITH {LONG_FUELS_CTE} SELECT * FROM hourly_lenient WHERE (feed = 'realized' AND technology IN "
+    "('Biomasse', 'Wasserkraft', 'Wind')) OR (feed = 'forecast' AND technology = 'PV')"
+)
+
+
 def select_feed(spark: SparkSession, folder: str) -> DataFrame:
     return grid.select_feed(grid.sum_lenient(_responses(spark, folder)))
 
 
+MONTHLY_ROLLUP_SQL = f"WITH {LONG_FUELS_CTE} SELECT * FROM monthly_rollup"
+
+
 def monthly_rollup(spark: SparkSession, folder: str) -> DataFrame:
     return grid.monthly_rollup(_responses(spark, folder))
 
 
+ZERO_TO_NULL_SQL = (
+    f"WITH {LONG_FUELS_CTE} SELECT zone, feed, month, technology, NULLIF(value, 0) AS value "
+    "FROM monthly_rollup"
+)
+
+
 def zero_to_null(spark: SparkSession, folder: str) -> DataFrame:
     return grid.zero_to_null(grid.monthly_rollup(_responses(spark, folder)))
 
 
+APG_HOURLY_SQL = (
+    f"WITH {WIDE_ROWS_CTE} SELECT response_id, row_no, zone, datetime, {REALIZED_FUEL_LIST} FROM wide_rows "
+    "WHERE feed = 'realized' AND day BETWEEN DATE '2019-01-01' AND DATE '2022-02-01'"
+)
+
+
 def apg_hourly(spark: SparkSession, folder: str, feed: str = config.REALIZED) -> DataFrame:
     return incremental.write_hourly(spark, _responses(spark, folder), work_folder(spark, "hourly"), feed, *ALL_DAYS)
 
 
+APG_MONTHLY_SQL = f"WITH {LONG_FUELS_CTE} SELECT * FROM apg_monthly"
+
+
 def apg_monthly(spark: SparkSession, folder: str) -> DataFrame:
     return grid.apg_monthly(_responses(spark, folder))
 
 
+APG_TRACKER_SQL = f"WITH {APG_TARGET_CTE} SELECT * FROM target_rows UNION ALL SELECT * FROM actual_rows"
+
+
 def apg_tracker(spark: SparkSession, folder: str) -> DataFrame:
     return grid.apg_tracker(grid.apg_monthly(_responses(spark, folder)), _targets(spark, folder))
 
 
+FORECAST_VS_REALIZED_SQL = f"""WITH {LONG_FUELS_CTE}
+SELECT r.zone, r.month, r.technology, r.value AS realized_mwh, f.value AS forecast_mwh,
+  CASE WHEN r.value <> 0 THEN f.value / r.value END AS ratio
+FROM monthly_rollup r JOIN monthly_rollup f ON f.zone = r.zone AND f.month = r.month AND f.technology = r.technology
+WHERE r.feed = 'realized' AND f.feed = 'forecast' AND r.technology IN ('Wind', 'PV')"""
+
+
 def forecast_vs_realized(spark: SparkSession, folder: str) -> DataFrame:
     return grid.forecast_vs_realized(_responses(spark, folder))
 
 
+QUARANTINE_BAD_RESPONSES_SQL = CLASSIFIED_WITH + " SELECT * FROM classified WHERE reason IS NOT NULL"
+
+
 def quarantine_bad_responses(spark: SparkSession, folder: str) -> DataFrame:
     return incremental.write_response_outcomes(spark, _responses(spark, folder), work_folder(spark, "outcomes"))
 
 
+LATEST_RESPONSE_PER_DAY_SQL = """SELECT zone, feed, day, response_id, fetched_at FROM grid_responses
+QUALIFY row_number() OVER (PARTITION BY zone, feed, day ORDER BY fetched_at DESC, response_id DESC) = 1"""
+
+
 def latest_response_per_day(spark: SparkSession, folder: str) -> DataFrame:
     return grid.latest_response_per_day(_responses(spark, folder))
 
 
+RESPONSE_HOUR_COVERAGE_SQL = f"""WITH {VALUE_ROWS_CTE}
+SELECT zone, feed, CAST(date_trunc('month', datetime) AS DATE) AS month, count(*) AS value_rows,
+  count(DISTINCT datetime) AS distinct_hours,
+  CAST(day(last_day(date_trunc('month', datetime))) * 24 AS BIGINT) AS expected_hours,
+  count(*) - count(DISTINCT datetime) AS repeated_rows
+FROM value_rows WHERE datetime IS NOT NULL GROUP BY zone, feed, date_trunc('month', datetime)"""
+
+
 def response_hour_coverage(spark: SparkSession, folder: str) -> DataFrame:
     return grid.response_hour_coverage(_responses(spark, folder))
 
 
+FORMAT_PERIOD_SQL = """SELECT response_id, CAST(year(day) AS VARCHAR) || '-' || feed || '-data-apg.csv' AS cache_name,
+  strftime(day, '%Y-%m-%d') || 'T000000' AS window_from, strftime(day, '%Y-%m-%d') || 'T230000' AS window_to
+FROM grid_responses"""
+
+
 def format_period(spark: SparkSession, folder: str) -> DataFrame:
     r = _responses(spark, folder)
     return r.select(
@@ -245,6 +524,12 @@ def format_period(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+DATE_PARTS_SQL = (
+    "SELECT response_id, CAST(year(day) AS INT) AS year, CAST(month(day) AS INT) AS month, "
+    "CAST(day(day) AS INT) AS day_of_month FROM grid_responses"
+)
+
+
 def date_parts(spark: SparkSession, folder: str) -> DataFrame:
     r = _responses(spark, folder)
     return r.select(
@@ -253,6 +538,12 @@ def date_parts(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+PERIOD_BOUNDS_SQL = (
+    "SELECT response_id, CAST(date_trunc('month', day) AS DATE) AS month_start, "
+    "make_date(year(day), 1, 1) AS year_start, make_date(year(day), 12, 31) AS year_end FROM grid_responses"
+)
+
+
 def period_bounds(spark: SparkSession, folder: str) -> DataFrame:
     r = _responses(spark, folder)
     return r.select(
@@ -261,52 +552,122 @@ def period_bounds(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+EXPECTED_DAYS_SQL = """SELECT z.zone, f.feed, CAST(d.day AS DATE) AS day,
+  strftime(d.day, '%Y-%m-%d') || 'T000000' AS window_from, strftime(d.day, '%Y-%m-%d') || 'T230000' AS window_to
+FROM (SELECT DISTINCT zone FROM grid_responses) z
+CROSS JOIN (VALUES ('realized'), ('forecast')) f(feed)
+CROSS JOIN generate_series(DATE '2022-01-01', DATE '2022-02-01', INTERVAL 1 DAY) d(day)"""
+
+
 def expected_days(spark: SparkSession, folder: str) -> DataFrame:
     return grid.expected_response_days(_responses(spark, folder), FRESH_START, FRESH_END)
 
 
+MISSING_PARTITIONS_SQL = """SELECT z.zone, f.feed, CAST(d.day AS DATE) AS day
+FROM (SELECT DISTINCT zone FROM grid_responses) z
+CROSS JOIN (VALUES ('realized'), ('forecast')) f(feed)
+CROSS JOIN generate_series(DATE '2019-01-01', DATE '2022-02-01', INTERVAL 1 DAY) d(day)
+WHERE NOT EXISTS (SELECT 1 FROM grid_responses g WHERE g.zone = z.zone AND g.feed = f.feed AND g.day = CAST(d.day AS DATE))"""
+
+
 def missing_partitions(spark: SparkSession, folder: str) -> DataFrame:
     return grid.missing_responses(_responses(spark, folder), *ALL_DAYS)
 
 
 # Per-unit readings ----------------------------------------------------------
 
+SCAN_MONTHLY_TSV_SQL = (
+    "SELECT source_file, date_time, area_name, production_type, actual_generation_output "
+    "FROM unit_generation"
+)
+
+
 def scan_monthly_tsv(spark: SparkSession, folder: str) -> DataFrame:
     return unit_readings(_readings(spark, folder))
 
 
+FILTER_PERIOD_SQL = (
+    f"SELECT {READING_COLUMNS}, source_file FROM unit_generation "
+    "WHERE date_time >= TIMESTAMP '2020-01-01' AND date_time < TIMESTAMP '2021-01-01'"
+)
+
+
 def filter_period(spark: SparkSession, folder: str) -> DataFrame:
     return units.filter_period(_readings(spark, folder), 2020)
 
 
+FILTER_MEMBERS_SQL = f"SELECT {READING_COLUMNS} FROM unit_generation WHERE area_name IN ('AT CTY')"
+
+
 def filter_members(spark: SparkSession, folder: str) -> DataFrame:
     return units.filter_members(_readings(spark, folder), [config.DEFAULT_AREA])
 
 
+POWER_TO_ENERGY_SQL = f"WITH {UNIT_ENERGY_CTE} SELECT * FROM unit_energy"
+
+
 def power_to_energy(spark: SparkSession, folder: str) -> DataFrame:
     return units.monthly_energy(_readings(spark, folder))
 
 
+SUM_STRICT_SQL = f"WITH {UNIT_ENERGY_CTE} SELECT * FROM unit_technology"
+
+
 def sum_strict(spark: SparkSession, folder: str) -> DataFrame:
     return units.technology_energy(units.monthly_energy(_readings(spark, folder)))
 
 
+RECODE_ENTSOE_SQL = (
+    f"SELECT production_type, {RECODE_TYPE_SQL} AS technology, count(*) AS rows FROM unit_generation "
+    "GROUP BY production_type"
+)
+
+
 def recode_entsoe(spark: SparkSession, folder: str) -> DataFrame:
     return units.recode_entsoe(_readings(spark, folder))
 
 
+ENTSOE_ROLLING_SQL = (
+    f"WITH {AREA_UNIT_ENERGY_CTE} "
+    "SELECT month, technology, series_type, value FROM area_rolling"
+)
+
+
 def entsoe_rolling(spark: SparkSession, folder: str) -> DataFrame:
     return units.entsoe_rolling(_readings(spark, folder))
 
 
+TRACKER_PER_AREA_SQL = f"WITH {UNIT_ENERGY_CTE} SELECT * FROM area_rolling"
+
+
 def tracker_per_area(spark: SparkSession, folder: str) -> DataFrame:
     return units.rolling_by_area(_readings(spark, folder))
 
 
+PERIOD_ROW_COUNTS_SQL = (
+    "SELECT CAST(date_trunc('month', date_time) AS DATE) AS month, count(*) AS rows "
+    "FROM unit_generation GROUP BY ALL"
+)
+
+
 def period_row_counts(spark: SparkSession, folder: str) -> DataFrame:
     return units.period_row_counts(_readings(spark, folder))
 
 
+READING_COVERAGE_SQL = """WITH agg AS (
+  SELECT unit_code, CAST(date_trunc('month', date_time) AS DATE) AS month, count(*) AS rows,
+    count(DISTINCT date_time) AS intervals, min(resolution_code) AS lo, max(resolution_code) AS hi,
+    count(*) FILTER (WHERE actual_generation_output IS NULL) AS null_outputs
+  FROM unit_generation GROUP BY ALL
+)
+SELECT unit_code, month, rows, intervals,
+  CAST(day(last_day(month)) * CASE WHEN lo = 'PT15M' AND hi = 'PT15M' THEN 96 WHEN lo = 'PT60M' AND hi = 'PT60M' THEN 24 END
+    AS BIGINT) AS expected, null_outputs,
+  intervals / (day(last_day(month)) * CASE WHEN lo = 'PT15M' AND hi = 'PT15M' THEN 96 WHEN lo = 'PT60M' AND hi = 'PT60M'
+    THEN 24 END) AS share
+FROM agg"""
+
+
 def reading_coverage(spark: SparkSession, folder: str) -> DataFrame:
     return units.reading_coverage(_readings(spark, folder))
 
@@ -319,58 +680,147 @@ def approx_distinct_units(spark: SparkSession, folder: str) -> DataFrame:
     return units.approx_distinct_units(_readings(spark, folder))
 
 
+EXPECTED_MONTHS_SQL = """SELECT CAST(y AS INT) AS year, CAST(m AS INT) AS month, make_date(CAST(y AS INT), CAST(m AS INT), 1) AS month_start,
+  printf('%04d_%02d', y, m) || '_ActualGenerationOutputPerGenerationUnit_16.1.A.csv' AS file_name,
+  EXISTS (SELECT 1 FROM unit_generation u
+          WHERE u.source_file = printf('%04d_%02d', y, m) || '_ActualGenerationOutputPerGenerationUnit_16.1.A.csv') AS landed
+FROM range(2019, 2023) a(y) CROSS JOIN range(1, 13) b(m)"""
+
+
 def expected_months(spark: SparkSession, folder: str) -> DataFrame:
     return units.expected_unit_files(_readings(spark, folder), (2019, 2022), (1, 12))
 
 
+RESTATEMENT_UPSERT_SQL = """SELECT unit_code, date_time, area_name, production_type, actual_generation_output, update_time
+FROM unit_generation
+QUALIFY row_number() OVER (PARTITION BY unit_code, date_time
+  ORDER BY update_time DESC, actual_generation_output DESC NULLS LAST, area_name DESC, production_type DESC) = 1"""
+
+
 def restatement_upsert(spark: SparkSession, folder: str) -> DataFrame:
     return incremental.merge_readings(spark, _readings(spark, folder), work_folder(spark, "current"))
 
 
 # Sources together -----------------------------------------------------------
 
+BLENDED_TRACKER_SQL = f"""WITH {ECONTROL_MONTHLY_CTE + "," + LONG_FUELS_CTE + LATEST_FILE_CTE + TARGET_CTE.format(keys="file_name", monthly="file_monthly", scale="/ 1000000.0")},
+zone_monthly AS (SELECT * FROM apg_monthly WHERE zone = 'AT'),
+z_series AS (SELECT DISTINCT zone FROM zone_monthly),
+z_baseline AS (
+  SELECT technology, coalesce(sum(value), 0) AS baseline FROM zone_monthly
+  WHERE month >= DATE '2020-01-01' AND month < DATE '2021-01-01' GROUP BY technology
+),
+z_target AS (
+  SELECT span.month, t.technology, 'Ziel' AS series_type, b.baseline + t.increment_twh * span.i / 131.0 AS value
+  FROM z_series CROSS JOIN technology_targets t LEFT JOIN z_baseline b ON b.technology = t.technology CROSS JOIN span
+),
+z_actual AS (
+  SELECT month, technology, 'Realisiert' AS series_type,
+    CASE WHEN count(value) OVER w = 12 THEN sum(value) OVER w END AS value
+  FROM zone_monthly WINDOW w AS (PARTITION BY technology ORDER BY month ROWS BETWEEN 11 PRECEDING AND CURRENT ROW)
+)
+SELECT month, technology, series_type, value, 'econtrol' AS source
+FROM (SELECT * FROM target_rows UNION ALL SELECT * FROM actual_rows) WHERE technology IN ('Biomasse', 'Wasserkraft', 'Wind')
+UNION ALL
+SELECT month, technology, series_type, value, 'APG' FROM (SELECT * FROM z_target UNION ALL SELECT * FROM z_actual)
+WHERE technology = 'PV'"""
+
+
 def blended_tracker(spark: SparkSession, folder: str) -> DataFrame:
     return trackers.blended_tracker(_lines(spark, folder), _responses(spark, folder), _targets(spark, folder))
 
 
+BLEND_SOURCES_SQL = f"""WITH {ECONTROL_MONTHLY_CTE + "," + LONG_FUELS_CTE + LATEST_FILE_CTE}
+SELECT month, technology, value / 1000000.0 AS value, 'econtrol' AS source FROM file_monthly
+WHERE technology IN ('Biomasse', 'Wasserkraft', 'Wind')
+UNION ALL SELECT month, technology, value, 'APG' FROM apg_monthly WHERE zone = 'AT' AND technology = 'PV'"""
+
+
 def blend_sources(spark: SparkSession, folder: str) -> DataFrame:
     return trackers.blend_sources(_lines(spark, folder), _responses(spark, folder))
 
 
+SOURCE_COMPARISON_SQL = f"""WITH {FILE_TARGET_CTE}, {AREA_UNIT_ENERGY_CTE}
+SELECT month, technology, series_type, value FROM target_rows
+UNION ALL SELECT month, technology, series_type, value FROM actual_rows
+UNION ALL SELECT month, technology, series_type, value FROM area_rolling"""
+
+
 def source_comparison(spark: SparkSession, folder: str) -> DataFrame:
     return trackers.source_comparison(_lines(spark, folder), _targets(spark, folder), _readings(spark, folder))
 
 
+UNION_SERIES_SQL = f"""WITH {ECONTROL_MONTHLY_CTE}, {UNIT_ENERGY_CTE}
+SELECT 'econtrol' AS source, file_name AS series, month, technology, value FROM econtrol_monthly
+UNION ALL SELECT 'entso-e', area_name, month, technology, energy_mwh FROM unit_technology
+WHERE technology IN ('Biomasse', 'Wasserkraft', 'PV', 'Wind')"""
+
+
 def union_series(spark: SparkSession, folder: str) -> DataFrame:
     return trackers.union_series(_lines(spark, folder), _readings(spark, folder))
 
 
+GAP_TO_TARGET_SQL = (
+    "WITH blended AS (" + BLENDED_TRACKER_SQL + """)
+SELECT month, technology, source, max(value) FILTER (WHERE series_type = 'Ziel') AS target_twh,
+  max(value) FILTER (WHERE series_type = 'Realisiert') AS actual_twh,
+  max(value) FILTER (WHERE series_type = 'Ziel') - max(value) FILTER (WHERE series_type = 'Realisiert') AS gap_twh,
+  CASE WHEN max(value) FILTER (WHERE series_type = 'Ziel') > 0
+       THEN max(value) FILTER (WHERE series_type = 'Realisiert') / max(value) FILTER (WHERE series_type = 'Ziel') END AS share
+FROM blended GROUP BY month, technology, source
+HAVING count(*) FILTER (WHERE series_type = 'Ziel') > 0 AND count(*) FILTER (WHERE series_type = 'Realisiert') > 0"""
+)
+
+
 def gap_to_target(spark: SparkSession, folder: str) -> DataFrame:
     return trackers.gap_to_target(blended_tracker(spark, folder))
 
 
+UNIT_CAPACITY_FACTOR_SQL = """WITH current AS (
+  SELECT * FROM unit_generation
+  QUALIFY row_number() OVER (PARTITION BY unit_code, date_time
+    ORDER BY update_time DESC, actual_generation_output DESC NULLS LAST, area_name DESC, production_type DESC,
+      resolution_code DESC, installed_gen_capacity DESC NULLS LAST) = 1
+),
+agg AS (
+  SELECT unit_code, CAST(date_trunc('month', date_time) AS DATE) AS month,
+    sum(actual_generation_output * CASE resolution_code WHEN 'PT15M' THEN 0.25 WHEN 'PT60M' THEN 1.0 END) AS energy_mwh,
+    max(installed_gen_capacity) AS capacity_mw
+  FROM current GROUP BY ALL
+)
+SELECT unit_code, month, energy_mwh, capacity_mw, CAST(day(last_day(month)) * 24 AS DOUBLE) AS hours,
+  CASE WHEN capacity_mw > 0 THEN energy_mwh / (capacity_mw * day(last_day(month)) * 24) END AS capacity_factor
+FROM agg"""
+
+
 def unit_capacity_factor(spark: SparkSession, folder: str) -> DataFrame:
     return units.unit_capacity_factor(_readings(spark, folder))
 
 
+TAG_SERIES_SQL = f"""WITH {ECONTROL_MONTHLY_CTE}, {LONG_FUELS_CTE}
+SELECT file_name AS series, month, technology, value / 1000000.0 AS value, 'Realisiert' AS series_type, 'econtrol' AS source
+FROM econtrol_monthly
+UNION ALL SELECT zone, month, technology, value, 'Realisiert', 'APG' FROM apg_monthly"""
+
+
 def tag_series(spark: SparkSession, folder: str) -> DataFrame:
     return trackers.tag_series(_lines(spark, folder), _responses(spark, folder))
 
 
 # Stateful jobs --------------------------------------------------------------
 
+WRITE_PARTITIONED_CACHE_SQL = (
+    f"WITH {WIDE_ROWS_CTE} SELECT response_id, row_no, zone, datetime, {REALIZED_FUEL_LIST} FROM wide_rows "
+    "WHERE feed = 'realized' AND year(day) = 2020"
+)
+
+
 def write_partitioned_cache(spark: SparkSession, folder: str) -> DataFrame:
     cache = work_folder(spark, "cache")
     return incremental.write_partitioned_cache(spark, _responses(spark, folder), cache, config.REALIZED, 2020)
 
 
-def compact_cache(spark: SparkSession, folder: str) -> DataFrame:
-    base = work_folder(spark, "compact")
-    cache, compacted = f"{base}/cache", f"{base}/compacted"
-    responses = _responses(spark, folder)
-    for year in range(HISTORY_YEARS[0], HISTORY_YEARS[1] + 1):
-        incremental.write_partitioned_cache(spark, responses, cache, config.REALIZED, year)
-    return incremental.compact_cache(spark, cache, compacted, config.REALIZED)
+BACKFILL_CACHE_SQL = CACHED_ROWS_TEMPLATE.replace("{lo}", "2019-01-01").replace("{hi}", "2021-12-31")
 
 
 def backfill_cache(spark: SparkSession, folder: str) -> DataFrame:
@@ -380,30 +830,14 @@ def backfill_cache(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def scan_cache(spark: SparkSession, folder: str) -> DataFrame:
-    base = work_folder(spark, "scan")
-    incremental.backfill_cache(
-        spark, _responses(spark, folder), f"{base}/cache", f"{base}/compacted", config.REALIZED, HISTORY_YEARS
-    )
-    return incremental.read_cache(spark, f"{base}/cache", config.REALIZED, (2020, 2021))
-
-
-def history_plus_fresh(spark: SparkSession, folder: str) -> DataFrame:
-    base = work_folder(spark, "history")
-    responses = _responses(spark, folder)
-    for feed in config.FEEDS:
-        incremental.backfill_cache(spark, responses, f"{base}/cache", f"{base}/compacted", feed, HISTORY_YEARS)
-    return incremental.history_plus_fresh(spark, responses, f"{base}/compacted", HISTORY_YEARS, FRESH_START, FRESH_END)
+REFRESH_MONTHLY_SQL = POWER_TO_ENERGY_SQL
 
 
 def refresh_monthly(spark: SparkSession, folder: str) -> DataFrame:
     return incremental.refresh_monthly(spark, _readings(spark, folder), work_folder(spark, "snapshot"))
 
 
-def monthly_snapshot(spark: SparkSession, folder: str) -> DataFrame:
-    snapshot = work_folder(spark, "snapshot")
-    incremental.refresh_monthly(spark, _readings(spark, folder), snapshot)
-    return incremental.monthly_snapshot(spark, snapshot)
+DAILY_TRACKER_RUN_SQL = BLENDED_TRACKER_SQL
 
 
 def daily_tracker_run(spark: SparkSession, folder: str) -> DataFrame:
@@ -413,6 +847,9 @@ def daily_tracker_run(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+STREAM_UNIT_ENERGY_SQL = POWER_TO_ENERGY_SQL
+
+
 def stream_unit_energy(spark: SparkSession, folder: str) -> DataFrame:
     schema = _readings(spark, folder).schema
     return streaming.stream_unit_energy(
@@ -420,6 +857,9 @@ def stream_unit_energy(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+STREAM_AREA_TRACKER_SQL = TRACKER_PER_AREA_SQL
+
+
 def stream_area_tracker(spark: SparkSession, folder: str) -> DataFrame:
     schema = _readings(spark, folder).schema
     return streaming.stream_area_tracker(
@@ -427,6 +867,9 @@ def stream_area_tracker(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+STREAM_RESPONSE_INGEST_SQL = UNION_RAGGED_SQL
+
+
 def stream_response_ingest(spark: SparkSession, folder: str) -> DataFrame:
     schema = _responses(spark, folder).schema
     return streaming.stream_response_ingest(

@@ -7,11 +7,13 @@ import os
 import pytest
 
 from gridtrack import catalog
-from gridtrack.plans.reference_sql import reference_sql
 from tests.compare import compare, duck
 from tests.conftest import data_dir
 
-SQL = reference_sql()
+# Each job ``name`` with reference SQL has it beside it as ``NAME_SQL``.
+JOBS_WITH_SQL = sorted(
+    name[: -len("_SQL")].lower() for name in vars(catalog) if name.endswith("_SQL") and name.isupper()
+)
 FOLDERS = ["sf0.01", "odd"]
 
 
@@ -28,8 +30,13 @@ def tables(request):
     return path, duck(path)
 
 
-@pytest.mark.parametrize("name", sorted(SQL))
+def test_every_sql_names_a_job():
+    assert JOBS_WITH_SQL and all(callable(getattr(catalog, n, None)) for n in JOBS_WITH_SQL)
+
+
+@pytest.mark.parametrize("name", JOBS_WITH_SQL)
 def test_matches_reference_sql(spark, tables, name):
     path, con = tables
-    spark_only, duck_only = compare(getattr(catalog, name)(spark, path), con, SQL[name])
+    sql = getattr(catalog, name.upper() + "_SQL")
+    spark_only, duck_only = compare(getattr(catalog, name)(spark, path), con, sql)
     assert not spark_only and not duck_only, (list(spark_only)[:3], list(duck_only)[:3])
