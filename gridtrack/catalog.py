@@ -39,7 +39,7 @@ from gridtrack.plans.shared_sql import (
     LONG_FUELS_CTE,
     READING_COLUMNS,
     REALIZED_FUEL_LIST,
-    RECODE_TYPE_SQL,
+    RECODE_TYPE_CASE,
     STATISTICS_CELLS_CTE,
     TARGET_CTE,
     UNIT_ENERGY_CTE,
@@ -618,7 +618,7 @@ def sum_strict(spark: SparkSession, folder: str) -> DataFrame:
 
 
 RECODE_ENTSOE_SQL = (
-    f"SELECT production_type, {RECODE_TYPE_SQL} AS technology, count(*) AS rows FROM unit_generation "
+    f"SELECT production_type, {RECODE_TYPE_CASE} AS technology, count(*) AS rows FROM unit_generation "
     "GROUP BY production_type"
 )
 

@@ -204,7 +204,7 @@ apg_monthly AS (
   GROUP BY ALL
 )"""
 
-RECODE_TYPE_SQL = ("CASE WHEN starts_with(production_type, 'Hydro') THEN 'Wasserkraft' WHEN production_type = 'Solar' THEN 'PV' "
+RECODE_TYPE_CASE = ("CASE WHEN starts_with(production_type, 'Hydro') THEN 'Wasserkraft' WHEN production_type = 'Solar' THEN 'PV' "
                 "WHEN production_type = 'Wind Onshore' THEN 'Wind' WHEN production_type = 'Biomass' THEN 'Biomasse' "
                 "ELSE production_type END")
 
@@ -215,7 +215,7 @@ unit_energy AS (
   FROM unit_generation GROUP BY ALL
 ),
 unit_technology AS (
-  SELECT month, area_name, {RECODE_TYPE_SQL} AS technology,
+  SELECT month, area_name, {RECODE_TYPE_CASE} AS technology,
     CASE WHEN count(energy_mwh) = count(*) THEN sum(energy_mwh) END AS energy_mwh
   FROM unit_energy GROUP BY ALL
 ),

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from gridtrack import config
 from gridtrack.functions.text import parse_day_time
 from gridtrack.functions.values import first_fields
+from gridtrack.sources.tables import spread_small_scan
 
 RESPONSE_SCHEMA = (
     "ResponseData struct<ValueRows: array<struct<DF: string, TF: string, V: array<map<string,string>>>>>,"
@@ -48,7 +49,12 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     doc = F.from_json(
         F.col("body"), RESPONSE_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"}
     )
-    parsed = responses.withColumn("_doc", doc)
+    # The optimizer copies a projected expression into every filter pushed
+    # below it (the status check, the non-empty check it infers for the
+    # explode, the quarantine reason), which would parse each body several
+    # times. Producing the document through a one-element generator makes it
+    # a column that no filter can be pushed beneath, so each body is parsed once.
+    parsed = spread_small_scan(responses).select("*", F.inline(F.array(F.struct(doc.alias("_doc")))))
     status = (
         F.when(F.col("body").isNull(), F.lit("null_body"))
         .when(F.col("_doc").isNull() | F.col("_doc._corrupt_record").isNotNull(), F.lit("bad_json"))
