@@ -94,3 +94,28 @@ def test_results_do_not_depend_on_session_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
     assert before == after and F is not None
+
+
+def test_each_response_body_is_parsed_once(spark):
+    from gridtrack.plans import grid
+    from gridtrack.sources.tables import read_table
+
+    responses = read_table(spark, scale_folder("sf0.001"), "grid_responses")
+    for name, df in (
+        ("apg_monthly", grid.apg_monthly(responses.where(F.col("zone") == "AT"))),
+        ("union_ragged", grid.union_ragged_rows(responses)),
+        ("quarantine", grid.quarantine_bad_responses(responses)),
+        ("sum_lenient", grid.sum_lenient(responses)),
+        ("coverage", grid.response_hour_coverage(responses)),
+    ):
+        assert plan_of(df).count("from_json(") == 1, name
+
+
+def test_small_scan_is_spread_over_the_cores(spark):
+    from gridtrack.sources.tables import read_table, spread_small_scan
+
+    responses = read_table(spark, scale_folder("sf0.001"), "grid_responses")
+    cores = spark.sparkContext.defaultParallelism
+    assert spread_small_scan(responses).rdd.getNumPartitions() >= min(cores, 2)
+    wide = responses.repartition(cores)
+    assert spread_small_scan(wide) is wide
