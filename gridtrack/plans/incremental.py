@@ -213,8 +213,8 @@ def merge_readings(spark: SparkSession, batch: DataFrame, current: str) -> DataF
     Later publications replace earlier ones (see :func:`units.latest_readings`).
     The table is partitioned by month of ``date_time``, and a merge rewrites
     only the months the batch touches: their stored rows are read (partition
-    pruning), merged with the batch, checkpointed, and written back over those
-    partitions. The merge rule is idempotent, associative and commutative, so
+    pruning), merged with the batch in one range-partitioned shuffle,
+    checkpointed, and written back over those partitions. The merge rule is idempotent, associative and commutative, so
     re-merging a batch changes nothing and a merge stopped midway is completed
     by running it again.
     """
@@ -225,8 +225,12 @@ def merge_readings(spark: SparkSession, batch: DataFrame, current: str) -> DataF
     if not months:
         return read_current(spark, current)
     stored = store.read_or_empty(spark, current, f"{READINGS_SCHEMA}, month date").where(F.col("month").isin(*months))
-    merged = units.latest_readings(stored.unionByName(incoming))
-    merged = store.materialize(merged.withColumn("month", month_start(F.col("date_time"))))
+    # Range-partitioned on (month, unit, interval): every key lands in one task,
+    # so grouping on it needs no second shuffle, a busy unit or month is split
+    # by interval, and each task holds a contiguous run of months, so it writes
+    # one or two files instead of one for every month it saw.
+    ranged = stored.unionByName(incoming).repartitionByRange("month", "unit_code", "date_time")
+    merged = store.materialize(units.latest_readings(ranged, by=("month",)))
     store.overwrite_partitions(merged, current, ["month"])
     return read_current(spark, current)
 

@@ -146,14 +146,16 @@ def expected_unit_files(readings: DataFrame, years: tuple[int, int], months: tup
     return out.select("year", "month", "month_start", "file_name", F.coalesce("landed", F.lit(False)).alias("landed"))
 
 
-def latest_readings(readings: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+def latest_readings(readings: DataFrame, extra: Sequence[str] = (), by: Sequence[str] = ()) -> DataFrame:
     """One row per (unit_code, date_time): the latest publication.
 
     Among rows with the same ``update_time`` the largest output wins, NULL
     last; exact repeats collapse. ``max`` over a struct is associative and
     commutative, so merging batches in any split or order gives the same rows.
+    ``by`` names further grouping columns that are functions of the key (such
+    as the month of ``date_time``); they are kept in the output.
     """
-    best = readings.groupBy("unit_code", "date_time").agg(
+    best = readings.groupBy("unit_code", "date_time", *by).agg(
         F.max(F.struct(
             "update_time",
             F.col("actual_generation_output").isNotNull().alias("known"),
@@ -164,7 +166,7 @@ def latest_readings(readings: DataFrame, extra: Sequence[str] = ()) -> DataFrame
         )).alias("b")
     )
     return best.select(
-        "unit_code", "date_time", F.col("b.area_name").alias("area_name"),
+        "unit_code", "date_time", *by, F.col("b.area_name").alias("area_name"),
         F.col("b.production_type").alias("production_type"),
         F.col("b.actual_generation_output").alias("actual_generation_output"),
         F.col("b.update_time").alias("update_time"),
