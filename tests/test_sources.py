@@ -103,6 +103,8 @@ def test_grid_monthly_fixture(spark):
 def test_quarantine_reasons(spark):
     day = dt.date(2021, 3, 28)
     good = [realized_row("02:00", list(range(13)), "28.03.2021")]
+    # Made-up responses: a good one, a null body, a deliberately cut-off body,
+    # no value rows, a 12-value vector, an unparseable hour, a good forecast.
     rows = [
         response(1, "realized", day, good),
         response(2, "realized", day, None),
