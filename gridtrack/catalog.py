@@ -776,6 +776,18 @@ def gap_to_target(spark: SparkSession, folder: str) -> DataFrame:
     return trackers.gap_to_target(blended_tracker(spark, folder))
 
 
+TRACKER_STATUS_SQL = (
+    "WITH gaps AS (" + GAP_TO_TARGET_SQL + """)
+SELECT technology, source, max(month) AS as_of, arg_max(actual_twh, month) AS actual_twh,
+  arg_max(target_twh, month) AS target_twh, arg_max(gap_twh, month) AS gap_twh, arg_max(share, month) AS share
+FROM gaps WHERE actual_twh IS NOT NULL GROUP BY technology, source"""
+)
+
+
+def tracker_status(spark: SparkSession, folder: str) -> DataFrame:
+    return trackers.tracker_status(gap_to_target(spark, folder))
+
+
 UNIT_CAPACITY_FACTOR_SQL = """WITH current AS (
   SELECT * FROM unit_generation
   QUALIFY row_number() OVER (PARTITION BY unit_code, date_time

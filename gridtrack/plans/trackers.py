@@ -124,3 +124,23 @@ def gap_to_target(tracker: DataFrame) -> DataFrame:
         (F.col("target_twh") - F.col("actual_twh")).alias("gap_twh"),
         F.when(F.col("target_twh") > 0, F.col("actual_twh") / F.col("target_twh")).alias("share"),
     )
+
+
+def tracker_status(gaps: DataFrame) -> DataFrame:
+    """The latest state of each technology: how far its data reaches and where it stands.
+
+    From the rows of :func:`gap_to_target`, per (technology, source) the last
+    month with known trailing actuals: ``as_of`` (that month, the data cutoff a
+    status report states), ``actual_twh``, ``target_twh``, ``gap_twh`` and
+    ``share``. Sources publish with different delays, so ``as_of`` differs by
+    technology. A technology without a complete twelve-month window has no row.
+    ``max`` over a struct led by the month is a partial aggregate, so it needs
+    no sort or window over the series.
+    """
+    latest = gaps.where(F.col("actual_twh").isNotNull()).groupBy("technology", "source").agg(
+        F.max(F.struct("month", "actual_twh", "target_twh", "gap_twh", "share")).alias("s")
+    )
+    return latest.select(
+        "technology", "source", F.col("s.month").alias("as_of"), F.col("s.actual_twh").alias("actual_twh"),
+        F.col("s.target_twh").alias("target_twh"), F.col("s.gap_twh").alias("gap_twh"), F.col("s.share").alias("share"),
+    )
