@@ -98,17 +98,23 @@ def reading_coverage(readings: DataFrame) -> DataFrame:
 
     The expected count is days times 96 for a unit reporting only quarter-hours,
     days times 24 for one reporting only hours, NULL when it mixes both.
+    The resolution is judged from counts (rows with a code, rows with each
+    code) rather than the smallest and largest code: counters are fixed-width,
+    so the aggregation stays a hash aggregate instead of sorting every row.
     """
+    code = F.col("resolution_code")
     agg = readings.groupBy("unit_code", month_start(F.col("date_time")).alias("month")).agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_distinct("date_time").alias("intervals"),
-        F.min("resolution_code").alias("_lo"),
-        F.max("resolution_code").alias("_hi"),
+        F.count(code).alias("_coded"),
+        F.count(F.when(code == "PT15M", 1)).alias("_quarter_hours"),
+        F.count(F.when(code == "PT60M", 1)).alias("_hours"),
         F.count(F.when(F.col("actual_generation_output").isNull(), 1)).alias("null_outputs"),
     )
+    coded = F.col("_coded")
     per_day = (
-        F.when((F.col("_lo") == "PT15M") & (F.col("_hi") == "PT15M"), F.lit(96))
-        .when((F.col("_lo") == "PT60M") & (F.col("_hi") == "PT60M"), F.lit(24))
+        F.when((coded > 0) & (F.col("_quarter_hours") == coded), F.lit(96))
+        .when((coded > 0) & (F.col("_hours") == coded), F.lit(24))
     )
     expected = (days_in_month(F.col("month")) * per_day).cast("bigint")
     return agg.select(
