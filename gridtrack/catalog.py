@@ -49,7 +49,7 @@ from gridtrack.plans.shared_sql import (
     number_sql,
 )
 from gridtrack.sources import grid as grid_source
-from gridtrack.sources.statistics import scan_statistics_cells
+from gridtrack.sources.statistics import file_parts, scan_statistics_cells
 from gridtrack.sources.store import ensure_checkpoint_root, materialize
 from gridtrack.sources.tables import read_table
 from gridtrack.sources.units import unit_readings
@@ -275,6 +275,25 @@ def tail_rows(spark: SparkSession, folder: str, region: str = config.DEFAULT_REG
     return last.select("month", "technology", "series_type", "value")
 
 
+REGION_TRACKERS_SQL = f"""WITH {ECONTROL_TARGET_CTE},
+release_files AS (
+  SELECT DISTINCT file_name, regexp_extract(file_name, '^el_dataset_mn_(.+)_([0-9]{{6}})\\.csv$', 1) AS region,
+    regexp_extract(file_name, '^el_dataset_mn_(.+)_([0-9]{{6}})\\.csv$', 2) AS release
+  FROM statistics_lines
+),
+latest AS (SELECT region, arg_max(file_name, release) AS file_name FROM release_files WHERE region <> '' GROUP BY region)
+SELECT l.region, t.file_name, t.month, t.technology, t.series_type, t.value
+FROM (SELECT * FROM target_rows UNION ALL SELECT * FROM actual_rows) t JOIN latest l USING (file_name)"""
+
+
+def region_trackers(spark: SparkSession, folder: str) -> DataFrame:
+    """Each region's statistics tracker, from that region's latest release."""
+    file_lines = statistics.latest_release_per_region(_lines(spark, folder)).drop("region")
+    tracker = statistics.econtrol_tracker(statistics.econtrol_monthly(file_lines), _targets(spark, folder))
+    region, _release = file_parts(F.col("file_name"))
+    return tracker.select(region.alias("region"), "file_name", "month", "technology", "series_type", "value")
+
+
 VALIDATE_STATISTICS_FILES_SQL = f"""WITH {ECONTROL_MONTHLY_CTE},
 names AS (SELECT file_name, list(column_name) AS names FROM header GROUP BY file_name),
 lines AS (

@@ -33,6 +33,25 @@ def latest_release_lines(lines: DataFrame, region: str = config.DEFAULT_REGION)
     return mine.where(release_col == latest)
 
 
+def latest_release_per_region(lines: DataFrame) -> DataFrame:
+    """Lines of every region's latest release file, with the file's ``region``.
+
+    The latest file of each region comes from one aggregate over the distinct
+    file names (``max`` over (release, file name), a partial aggregate), then
+    a semi-join keeps those files' lines; adaptive execution broadcasts the
+    one-row-per-region side once it has measured it. Files whose name does not
+    follow the release pattern belong to no region and are left out.
+    """
+    region, release = file_parts(F.col("file_name"))
+    files = lines.select("file_name").distinct().select(
+        "file_name", region.alias("region"), release.alias("release")
+    ).where(F.col("region").isNotNull() & F.col("release").isNotNull())
+    latest = files.groupBy("region").agg(F.max(F.struct("release", "file_name")).alias("b")).select(
+        "region", F.col("b.file_name").alias("file_name")
+    )
+    return lines.join(latest, "file_name", "inner")
+
+
 def parsed_lines(lines: DataFrame) -> DataFrame:
     """Data lines with a valid month: ``file_name, line_no, month`` and one DOUBLE per used column."""
     wide = statistics_columns(lines, [config.STATISTICS_MONTH_COLUMN, *config.STATISTICS_VALUE_COLUMNS])

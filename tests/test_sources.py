@@ -136,3 +136,19 @@ def test_unit_energy_fixture(spark):
     got = {r["technology"]: r["energy_mwh"] for r in at.collect()}
     assert got["Biomasse"] == 5.0 and got["Wasserkraft"] == 250.0 and got["PV"] is None and got["Wind"] == 25.0
     assert got["Wind Offshore"] == 249.75
+
+
+def test_latest_release_per_region(spark):
+    # Made-up file names: two regions with several releases, one name outside the pattern.
+    names = [
+        "el_dataset_mn_r1_202112.csv", "el_dataset_mn_r1_202202.csv", "el_dataset_mn_r1_202201.csv",
+        "el_dataset_mn_r_2_202001.csv", "el_dataset_mn_r_2_201912.csv", "notes.csv",
+    ]
+    frames = [lines_df(spark, STATISTICS_FILE, name=n, offset=0) for n in names]
+    lines = frames[0]
+    for f in frames[1:]:
+        lines = lines.unionByName(f)
+    got = statistics.latest_release_per_region(lines)
+    files = {(r["region"], r["file_name"]) for r in got.select("region", "file_name").distinct().collect()}
+    assert files == {("r1", "el_dataset_mn_r1_202202.csv"), ("r_2", "el_dataset_mn_r_2_202001.csv")}
+    assert got.count() == 2 * len(STATISTICS_FILE)
