@@ -139,3 +139,16 @@ def test_target_path_edge_cases(spark):
     assert nulls[dt.date(2020, 1, 1)] == 0.0 and nulls[dt.date(2030, 12, 1)] == pytest.approx(11.0)
     other = [r["value"] for r in out.where("file_name = 'other'").collect()]
     assert len(other) == 132 and set(other) == {None}
+
+
+def test_target_table_size_is_bounded(spark):
+    import pytest
+
+    from gridtrack.operators.targets import MAX_TECHNOLOGIES, with_technologies
+
+    series = spark.createDataFrame([("s",)], "file_name string")
+    small = spark.createDataFrame([("PV", 11.0), ("Wind", 10.0)], "technology string, increment_twh double")
+    assert sorted(r["technology"] for r in with_technologies(series, small).collect()) == ["PV", "Wind"]
+    big = spark.range(MAX_TECHNOLOGIES + 5).selectExpr("CAST(id AS STRING) AS technology", "1.0D AS increment_twh")
+    with pytest.raises(Exception, match="technologies"):
+        with_technologies(series, big).collect()
