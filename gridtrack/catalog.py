@@ -91,6 +91,7 @@ SCAN_MULTIHEADER_CSV_SQL = f"WITH {STATISTICS_CELLS_CTE} SELECT file_name, line_
 
 
 def scan_multiheader_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """Long form of every statistics file: one row per data line and named column, with the raw trimmed cell."""
     return scan_statistics_cells(_lines(spark, folder))
 
 
@@ -101,6 +102,9 @@ PARSE_NUMBER_SQL = (
 
 
 def parse_number(spark: SparkSession, folder: str) -> DataFrame:
+    """Every value cell of the statistics files with its number (decimal comma or point); text that is no number gives
+    NULL.
+    """
     return statistics.parse_number_cells(_lines(spark, folder))
 
 
@@ -111,6 +115,7 @@ PARSE_DATE_SQL = (
 
 
 def parse_date(spark: SparkSession, folder: str) -> DataFrame:
+    """The month cell of every statistics data line with its parsed date; text that is no date gives NULL."""
     return statistics.parse_date_cells(_lines(spark, folder))
 
 
@@ -123,6 +128,7 @@ RECODE_ECONTROL_SQL = (
 
 
 def recode_econtrol(spark: SparkSession, folder: str) -> DataFrame:
+    """Cells of the used statistics columns with the tracked technology each one adds to."""
     return statistics.recode_econtrol(_lines(spark, folder))
 
 
@@ -130,6 +136,7 @@ ECONTROL_MONTHLY_SQL = f"WITH {ECONTROL_MONTHLY_CTE} SELECT * FROM econtrol_mont
 
 
 def econtrol_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly MWh per statistics file and technology (strict: a missing cell makes the month missing)."""
     return _monthly(spark, folder).select("file_name", "month", "technology", "value")
 
 
@@ -140,6 +147,7 @@ MWH_TO_TWH_SQL = (
 
 
 def mwh_to_twh(spark: SparkSession, folder: str) -> DataFrame:
+    """The monthly statistics values in TWh."""
     return statistics.to_twh_rows(_monthly(spark, folder))
 
 
@@ -150,6 +158,7 @@ ANNUAL_TOTALS_SQL = (
 
 
 def annual_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Lenient yearly total per statistics file and technology, in MWh."""
     return statistics.annual_totals(_monthly(spark, folder))
 
 
@@ -160,6 +169,7 @@ BASELINE_YEAR_SQL = (
 
 
 def baseline_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Total of the baseline year per statistics file and technology, in TWh."""
     return statistics.baseline_year(_monthly(spark, folder))
 
 
@@ -167,6 +177,7 @@ JOIN_BASELINE_TARGETS_SQL = JOIN_TARGETS_WITH + " SELECT * FROM joined"
 
 
 def join_baseline_targets(spark: SparkSession, folder: str) -> DataFrame:
+    """Baseline, increment and target (baseline plus increment) per statistics file and technology."""
     return statistics.econtrol_targets(_monthly(spark, folder), _targets(spark, folder))
 
 
@@ -177,6 +188,7 @@ TARGET_ANCHORS_SQL = (
 
 
 def target_anchors(spark: SparkSession, folder: str) -> DataFrame:
+    """The two anchors of each target line: the baseline at the first month, the target at the last."""
     return _anchors(join_baseline_targets(spark, folder), statistics.KEYS)
 
 
@@ -190,6 +202,7 @@ FROM grid g CROSS JOIN span LEFT JOIN joined j ON j.file_name = g.file_name AND
 
 
 def densify_calendar(spark: SparkSession, folder: str) -> DataFrame:
+    """The anchors placed on the full monthly calendar of the target span; other months are empty."""
     joined = materialize(join_baseline_targets(spark, folder))
     return _densify(joined, _targets(spark, folder), statistics.KEYS)
 
@@ -198,6 +211,7 @@ TARGET_PATH_SQL = f"WITH {ECONTROL_TARGET_CTE} SELECT * FROM target_rows"
 
 
 def target_path(spark: SparkSession, folder: str) -> DataFrame:
+    """The monthly straight-line target per statistics file and technology."""
     return statistics.econtrol_target_path(_monthly(spark, folder), _targets(spark, folder))
 
 
@@ -205,6 +219,7 @@ ECONTROL_TRACKER_SQL = f"WITH {ECONTROL_TARGET_CTE} SELECT * FROM target_rows UN
 
 
 def econtrol_tracker(spark: SparkSession, folder: str) -> DataFrame:
+    """Target path plus trailing annual actuals per statistics file and technology, TWh per year."""
     return statistics.econtrol_tracker(_monthly(spark, folder), _targets(spark, folder))
 
 
@@ -215,6 +230,7 @@ WINDOW w AS (PARTITION BY file_name, technology ORDER BY month ROWS BETWEEN 11 P
 
 
 def trailing_annual_sum(spark: SparkSession, folder: str) -> DataFrame:
+    """Trailing twelve-row sum of each statistics series; missing until twelve complete values are in the window."""
     return trailing_sum(_monthly(spark, folder), ["file_name", "technology"]).select(
         "file_name", "month", "technology", "value"
     )
@@ -241,6 +257,7 @@ LEFT JOIN numbered n ON n.file_name = b.file_name AND n.technology = b.technolog
 
 
 def interpolate_linear(spark: SparkSession, folder: str) -> DataFrame:
+    """Each statistics series with interior gaps filled linearly by row position, up to the longest gap allowed."""
     return interpolate(_monthly(spark, folder), ["file_name", "technology"], max_gap=config.MAX_GAP).select(
         "file_name", "month", "technology", "value"
     )
@@ -253,6 +270,7 @@ SORT_BY_MONTH_SQL = (
 
 
 def sort_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """The monthly statistics rows in month order (missing months last) with their 1-based position."""
     m = _monthly(spark, folder).select("file_name", "month", "technology", "value")
     return with_position(m, [F.col("month").asc_nulls_last(), F.col("file_name").asc(), F.col("technology").asc()])
 
@@ -266,6 +284,7 @@ LIMIT 6"""
 
 
 def tail_rows(spark: SparkSession, folder: str, region: str = config.DEFAULT_REGION, n: int = 6) -> DataFrame:
+    """The last rows of the baseline year of the default region's latest tracker, for a visual check."""
     file_lines = statistics.latest_release_lines(_lines(spark, folder), region)
     tracker = statistics.econtrol_tracker(statistics.econtrol_monthly(file_lines), _targets(spark, folder))
     in_year = tracker.where(F.col("month").between(F.lit(dt.date(2020, 1, 1)), F.lit(dt.date(2020, 12, 31))))
@@ -323,6 +342,9 @@ LEFT JOIN names n USING (file_name) LEFT JOIN per_file p USING (file_name) LEFT
 
 
 def validate_statistics_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Validation report per statistics file (header found, lines, bad months and cells, repeated months), stored and
+    read back.
+    """
     report = statistics.validate_statistics_files(_lines(spark, folder))
     return incremental.write_report(spark, report, work_folder(spark, "validation"), ("file_name",))
 
@@ -345,6 +367,7 @@ JOIN tagged p ON p.region = c.region AND p.release = r.previous_release AND p.mo
 
 
 def release_revisions(spark: SparkSession, folder: str) -> DataFrame:
+    """How each statistics release changed the months of its region's previous release."""
     return statistics.release_revisions(_lines(spark, folder))
 
 
@@ -352,6 +375,7 @@ TARGET_INCREMENTS_SQL = "SELECT technology, increment_twh FROM technology_target
 
 
 def target_increments(spark: SparkSession, folder: str) -> DataFrame:
+    """The generation each technology must add by the target month, TWh per year."""
     return _targets(spark, folder).select("technology", "increment_twh")
 
 
@@ -362,6 +386,7 @@ CALENDAR_GRID_SQL = (
 
 
 def calendar_grid(spark: SparkSession, folder: str) -> DataFrame:
+    """Every month of the target span for every technology."""
     return _calendar_grid(_targets(spark, folder))
 
 
@@ -371,6 +396,7 @@ SCAN_JSON_PAYLOADS_SQL = f"WITH {VALUE_ROWS_CTE} SELECT response_id, row_no, zon
 
 
 def scan_json_payloads(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per value row of every parseable grid response, with its date and time text and vector length."""
     return grid_source.value_rows(_responses(spark, folder)).select(
         "response_id", "row_no", "zone", "feed", "day", "df", "tf", "n_values"
     )
@@ -380,6 +406,7 @@ PARSE_DAY_TIME_SQL = f"WITH {VALUE_ROWS_CTE} SELECT response_id, row_no, df, tf,
 
 
 def parse_day_time(spark: SparkSession, folder: str) -> DataFrame:
+    """Each value row's day-first date and hour joined into a wall-clock timestamp (NULL when either does not parse)."""
     return grid_source.value_rows(_responses(spark, folder)).select("response_id", "row_no", "df", "tf", "datetime")
 
 
@@ -387,6 +414,7 @@ FIRST_FIELD_SQL = f"WITH {VALUE_ROWS_CTE} SELECT response_id, row_no, vals AS \"
 
 
 def first_field(spark: SparkSession, folder: str) -> DataFrame:
+    """The value vector of each value row, each object's first field taken by position as a number."""
     return grid_source.value_rows(_responses(spark, folder)).select("response_id", "row_no", "values")
 
 
@@ -397,6 +425,7 @@ VECTOR_TO_COLUMNS_SQL = (
 
 
 def vector_to_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """Realized value vectors of full length as named fuel columns, with their hour."""
     return grid.vector_to_columns(_responses(spark, folder))
 
 
@@ -404,6 +433,7 @@ UNION_RAGGED_SQL = f"WITH {WIDE_ROWS_CTE} SELECT response_id, row_no, zone, feed
 
 
 def union_ragged(spark: SparkSession, folder: str) -> DataFrame:
+    """Realized and forecast hourly rows stacked, each feed's absent fuel columns NULL."""
     return grid.union_ragged_rows(_responses(spark, folder))
 
 
@@ -411,6 +441,7 @@ UNPIVOT_FUELS_SQL = f"WITH {LONG_FUELS_CTE} SELECT response_id, row_no, feed, da
 
 
 def unpivot_fuels(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per hourly row and fuel of its feed, missing values kept."""
     return grid.long_fuels(_responses(spark, folder))
 
 
@@ -421,6 +452,7 @@ RECODE_APG_SQL = (
 
 
 def recode_apg(spark: SparkSession, folder: str) -> DataFrame:
+    """The unpivoted fuels with the tracked technology each one is folded into."""
     return grid.long_technologies(_responses(spark, folder))
 
 
@@ -431,6 +463,7 @@ SELECT_RENAME_DROP_SQL = (
 
 
 def select_rename_drop(spark: SparkSession, folder: str) -> DataFrame:
+    """Forecast rows with wind and PV under their own names and the total dropped."""
     return grid.forecast_wind_pv(_responses(spark, folder))
 
 
@@ -438,6 +471,7 @@ SUM_LENIENT_SQL = f"WITH {LONG_FUELS_CTE} SELECT * FROM hourly_lenient"
 
 
 def sum_lenient(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly technology totals per zone and feed, skipping missing values (all missing gives 0)."""
     return grid.sum_lenient(_responses(spark, folder))
 
 
@@ -448,6 +482,7 @@ SELECT_FEED_SQL = (
 
 
 def select_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """The hourly technology totals, each technology from its own feed (PV from the forecast)."""
     return grid.select_feed(grid.sum_lenient(_responses(spark, folder)))
 
 
@@ -455,6 +490,7 @@ MONTHLY_ROLLUP_SQL = f"WITH {LONG_FUELS_CTE} SELECT * FROM monthly_rollup"
 
 
 def monthly_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly technology totals rolled up to calendar months per zone and feed."""
     return grid.monthly_rollup(_responses(spark, folder))
 
 
@@ -465,6 +501,7 @@ ZERO_TO_NULL_SQL = (
 
 
 def zero_to_null(spark: SparkSession, folder: str) -> DataFrame:
+    """The monthly rollup with totals of exactly zero marked missing."""
     return grid.zero_to_null(grid.monthly_rollup(_responses(spark, folder)))
 
 
@@ -475,6 +512,7 @@ APG_HOURLY_SQL = (
 
 
 def apg_hourly(spark: SparkSession, folder: str, feed: str = config.REALIZED) -> DataFrame:
+    """A feed's wide hourly table for the landed day range, stored with bad responses set apart, read back."""
     return incremental.write_hourly(spark, _responses(spark, folder), work_folder(spark, "hourly"), feed, *ALL_DAYS)
 
 
@@ -482,6 +520,7 @@ APG_MONTHLY_SQL = f"WITH {LONG_FUELS_CTE} SELECT * FROM apg_monthly"
 
 
 def apg_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly TWh per zone and technology from both grid feeds, PV from the forecast."""
     return grid.apg_monthly(_responses(spark, folder))
 
 
@@ -489,6 +528,7 @@ APG_TRACKER_SQL = f"WITH {APG_TARGET_CTE} SELECT * FROM target_rows UNION ALL SE
 
 
 def apg_tracker(spark: SparkSession, folder: str) -> DataFrame:
+    """Target path plus trailing annual actuals per grid zone and technology, TWh per year."""
     return grid.apg_tracker(grid.apg_monthly(_responses(spark, folder)), _targets(spark, folder))
 
 
@@ -500,6 +540,7 @@ WHERE r.feed = 'realized' AND f.feed = 'forecast' AND r.technology IN ('Wind', '
 
 
 def forecast_vs_realized(spark: SparkSession, folder: str) -> DataFrame:
+    """Forecast against realized wind and PV energy per zone and month, with their ratio."""
     return grid.forecast_vs_realized(_responses(spark, folder))
 
 
@@ -507,6 +548,7 @@ QUARANTINE_BAD_RESPONSES_SQL = CLASSIFIED_WITH + " SELECT * FROM classified WHER
 
 
 def quarantine_bad_responses(spark: SparkSession, folder: str) -> DataFrame:
+    """Responses that cannot be used in full, with the first reason found, stored and read back."""
     return incremental.write_response_outcomes(spark, _responses(spark, folder), work_folder(spark, "outcomes"))
 
 
@@ -515,6 +557,7 @@ QUALIFY row_number() OVER (PARTITION BY zone, feed, day ORDER BY fetched_at DESC
 
 
 def latest_response_per_day(spark: SparkSession, folder: str) -> DataFrame:
+    """The most recently fetched response of each zone, feed and day."""
     return grid.latest_response_per_day(_responses(spark, folder))
 
 
@@ -527,6 +570,7 @@ FROM value_rows WHERE datetime IS NOT NULL GROUP BY zone, feed, date_trunc('mont
 
 
 def response_hour_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Per zone, feed and month: value rows landed, distinct hours, hours expected and repeats."""
     return grid.response_hour_coverage(_responses(spark, folder))
 
 
@@ -536,6 +580,7 @@ FROM grid_responses"""
 
 
 def format_period(spark: SparkSession, folder: str) -> DataFrame:
+    """Cache file name and request window strings of each landed response."""
     r = _responses(spark, folder)
     return r.select(
         "response_id", cache_file_name(F.col("day"), F.col("feed")).alias("cache_name"),
@@ -550,6 +595,7 @@ DATE_PARTS_SQL = (
 
 
 def date_parts(spark: SparkSession, folder: str) -> DataFrame:
+    """Year, month and day of each landed response's requested day."""
     r = _responses(spark, folder)
     return r.select(
         "response_id", F.year("day").cast("int").alias("year"), F.month("day").cast("int").alias("month"),
@@ -564,6 +610,7 @@ PERIOD_BOUNDS_SQL = (
 
 
 def period_bounds(spark: SparkSession, folder: str) -> DataFrame:
+    """First day of the month and first and last day of the year of each response's day."""
     r = _responses(spark, folder)
     return r.select(
         "response_id", month_start(F.col("day")).alias("month_start"),
@@ -579,6 +626,7 @@ CROSS JOIN generate_series(DATE '2022-01-01', DATE '2022-02-01', INTERVAL 1 DAY)
 
 
 def expected_days(spark: SparkSession, folder: str) -> DataFrame:
+    """Every (zone, feed, day) of the fresh range with its request window strings."""
     return grid.expected_response_days(_responses(spark, folder), FRESH_START, FRESH_END)
 
 
@@ -590,6 +638,7 @@ WHERE NOT EXISTS (SELECT 1 FROM grid_responses g WHERE g.zone = z.zone AND g.fee
 
 
 def missing_partitions(spark: SparkSession, folder: str) -> DataFrame:
+    """Expected (zone, feed, day) responses of the landed range that have not landed."""
     return grid.missing_responses(_responses(spark, folder), *ALL_DAYS)
 
 
@@ -602,6 +651,7 @@ SCAN_MONTHLY_TSV_SQL = (
 
 
 def scan_monthly_tsv(spark: SparkSession, folder: str) -> DataFrame:
+    """The per-unit readings with the columns the trackers use, typed."""
     return unit_readings(_readings(spark, folder))
 
 
@@ -612,6 +662,7 @@ FILTER_PERIOD_SQL = (
 
 
 def filter_period(spark: SparkSession, folder: str) -> DataFrame:
+    """The per-unit readings of the baseline year."""
     return units.filter_period(_readings(spark, folder), 2020)
 
 
@@ -619,6 +670,7 @@ FILTER_MEMBERS_SQL = f"SELECT {READING_COLUMNS} FROM unit_generation WHERE area_
 
 
 def filter_members(spark: SparkSession, folder: str) -> DataFrame:
+    """The per-unit readings of the default area."""
     return units.filter_members(_readings(spark, folder), [config.DEFAULT_AREA])
 
 
@@ -626,6 +678,7 @@ POWER_TO_ENERGY_SQL = f"WITH {UNIT_ENERGY_CTE} SELECT * FROM unit_energy"
 
 
 def power_to_energy(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly MWh per area and production type from power readings (strict sum over samples per hour)."""
     return units.monthly_energy(_readings(spark, folder))
 
 
@@ -633,6 +686,7 @@ SUM_STRICT_SQL = f"WITH {UNIT_ENERGY_CTE} SELECT * FROM unit_technology"
 
 
 def sum_strict(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly MWh per area and technology, strictly summed over production types."""
     return units.technology_energy(units.monthly_energy(_readings(spark, folder)))
 
 
@@ -643,6 +697,7 @@ RECODE_ENTSOE_SQL = (
 
 
 def recode_entsoe(spark: SparkSession, folder: str) -> DataFrame:
+    """Each production type with its technology and number of readings."""
     return units.recode_entsoe(_readings(spark, folder))
 
 
@@ -653,6 +708,7 @@ ENTSOE_ROLLING_SQL = (
 
 
 def entsoe_rolling(spark: SparkSession, folder: str) -> DataFrame:
+    """Trailing annual TWh per technology for the default area, from per-unit readings."""
     return units.entsoe_rolling(_readings(spark, folder))
 
 
@@ -660,6 +716,7 @@ TRACKER_PER_AREA_SQL = f"WITH {UNIT_ENERGY_CTE} SELECT * FROM area_rolling"
 
 
 def tracker_per_area(spark: SparkSession, folder: str) -> DataFrame:
+    """Trailing annual TWh per area and technology, for every area at once."""
     return units.rolling_by_area(_readings(spark, folder))
 
 
@@ -670,6 +727,7 @@ PERIOD_ROW_COUNTS_SQL = (
 
 
 def period_row_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Number of stored readings per calendar month."""
     return units.period_row_counts(_readings(spark, folder))
 
 
@@ -688,14 +746,17 @@ FROM agg"""
 
 
 def reading_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Per unit and month: readings, distinct intervals, intervals expected and their share."""
     return units.reading_coverage(_readings(spark, folder))
 
 
 def approx_output_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate median and 95th percentile of unit output per area and production type."""
     return units.approx_output_quantiles(_readings(spark, folder))
 
 
 def approx_distinct_units(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate number of distinct reporting units per area and month."""
     return units.approx_distinct_units(_readings(spark, folder))
 
 
@@ -707,6 +768,7 @@ FROM range(2019, 2023) a(y) CROSS JOIN range(1, 13) b(m)"""
 
 
 def expected_months(spark: SparkSession, folder: str) -> DataFrame:
+    """The monthly reading files expected for the years and months covered, and whether each landed."""
     return units.expected_unit_files(_readings(spark, folder), (2019, 2022), (1, 12))
 
 
@@ -717,6 +779,7 @@ QUALIFY row_number() OVER (PARTITION BY unit_code, date_time
 
 
 def restatement_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """The readings merged into the current table keyed by unit and interval, later publications winning."""
     return incremental.merge_readings(spark, _readings(spark, folder), work_folder(spark, "current"))
 
 
@@ -746,6 +809,8 @@ WHERE technology = 'PV'"""
 
 
 def blended_tracker(spark: SparkSession, folder: str) -> DataFrame:
+    """The flagship tracker: PV from the grid feeds, the other technologies from the statistics file, tagged by source.
+    """
     return trackers.blended_tracker(_lines(spark, folder), _responses(spark, folder), _targets(spark, folder))
 
 
@@ -756,6 +821,7 @@ UNION ALL SELECT month, technology, value, 'APG' FROM apg_monthly WHERE zone = '
 
 
 def blend_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly TWh actuals with one source per technology, as the flagship takes them."""
     return trackers.blend_sources(_lines(spark, folder), _responses(spark, folder))
 
 
@@ -766,6 +832,7 @@ UNION ALL SELECT month, technology, series_type, value FROM area_rolling"""
 
 
 def source_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    """Target, statistics actuals and per-unit actuals of the default area as three labelled series."""
     return trackers.source_comparison(_lines(spark, folder), _targets(spark, folder), _readings(spark, folder))
 
 
@@ -776,6 +843,7 @@ WHERE technology IN ('Biomasse', 'Wasserkraft', 'PV', 'Wind')"""
 
 
 def union_series(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly MWh series of the statistics files and of the per-unit readings, labelled by source."""
     return trackers.union_series(_lines(spark, folder), _readings(spark, folder))
 
 
@@ -792,6 +860,7 @@ HAVING count(*) FILTER (WHERE series_type = 'Ziel') > 0 AND count(*) FILTER (WHE
 
 
 def gap_to_target(spark: SparkSession, folder: str) -> DataFrame:
+    """Target against trailing actuals per month and technology of the flagship tracker."""
     return trackers.gap_to_target(blended_tracker(spark, folder))
 
 
@@ -804,6 +873,9 @@ FROM gaps WHERE actual_twh IS NOT NULL GROUP BY technology, source"""
 
 
 def tracker_status(spark: SparkSession, folder: str) -> DataFrame:
+    """Per technology of the flagship tracker: the month its data reaches, the trailing actuals, the target, the gap
+    and the share reached.
+    """
     return trackers.tracker_status(gap_to_target(spark, folder))
 
 
@@ -825,6 +897,7 @@ FROM agg"""
 
 
 def unit_capacity_factor(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly energy per unit against installed capacity times the hours of the month."""
     return units.unit_capacity_factor(_readings(spark, folder))
 
 
@@ -835,6 +908,7 @@ UNION ALL SELECT zone, month, technology, value, 'Realisiert', 'APG' FROM apg_mo
 
 
 def tag_series(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly TWh actuals of both sources labelled with series type and source."""
     return trackers.tag_series(_lines(spark, folder), _responses(spark, folder))
 
 
@@ -847,6 +921,7 @@ WRITE_PARTITIONED_CACHE_SQL = (
 
 
 def write_partitioned_cache(spark: SparkSession, folder: str) -> DataFrame:
+    """One feed-year partition of the hourly cache, written (replacing only that partition) and read back."""
     cache = work_folder(spark, "cache")
     return incremental.write_partitioned_cache(spark, _responses(spark, folder), cache, config.REALIZED, 2020)
 
@@ -855,6 +930,7 @@ BACKFILL_CACHE_SQL = CACHED_ROWS_TEMPLATE.replace("{lo}", "2019-01-01").replace(
 
 
 def backfill_cache(spark: SparkSession, folder: str) -> DataFrame:
+    """The realized cache filled for every year not stored yet, then compacted; safe to rerun."""
     base = work_folder(spark, "backfill")
     return incremental.backfill_cache(
         spark, _responses(spark, folder), f"{base}/cache", f"{base}/compacted", config.REALIZED, HISTORY_YEARS
@@ -865,6 +941,7 @@ REFRESH_MONTHLY_SQL = POWER_TO_ENERGY_SQL
 
 
 def refresh_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    """The monthly energy snapshot with only its missing months aggregated and appended."""
     return incremental.refresh_monthly(spark, _readings(spark, folder), work_folder(spark, "snapshot"))
 
 
@@ -872,6 +949,7 @@ DAILY_TRACKER_RUN_SQL = BLENDED_TRACKER_SQL
 
 
 def daily_tracker_run(spark: SparkSession, folder: str) -> DataFrame:
+    """The scheduled run: fill both feed caches, add the fresh days, store the flagship tracker."""
     return incremental.daily_tracker_run(
         spark, _responses(spark, folder), _lines(spark, folder), _targets(spark, folder), work_folder(spark, "daily"),
         HISTORY_YEARS, FRESH_START, FRESH_END,
@@ -882,6 +960,7 @@ STREAM_UNIT_ENERGY_SQL = POWER_TO_ENERGY_SQL
 
 
 def stream_unit_energy(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly energy per area and production type kept up to date by a stream over the readings."""
     schema = _readings(spark, folder).schema
     return streaming.stream_unit_energy(
         spark, folder, schema, work_folder(spark, "stream-energy"), files="unit_generation.parquet"
@@ -892,6 +971,7 @@ STREAM_AREA_TRACKER_SQL = TRACKER_PER_AREA_SQL
 
 
 def stream_area_tracker(spark: SparkSession, folder: str) -> DataFrame:
+    """Trailing annual TWh per area and technology kept up to date by a stream over the readings."""
     schema = _readings(spark, folder).schema
     return streaming.stream_area_tracker(
         spark, folder, schema, work_folder(spark, "stream-tracker"), files="unit_generation.parquet"
@@ -902,6 +982,7 @@ STREAM_RESPONSE_INGEST_SQL = UNION_RAGGED_SQL
 
 
 def stream_response_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """The stacked hourly table filled by a stream over the landed responses, bad ones set apart."""
     schema = _responses(spark, folder).schema
     return streaming.stream_response_ingest(
         spark, folder, schema, work_folder(spark, "stream-ingest"), files="grid_responses.parquet"
