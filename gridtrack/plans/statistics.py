@@ -216,6 +216,12 @@ def release_revisions(lines: DataFrame, monthly: DataFrame | None = None) -> Dat
     Releases of a region are ordered by ``yyyymm``; each (month, technology)
     present in a release and its nearest earlier release gives one row with
     both values and ``change = value - previous_value``.
+
+    The monthly values are parsed once: a window over each (region, month,
+    technology), ordered by release, brings the value of the latest earlier
+    release that has the month, and the row is kept only when that release is
+    the region's previous one (found from the distinct file names alone). A
+    window partition holds one row per release, so none grows with the data.
     """
     monthly = econtrol_monthly(lines) if monthly is None else monthly
     region, release = file_parts(F.col("file_name"))
@@ -226,12 +232,11 @@ def release_revisions(lines: DataFrame, monthly: DataFrame | None = None) -> Dat
         "previous_release", F.lag("release").over(Window.partitionBy("region").orderBy("release"))
     ).where(F.col("previous_release").isNotNull())
     tagged = monthly.select(region.alias("region"), release.alias("release"), "month", "technology", "value")
-    current = tagged.join(ordered, ["region", "release"])
-    previous = tagged.select(
-        "region", F.col("release").alias("previous_release"), "month", "technology",
-        F.col("value").alias("previous_value"),
+    w = Window.partitionBy("region", "month", "technology").orderBy("release")
+    with_earlier = tagged.select(
+        "*", F.lag("release").over(w).alias("_earlier"), F.lag("value").over(w).alias("previous_value")
     )
-    joined = current.join(previous, ["region", "previous_release", "month", "technology"])
+    joined = with_earlier.join(ordered, ["region", "release"]).where(F.col("_earlier") == F.col("previous_release"))
     return joined.select(
         "region", "release", "month", "technology", "previous_value", "value",
         (F.col("value") - F.col("previous_value")).alias("change"),
