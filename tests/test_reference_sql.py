@@ -40,3 +40,18 @@ def test_matches_reference_sql(spark, tables, name):
     sql = getattr(catalog, name.upper() + "_SQL")
     spark_only, duck_only = compare(getattr(catalog, name)(spark, path), con, sql)
     assert not spark_only and not duck_only, (list(spark_only)[:3], list(duck_only)[:3])
+
+
+@pytest.mark.parametrize("name", ["release_revisions", "region_trackers"])
+def test_jobs_over_several_regions_match_reference_sql(spark, name):
+    # The smaller folders hold one statistics region; sf0.1 holds several.
+    path = folder_path("sf0.1")
+    if not os.path.isdir(path):
+        pytest.skip(f"no tables at {path}")
+    con = duck(path)
+    regions = con.sql(
+        "SELECT count(DISTINCT regexp_extract(file_name, '^el_dataset_mn_(.+)_([0-9]{6})\\.csv$', 1)) FROM statistics_lines"
+    ).fetchall()[0][0]
+    assert regions > 1
+    spark_only, duck_only = compare(getattr(catalog, name)(spark, path), con, getattr(catalog, name.upper() + "_SQL"))
+    assert not spark_only and not duck_only, (list(spark_only)[:3], list(duck_only)[:3])
