@@ -38,13 +38,16 @@ def statistics_header(lines: DataFrame, name_lines: Sequence[int] = config.STATI
     name repeats, its first position wins.
     """
     first, second = name_lines
+
+    def header_cells(line_no: int) -> Column:
+        # The largest of the line's cell arrays (one line normally). Collecting
+        # first keeps this a hash aggregate; ``max`` over an array would sort.
+        return F.array_max(F.collect_list(F.when(F.col("line_no") == line_no, _cells(F.col("line")))))
+
     per_file = (
         lines.where(F.col("line_no").isin(first, second))
         .groupBy("file_name")
-        .agg(
-            F.max(F.when(F.col("line_no") == first, _cells(F.col("line")))).alias("a"),
-            F.max(F.when(F.col("line_no") == second, _cells(F.col("line")))).alias("b"),
-        )
+        .agg(header_cells(first).alias("a"), header_cells(second).alias("b"))
     )
     pasted = F.zip_with(
         F.coalesce("a", F.array().cast("array<string>")),
