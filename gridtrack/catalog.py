@@ -346,7 +346,7 @@ def validate_statistics_files(spark: SparkSession, folder: str) -> DataFrame:
     read back.
     """
     report = statistics.validate_statistics_files(_lines(spark, folder))
-    return incremental.write_report(spark, report, work_folder(spark, "validation"), ("file_name",))
+    return incremental.write_report(spark, report, work_folder(spark, "validation"))
 
 
 RELEASE_REVISIONS_SQL = f"""WITH {ECONTROL_MONTHLY_CTE},
@@ -963,7 +963,7 @@ def stream_unit_energy(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly energy per area and production type kept up to date by a stream over the readings."""
     schema = _readings(spark, folder).schema
     return streaming.stream_unit_energy(
-        spark, folder, schema, work_folder(spark, "stream-energy"), files="unit_generation.parquet"
+        spark, f"{folder.rstrip('/')}/unit_generation.parquet", schema, work_folder(spark, "stream-energy")
     )
 
 
@@ -974,7 +974,7 @@ def stream_area_tracker(spark: SparkSession, folder: str) -> DataFrame:
     """Trailing annual TWh per area and technology kept up to date by a stream over the readings."""
     schema = _readings(spark, folder).schema
     return streaming.stream_area_tracker(
-        spark, folder, schema, work_folder(spark, "stream-tracker"), files="unit_generation.parquet"
+        spark, f"{folder.rstrip('/')}/unit_generation.parquet", schema, work_folder(spark, "stream-tracker")
     )
 
 
@@ -985,5 +985,5 @@ def stream_response_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """The stacked hourly table filled by a stream over the landed responses, bad ones set apart."""
     schema = _responses(spark, folder).schema
     return streaming.stream_response_ingest(
-        spark, folder, schema, work_folder(spark, "stream-ingest"), files="grid_responses.parquet"
+        spark, f"{folder.rstrip('/')}/grid_responses.parquet", schema, work_folder(spark, "stream-ingest")
     )

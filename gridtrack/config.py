@@ -21,8 +21,6 @@ STATISTICS_SOURCE = "econtrol"
 GRID_SOURCE = "APG"
 UNIT_SOURCE = "entso-e"
 
-# Default increments in TWh per year, as in the technology_targets table.
-DEFAULT_INCREMENTS = (("Biomasse", 1.0), ("Wasserkraft", 5.0), ("PV", 11.0), ("Wind", 10.0))
 
 # Target path: baseline year and first and last month of the straight line.
 BASELINE_YEAR = 2020
@@ -71,10 +69,11 @@ STATISTICS_VALUE_COLUMNS = ("Hydr_", "KalBioFe", "KalBioG", "WindWind", "PV_")
 STATISTICS_TECHNOLOGY_COLUMNS = (
     ("Biomasse", ("KalBioFe", "KalBioG")), ("Wasserkraft", ("Hydr_",)), ("PV", ("PV_",)), ("Wind", ("WindWind",)),
 )
-# Line positions of the two header lines and the first data line of a file,
-# as the files are landed (line 1 is the title).
-STATISTICS_NAME_LINES = (5, 6)
-STATISTICS_FIRST_DATA_LINE = 14
+# The first cell of a statistics file's first header line, where that line
+# usually stands, and how far below it the data starts.
+STATISTICS_HEADER_CELL = "Gliederung1"
+STATISTICS_HEADER_LINE = 5
+STATISTICS_DATA_OFFSET = 9
 
 # Per-unit readings: area the single-area trackers read and samples per hour.
 DEFAULT_AREA = "AT CTY"

@@ -34,25 +34,13 @@ def year_range(year: int) -> tuple[dt.date, dt.date]:
     return dt.date(year, 1, 1), dt.date(year + 1, 1, 1)
 
 
-# Most technologies a target table may list; it is a small dimension (one row
-# per technology), and a larger table is refused rather than gathered.
-MAX_TECHNOLOGIES = 256
-
-
 def with_technologies(series: DataFrame, targets: DataFrame) -> DataFrame:
     """Each row of ``series`` once per technology of ``targets``, with ``increment_twh``.
 
-    The target table is a small dimension; it is folded into one array by a
-    scalar subquery, evaluated once and spread with ``inline``, so no join or
-    shuffle is involved. At most ``MAX_TECHNOLOGIES + 1`` rows are ever
-    gathered: a larger table fails the query instead of being collected.
+    Every pair is wanted, so this is a join without a key; ``series`` has one
+    row per series, and Spark broadcasts the target table if it is small.
     """
-    bounded = targets.limit(MAX_TECHNOLOGIES + 1)
-    techs = bounded.select(F.collect_list(F.struct("technology", "increment_twh")).alias("t")).scalar()
-    checked = F.when(F.size(techs) <= MAX_TECHNOLOGIES, techs).otherwise(
-        F.raise_error(F.lit(f"the target table lists more than {MAX_TECHNOLOGIES} technologies"))
-    )
-    return series.select("*", F.inline(checked))
+    return series.join(targets.select("technology", "increment_twh"))
 
 
 def calendar_grid(targets: DataFrame, start: dt.date = config.TARGET_START, end: dt.date = config.TARGET_END) -> DataFrame:

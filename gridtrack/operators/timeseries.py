@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridtrack import config
+from gridtrack.sources.store import materialize
 
 
 def trailing_sum(
@@ -65,8 +66,9 @@ def interpolate(
 def with_position(df: DataFrame, order: Sequence[Column], name: str = "position") -> DataFrame:
     """Add the 1-based rank of each row in a total ``order``, without a single-partition window.
 
-    The rows are range-partitioned and sorted; each row's position is the
-    number of rows in earlier partitions plus its index in its own partition.
+    The rows are range-partitioned, sorted and stored once; each row's position
+    is the number of rows in earlier partitions plus its index in its own. Both
+    come from the stored copy: a second sort could cut the partitions elsewhere.
     Only one row per partition goes through the small offset computation.
     ``order`` must be total (no ties), so recomputation gives the same ranks.
     """
@@ -74,12 +76,13 @@ def with_position(df: DataFrame, order: Sequence[Column], name: str = "position"
     ids = ids.withColumn("_part", F.shiftright(F.col("_id"), 33)).withColumn(
         "_idx", F.col("_id") - F.shiftleft(F.col("_part"), 33)
     )
+    ids = materialize(ids)
     counts = ids.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
         "_part",
         (F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))).alias("_off"),
     )
-    joined = ids.join(F.broadcast(offsets), "_part")
+    joined = ids.join(offsets, "_part")
     return joined.select(
         (F.coalesce(F.col("_off"), F.lit(0)) + F.col("_idx") + 1).cast("bigint").alias(name),
         *df.columns,

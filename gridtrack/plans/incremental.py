@@ -70,9 +70,10 @@ def write_partitioned_cache(spark: SparkSession, responses: DataFrame, cache: st
     Other partitions are untouched; writing twice gives the same partition.
     Returns the rows read back from the partition.
     """
-    store.overwrite_partitions(_year_rows(responses, feed, [year]), cache, ["feed", "year"])
-    store.record_partitions(spark, cache, [(feed, year)], MANIFEST_SCHEMA)
+    store.replace_partition(_year_rows(responses, feed, [year]), cache, feed=feed, year=year)
     rows = spark.read.schema(CACHE_SCHEMA).parquet(cache).where((F.col("feed") == feed) & (F.col("year") == year))
+    if not rows.isEmpty():
+        store.record_partitions(spark, cache, [(feed, year)], MANIFEST_SCHEMA)
     return _cached_columns(rows, feed, with_year=False)
 
 
@@ -103,8 +104,9 @@ def backfill_cache(
     """Store each year of the range that has no cache partition, then recompact the feed.
 
     All missing years are loaded in one job and written one partition per
-    (feed, year); stored years are never reread from the responses. Returns the
-    compacted rows of the feed.
+    (feed, year); stored years are never reread from the responses. A year
+    without rows is not booked as stored, so rows that land later are loaded by
+    a later run. Returns the compacted rows of the feed.
     """
     stored = {
         r["year"]
@@ -113,7 +115,9 @@ def backfill_cache(
     todo = [y for y in range(years[0], years[1] + 1) if y not in stored]
     if todo:
         store.overwrite_partitions(_year_rows(responses, feed, todo), cache, ["feed", "year"])
-        store.record_partitions(spark, cache, [(feed, y) for y in todo], MANIFEST_SCHEMA)
+        written = store.read_or_empty(spark, cache, CACHE_SCHEMA).where((F.col("feed") == feed) & F.col("year").isin(todo))
+        years_written = [r["year"] for r in written.select("year").distinct().collect()]
+        store.record_partitions(spark, cache, [(feed, y) for y in years_written], MANIFEST_SCHEMA)
     return compact_cache(spark, cache, compacted, feed)
 
 
@@ -272,14 +276,16 @@ def daily_tracker_run(
 def write_response_outcomes(spark: SparkSession, responses: DataFrame, path: str) -> DataFrame:
     """Write every response's outcome, quarantined ones apart from accepted ones.
 
-    One job classifies each response once and writes it under
-    ``outcome=quarantined`` (with its reason) or ``outcome=accepted``.
-    Returns the quarantined responses read back.
+    Each response is classified once and written under ``outcome=quarantined``
+    (with its reason) or ``outcome=accepted``, replacing what earlier runs left
+    there. Returns the quarantined responses read back.
     """
-    classified = grid.classify_responses(responses).withColumn(
-        "outcome", F.when(F.col("reason").isNull(), F.lit("accepted")).otherwise(F.lit("quarantined"))
-    )
-    store.overwrite_partitions(classified, path, ["outcome"])
+    classified = grid.classify_responses(responses).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        store.replace_partition(classified.where(F.col("reason").isNull()), path, outcome="accepted")
+        store.replace_partition(classified.where(F.col("reason").isNotNull()), path, outcome="quarantined")
+    finally:
+        classified.unpersist()
     schema = "response_id bigint, zone string, feed string, day date, reason string, outcome string"
     back = spark.read.schema(schema).parquet(path)
     return back.where(F.col("outcome") == "quarantined").drop("outcome")
@@ -304,19 +310,16 @@ def write_hourly(
         rows = wide_value_rows(value_rows_parsed(parsed)).select(
             "response_id", "row_no", "zone", "datetime", *feed_columns(feed), "feed"
         )
-        store.overwrite_partitions(rows, f"{path}/hourly", ["feed"])
+        store.replace_partition(rows, f"{path}/hourly", feed=feed)
         bad = grid.classify_parsed(parsed).where(F.col("reason").isin(*QUARANTINE_ON_INGEST))
-        store.overwrite_partitions(bad, f"{path}/quarantine", ["feed"])
+        store.replace_partition(bad, f"{path}/quarantine", feed=feed)
     finally:
         parsed.unpersist()
-    back = spark.read.parquet(f"{path}/hourly").where(F.col("feed") == feed)
+    back = spark.read.schema(CACHE_SCHEMA).parquet(f"{path}/hourly").where(F.col("feed") == feed)
     return back.select("response_id", "row_no", "zone", "datetime", *feed_columns(feed))
 
 
-def write_report(spark: SparkSession, report: DataFrame, path: str, partition_by: tuple[str, ...]) -> DataFrame:
-    """Write a report partitioned by its key, replacing only the partitions it reports on.
-
-    Returns the report read back, columns in the report's order.
-    """
-    store.overwrite_partitions(report, path, list(partition_by))
+def write_report(spark: SparkSession, report: DataFrame, path: str) -> DataFrame:
+    """Write a report to the new folder ``path`` and return it read back."""
+    report.write.parquet(path)
     return spark.read.schema(report.schema).parquet(path).select(*report.columns)

@@ -55,10 +55,14 @@ def _day_time(df: str, tf: str) -> str:
 _CELLS = f"list_transform(string_split(line, ';'), lambda c: {_TRIM.format(x='c')})"
 
 STATISTICS_CELLS_CTE = f"""
+split_lines AS (SELECT file_name, line_no, line, {_CELLS} AS cells FROM statistics_lines),
+header_starts AS (
+  SELECT file_name, min(line_no) AS header_line FROM split_lines WHERE cells[1] = 'Gliederung1' GROUP BY file_name
+),
 header_lines AS (
-  SELECT coalesce(a.file_name, b.file_name) AS file_name, coalesce(a.cells, []) AS a, coalesce(b.cells, []) AS b
-  FROM (SELECT file_name, {_CELLS} AS cells FROM statistics_lines WHERE line_no = 5) a
-  FULL JOIN (SELECT file_name, {_CELLS} AS cells FROM statistics_lines WHERE line_no = 6) b USING (file_name)
+  SELECT s.file_name, coalesce(a.cells, []) AS a, coalesce(b.cells, []) AS b FROM header_starts s
+  LEFT JOIN split_lines a ON a.file_name = s.file_name AND a.line_no = s.header_line
+  LEFT JOIN split_lines b ON b.file_name = s.file_name AND b.line_no = s.header_line + 1
 ),
 header_positions AS (
   SELECT file_name, a, b, unnest(range(1, greatest(len(a), len(b)) + 1)) AS pos FROM header_lines
@@ -68,8 +72,8 @@ header AS (
   QUALIFY row_number() OVER (PARTITION BY file_name, coalesce(a[pos], '') || coalesce(b[pos], '') ORDER BY pos) = 1
 ),
 data_lines AS (
-  SELECT file_name, line_no, {_CELLS} AS cells FROM statistics_lines
-  WHERE line_no >= 14 AND {_TRIM.format(x='line')} <> ''
+  SELECT l.file_name, line_no, cells FROM split_lines l JOIN header_starts USING (file_name)
+  WHERE line_no >= header_line + 9 AND {_TRIM.format(x='line')} <> ''
 ),
 statistics_cells AS (
   SELECT d.file_name, CAST(d.line_no AS INT) AS line_no, h.column_name, d.cells[h.pos] AS cell

@@ -173,40 +173,30 @@ def validate_statistics_files(lines: DataFrame) -> DataFrame:
     needed = [config.STATISTICS_MONTH_COLUMN, *config.STATISTICS_VALUE_COLUMNS]
     header = statistics_header(lines).select(
         "file_name",
-        F.coalesce(
-            F.forall(F.array(*[F.lit(n) for n in needed]), lambda n: F.map_contains_key(F.col("names"), n)),
-            F.lit(False),
-        ).alias("header_ok"),
+        F.forall(F.array(*[F.lit(n) for n in needed]), lambda n: F.map_contains_key(F.col("names"), n)).alias("header_ok"),
     )
-    wide = statistics_columns(lines, needed).withColumn(
+    wide = statistics_columns(lines, needed, headerless=True).withColumn(
         "_month", parse_date(F.col(config.STATISTICS_MONTH_COLUMN))
     )
-    valid = F.col("_month").isNotNull()
-    bad = [
-        F.when(valid & F.col(c).isNotNull() & (F.col(c) != "") & parse_number(F.col(c)).isNull(), 1).otherwise(0)
-        for c in config.STATISTICS_VALUE_COLUMNS
-    ]
-    bad_total = bad[0]
-    for b in bad[1:]:
-        bad_total = bad_total + b
-    per_file = wide.groupBy("file_name").agg(
-        F.count(F.lit(1)).alias("data_lines"),
-        F.count(F.when(~valid, 1)).alias("bad_month_lines"),
-        F.sum(bad_total).cast("bigint").alias("bad_cells"),
+    bad = sum(
+        (F.when((F.col(c) != "") & parse_number(F.col(c)).isNull(), 1).otherwise(0) for c in config.STATISTICS_VALUE_COLUMNS), F.lit(0)
     )
-    repeated = (
-        wide.where(valid).groupBy("file_name", "_month").count().where(F.col("count") > 1)
-        .groupBy("file_name").agg(F.count(F.lit(1)).alias("repeated_months"))
+    # First per month, so that repeated months can be counted, then per file.
+    per_month = wide.groupBy("file_name", "_month").agg(F.count(F.lit(1)).alias("n"), F.sum(bad).alias("bad"))
+    valid = F.col("_month").isNotNull()
+    per_file = per_month.groupBy("file_name").agg(
+        F.sum("n").alias("data_lines"),
+        F.sum(F.when(~valid, F.col("n"))).alias("bad_month_lines"),
+        F.sum(F.when(valid, F.col("bad"))).alias("bad_cells"),
+        F.count(F.when(valid & (F.col("n") > 1), 1)).alias("repeated_months"),
     )
     files = lines.select("file_name").distinct()
-    out = files.join(header, "file_name", "left").join(per_file, "file_name", "left").join(repeated, "file_name", "left")
+    out = files.join(header, "file_name", "left").join(per_file, "file_name", "left")
+    counts = ("data_lines", "bad_month_lines", "bad_cells", "repeated_months")
     return out.select(
         "file_name",
         F.coalesce("header_ok", F.lit(False)).alias("header_ok"),
-        F.coalesce("data_lines", F.lit(0)).cast("bigint").alias("data_lines"),
-        F.coalesce("bad_month_lines", F.lit(0)).cast("bigint").alias("bad_month_lines"),
-        F.coalesce("bad_cells", F.lit(0)).cast("bigint").alias("bad_cells"),
-        F.coalesce("repeated_months", F.lit(0)).cast("bigint").alias("repeated_months"),
+        *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in counts],
     )
 
 

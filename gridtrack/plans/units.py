@@ -137,7 +137,7 @@ def approx_output_quantiles(readings: DataFrame, accuracy: int = 10_000) -> Data
     return agg.select("area_name", "production_type", "n", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p95"))
 
 
-def approx_distinct_units(readings: DataFrame, rsd: float = 0.02) -> DataFrame:
+def approx_distinct_units(readings: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Approximate number of distinct reporting units per area and month (HyperLogLog++)."""
     return readings.groupBy("area_name", month_start(F.col("date_time")).alias("month")).agg(
         F.approx_count_distinct("unit_code", rsd).alias("units")

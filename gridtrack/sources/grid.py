@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from gridtrack import config
 from gridtrack.functions.text import parse_day_time
 from gridtrack.functions.values import first_fields
-from gridtrack.sources.tables import spread_small_scan
 
 RESPONSE_SCHEMA = (
     "ResponseData struct<ValueRows: array<struct<DF: string, TF: string, V: array<map<string,string>>>>>,"
@@ -41,10 +40,23 @@ def expected_length(feed: Column) -> Column:
     )
 
 
-def parse_responses(responses: DataFrame) -> DataFrame:
+def _is_one_json_document(body: Column) -> Column:
+    """Whether a text is one valid JSON document of any shape, with nothing after it.
+
+    The parser stops at the end of the first document, so the text is checked as
+    the only element of an array.
+    """
+    wrapped = F.try_parse_json(F.concat(F.lit("["), body, F.lit("]")))
+    return F.try_variant_get(wrapped, "$[0]", "variant").isNotNull() & F.try_variant_get(wrapped, "$[1]", "variant").isNull()
+
+
+def parse_responses(responses: DataFrame, partitions: int | None = None) -> DataFrame:
     """Add ``rows`` (the ValueRows array, NULL when absent) and ``status``.
 
-    ``status`` is ``null_body``, ``bad_json`` (not valid JSON) or ``ok``.
+    ``status`` is ``null_body``, ``bad_json`` (not valid JSON) or ``ok``; a
+    valid document of another shape is ``ok`` without rows. ``partitions``
+    deals the responses to that many partitions before parsing, which pays off
+    for a table that Spark reads as one split; by default they stay as read.
     """
     doc = F.from_json(
         F.col("body"), RESPONSE_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"}
@@ -54,10 +66,12 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     # explode, the quarantine reason), which would parse each body several
     # times. Producing the document through a one-element generator makes it
     # a column that no filter can be pushed beneath, so each body is parsed once.
-    parsed = spread_small_scan(responses).select("*", F.inline(F.array(F.struct(doc.alias("_doc")))))
+    valid = _is_one_json_document(F.col("body"))
+    dealt = responses.repartition(partitions) if partitions else responses
+    parsed = dealt.select("*", F.inline(F.array(F.struct(doc.alias("_doc"), valid.alias("_valid")))))
     status = (
         F.when(F.col("body").isNull(), F.lit("null_body"))
-        .when(F.col("_doc").isNull() | F.col("_doc._corrupt_record").isNotNull(), F.lit("bad_json"))
+        .when(~F.coalesce("_valid", F.lit(False)), F.lit("bad_json"))
         .otherwise(F.lit("ok"))
     )
     return parsed.select(

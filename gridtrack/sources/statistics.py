@@ -1,7 +1,7 @@
 """Monthly statistics files landed as one row per text line.
 
 A file is ``;``-separated with decimal commas. Its column names are the cells of
-two header lines pasted per position, and its data lines start at a fixed line.
+two header lines pasted per position, found by the first one's first cell.
 Spark's CSV reader exposes neither line numbers nor two-line headers, so files
 are read from the line table: the header is computed once per file and joined
 to the file's lines, then every line is split into trimmed cells.
@@ -31,23 +31,27 @@ def _cells(line: Column) -> Column:
     return F.transform(F.split(line, ";", -1), trim_space)
 
 
-def statistics_header(lines: DataFrame, name_lines: Sequence[int] = config.STATISTICS_NAME_LINES) -> DataFrame:
-    """One row per file: ``names``, a map from column name to 0-based cell position.
+def statistics_header(lines: DataFrame) -> DataFrame:
+    """One row per file with a header: ``header_line`` and ``names``, a map from column name to 0-based cell position.
 
-    Names are the cells of the two header lines pasted per position; where a
-    name repeats, its first position wins.
+    The first header line is the first one whose first cell is
+    ``STATISTICS_HEADER_CELL``, the second the line after it. Names are the
+    cells of both pasted per position; where a name repeats, its first position wins.
     """
-    first, second = name_lines
+    starts = (
+        lines.where(trim_space(F.substring_index("line", ";", 1)) == config.STATISTICS_HEADER_CELL)
+        .groupBy("file_name").agg(F.min("line_no").alias("header_line"))
+    )
 
-    def header_cells(line_no: int) -> Column:
+    def header_cells(line_no: Column) -> Column:
         # The largest of the line's cell arrays (one line normally). Collecting
         # first keeps this a hash aggregate; ``max`` over an array would sort.
         return F.array_max(F.collect_list(F.when(F.col("line_no") == line_no, _cells(F.col("line")))))
 
+    start = F.col("header_line")
     per_file = (
-        lines.where(F.col("line_no").isin(first, second))
-        .groupBy("file_name")
-        .agg(header_cells(first).alias("a"), header_cells(second).alias("b"))
+        lines.select("file_name", "line_no", "line").join(starts, "file_name").where(F.col("line_no").between(start, start + 1))
+        .groupBy("file_name", "header_line").agg(header_cells(start).alias("a"), header_cells(start + 1).alias("b"))
     )
     pasted = F.zip_with(
         F.coalesce("a", F.array().cast("array<string>")),
@@ -56,40 +60,33 @@ def statistics_header(lines: DataFrame, name_lines: Sequence[int] = config.STATI
     )
     entries = F.transform(pasted, lambda name, i: F.struct(name.alias("key"), i.alias("value")))
     first_wins = F.filter(entries, lambda e: F.array_position(pasted, e["key"]) == e["value"] + 1)
-    return per_file.select("file_name", F.map_from_entries(first_wins).alias("names"))
-
+    return per_file.select("file_name", "header_line", F.map_from_entries(first_wins).alias("names"))
 
-def statistics_data_lines(lines: DataFrame, first_data_line: int = config.STATISTICS_FIRST_DATA_LINE) -> DataFrame:
-    """Data lines (at or after ``first_data_line``, not blank) with their trimmed ``cells``."""
-    return lines.where(
-        (F.col("line_no") >= first_data_line) & (trim_space(F.col("line")) != "")
-    ).select("file_name", "line_no", _cells(F.col("line")).alias("cells"))
 
+def statistics_data_lines(lines: DataFrame, headerless: bool = False) -> DataFrame:
+    """Data lines (not blank) of every file with their trimmed ``cells`` and the file's ``names``.
 
-def _with_header(
-    lines: DataFrame, name_lines: Sequence[int], first_data_line: int
-) -> DataFrame:
-    # One header row per file: an equi-join that adds the name map to each line.
+    Data starts a fixed number of lines below the first header line. Files
+    without a header are left out; with ``headerless`` they are kept, their data
+    taken to start where it does in files with the usual header, with null ``names``.
+    """
     # The header side has one small row per file, so adaptive execution turns
-    # it into a broadcast join once its measured size allows.
-    return statistics_data_lines(lines, first_data_line).join(
-        statistics_header(lines, name_lines), "file_name", "inner"
+    # this into a broadcast join once its measured size allows.
+    joined = lines.where(trim_space(F.col("line")) != "").join(
+        statistics_header(lines), "file_name", "left" if headerless else "inner"
     )
+    first = F.coalesce("header_line", F.lit(config.STATISTICS_HEADER_LINE)) + config.STATISTICS_DATA_OFFSET
+    return joined.where(F.col("line_no") >= first).select("file_name", "line_no", _cells(F.col("line")).alias("cells"), "names")
 
 
-def scan_statistics_cells(
-    lines: DataFrame,
-    name_lines: Sequence[int] = config.STATISTICS_NAME_LINES,
-    first_data_line: int = config.STATISTICS_FIRST_DATA_LINE,
-) -> DataFrame:
+def scan_statistics_cells(lines: DataFrame) -> DataFrame:
     """Long form of every file: one row per (file_name, data line, column).
 
     ``cell`` is the trimmed text at the column's position, NULL when the line
     has fewer cells; an empty cell stays the empty string. Repeated lines keep
     their own rows.
     """
-    joined = _with_header(lines, name_lines, first_data_line)
-    return joined.select(
+    return statistics_data_lines(lines).select(
         "file_name", "line_no", F.explode("names").alias("column_name", "pos"), "cells"
     ).select(
         "file_name",
@@ -102,16 +99,14 @@ def scan_statistics_cells(
 def statistics_columns(
     lines: DataFrame,
     columns: Sequence[str],
-    name_lines: Sequence[int] = config.STATISTICS_NAME_LINES,
-    first_data_line: int = config.STATISTICS_FIRST_DATA_LINE,
+    headerless: bool = False,
 ) -> DataFrame:
     """Wide form: one row per data line with one text column per requested name.
 
     A name the file lacks gives NULL. This reads each line once and never
     multiplies rows, which is what the monthly parsers need.
     """
-    joined = _with_header(lines, name_lines, first_data_line)
-    return joined.select(
+    return statistics_data_lines(lines, headerless).select(
         "file_name",
         F.col("line_no").cast("int").alias("line_no"),
         *[

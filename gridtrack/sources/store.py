@@ -58,6 +58,12 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str])
     )
 
 
+def replace_partition(df: DataFrame, path: str, **keys: str | int) -> None:
+    """Make ``df`` the whole content of the partition ``keys``, also when it has no rows."""
+    part = "/".join(f"{name}={value}" for name, value in keys.items())
+    df.drop(*keys).write.mode("overwrite").parquet(f"{path.rstrip('/')}/{part}")
+
+
 def append_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
     """Append ``df`` to the dataset at ``path`` as new partitions."""
     df.write.mode("append").partitionBy(*partition_by).parquet(path)

@@ -14,20 +14,3 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     so nothing depends on the session time zone.
     """
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
-
-
-def spread_small_scan(df: DataFrame) -> DataFrame:
-    """``df`` spread over the session's cores when its scan yields fewer partitions.
-
-    A small landed table can be a single Parquet row group, which Spark reads
-    in one task, so CPU-heavy per-row work on it (parsing JSON bodies) would
-    run on one core. Only then are the rows dealt round-robin to one partition
-    per core; a table large enough to give every core a split, as on a cluster
-    reading many files, is left as it is and gets no extra shuffle.
-    """
-    if df.isStreaming:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)

@@ -19,16 +19,14 @@ from gridtrack.sources import store
 from gridtrack.sources.grid import parse_responses, value_rows_parsed, wide_value_rows
 
 
-def _read_stream(
-    spark: SparkSession, source: str, schema: StructType, files_per_batch: int | None, files: str | None
-) -> DataFrame:
-    """Stream the Parquet files landing in folder ``source`` (only names matching ``files``, if given)."""
+def _read_stream(spark: SparkSession, source: str, schema: StructType, files_per_batch: int | None) -> DataFrame:
+    """Stream the Parquet files landing in folder ``source``; a table stored as one file works too."""
     reader = spark.readStream.schema(schema)
-    if files:
-        reader = reader.option("pathGlobFilter", files)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(source)
+    # A plain path must be a folder; a pattern that only matches it may also be a file.
+    path = source.rstrip("/")
+    return reader.parquet(f"{path[:-1]}[{path[-1]}]")
 
 
 def _run(query_writer, checkpoint: str) -> None:
@@ -85,8 +83,7 @@ def _energy_state(readings: DataFrame, kind: str) -> DataFrame:
 
 
 def stream_unit_energy(
-    spark: SparkSession, source: str, schema: StructType, root: str, files_per_batch: int | None = None,
-    files: str | None = None,
+    spark: SparkSession, source: str, schema: StructType, root: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Monthly energy per (month, area_name, production_type), kept up to date as readings land.
 
@@ -97,7 +94,7 @@ def stream_unit_energy(
     """
     groups = f"{root.rstrip('/')}/groups"
     keys = ("month", "area_name", "production_type")
-    state = _energy_state(_read_stream(spark, source, schema, files_per_batch, files), "production_type")
+    state = _energy_state(_read_stream(spark, source, schema, files_per_batch), "production_type")
     writer = state.writeStream.outputMode("update").foreachBatch(
         lambda df, _bid: _upsert_groups(df, groups, _ENERGY_STATE, keys)
     )
@@ -124,8 +121,7 @@ def _tracker_from_state(spark: SparkSession, groups: str) -> DataFrame:
 
 
 def stream_area_tracker(
-    spark: SparkSession, source: str, schema: StructType, root: str, files_per_batch: int | None = None,
-    files: str | None = None,
+    spark: SparkSession, source: str, schema: StructType, root: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Trailing annual generation per area and technology, updated as readings land.
 
@@ -141,15 +137,14 @@ def stream_area_tracker(
         _upsert_groups(df, groups, _TECH_STATE, ("month", "area_name", "technology"))
         store.overwrite_partitions(_tracker_from_state(df.sparkSession, groups), tracker, ["area_name"])
 
-    state = _energy_state(_read_stream(spark, source, schema, files_per_batch, files), "technology")
+    state = _energy_state(_read_stream(spark, source, schema, files_per_batch), "technology")
     _run(state.writeStream.outputMode("update").foreachBatch(handle), f"{base}/_checkpoint")
     out_schema = "month date, technology string, series_type string, value double, area_name string"
     return store.read_or_empty(spark, tracker, out_schema).select("area_name", "month", "technology", "series_type", "value")
 
 
 def stream_response_ingest(
-    spark: SparkSession, source: str, schema: StructType, root: str, files_per_batch: int | None = None,
-    files: str | None = None,
+    spark: SparkSession, source: str, schema: StructType, root: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Flatten landed responses into the stacked hourly table as they arrive.
 
@@ -171,7 +166,7 @@ def stream_response_ingest(
         finally:
             parsed.unpersist()
 
-    _run(_read_stream(spark, source, schema, files_per_batch, files).writeStream.foreachBatch(handle), f"{base}/_checkpoint")
+    _run(_read_stream(spark, source, schema, files_per_batch).writeStream.foreachBatch(handle), f"{base}/_checkpoint")
     return read_ingested(spark, root)
 
 

@@ -111,11 +111,10 @@ def test_each_response_body_is_parsed_once(spark):
         assert plan_of(df).count("from_json(") == 1, name
 
 
-def test_small_scan_is_spread_over_the_cores(spark):
-    from gridtrack.sources.tables import read_table, spread_small_scan
+def test_responses_are_spread_only_on_request(spark):
+    from gridtrack.sources.grid import parse_responses
+    from gridtrack.sources.tables import read_table
 
     responses = read_table(spark, scale_folder("sf0.001"), "grid_responses")
-    cores = spark.sparkContext.defaultParallelism
-    assert spread_small_scan(responses).rdd.getNumPartitions() >= min(cores, 2)
-    wide = responses.repartition(cores)
-    assert spread_small_scan(wide) is wide
+    assert "RoundRobinPartitioning" not in plan_of(parse_responses(responses))
+    assert "RoundRobinPartitioning(5)" in plan_of(parse_responses(responses, partitions=5))

@@ -141,14 +141,19 @@ def test_target_path_edge_cases(spark):
     assert len(other) == 132 and set(other) == {None}
 
 
-def test_target_table_size_is_bounded(spark):
-    import pytest
+def test_every_series_meets_every_technology_of_a_large_target_table(spark):
+    from gridtrack.operators.targets import with_technologies
 
-    from gridtrack.operators.targets import MAX_TECHNOLOGIES, with_technologies
+    series = spark.createDataFrame([("s",), ("t",)], "file_name string")
+    many = spark.range(300).selectExpr("CAST(id AS STRING) AS technology", "1.0D AS increment_twh")
+    assert with_technologies(series, many).distinct().count() == 600
 
-    series = spark.createDataFrame([("s",)], "file_name string")
-    small = spark.createDataFrame([("PV", 11.0), ("Wind", 10.0)], "technology string, increment_twh double")
-    assert sorted(r["technology"] for r in with_technologies(series, small).collect()) == ["PV", "Wind"]
-    big = spark.range(MAX_TECHNOLOGIES + 5).selectExpr("CAST(id AS STRING) AS technology", "1.0D AS increment_twh")
-    with pytest.raises(Exception, match="technologies"):
-        with_technologies(series, big).collect()
+
+def test_positions_are_complete_over_many_partitions(spark):
+    from gridtrack.operators.timeseries import with_position
+
+    # 1,200 files of 300 rows, most of them in a few long-named ones, so that sampled cuts vary.
+    rows = spark.range(360_000).selectExpr("concat('file', id % 1200, repeat('x', int(id % 7) * 20)) AS f", "id")
+    got = with_position(rows.repartition(13), [F.col("f"), F.col("id")])
+    n, low, high, different = got.agg(F.count("*"), F.min("position"), F.max("position"), F.countDistinct("position")).head()
+    assert (n, low, high, different) == (360_000, 1, 360_000, 360_000)

@@ -48,6 +48,25 @@ def test_backfill_is_idempotent_and_restart_safe(spark, scratch):
     assert rows(restarted) == first
 
 
+def test_late_and_empty_years(spark, scratch):
+    responses = tables(spark)["grid_responses"]
+    early = responses.where("year(day) < 2021")
+    cache, compacted = f"{scratch}/cache", f"{scratch}/compacted"
+    incremental.backfill_cache(spark, early, cache, compacted, "realized", (2019, 2021))
+    late = incremental.backfill_cache(spark, responses, cache, compacted, "realized", (2019, 2021))
+    assert late.where("year = 2021").count() > 0
+    emptied = incremental.write_partitioned_cache(spark, responses.limit(0), cache, "realized", 2020)
+    assert emptied.count() == 0
+    assert incremental.read_cache(spark, cache, "realized", (2019, 2020)).select("year").distinct().collect() == [(2019,)]
+
+
+def test_hourly_table_of_an_empty_range_is_empty_and_typed(spark, scratch):
+    import datetime as dt
+
+    out = incremental.write_hourly(spark, tables(spark)["grid_responses"], scratch, "realized", dt.date(1999, 1, 1), dt.date(1999, 1, 2))
+    assert out.count() == 0 and out.columns[-1] == config.REALIZED_COLUMNS[-1]
+
+
 def test_write_partition_replaces_only_its_partition(spark, scratch):
     t = tables(spark)
     cache = f"{scratch}/cache"

@@ -53,9 +53,9 @@ def test_statistics_monthly(spark):
     assert len(got) == 12
 
 
-def test_header_positions_are_parameters(spark):
+def test_header_is_found_by_its_first_cell(spark):
     shifted = lines_df(spark, ["extra title;;;;;;"] + STATISTICS_FILE)
-    cells = scan_statistics_cells(shifted, name_lines=(6, 7), first_data_line=15)
+    cells = scan_statistics_cells(shifted)
     assert cells.where("column_name = 'KalBioG' AND line_no = 15").head()["cell"] == "50,25"
 
 
@@ -63,9 +63,9 @@ def test_statistics_cells_short_lines_and_first_name_wins(spark):
     lines = STATISTICS_FILE[:13] + ["2020-05-01;1"]
     cells = {(r["column_name"]): r["cell"] for r in scan_statistics_cells(lines_df(spark, lines)).collect()}
     assert cells["Hydr_"] == "1" and cells["PV_"] is None and cells["Gliederung1Gliederung2"] == "2020-05-01"
-    dup = STATISTICS_FILE[:4] + ["A;B;A", "x;y;x"] + STATISTICS_FILE[6:13] + ["1;2;3"]
+    dup = STATISTICS_FILE[:4] + ["Gliederung1;B;Gliederung1", "x;y;x"] + STATISTICS_FILE[6:13] + ["1;2;3"]
     names = [r["column_name"] for r in scan_statistics_cells(lines_df(spark, dup)).collect()]
-    assert sorted(names) == ["Ax", "By"]
+    assert sorted(names) == ["By", "Gliederung1x"]
 
 
 def test_validation_report(spark):
@@ -74,6 +74,19 @@ def test_validation_report(spark):
     assert r["bad_cells"] == 2 and r["repeated_months"] == 1
 
 
+def test_validation_counts_the_lines_of_a_file_without_header(spark):
+    r = statistics.validate_statistics_files(lines_df(spark, [""] * 13 + ["2020-01-01;5", "2020-02-01;6"])).head()
+    assert tuple(r)[1:] == (False, 2, 2, 0, 0)
+
+
+def test_json_of_another_shape_is_valid_and_junk_is_not(spark):
+    # Made-up bodies: two valid documents of another shape, one followed by junk, one cut off, an empty one.
+    bodies = {'{"ResponseData":"maintenance"}': "no_rows", "[]": "no_rows", '{"ResponseData":{"ValueRows":[]}} x': "bad_json", '{"a"': "bad_json", "": "bad_json"}
+    rows = [response(i, "realized", dt.date(2020, 1, 1), body) for i, body in enumerate(bodies)]
+    got = grid.quarantine_bad_responses(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert {r["response_id"]: r["reason"] for r in got} == dict(enumerate(bodies.values()))
+
+
 def response(rid, feed, day, rows, zone="AT", fetched=None):
     body = rows if isinstance(rows, str) or rows is None else json.dumps({"ResponseData": {"ValueRows": rows}})
     return (rid, zone, feed, day, fetched or dt.datetime(2020, 10, 26, 8), body)

@@ -49,3 +49,12 @@ def test_response_ingest_stream_is_exactly_once(spark, scratch):
     assert rows(out) == rows(grid.union_ragged_rows(responses)) == rows(again)
     bad = grid.quarantine_bad_responses(responses).where(F.col("reason").isin("null_body", "bad_json", "bad_length"))
     assert rows(jobs.read_quarantine(spark, root)) == rows(bad)
+
+
+def test_a_table_streams_alike_as_one_file_and_as_a_folder(spark, scratch):
+    table = f"{scale_folder('sf0.001')}/unit_generation.parquet"
+    readings = spark.read.parquet(table)
+    land(readings, f"{scratch}/unit_generation.parquet", 4, 3)
+    expected = rows(units.monthly_energy(readings))
+    for i, source in enumerate((table, f"{scratch}/unit_generation.parquet")):
+        assert rows(jobs.stream_unit_energy(spark, source, readings.schema, f"{scratch}/state{i}")) == expected
