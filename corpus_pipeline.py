@@ -38,7 +38,10 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
     """Take documents, some repeatedly, so that sources have their weights; each shard is in random order."""
     plan = mixing.mix(docs).select(F.col("doc_id").alias("mix_id"), F.explode("shards").alias("mix_shard"))
     mixed = docs.join(plan, F.col("doc_id") == F.col("mix_id"))
-    return mixed.repartition("mix_shard").sortWithinPartitions("mix_shard", F.xxhash64(F.lit(3), "mix_id", "mix_shard")).select(docs.columns)
+    # Shards are cut into sections, so that no task gets a whole shard however large it is.
+    sections = -(-int(spark.conf.get("spark.sql.shuffle.partitions")) // 16)
+    section = F.pmod(F.xxhash64(F.lit(9), "mix_id"), F.lit(sections))
+    return mixed.repartition("mix_shard", section).sortWithinPartitions("mix_shard", F.xxhash64(F.lit(3), "mix_id", "mix_shard")).select(docs.columns)
 
 
 def packed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
