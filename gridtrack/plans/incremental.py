@@ -166,13 +166,14 @@ def _ntz(ts: dt.datetime):
 def refresh_monthly(spark: SparkSession, readings: DataFrame, snapshot: str) -> DataFrame:
     """Aggregate only the months missing from the monthly snapshot and append them.
 
-    Stored months are never revised; a second run adds nothing. The months to
+    Stored months are never revised; a second run adds nothing, and a run that
+    was stopped is made up for as a whole. The months to
     load are found from the readings' time span (one column, min and max) and
     the stored months (one row per month, bounded by the calendar); the
     readings are then read only within those months' time ranges, a filter
     that reaches the Parquet scan and skips row groups of stored months.
     """
-    stored = {r["month"] for r in store.read_or_empty(spark, snapshot, SNAPSHOT_SCHEMA).select("month").distinct().collect()}
+    stored = store.current_months(spark, snapshot)
     lo, hi = readings.agg(F.min("date_time"), F.max("date_time")).head()
     if lo is not None:
         month, last = lo.date().replace(day=1), hi.date().replace(day=1)
@@ -186,28 +187,20 @@ def refresh_monthly(spark: SparkSession, readings: DataFrame, snapshot: str) ->
             c = (F.col("date_time") >= _ntz(a)) & (F.col("date_time") < _ntz(b))
             cond = c if cond is None else cond | c
         if cond is not None:
-            new_rows = units.monthly_energy(readings.where(cond))
-            store.append_partitions(
-                new_rows.select("area_name", "production_type", "energy_mwh", "month"), snapshot, ["month"]
-            )
+            store.write_months(units.monthly_energy(readings.where(cond)), snapshot)
     return load_snapshot(spark, snapshot)
 
 
 def load_snapshot(spark: SparkSession, snapshot: str) -> DataFrame:
     """The stored monthly snapshot, or an empty typed table when there is none."""
-    return store.read_or_empty(spark, snapshot, SNAPSHOT_SCHEMA).select(
+    return store.read_months(spark, snapshot, SNAPSHOT_SCHEMA).select(
         "month", "area_name", "production_type", "energy_mwh"
     )
 
 
 def monthly_snapshot(spark: SparkSession, snapshot: str) -> DataFrame:
-    """Load the snapshot (empty if absent) and save it back unchanged, partitioned by month.
-
-    The loaded rows are checkpointed to the session's checkpoint folder first,
-    which cuts their lineage to the files about to be replaced.
-    """
-    rows = load_snapshot(spark, snapshot).checkpoint(eager=True)
-    store.overwrite_partitions(rows.select("area_name", "production_type", "energy_mwh", "month"), snapshot, ["month"])
+    """Load the snapshot (empty if absent) and save it back unchanged, as a new version of each month."""
+    store.write_months(load_snapshot(spark, snapshot), snapshot)
     return load_snapshot(spark, snapshot)
 
 
@@ -217,10 +210,10 @@ def merge_readings(spark: SparkSession, batch: DataFrame, current: str) -> DataF
     Later publications replace earlier ones (see :func:`units.latest_readings`).
     The table is partitioned by month of ``date_time``, and a merge rewrites
     only the months the batch touches: their stored rows are read (partition
-    pruning), merged with the batch in one range-partitioned shuffle,
-    checkpointed, and written back over those partitions. The merge rule is idempotent, associative and commutative, so
-    re-merging a batch changes nothing and a merge stopped midway is completed
-    by running it again.
+    pruning), merged with the batch in one range-partitioned shuffle and written
+    once, as new versions of those months. The merge rule is idempotent,
+    associative and commutative, so re-merging a batch changes nothing. A merge
+    stopped midway leaves the table as it was, and running it again completes it.
     """
     cols = [c.split()[0] for c in READINGS_SCHEMA.split(", ")]
     incoming = batch.select(*cols).withColumn("month", month_start(F.col("date_time")))
@@ -228,20 +221,19 @@ def merge_readings(spark: SparkSession, batch: DataFrame, current: str) -> DataF
     months = [r["month"] for r in incoming.select("month").distinct().collect()]
     if not months:
         return read_current(spark, current)
-    stored = store.read_or_empty(spark, current, f"{READINGS_SCHEMA}, month date").where(F.col("month").isin(*months))
+    stored = store.read_months(spark, current, f"{READINGS_SCHEMA}, month date", months)
     # Range-partitioned on (month, unit, interval): every key lands in one task,
     # so grouping on it needs no second shuffle, a busy unit or month is split
     # by interval, and each task holds a contiguous run of months, so it writes
     # one or two files instead of one for every month it saw.
     ranged = stored.unionByName(incoming).repartitionByRange("month", "unit_code", "date_time")
-    merged = store.materialize(units.latest_readings(ranged, by=("month",)))
-    store.overwrite_partitions(merged, current, ["month"])
+    store.write_months(units.latest_readings(ranged, by=("month",)), current)
     return read_current(spark, current)
 
 
 def read_current(spark: SparkSession, current: str) -> DataFrame:
     """The merged readings, one row per (unit_code, date_time)."""
-    return store.read_or_empty(spark, current, f"{READINGS_SCHEMA}, month date").select(
+    return store.read_months(spark, current, f"{READINGS_SCHEMA}, month date").select(
         *[c.split()[0] for c in READINGS_SCHEMA.split(", ")]
     )
 
@@ -268,8 +260,9 @@ def daily_tracker_run(
         backfill_cache(spark, responses, cache, compacted, feed, history_years)
     hourly = history_plus_fresh(spark, responses, compacted, history_years, fresh_start, fresh_end)
     monthly = grid.apg_monthly_wide(hourly.where(F.col("zone") == zone))
-    result = trackers.blended_tracker_from(lines, monthly, targets, zone, region)
-    store.overwrite_partitions(result, tracker, ["source"])
+    result = store.materialize(trackers.blended_tracker_from(lines, monthly, targets, zone, region))
+    for source in (config.STATISTICS_SOURCE, config.GRID_SOURCE):
+        store.replace_partition(result.where(F.col("source") == source), tracker, source=source)
     return spark.read.schema(TRACKER_SCHEMA).parquet(tracker).select(*trackers.TRACKER_COLUMNS)
 
 

@@ -6,11 +6,17 @@ partition. A run stopped anywhere therefore either left no trace or left a
 partition that the next run overwrites with the same rows: nothing is ever
 stored twice. Folders whose names start with ``_`` are hidden from Spark's
 file listing, so the manifest lives inside the dataset folder.
+
+Tables whose months change (:func:`write_months`) are never overwritten: each
+write adds a folder with new versions of the months it changes, and one manifest
+file then makes all of them current at once.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import tempfile
+import uuid
 from collections.abc import Iterable, Sequence
 
 from pyspark import StorageLevel
@@ -64,9 +70,47 @@ def replace_partition(df: DataFrame, path: str, **keys: str | int) -> None:
     df.drop(*keys).write.mode("overwrite").parquet(f"{path.rstrip('/')}/{part}")
 
 
-def append_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
-    """Append ``df`` to the dataset at ``path`` as new partitions."""
-    df.write.mode("append").partitionBy(*partition_by).parquet(path)
+_VERSIONS = "month date, version string"
+
+
+def current_months(spark: SparkSession, root: str) -> dict[dt.date | None, str]:
+    """The current version of each stored month of ``root``; as many entries as the calendar has months."""
+    latest = stored_partitions(spark, root, _VERSIONS).groupBy("month").agg(F.max("version").alias("version"))
+    return {r["month"]: r["version"] for r in latest.collect()}
+
+
+def read_months(spark: SparkSession, root: str, schema: str, months: Iterable[dt.date | None] | None = None) -> DataFrame:
+    """The current rows of a table kept by :func:`write_months`, or only those of the given ``months``.
+
+    ``schema`` includes ``month``. Only the folders of current versions are
+    listed and read, and no later write changes them.
+    """
+    current = current_months(spark, root)
+    wanted = current if months is None else [m for m in set(months) if m in current]
+    base = root.rstrip("/")
+    paths = [f"{base}/version={current[m]}/month={m or '__HIVE_DEFAULT_PARTITION__'}" for m in wanted]
+    if not paths:
+        return spark.createDataFrame([], schema)
+    names = spark.createDataFrame([], schema).columns
+    return spark.read.schema(schema).option("basePath", base).parquet(*paths).select(*names)
+
+
+def write_months(df: DataFrame, root: str) -> None:
+    """Make the rows of ``df`` the whole content of each ``month`` they have; other months stay as they are.
+
+    The rows go to a new version folder, so ``df`` may read the table itself.
+    They become current together, with one manifest file: a run stopped before
+    that leaves the table as it was. Superseded versions stay in place for
+    readers that still use them; whoever owns the table may remove them.
+    One job may write to a table at a time.
+    """
+    spark, base = df.sparkSession, root.rstrip("/")
+    last = max(current_months(spark, base).values(), default="0")
+    version = f"{int(last.split('-')[0]) + 1:010d}-{uuid.uuid4().hex}"
+    folder = f"{base}/version={version}"
+    df.write.partitionBy("month").parquet(folder)
+    written = spark.read.schema(df.schema).parquet(folder).select("month").distinct().collect()
+    record_partitions(spark, base, [(r["month"], version) for r in written], _VERSIONS)
 
 
 def checkpoint_root(spark: SparkSession) -> str | None:

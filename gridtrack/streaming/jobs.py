@@ -43,9 +43,9 @@ def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
 def _upsert_groups(updates: DataFrame, path: str, schema: str, keys: Sequence[str]) -> None:
     """Replace the stored rows of the groups in ``updates`` (running aggregates, newest wins).
 
-    The table is partitioned by ``month``; only the months a micro-batch
-    touches are rewritten, so the table keeps one row per group however many
-    batches have run. Replaying a batch writes the same rows again.
+    The table is partitioned by ``month``; a micro-batch adds new versions of
+    the months it touches and no others, so the table keeps one current row per
+    group however many batches have run. Replaying a batch gives the same rows.
     """
     spark = updates.sparkSession
     updates = updates.persist(StorageLevel.MEMORY_AND_DISK)
@@ -54,10 +54,9 @@ def _upsert_groups(updates: DataFrame, path: str, schema: str, keys: Sequence[st
         months = [r["month"] for r in updates.select("month").distinct().collect()]
         if not months:
             return
-        stored = store.read_or_empty(spark, path, schema).where(F.col("month").isin(*months))
+        stored = store.read_months(spark, path, schema, months)
         kept = stored.join(updates.select(*keys), list(keys), "left_anti")
-        merged = store.materialize(kept.unionByName(updates.select(*kept.columns)))
-        store.overwrite_partitions(merged, path, ["month"])
+        store.write_months(kept.unionByName(updates.select(*kept.columns)), path)
     finally:
         updates.unpersist()
 
@@ -104,43 +103,40 @@ def stream_unit_energy(
 
 def read_unit_energy(spark: SparkSession, root: str) -> DataFrame:
     """Current monthly energy kept by :func:`stream_unit_energy`."""
-    groups = store.read_or_empty(spark, f"{root.rstrip('/')}/groups", _ENERGY_STATE)
+    groups = store.read_months(spark, f"{root.rstrip('/')}/groups", _ENERGY_STATE)
     return groups.select("month", "area_name", "production_type", _energy(groups).alias("energy_mwh"))
 
 
 _TECH_STATE = "month date, area_name string, technology string, total double, known bigint, rows bigint"
 
 
-def _tracker_from_state(spark: SparkSession, groups: str) -> DataFrame:
-    state = store.read_or_empty(spark, groups, _TECH_STATE)
-    monthly = state.where(F.col("technology").isin(*config.TECHNOLOGIES)).select(
-        "area_name", "month", "technology", to_twh(_energy(state)).alias("value")
-    )
-    rolled = trailing_sum(monthly, ["area_name", "technology"])
-    return rolled.select("area_name", "month", "technology", F.lit(config.UNIT_ACTUAL_LABEL).alias("series_type"), "value")
-
-
 def stream_area_tracker(
     spark: SparkSession, source: str, schema: StructType, root: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Trailing annual generation per area and technology, updated as readings land.
 
-    State holds monthly sums per (month, area, technology). After each
-    micro-batch the trailing windows are recomputed from that small monthly
-    table and stored, so a late row for an earlier month also updates the
-    following months' trailing values.
+    State holds monthly sums per (month, area, technology). The trailing windows
+    are computed from that small table when it is read, so a late row for an
+    earlier month also updates the following months' trailing values.
     """
-    base = root.rstrip("/")
-    groups, tracker = f"{base}/groups", f"{base}/tracker"
+    groups = f"{root.rstrip('/')}/groups"
+    keys = ("month", "area_name", "technology")
+    state = _energy_state(_read_stream(spark, source, schema, files_per_batch), "technology")
+    writer = state.writeStream.outputMode("update").foreachBatch(
+        lambda df, _bid: _upsert_groups(df, groups, _TECH_STATE, keys)
+    )
+    _run(writer, f"{root.rstrip('/')}/_checkpoint")
+    return read_area_tracker(spark, root)
 
-    def handle(df: DataFrame, _batch_id: int) -> None:
-        _upsert_groups(df, groups, _TECH_STATE, ("month", "area_name", "technology"))
-        store.overwrite_partitions(_tracker_from_state(df.sparkSession, groups), tracker, ["area_name"])
 
-    state = _energy_state(_read_stream(spark, source, schema, files_per_batch), "technology")
-    _run(state.writeStream.outputMode("update").foreachBatch(handle), f"{base}/_checkpoint")
-    out_schema = "month date, technology string, series_type string, value double, area_name string"
-    return store.read_or_empty(spark, tracker, out_schema).select("area_name", "month", "technology", "series_type", "value")
+def read_area_tracker(spark: SparkSession, root: str) -> DataFrame:
+    """Current trailing annual generation kept by :func:`stream_area_tracker`."""
+    state = store.read_months(spark, f"{root.rstrip('/')}/groups", _TECH_STATE)
+    monthly = state.where(F.col("technology").isin(*config.TECHNOLOGIES)).select(
+        "area_name", "month", "technology", to_twh(_energy(state)).alias("value")
+    )
+    rolled = trailing_sum(monthly, ["area_name", "technology"])
+    return rolled.select("area_name", "month", "technology", F.lit(config.UNIT_ACTUAL_LABEL).alias("series_type"), "value")
 
 
 def stream_response_ingest(

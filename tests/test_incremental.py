@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from gridtrack import config
@@ -138,3 +139,36 @@ def test_hourly_write_quarantines_bad_responses(spark, scratch):
         F.col("reason").isin(*incremental.QUARANTINE_ON_INGEST)
     ).select("response_id", "reason")
     assert rows(quarantined) == rows(expected) and len(rows(expected)) > 0
+
+
+def test_a_stopped_merge_leaves_the_table_whole_and_a_rerun_completes_it(spark, scratch, monkeypatch):
+    readings = tables(spark)["unit_generation"]
+    first, second = readings.where("month(date_time) % 2 = 0 or area_name = 'AT CTY'"), readings.where("area_name <> 'AT CTY'")
+    before = rows(incremental.merge_readings(spark, first, scratch))
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    # Stopped after the rows were written, before the manifest names them.
+    with monkeypatch.context() as patched:
+        patched.setattr(store, "record_partitions", stop)
+        with pytest.raises(RuntimeError, match="stopped"):
+            incremental.merge_readings(spark, second, scratch)
+    assert rows(incremental.read_current(spark, scratch)) == before
+    # Run again, and once more as if stopped right after the manifest entry.
+    for _ in range(2):
+        assert rows(incremental.merge_readings(spark, second, scratch)) == rows(units.latest_readings(readings))
+
+
+def test_a_stopped_refresh_is_completed(spark, scratch, monkeypatch):
+    readings = tables(spark)["unit_generation"]
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(store, "record_partitions", stop)
+        with pytest.raises(RuntimeError, match="stopped"):
+            incremental.refresh_monthly(spark, readings, scratch)
+    assert incremental.load_snapshot(spark, scratch).count() == 0
+    assert rows(incremental.refresh_monthly(spark, readings, scratch)) == rows(units.monthly_energy(readings))
