@@ -912,6 +912,88 @@ def tag_series(spark: SparkSession, folder: str) -> DataFrame:
     return trackers.tag_series(_lines(spark, folder), _responses(spark, folder))
 
 
+REFETCH_PLAN_SQL = (
+    CLASSIFIED_WITH + """,
+landed AS (SELECT zone, feed, day, bool_or(reason IS NULL) AS good FROM classified GROUP BY ALL),
+calendar AS (
+  SELECT zone, feed, CAST(d AS DATE) AS day FROM (SELECT DISTINCT zone FROM grid_responses)
+  CROSS JOIN (VALUES ('realized'), ('forecast')) f(feed)
+  CROSS JOIN generate_series(DATE '2019-01-01', DATE '2022-02-01', INTERVAL 1 DAY) s(d)
+),
+open_days AS (
+  SELECT c.*, l.good IS NULL AS missing, day - CAST(row_number() OVER (PARTITION BY zone, feed ORDER BY day) AS INT) AS run
+  FROM calendar c LEFT JOIN landed l USING (zone, feed, day) WHERE l.good IS NOT TRUE
+)
+SELECT zone, feed, min(day) AS first_day, max(day) AS last_day, count(*) FILTER (WHERE missing) AS missing_days,
+  count(*) FILTER (WHERE NOT missing) AS bad_days FROM open_days GROUP BY zone, feed, run"""
+)
+
+
+def refetch_plan(spark: SparkSession, folder: str) -> DataFrame:
+    """The day ranges to request again per zone and feed, because nothing usable has landed for them."""
+    return grid.refetch_plan(_responses(spark, folder), *ALL_DAYS)
+
+
+BLENDED_TRACKER_PER_ZONE_SQL = f"""WITH by_region AS ({REGION_TRACKERS_SQL}), by_zone AS ({APG_TRACKER_SQL})
+SELECT z.zone, z.region, t.month, t.technology, t.series_type, t.value, 'econtrol' AS source
+FROM control_zones z JOIN by_region t ON t.region = z.region WHERE t.technology IN ('Biomasse', 'Wasserkraft', 'Wind')
+UNION ALL
+SELECT z.zone, z.region, t.month, t.technology, t.series_type, t.value, 'APG'
+FROM control_zones z JOIN by_zone t ON t.zone = z.zone WHERE t.technology = 'PV'"""
+
+
+def blended_tracker_per_zone(spark: SparkSession, folder: str) -> DataFrame:
+    """The flagship tracker for every control zone at once, each with its region's latest statistics release."""
+    return trackers.blended_tracker_per_zone(
+        read_table(spark, folder, "control_zones"), _lines(spark, folder), _responses(spark, folder), _targets(spark, folder)
+    )
+
+
+TARGET_OUTLOOK_SQL = f"""WITH tracker AS ({BLENDED_TRACKER_PER_ZONE_SQL}),
+points AS (
+  SELECT *, CASE WHEN series_type = 'Realisiert' THEN value END AS y,
+    (year(month) - 2020) * 12 + month(month) - 1 AS x FROM tracker
+),
+fitted AS (
+  SELECT zone, technology, count(y) AS points, regr_slope(y, x) AS slope, regr_intercept(y, x) AS start,
+    max(value) FILTER (WHERE series_type = 'Ziel' AND month = DATE '2030-12-01') AS target_twh
+  FROM points GROUP BY zone, technology
+)
+SELECT zone, technology, points, CASE WHEN points > 1 THEN slope * 12 END AS trend_twh_per_year,
+  CASE WHEN points > 1 THEN start + slope * 131 END AS projected_twh, target_twh,
+  CASE WHEN points > 1 THEN target_twh - (start + slope * 131) END AS shortfall_twh FROM fitted"""
+
+
+def target_outlook(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each zone's technologies will stand in the target month if their trend goes on, against the target."""
+    return trackers.target_outlook(blended_tracker_per_zone(spark, folder))
+
+
+RECONCILE_SOURCES_SQL = f"""WITH {ECONTROL_MONTHLY_CTE}, {LONG_FUELS_CTE}, {UNIT_ENERGY_CTE},
+releases AS (
+  SELECT DISTINCT file_name, regexp_extract(file_name, '^el_dataset_mn_(.+)_([0-9]{{6}})\\.csv$', 1) AS region,
+    regexp_extract(file_name, '^el_dataset_mn_(.+)_([0-9]{{6}})\\.csv$', 2) AS release FROM statistics_lines
+),
+latest AS (SELECT region, arg_max(file_name, release) AS file_name FROM releases WHERE region <> '' GROUP BY region),
+g AS (SELECT z.zone, m.month, m.technology, m.value AS grid_twh FROM control_zones z JOIN apg_monthly m ON m.zone = z.zone),
+s AS (SELECT z.zone, m.month, m.technology, m.value / 1000000.0 AS statistics_twh
+      FROM control_zones z JOIN latest l ON l.region = z.region JOIN econtrol_monthly m ON m.file_name = l.file_name),
+u AS (SELECT z.zone, m.month, m.technology, m.energy_mwh / 1000000.0 AS readings_twh
+      FROM control_zones z JOIN unit_technology m ON m.area_name = z.area_name
+      WHERE m.technology IN ('Biomasse', 'Wasserkraft', 'PV', 'Wind'))
+SELECT zone, month, technology, grid_twh, statistics_twh, readings_twh,
+  CASE WHEN statistics_twh <> 0 THEN (grid_twh - statistics_twh) / statistics_twh END AS grid_deviation,
+  CASE WHEN statistics_twh <> 0 THEN (readings_twh - statistics_twh) / statistics_twh END AS readings_deviation
+FROM g FULL JOIN s USING (zone, month, technology) FULL JOIN u USING (zone, month, technology)"""
+
+
+def reconcile_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly generation of each control zone from all three sources side by side, to judge which to trust."""
+    return trackers.reconcile_sources(
+        read_table(spark, folder, "control_zones"), _lines(spark, folder), _responses(spark, folder), _readings(spark, folder)
+    )
+
+
 # Stateful jobs --------------------------------------------------------------
 
 WRITE_PARTITIONED_CACHE_SQL = (

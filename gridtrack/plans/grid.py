@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridtrack import config
@@ -285,3 +285,30 @@ def missing_responses(responses: DataFrame, start: dt.date, end: dt.date) -> Dat
     """Expected (zone, feed, day) with no landed response at all (bad bodies count as landed)."""
     expected = expected_days(zones(responses), start, end).select("zone", "feed", "day")
     return missing(expected, responses, ["zone", "feed", "day"])
+
+
+def refetch_plan(responses: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
+    """The day ranges in [start, end] to request again per zone and feed: nothing usable landed for them.
+
+    A day is good if one of its responses is free of problems, bad if all have
+    one, else missing. Each row is a longest run of days that are not good:
+    what lies between two good days next to each other. Only landed days are
+    sorted, never the whole calendar; a day outside the range closes each end.
+    """
+    in_range = F.col("day").between(F.lit(start), F.lit(end)) & F.col("feed").isin(*config.FEEDS)
+    landed = classify_responses(responses.where(in_range)).groupBy("zone", "feed", "day").agg(
+        F.bool_or(F.col("reason").isNull()).alias("good")
+    )
+    edges = F.array(F.lit(start - dt.timedelta(days=1)), F.lit(end + dt.timedelta(days=1)))
+    feeds = zones(responses).select("zone", F.explode(F.array(*map(F.lit, config.FEEDS))).alias("feed"))
+    days = landed.unionByName(feeds.select("zone", "feed", F.explode(edges).alias("day"), F.lit(True).alias("good")))
+    series = Window.partitionBy("zone", "feed").orderBy("day")
+    good = days.withColumn("bad_so_far", F.count(F.when(~F.col("good"), 1)).over(series)).where("good")
+    gaps = good.select(
+        "zone", "feed",
+        F.date_add(F.lag("day").over(series), 1).alias("first_day"),
+        F.date_sub("day", 1).alias("last_day"),
+        (F.col("bad_so_far") - F.lag("bad_so_far").over(series)).alias("bad_days"),
+    ).where(F.col("first_day") <= F.col("last_day"))
+    length = F.date_diff("last_day", "first_day") + 1
+    return gaps.select("zone", "feed", "first_day", "last_day", (length - F.col("bad_days")).alias("missing_days"), "bad_days")

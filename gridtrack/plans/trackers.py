@@ -8,11 +8,13 @@ or zones.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridtrack import config
+from gridtrack.functions.periods import to_twh
 from gridtrack.plans import grid, statistics, units
+from gridtrack.sources.statistics import file_parts
 
 _FROM_STATISTICS = tuple(t for t, s in config.BLEND_SOURCE_BY_TECHNOLOGY if s == config.STATISTICS_SOURCE)
 _FROM_GRID = tuple(t for t, s in config.BLEND_SOURCE_BY_TECHNOLOGY if s == config.GRID_SOURCE)
@@ -144,3 +146,76 @@ def tracker_status(gaps: DataFrame) -> DataFrame:
         "technology", "source", F.col("s.month").alias("as_of"), F.col("s.actual_twh").alias("actual_twh"),
         F.col("s.target_twh").alias("target_twh"), F.col("s.gap_twh").alias("gap_twh"), F.col("s.share").alias("share"),
     )
+
+
+def _region_of_file() -> Column:
+    return file_parts(F.col("file_name"))[0].alias("region")
+
+
+def blended_tracker_per_zone(zones: DataFrame, lines: DataFrame, responses: DataFrame, targets: DataFrame) -> DataFrame:
+    """The blended tracker of every control zone, each with its region's latest statistics release.
+
+    ``zones`` pairs each ``zone`` with its ``region``. All regions and all zones
+    are computed in one pass each, however many there are; a zone without data
+    in one source has the other's rows only.
+    """
+    places = zones.select("zone", "region")
+    latest = statistics.latest_release_per_region(lines).join(places, "region", "left_semi").drop("region")
+    stat = statistics.econtrol_tracker(statistics.econtrol_monthly(latest), targets).withColumn("region", _region_of_file())
+    apg = grid.apg_tracker(grid.apg_monthly(responses.join(places, "zone", "left_semi")), targets)
+    columns = ("zone", "region", *TRACKER_COLUMNS)
+    return blend(stat.drop("file_name").join(places, "region"), apg.join(places, "zone")).select(*columns)
+
+
+def target_outlook(tracker: DataFrame) -> DataFrame:
+    """Where each zone's technologies will stand in the target month if their trend goes on, against the target.
+
+    ``tracker`` has the rows of :func:`blended_tracker_per_zone`. The trend is
+    the least-squares line through the known trailing actuals, by month; with
+    fewer than two there is none. All sums are plain aggregates of the monthly rows.
+    """
+    base, last = config.TARGET_START, config.TARGET_END
+    months = (F.year("month") - base.year) * 12 + F.month("month") - base.month
+    actual, target = F.col("series_type") == config.ACTUAL_LABEL, F.col("series_type") == config.TARGET_LABEL
+    x, y = F.when(actual, months.cast("double")), F.when(actual, F.col("value"))
+    fitted = tracker.groupBy("zone", "technology").agg(
+        F.count(y).alias("points"),
+        F.regr_slope(y, x).alias("slope"), F.regr_intercept(y, x).alias("start"),
+        F.max(F.when(target & (F.col("month") == F.lit(last)), F.col("value"))).alias("target_twh"),
+    )
+    span = (last.year - base.year) * 12 + last.month - base.month
+    projected = F.col("start") + F.col("slope") * span
+    return fitted.select(
+        "zone", "technology", "points", (F.col("slope") * 12).alias("trend_twh_per_year"), projected.alias("projected_twh"),
+        "target_twh", (F.col("target_twh") - projected).alias("shortfall_twh"),
+    )
+
+
+def reconcile_sources(zones: DataFrame, lines: DataFrame, responses: DataFrame, readings: DataFrame) -> DataFrame:
+    """Monthly TWh of each control zone and technology from all three sources side by side.
+
+    ``zones`` pairs each ``zone`` with its statistics ``region`` and the
+    ``area_name`` of its unit readings. Each source is aggregated to months
+    before it meets the zones, so only small tables are joined. The deviations
+    are relative to the statistics; a source without a value gives NULL.
+    """
+    def column(monthly: DataFrame, name: str) -> DataFrame:
+        values = [(F.col("value") if n == name else F.lit(None).cast("double")).alias(n) for n in ("grid_twh", "statistics_twh", "readings_twh")]
+        return monthly.select("zone", "month", "technology", *values)
+
+    apg = grid.apg_monthly(responses).join(zones.select("zone"), "zone")
+    latest = statistics.latest_release_per_region(lines).drop("region")
+    stat = statistics.econtrol_monthly(latest).select(
+        _region_of_file(), "month", "technology", (F.col("value") / F.lit(config.MWH_PER_TWH)).alias("value")
+    ).join(zones.select("zone", "region"), "region")
+    unit = units.technology_energy(units.monthly_energy(readings)).where(F.col("technology").isin(*config.TECHNOLOGIES)).select(
+        "area_name", "month", "technology", to_twh(F.col("energy_mwh")).alias("value")
+    ).join(zones.select("zone", "area_name"), "area_name")
+    stacked = column(apg, "grid_twh").unionByName(column(stat, "statistics_twh")).unionByName(column(unit, "readings_twh"))
+    side_by_side = stacked.groupBy("zone", "month", "technology").agg(
+        *[F.max(name).alias(name) for name in ("grid_twh", "statistics_twh", "readings_twh")]
+    )
+    known = F.nullif(F.col("statistics_twh"), F.lit(0.0))
+    return side_by_side.select(
+        "*", ((F.col("grid_twh") - known) / known).alias("grid_deviation"), ((F.col("readings_twh") - known) / known).alias("readings_deviation")
+    )

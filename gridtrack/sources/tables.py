@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-TABLES = ("unit_generation", "grid_responses", "statistics_lines", "technology_targets")
+TABLES = ("unit_generation", "grid_responses", "statistics_lines", "technology_targets", "control_zones")
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:

@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-TABLES = ("unit_generation", "grid_responses", "statistics_lines", "technology_targets")
+TABLES = ("unit_generation", "grid_responses", "statistics_lines", "technology_targets", "control_zones")
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
