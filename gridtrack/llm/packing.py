@@ -36,7 +36,7 @@ def best_bounds(longest: Sequence[int], rows: Sequence[int], buckets: int) -> li
     return sorted([*bounds, int(longest[end - 1])])
 
 
-def pack(docs: DataFrame, length: Column, key: str = "doc_id", buckets: int = 16, budget: int = 1 << 16, section_rows: int = 1 << 16) -> DataFrame:
+def pack(docs: DataFrame, length: Column, key: str = "doc_id", buckets: int = 16, budget: int = 1 << 16, section_tokens: int = 1 << 24) -> DataFrame:
     """``docs`` with the batch each belongs to.
 
     Adds pack_length, pack_bound (each document of the bucket is padded to it)
@@ -48,6 +48,8 @@ def pack(docs: DataFrame, length: Column, key: str = "doc_id", buckets: int = 16
     it stays small enough for the driver however long documents are. Within a
     bucket documents are in random order, numbered in sections by a hash of
     their key, so a bucket that holds most documents is spread over many tasks.
+    A section has about ``section_tokens`` padded tokens, where a document
+    counts for 256 at least.
     """
     docs = docs.withColumn("pack_length", F.coalesce(length, F.lit(0)).cast("bigint"))
     unit = F.expr("shiftleft(1L, greatest(length(bin(pack_length)) - 7, 0))")
@@ -61,7 +63,7 @@ def pack(docs: DataFrame, length: Column, key: str = "doc_id", buckets: int = 16
         return docs.withColumns({"pack_bound": F.col("pack_length"), "pack_batch": F.col("pack_length")})
     parts, low = [], -1
     for bound in bounds:
-        parts.append(-(-sum(r["rows"] for r in histogram if low < r["longest"] <= bound) // section_rows))
+        parts.append(-(-sum(r["rows"] for r in histogram if low < r["longest"] <= bound) * max(bound, 256) // section_tokens))
         low = bound
     place = F.lit(len(bounds))
     for i in range(len(bounds) - 1, 0, -1):
@@ -72,7 +74,8 @@ def pack(docs: DataFrame, length: Column, key: str = "doc_id", buckets: int = 16
         return F.element_at(F.array(*[F.lit(int(v)).cast("bigint") for v in values]), F.col("pack_bucket"))
 
     turn = F.xxhash64(F.lit(SEED), F.col(key))
-    docs = docs.withColumn("pack_bucket", place).withColumn("pack_section", F.pmod(turn, of(parts)))
+    # Never null, so the join below needs no filter that would count the words of each text again per bucket.
+    docs = docs.withColumn("pack_bucket", place).withColumn("pack_section", F.coalesce(F.pmod(turn, of(parts)), F.lit(0)))
     section = ["pack_bucket", "pack_section"]
     counts = docs.groupBy(*section).agg(F.count("*").alias("pack_before"))
     before = F.sum("pack_before").over(Window.partitionBy("pack_bucket").orderBy("pack_section")) - F.col("pack_before")

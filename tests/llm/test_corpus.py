@@ -162,7 +162,7 @@ def test_packing_fills_batches(spark):
     lengths = [rng.choice([0, 3, 50, 51, 700, 90_000]) for _ in range(500)]
     docs = spark.createDataFrame([(i, n) for i, n in enumerate(lengths)], "doc_id bigint, n int")
     batches = defaultdict(list)
-    for r in packing.pack(docs, F.col("n"), buckets=3, budget=1000, section_rows=20).collect():
+    for r in packing.pack(docs, F.col("n"), buckets=3, budget=1000, section_tokens=20 * 256).collect():
         assert r["pack_length"] <= r["pack_bound"]
         batches[r["pack_bound"], r["pack_batch"]].append(r["n"])
     assert sum(map(len, batches.values())) == 500 and {b for b, _ in batches} == {51, 700, 90_000}
