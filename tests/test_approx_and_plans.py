@@ -59,10 +59,10 @@ def test_windows_are_partitioned(spark):
     folder = scale_folder("sf0.001")
     for name in ("econtrol_tracker", "tracker_per_area", "interpolate_linear", "apg_tracker"):
         df = getattr(catalog, name)(spark, folder)
-        text = df._jdf.queryExecution().optimizedPlan().toString()
-        for line in text.splitlines():
-            if "Window [" in line:
-                assert "windowspecdefinition(" in line and "ORDER BY" not in line.split("windowspecdefinition(")[1][:3], name
+        specs = df._jdf.queryExecution().optimizedPlan().toString().split("windowspecdefinition(")[1:]
+        # The partition columns come first; without any, the first item is a sort order or the frame.
+        firsts = [spec.split(",")[0] for spec in specs]
+        assert firsts and not any(" ASC" in x or " DESC" in x or "frame" in x for x in firsts), name
 
 
 def test_filters_reach_the_scan(spark):
