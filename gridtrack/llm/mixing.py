@@ -12,6 +12,9 @@ from gridtrack.sources.store import materialize
 
 SEED = 23
 
+#: The number under which a source's singly taken documents are dealt to a shard, like a block.
+SINGLES = 1 << 62
+
 
 def word_count(text: str = "text") -> Column:
     """The number of words between ASCII white space; 0 for null."""
@@ -92,14 +95,16 @@ def mix(
 
     ``shards`` names the output shard of each copy the mix takes, so its length
     is how often it takes the document: at most ``most`` times. The words taken
-    from a source miss its target by less than its shorter documents hold.
+    from a source never exceed its target, and the gap is smaller than any
+    document that could have been taken once more.
 
     Documents are dealt to blocks of about ``block_words`` words by a hash of
-    their key (larger ones if there would be more than ``most_blocks``). A
-    source's blocks are taken whole as often as its target allows, then in
-    random order once more until the target is reached; of the block in which
-    that happens, only documents that fit are taken. The blocks drawn are split
-    among 2**depth shards by a tree of exact random draws. All choices follow
+    their key (larger ones if there would be more than ``most_blocks``); one
+    longer than that is a block of its own. A source's blocks are taken whole as
+    often as its target allows, then in random order once more, each if it still
+    fits. Single documents of the other blocks fill what is left. The blocks
+    drawn are split among 2**depth shards by a tree of exact random draws, in
+    which a source's single documents count as one block. All choices follow
     from keys, so reruns agree.
 
     Texts that are null or without words are never taken. Null is a source of its
@@ -110,55 +115,93 @@ def mix(
     block_size = F.greatest(F.lit(float(block_words)), F.sum("source_size").over(Window.partitionBy()) / most_blocks)
     passes = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0).cast("int")
     sources = materialize(
-        sources.withColumn("passes", passes).withColumn("rest", F.col("target") - F.col("passes") * F.col("source_size"))
-        .withColumn("blocks", F.greatest(F.lit(1).cast("bigint"), F.ceil(F.col("source_size") / block_size)))
+        sources.withColumn("block_size", block_size).withColumn("passes", passes).withColumn("rest", F.col("target") - F.col("passes") * F.col("source_size"))
+        .withColumn("blocks", F.greatest(F.lit(1).cast("bigint"), F.ceil(F.col("source_size") / F.col("block_size"))))
         .withColumn("number", F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())))
     )
+    unit = F.xxhash64(F.lit(SEED), "id")
     placed = sized.alias("d").join(sources.alias("s"), F.expr("d.source <=> s.source")).select(
-        "d.*", "s.source_size", "s.target", "s.number", F.pmod(F.xxhash64(F.lit(SEED), "id"), F.col("blocks")).alias("block")
-    )
-    words = placed.filter("size > 0").groupBy("number", "block").agg(F.sum("size").alias("words"))
-    order = Window.partitionBy("number").orderBy(F.xxhash64(F.lit(SEED), "number", "block"), "block")
-    blocks = (
-        words.join(sources.select("number", "passes", "rest"), "number").withColumn("reached", F.sum("words").over(order))
-        .withColumn("left", F.col("rest") - F.col("reached") + F.col("words"))  # of the target, before this block
-        .withColumn("whole", F.col("left") >= F.col("words")).withColumn("part", (F.col("left") > 0) & ~F.col("whole"))
+        "d.*", "s.source_size", "s.target", "s.number", "s.block_size", unit.alias("unit"), F.pmod(unit, F.col("blocks")).alias("block")
     )
-    blocks = materialize(blocks.select("number", "block", "passes", "left", "whole", "part"))
-    rounds = F.sequence(F.lit(1), F.col("passes") + F.when(F.col("whole") | F.col("part"), 1).otherwise(0))
-    drawn = blocks.filter("passes > 0 or whole or part").select("number", "block", F.explode(rounds).alias("round"))
+    units = placed.filter("size > 0").groupBy("number", "unit").agg(F.sum("size").alias("size"), F.first("block").alias("block"), F.first("block_size").alias("block_size"))
+    # Blocks of one long document have negative numbers.
+    own = F.when(F.col("size") > F.col("block_size"), -1 - F.shiftrightunsigned("unit", 1)).otherwise(F.col("block"))
+    units = materialize(units.select("number", "unit", "size", own.alias("block")))
+    words = units.groupBy("number", "block").agg(F.sum("size").alias("size")).join(sources.select("number", F.col("rest").alias("left")), "number")
+    blocks = _in_turn(words.withColumn("turn", F.xxhash64(F.lit(SEED), "number", "block")), "block")
+    blocks = materialize(blocks.join(sources.select("number", "passes"), "number"))
+    singles = materialize(_singles(units, blocks))
+    rounds = F.sequence(F.lit(1), F.col("passes") + F.col("taken").cast("int"))
+    drawn = blocks.filter("passes > 0 or taken").select("number", "block", F.explode(rounds).alias("round"))
+    drawn = drawn.union(singles.select("number", F.lit(SINGLES), F.lit(1)).distinct())
     turn = F.row_number().over(Window.partitionBy("number").orderBy("round", F.xxhash64(F.lit(SEED), "number", "block", "round"), "block")) - 1
     drawn = drawn.withColumn("turn", turn)
     ranges = shard_quotas(drawn.groupBy("number").agg(F.count("*").alias("quota")), depth)
-    dealt = (
+    dealt = materialize(
         drawn.join(ranges, "number").filter("turn >= first and turn < after")
         .groupBy("number", "block").agg(F.sort_array(F.collect_list(F.struct("round", "shard"))).alias("rounds"))
         .select("number", "block", F.col("rounds.shard").alias("shards"))
     )
-    fitting = _fitting(placed.join(blocks.filter("part").select("number", "block", "left"), ["number", "block"]).filter("size > 0"))
-    planned = (
-        placed.join(dealt.join(blocks.select("number", "block", "passes", "part"), ["number", "block"]), ["number", "block"], "left")
-        .join(fitting, ["number", "id"], "left")
+    # Few documents are long or taken singly: no more than there are blocks, and one block's for each source.
+    special = units.filter("block < 0").select("number", "unit", F.col("block").alias("own"), F.lit(None).cast("array<bigint>").alias("once")).union(
+        singles.join(dealt.filter(F.col("block") == SINGLES), "number").select("number", "unit", F.lit(None).cast("bigint"), "shards")
     )
-    skipped = F.col("part") & F.col("fits").isNull()
+    planned = placed.join(F.broadcast(special), ["number", "unit"], "left").withColumn("block", F.coalesce("own", "block")).join(dealt, ["number", "block"], "left")
     none = F.array().cast("array<bigint>")
-    shards = F.when(F.col("size") == 0, none).when(skipped, F.slice("shards", 1, F.col("passes"))).otherwise(F.coalesce("shards", none))
+    shards = F.when(F.col("size") == 0, none).otherwise(F.concat(F.coalesce("shards", none), F.coalesce("once", none)))
     return planned.select(F.col("id").alias(key), F.col("source").alias(source), "size", "source_size", "target", shards.alias("shards"))
 
 
-def _fitting(docs: DataFrame, rounds: int = 4) -> DataFrame:
-    """Of each source's one block that is taken in part, the documents that fill ``left`` (number, id, fits).
+def _in_turn(rows: DataFrame, item: str) -> DataFrame:
+    """Take the items (number, ``item``, size, turn, left) of each number in order of ``turn``, each if it still fits ``left``.
 
-    First in random order while they fit; then, ``rounds`` times, the largest of
-    the others that fit the gap.
+    Returns rows (number, ``item``, place, taken, gap); ``gap`` is what is left in the end.
     """
-    docs = docs.groupBy("number", "id").agg(F.sum("size").alias("size"), F.first("left").alias("left"))
-    block = Window.partitionBy("number")
-    reached = F.sum("size").over(block.orderBy(F.xxhash64(F.lit(SEED), "id"), "id"))
-    docs = docs.withColumn("fits", reached <= F.col("left"))
-    for _ in range(rounds):
-        gap = F.col("left") - F.coalesce(F.sum(F.when(F.col("fits"), F.col("size"))).over(block), F.lit(0))
-        docs = docs.withColumn("gap", gap).withColumn("small", F.when(~F.col("fits") & (F.col("size") <= F.col("gap")), F.col("size")))
-        filled = F.sum("small").over(block.orderBy(F.col("small").desc_nulls_last(), "id"))
-        docs = docs.withColumn("filled", filled).withColumn("fits", F.col("fits") | (F.col("small").isNotNull() & (F.col("filled") <= F.col("gap"))))
-    return docs.filter("fits").select("number", "id", "fits")
+
+    def step(state: Column, x: Column) -> Column:
+        fits = x["size"] <= state["left"]
+        # Only the places where taking stops or starts again are noted, which are few.
+        changes = F.when(fits == state["taking"], state["changes"]).otherwise(F.concat(state["changes"], F.array(state["place"])))
+        left = state["left"] - F.when(fits, x["size"]).otherwise(0)
+        return F.struct((state["place"] + 1).alias("place"), left.alias("left"), fits.alias("taking"), changes.alias("changes"))
+
+    start = F.struct(F.lit(0).alias("place"), F.col("left"), F.lit(True).alias("taking"), F.array().cast("array<int>").alias("changes"))
+    grouped = rows.groupBy("number").agg(F.first("left").alias("left"), F.sort_array(F.collect_list(F.struct("turn", item, "size"))).alias("items"))
+    done = grouped.withColumn("end", F.aggregate("items", start, step)).select("number", "end", F.posexplode("items").alias("place", "x"))
+    taken = F.size(F.filter("end.changes", lambda change: change <= F.col("place"))) % 2 == 0
+    return done.select("number", F.col(f"x.{item}").alias(item), "place", taken.alias("taken"), F.col("end.left").alias("gap"))
+
+
+def _singles(units: DataFrame, blocks: DataFrame) -> DataFrame:
+    """The documents (number, unit) that fill the gap which the blocks leave.
+
+    First those of one block, in random order; then, of all others, the largest
+    that fit, until none does.
+    """
+    # A block that is left out is larger than the gap, so long documents never fit.
+    others = blocks.filter("not taken and gap > 0 and block >= 0")
+    opened = others.groupBy("number").agg(F.min_by("block", "place").alias("block"), F.first("gap").alias("left"))
+    tried = materialize(_in_turn(units.join(opened, ["number", "block"]).withColumn("turn", F.xxhash64(F.lit(SEED), "unit")), "unit"))
+    gaps = tried.groupBy("number").agg(F.first("gap").alias("left"))
+    fitting = (
+        units.join(others.select("number", "block"), ["number", "block"]).join(F.broadcast(gaps), "number").filter("size <= left")
+        .join(tried.filter("taken").select("number", "unit"), ["number", "unit"], "left_anti")
+    )
+    fitting = materialize(fitting)
+    counts = fitting.groupBy("number", "left", "size", "block").agg(F.count("*").alias("n"))
+
+    def fill(state: Column, x: Column) -> Column:
+        n = F.least(x["n"], F.floor(state["left"] / x["size"]))
+        wanted = F.when(n > 0, F.concat(state["wanted"], F.array(F.struct(x["size"].alias("size"), n.alias("wanted"))))).otherwise(state["wanted"])
+        return F.struct((state["left"] - n * x["size"]).alias("left"), wanted.alias("wanted"))
+
+    start = F.struct(F.col("left"), F.array().cast("array<struct<size:bigint,wanted:bigint>>").alias("wanted"))
+    sizes = counts.groupBy("number", "left", "size").agg(F.sum("n").alias("n"))
+    sizes = sizes.groupBy("number", "left").agg(F.sort_array(F.collect_list(F.struct("size", "n")), asc=False).alias("sizes"))
+    wanted = sizes.select("number", F.explode(F.aggregate("sizes", start, fill)["wanted"]).alias("x")).select("number", "x.*")
+    # Documents of one size may be many, so they are counted off block by block.
+    before = F.sum("n").over(Window.partitionBy("number", "size").orderBy("block")) - F.col("n")
+    cells = counts.join(wanted, ["number", "size"]).withColumn("wanted", F.col("wanted") - before).filter("wanted > 0")
+    place = F.row_number().over(Window.partitionBy("number", "size", "block").orderBy("unit"))
+    chosen = fitting.join(cells.select("number", "size", "block", "wanted"), ["number", "size", "block"]).withColumn("place", place).filter("place <= wanted")
+    return tried.filter("taken").select("number", "unit").union(chosen.select("number", "unit"))

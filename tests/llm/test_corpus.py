@@ -157,6 +157,18 @@ def test_mix_reaches_its_targets(spark):
     assert mixing.mix(docs.limit(0)).count() == 0
 
 
+def test_mix_goes_on_past_documents_that_do_not_fit(spark):
+    # One document holds a fifth of its source; wherever it turns up, the others must fill the target.
+    for first in (0, 1000, 2000):
+        rows = [(first + i, "w " * (3 + i % 50), "a") for i in range(400)] + [(first + 999, "w " * 3000, "a"), (None, "w " * 7, "a"), (1, "w " * 9000, "b")]
+        plan = mixing.mix(spark.createDataFrame(rows, "doc_id bigint, text string, source string"), weights=(1, 2), depth=1, block_words=500).collect()
+        for source in "ab":
+            docs = [r for r in plan if r["source"] == source]
+            gap = docs[0]["target"] - sum(r["size"] * len(r["shards"]) for r in docs)
+            passes = int(docs[0]["target"] // docs[0]["source_size"])
+            assert 0 <= gap and all(r["size"] > gap for r in docs if len(r["shards"]) == passes)
+
+
 def test_packing_fills_batches(spark):
     rng = random.Random(6)
     lengths = [rng.choice([0, 3, 50, 51, 700, 90_000]) for _ in range(500)]
