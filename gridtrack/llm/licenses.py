@@ -18,43 +18,59 @@ FOLD = bytes(c + 32 if 65 <= c <= 90 else c if c >= 128 or 48 <= c <= 57 or 97 <
 #: Phrases that are always reported where their words stand, whatever other rules say of the place.
 PLAIN_PHRASES = (("cc by", "cc-by"), ("general public license", "gpl"), ("all rights reserved", "reserved"))
 
-#: License families: label, keyword, the name as a pattern, versions (a space stands for each dot).
+#: Versions and keywords of the Creative Commons licenses.
+CC = ("1 0", "2 0", "2 5", "3 0", "4 0")
+CC_KEYWORDS = ("creative commons", "cc by", "cc attribution")
+
+#: License families: label, keywords, the name as a pattern, identifiers that name it only after "under" or in an SPDX line, versions.
+#: Every match of name or identifier contains one of the keywords. A space stands for each dot or hyphen.
 FAMILIES = (
-    ("agpl", "affero", r"(?:gnu )?affero general public license|agpl", ("1 0", "3 0", "3")),
-    ("apache", "apache", r"apache(?: software)? license", ("1 0", "1 1", "2 0", "2")),
-    ("artistic", "artistic", r"artistic license", ("1 0", "2 0")),
-    ("bsd", "bsd", r"(?:new |modified |simplified )?bsd(?: style)? license|bsd", ("0 clause", "2 clause", "3 clause", "4 clause")),
-    ("bsl", "boost", r"boost software license", ("1 0",)),
-    ("cc-by-nc-nd", "cc", r"(?:creative commons|cc) (?:attribution non ?commercial no ?deriv(?:ative)?s|by nc nd)", ("1 0", "2 0", "2 5", "3 0", "4 0")),
-    ("cc-by-nc-sa", "cc", r"(?:creative commons|cc) (?:attribution non ?commercial share ?alike|by nc sa)", ("1 0", "2 0", "2 5", "3 0", "4 0")),
-    ("cc-by-nc", "cc", r"(?:creative commons|cc) (?:attribution non ?commercial|by nc)", ("1 0", "2 0", "2 5", "3 0", "4 0")),
-    ("cc-by-nd", "cc", r"(?:creative commons|cc) (?:attribution no ?deriv(?:ative)?s|by nd)", ("1 0", "2 0", "2 5", "3 0", "4 0")),
-    ("cc-by-sa", "cc", r"(?:creative commons|cc) (?:attribution share ?alike|by sa)", ("1 0", "2 0", "2 5", "3 0", "4 0")),
-    ("cc0", "cc0", r"cc0(?: universal)?", ("1 0",)),
-    ("cddl", "distribution license", r"common development and distribution license", ("1 0", "1 1")),
-    ("cecill", "cecill", r"cecill(?: license)?", ("1 0", "2 0", "2 1")),
-    ("epl", "eclipse", r"eclipse public license", ("1 0", "2 0")),
-    ("eupl", "european union", r"european union public licen[cs]e", ("1 0", "1 1", "1 2")),
-    ("gfdl", "free documentation", r"(?:gnu )?free documentation license", ("1 1", "1 2", "1 3")),
-    ("gpl", "general public license", r"(?:gnu )?general public license", ("1", "1 0", "2", "2 0", "3", "3 0")),
-    ("isc", "isc", r"isc license", ()),
-    ("lgpl", "lesser general", r"(?:gnu )?lesser general public license", ("2", "2 0", "2 1", "3", "3 0")),
-    ("mit", "mit", r"(?:mit|expat)(?: x11)? license", ()),
-    ("mpl", "mozilla", r"mozilla public license", ("1 0", "1 1", "2 0")),
-    ("ms-pl", "microsoft", r"microsoft public license", ()),
-    ("odbl", "open database", r"open (?:data commons )?(?:open )?database license", ("1 0",)),
-    ("ofl", "open font", r"(?:sil )?open font license", ("1 0", "1 1")),
-    ("psf", "python software", r"python software foundation license", ("2", "2 0")),
-    ("unlicense", "unlicense", r"the unlicense", ()),
-    ("wtfpl", "what the", r"do what the \w+ you want to public license", ("1", "2")),
-    ("zlib", "zlib", r"zlib(?: libpng)? license", ()),
-    ("zpl", "zope", r"zope public license", ("1 1", "2 0", "2 1")),
+    ("agpl", ("affero", "agpl"), r"(?:gnu )?affero (?:general public license|gpl)|(?:gnu )?agpl", "", ("1 0", "3 0", "3")),
+    ("apache", ("apache",), r"apache(?: software)? license|apache(?= v?(?:1 [01]|2 0)(?! \d))", r"apache(?= (?:version |v ?)?[12])", ("1 0", "1 1", "2 0", "2")),
+    ("artistic", ("artistic",), r"artistic license", "artistic(?= [12] 0)", ("1 0", "2 0")),
+    ("bsd", ("bsd",), r"(?:new |modified |simplified )?bsd(?: style)? license|bsd", "", ("0 clause", "1 clause", "2 clause", "3 clause", "4 clause")),
+    ("bsd-0.clause", ("0bsd", "zero clause"), r"0bsd|(?:bsd zero clause|zero clause bsd)(?: license)?", "", ()),
+    ("bsd-2.clause", ("clause bsd",), r"(?:2|two) clause bsd(?: license)?", "", ()),
+    ("bsd-3.clause", ("clause bsd",), r"(?:3|three) clause bsd(?: license)?", "", ()),
+    ("bsl", ("boost", "bsl"), r"boost software license", "bsl", ("1 0",)),
+    ("cc-by-nc-nd", CC_KEYWORDS, r"(?:creative commons|cc) (?:attribution non ?commercial no ?deriv(?:ative|ative work)?s|by nc nd)", "", CC),
+    ("cc-by-nc-sa", CC_KEYWORDS, r"(?:creative commons|cc) (?:attribution non ?commercial share ?alike|by nc sa)", "", CC),
+    ("cc-by-nc", CC_KEYWORDS, r"(?:creative commons|cc) (?:attribution non ?commercial|by nc)", "", CC),
+    ("cc-by-nd", CC_KEYWORDS, r"(?:creative commons|cc) (?:attribution no ?deriv(?:ative|ative work)?s|by nd)", "", CC),
+    ("cc-by-sa", CC_KEYWORDS, r"(?:creative commons|cc) (?:attribution share ?alike|by sa)", "", CC),
+    ("cc-by", CC_KEYWORDS, r"(?:creative commons|cc) (?:attribution|by)", "", CC),
+    ("cc0", ("cc0", "creative commons zero"), r"(?:creative commons )?cc0(?: universal)?|creative commons zero", "", ("1 0",)),
+    ("cddl", ("distribution license", "cddl"), r"common development and distribution license|cddl", "", ("1 0", "1 1")),
+    ("cecill", ("cecill",), r"cecill(?: license)?", "", ("1 0", "2 0", "2 1")),
+    ("epl", ("eclipse", "epl"), r"eclipse public license", "epl", ("1 0", "2 0")),
+    ("eupl", ("european union", "eupl"), r"european union public licen[cs]e|eupl", "", ("1 0", "1 1", "1 2")),
+    ("gfdl", ("free documentation", "gfdl"), r"(?:gnu )?free documentation license|gfdl", "", ("1 1", "1 2", "1 3")),
+    ("gpl", ("general public license", "gpl"), r"(?:gnu )?(?:general public license|gpl)", "", ("1", "1 0", "2", "2 0", "3", "3 0")),
+    ("isc", ("isc",), r"isc license", "isc", ()),
+    ("lgpl", ("lesser general", "library general", "lgpl"), r"(?:gnu )?(?:(?:lesser|library) general public license|lgpl)", "", ("2", "2 0", "2 1", "3", "3 0")),
+    ("mit", ("mit", "expat"), r"(?:mit|expat)(?: x11)? license", "mit", ()),
+    ("mpl", ("mozilla", "mpl"), r"mozilla public license|mpl(?= v?[12] \d)", "mpl", ("1 0", "1 1", "2 0")),
+    ("ms-pl", ("microsoft", "ms pl"), r"microsoft public license|ms pl", "", ()),
+    ("odbl", ("database license", "odbl"), r"open (?:data commons )?(?:open )?database license|odbl", "", ("1 0",)),
+    ("ofl", ("open font", "ofl"), r"(?:sil )?open font license", "ofl", ("1 0", "1 1")),
+    ("psf", ("python software", "psf"), r"python software foundation license", "psf", ("2", "2 0")),
+    ("unlicense", ("unlicense",), r"the unlicense", "unlicense", ()),
+    ("wtfpl", ("what the", "wtfpl"), r"do what the \w+ you want to public license|wtfpl", "", ("1", "2")),
+    ("zlib", ("zlib",), r"zlib(?: libpng)? license", "zlib", ()),
+    ("zpl", ("zope", "zpl"), r"zope public license", "zpl", ("1 1", "2 0", "2 1")),
 )
 
+#: What may stand between a license's name and its version.
+LINK = r"(?: license)?(?: as published by the free software foundation(?: either)?)?(?: version | v ?|v| |)"
+
+#: The keyword of SPDX lines.
+SPDX = "spdx license identifier"
+
 #: How a statement may name a license, most telling first: priority, confidence and pattern around the name.
+#: An SPDX line may join several licenses; each has its own place.
 STATEMENTS = (
-    (0, 1.0, r"spdx license identifier (?:{name})"),
-    (1, 0.95, r"(?:licensed|released|distributed|published|available|covered) under (?:the )?(?:terms of (?:the )?)?(?:{name})"),
+    (0, 1.0, SPDX + r" (?:(?:{any})(?: \d+)*(?: clause)?(?: only| or later)?(?: with(?: [^ ]+){{1,5}}?)? (?:or|and) )*?(?P<place>{name})"),
+    (1, 0.95, r"(?:licensed|released|distributed|published|available|covered) under (?:an? |the )?(?:terms of (?:the )?)?(?:{name})"),
     (2, 0.8, r"(?:{name})"),
 )
 
@@ -71,10 +87,10 @@ SENTENCES = (
 
 @dataclass(frozen=True)
 class Rule:
-    """A signature. Lower ``priority`` wins where places overlap; ``fixed`` places always stay."""
+    """A signature, looked for in texts with any of its keywords. Lower ``priority`` wins where places overlap; ``fixed`` places always stay."""
 
     label: str
-    keyword: bytes
+    keywords: tuple[bytes, ...]
     pattern: re.Pattern
     priority: int
     confidence: float
@@ -87,14 +103,17 @@ def default_rules() -> list[Rule]:
     def whole(pattern: str) -> re.Pattern:
         return re.compile(rb"(?<![^ ])(?:" + pattern.encode() + rb")(?![^ ])")
 
-    rules = [Rule(label, phrase.encode(), whole(phrase), 9, 0.5, True) for phrase, label in PLAIN_PHRASES]
-    rules += [Rule(label, keyword.encode(), whole(pattern), 0, 1.0) for label, keyword, pattern in SENTENCES]
-    for label, keyword, name, versions in FAMILIES:
+    rules = [Rule(label, (phrase.encode(),), whole(phrase), 9, 0.5, True) for phrase, label in PLAIN_PHRASES]
+    rules += [Rule(label, (keyword.encode(),), whole(pattern), 0, 1.0) for label, keyword, pattern in SENTENCES]
+    known = "|".join(x for _, _, name, identifier, _ in FAMILIES for x in (name, identifier) if x)
+    for label, keywords, name, identifier, versions in FAMILIES:
         for priority, confidence, around in STATEMENTS:
-            named = around.format(name=name)
+            names = f"(?:{name}|{identifier})" if identifier and priority < 2 else f"(?:{name})"
+            needed = tuple(x.encode() for x in ((SPDX,) if priority == 0 else keywords))
             for version in versions:
-                rules.append(Rule(f"{label}-{version.replace(' ', '.')}", keyword.encode(), whole(rf"{named}(?: version| v)? {version}(?! \d)"), 2 * priority, confidence))
-            rules.append(Rule(label, keyword.encode(), whole(named), 2 * priority + 1, confidence * 0.9))
+                named = around.format(any=known, name=rf"{names}{LINK}{version}(?! \d)")
+                rules.append(Rule(f"{label}-{version.replace(' ', '.')}", needed, whole(named), 2 * priority, confidence))
+            rules.append(Rule(label, needed, whole(around.format(any=known, name=names)), 2 * priority + 1, confidence * 0.9))
     return rules
 
 
@@ -102,18 +121,18 @@ class Scanner:
     """Finds license statements in one text after another."""
 
     def __init__(self, rules: list[Rule]):
-        self.by_keyword: dict[bytes, list[Rule]] = {}
+        self.by_keywords: dict[tuple[bytes, ...], list[Rule]] = {}
         for rule in rules:
-            self.by_keyword.setdefault(rule.keyword, []).append(rule)
+            self.by_keywords.setdefault(rule.keywords, []).append(rule)
 
     def __call__(self, text: bytes) -> tuple[int, list[tuple[str, int, int, float, bool]]]:
         """The number of words, and what was found: label, first word, word after the last, confidence, fixed."""
         words = text.translate(FOLD).split()
         line = b" ".join(words)
         hits = []
-        for keyword, rules in self.by_keyword.items():
-            if keyword in line:
-                hits += [(rule, m.start(), m.end()) for rule in rules for m in rule.pattern.finditer(line)]
+        for keywords, rules in self.by_keywords.items():
+            if any(keyword in line for keyword in keywords):
+                hits += [(rule, *m.span(m.lastgroup or 0)) for rule in rules for m in rule.pattern.finditer(line)]
         kept = []
         for rule, start, end in sorted(hits, key=lambda x: (x[0].priority, x[1] - x[2], x[1], x[0].label)):
             if rule.fixed or not any(a <= start and end <= b for other, a, b in kept if not other.fixed):

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import dataclasses
 import hashlib
 import random
 from collections import Counter, defaultdict
@@ -127,6 +128,34 @@ def test_license_rules_prefer_the_fuller_statement():
     assert len(licenses.default_rules()) > 200
 
 
+def test_licenses_are_found_by_their_common_names():
+    rules = licenses.default_rules()
+    scan = licenses.Scanner(rules)
+    # Statement and the labels of its rules, one or more for each family.
+    stated = {
+        "SPDX-License-Identifier: MIT": "mit", "SPDX-License-Identifier: Apache-2.0": "apache-2.0", "SPDX-License-Identifier: GPL-3.0-only": "gpl-3.0",
+        "SPDX-License-Identifier: GPL-2.0-or-later OR MIT": "gpl-2.0 mit", "SPDX-License-Identifier: (MIT AND BSD-3-Clause)": "mit bsd-3.clause",
+        "SPDX-License-Identifier: Artistic-2.0": "artistic-2.0", "SPDX-License-Identifier: BSL-1.0": "bsl-1.0", "SPDX-License-Identifier: 0BSD": "bsd-0.clause",
+        "SPDX-License-Identifier: CECILL-2.1": "cecill-2.1", "SPDX-License-Identifier: EPL-2.0": "epl-2.0", "SPDX-License-Identifier: ISC": "isc",
+        "SPDX-License-Identifier: MS-PL": "ms-pl", "SPDX-License-Identifier: OFL-1.1": "ofl-1.1", "SPDX-License-Identifier: PSF-2.0": "psf-2.0",
+        "SPDX-License-Identifier: Unlicense": "unlicense", "SPDX-License-Identifier: Zlib": "zlib", "SPDX-License-Identifier: ZPL-2.1": "zpl-2.1",
+        "AGPL-3.0": "agpl-3.0", "Apache-2.0": "apache-2.0", "released under the GPLv3": "gpl-3", "LGPL-2.1": "lgpl-2.1", "MPL 2.0": "mpl-2.0",
+        "GNU General Public License as published by the Free Software Foundation, either version 3 of the License": "gpl-3",
+        "Apache License v2.0": "apache-2.0", "3-Clause BSD License": "bsd-3.clause", "2-clause BSD": "bsd-2.clause", "licensed under MIT": "mit",
+        "Creative Commons Attribution 4.0 International": "cc-by-4.0", "CC BY 3.0": "cc-by-3.0", "CC0 1.0": "cc0-1.0",
+        "Creative Commons Attribution-ShareAlike 4.0": "cc-by-sa-4.0", "Creative Commons Attribution-NonCommercial 4.0": "cc-by-nc-4.0",
+        "Creative Commons Attribution-NoDerivatives 4.0": "cc-by-nd-4.0", "CC BY-NC-SA 2.5": "cc-by-nc-sa-2.5", "CC-BY-NC-ND-4.0": "cc-by-nc-nd-4.0",
+        "CDDL-1.0": "cddl-1.0", "EUPL-1.2": "eupl-1.2", "GFDL 1.3": "gfdl-1.3", "ODbL 1.0": "odbl-1.0", "WTFPL": "wtfpl",
+        "Sie kommt mit Apache Kafka 2.4, released under artistic direction": "",
+    }
+    for text, labels in stated.items():
+        assert [x[0] for x in scan(text.encode())[1] if not x[4]] == labels.split(), text
+        # The keywords only save time: a rule finds the same without them.
+        assert licenses.Scanner([dataclasses.replace(rule, keywords=(b"",)) for rule in rules])(text.encode()) == scan(text.encode()), text
+    found = {label for labels in stated.values() for label in labels.split()}
+    assert all(any(x == label or x.startswith(f"{label}-") for x in found) for label, *_ in licenses.FAMILIES)
+
+
 def test_url_rules_longest_wins(spark):
     urls = [None, "no scheme", "http://EXAMPLE.net/en/1?x", "https://a.example.net/de", "http://net", "http://x.org/fr/", "http://xnet/", "a://b.net/c://d.org/fr/"]
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id bigint, url string")
