@@ -18,9 +18,9 @@ from gridtrack.sources.tables import read_table
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep documents in a language that the labelled ones have; drop those without letters or with none likely."""
+    """Keep documents in a language that the labelled ones have; drop those without letters, with none likely or in another language."""
     found = language.language(spark, queries.language_model(docs))
-    return docs.filter(found["score"] >= 0.5)
+    return docs.filter((found["score"] >= 0.5) & (found["fit"] >= 0.5))
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

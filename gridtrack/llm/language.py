@@ -37,7 +37,10 @@ class Settings:
 
 @dataclass(frozen=True)
 class Model:
-    """Log frequency of each known word and n-gram (its row in ``logs``) in each language."""
+    """Log frequency of each known word and n-gram (its row in ``logs``) in each language.
+
+    ``usual`` is the share of the longest n-grams that a new text of each language should find known.
+    """
 
     languages: list[str]
     prior: np.ndarray
@@ -45,6 +48,7 @@ class Model:
     grams: dict[str, int]
     logs: np.ndarray
     longest: int
+    usual: np.ndarray
 
 
 def words_of(text: str) -> list[str]:
@@ -113,7 +117,12 @@ def train(examples: DataFrame, key: str = "doc_id", text: str = "text", language
         for piece, row in pieces_.items():
             scale[row] = [totals.get((x, sized(piece)), 0) + 1 for x in languages]
     share = np.array([totals.get((x, 1), 0) + 1 for x in languages], float)
-    return Model(languages, np.log(share / share.sum()) if languages else share, words, grams, np.log(counts / scale), settings.longest)
+    # N-grams met only once stand for those that a new text has and the model lacks.
+    usual = np.zeros(len(languages))
+    for r in kept:
+        if r["size"] == settings.longest and r["n"] > 1:
+            usual[column[r["language"]]] += r["n"] / r["total"]
+    return Model(languages, np.log(share / share.sum()) if languages else share, words, grams, np.log(counts / scale), settings.longest, usual)
 
 
 class Scorer:
@@ -127,6 +136,7 @@ class Scorer:
         known = len(self.model.words)
         self.rows, self.used = dict(self.model.words), known
         self.logs = np.vstack([self.model.logs[:known], np.zeros((1024, len(self.model.languages)))])
+        self.known = np.ones(len(self.logs))
 
     def row(self, word: str) -> int:
         """The row of a word's scores; an unseen word gets the mean of its longest known n-grams."""
@@ -134,41 +144,50 @@ class Scorer:
             return at
         if self.used == len(self.logs):
             self.logs = np.vstack([self.logs, np.zeros_like(self.logs)])
+            self.known = np.concatenate([self.known, np.ones_like(self.known)])
         self.rows[word] = at = self.used
         self.used += 1
         self.logs[at] = 0
-        for size in range(self.model.longest, 0, -1):
+        self.known[at] = 0
+        longest = min(self.model.longest, len(word) + 2)
+        for size in range(longest, 0, -1):
             if known := [x for gram in grams_of(word, size) if (x := self.model.grams.get(gram)) is not None]:
+                if size == longest:
+                    self.known[at] = len(known) / len(grams_of(word, size))
                 self.logs[at] = self.model.logs[known].mean(axis=0)
                 break
         return at
 
-    def __call__(self, text: str) -> tuple[str, float]:
+    def __call__(self, text: str) -> tuple[str, float, float]:
         words = words_of(text)
         if not self.model.languages or not any(c.isalpha() for c in text):
-            return UNDETERMINED, 0.0
+            return UNDETERMINED, 0.0, 0.0
         if len(self.rows) > len(self.model.words) + self.remembered:
             self.forget()
         at = np.fromiter(map(self.row, words), np.int64, len(words))
         sums = self.model.prior + self.logs[at].sum(axis=0)
         best = int(sums.argmax())
-        return self.model.languages[best], float(1 / np.exp(sums - sums[best]).sum())
+        fit = self.known[at].mean() / max(self.model.usual[best], 1e-9) if len(at) else 0.0
+        return self.model.languages[best], float(1 / np.exp(sums - sums[best]).sum()), float(min(fit, 1.0))
 
 
 def language(spark: SparkSession, model: Model, text: str | Column = "text") -> Column:
-    """The language of a text and its probability, as a struct (lang, score).
+    """The language of a text, its probability among the learned ones, and how well it fits, as a struct (lang, score, fit).
 
-    ``und`` with score 0 for texts that are null or hold no letter.
+    ``fit`` compares how much of the text's words the model knows, whole or by
+    their longest n-grams, with what is usual in that language: near 0 for
+    another script, low for a language that was not learned, 1 at most.
+    ``und`` with score and fit 0 for texts that are null or hold no letter.
     """
     shared = spark.sparkContext.broadcast(tuple(vars(model).values()))
 
-    @F.arrow_udf("struct<lang:string,score:double>")
+    @F.arrow_udf("struct<lang:string,score:double,fit:double>")
     def identify(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         scorer = Scorer(Model(*shared.value))
         for batch in texts:
             found = [scorer(x.as_py().decode("utf-8", "replace")) for x in batch]
             yield pa.StructArray.from_arrays(
-                [pa.array([x[0] for x in found], pa.string()), pa.array([x[1] for x in found], pa.float64())], ["lang", "score"]
+                [pa.array([x[i] for x in found], kind) for i, kind in enumerate((pa.string(), pa.float64(), pa.float64()))], ["lang", "score", "fit"]
             )
 
     return identify(utf8(text))

@@ -14,6 +14,18 @@ def documents(spark, rows: list):
     return spark.createDataFrame([(i, t, None, s, None, "a", "b", "c", "d") for i, t, s in rows], COLUMNS)
 
 
+def test_documents_in_languages_without_labels_are_dropped(spark):
+    samples = {"en": "the old house stands near the river and the evening light is green", "de": "das alte haus steht nahe dem fluss und das licht am abend ist grün"}
+    # Most text is English, so that a text which fits nothing is most probably English.
+    rows = [(i, samples["de" if i % 4 == 0 else "en"], "de" if i % 4 == 0 else "en") for i in range(80)]
+    rows += [(100, "старый дом стоит у реки", None), (101, "古い家は川のそばにあり", None), (102, "vanha talo seisoo joen rannalla", None), (103, "12 !", None)]
+    rows += [(104, "the green river", None), (105, "Das Licht", None)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
+    got = corpus_pipeline.known_language(spark, docs, "")
+    assert got.columns == docs.columns
+    assert {r["doc_id"] for r in got.collect()} == {*range(80), 104, 105}
+
+
 def test_one_document_of_each_group_stays(spark):
     long = "the river runs past the old stone house and on to the sea"
     rows = [(1, long, "a"), (2, long, "b"), (2, long, "b"), (3, "something else is written here today", "a")]
