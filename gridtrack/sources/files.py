@@ -52,16 +52,18 @@ def load_response_files(spark: SparkSession, folder: str, listing: DataFrame) ->
     return found.select("response_id", "zone", "feed", "day", "fetched_at", F.coalesce("text", F.lit("")).alias("body"))
 
 
-def load_reading_files(spark: SparkSession, folder: str, most_columns: int = 32) -> DataFrame:
+def load_reading_files(spark: SparkSession, folder: str) -> DataFrame:
     """The tab-separated per-unit reading files below ``folder`` as the readings table.
 
     Each file starts with a header line; columns are found by its names, so
-    their order may differ between files, and others (up to ``most_columns`` in
-    all) are ignored. An empty cell is NULL, a quoted empty one is empty text.
+    their order may differ between files, and others, however many, are ignored.
+    The header lines are looked up first, to know the widest. An empty cell is NULL, a quoted empty one is empty text.
     ``source_file`` is the file's name, or that of the folder ``source_file=...``
     it lies in when a month is stored as several files.
     """
-    cells = [f"c{i}" for i in range(most_columns)]
+    headers = spark.read.text(folder).where(F.col("value").contains("DateTime") & F.col("value").contains("UnitCode"))
+    widest = headers.agg(F.max(F.size(F.split("value", "\t")))).first()[0]
+    cells = [f"c{i}" for i in range(widest or 1)]
     raw = spark.read.csv(
         folder, ", ".join(f"{c} string" for c in cells), sep="\t", quote='"', escape='"', nullValue="", emptyValue=_QUOTED_EMPTY,
         ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False,

@@ -34,11 +34,11 @@ def test_responses_are_kept_whatever_they_hold(spark, scratch):
 def test_reading_columns_are_found_by_name(spark, scratch):
     # 02:30 does not exist on that day in the session's zone; it is a label and stays.
     row = dict.fromkeys(HEADERS, "") | {"DateTime": "2020-03-29 02:30:00", "UnitCode": "u1", "UnitName": '" a\t""b"" "', "MapCode": '""', "ActualGenerationOutput": "1.5"}
-    for name, order in {"2020_03.csv": HEADERS, "2020_04 +.csv": ["Other", *reversed(HEADERS)]}.items():
+    for name, order in {"2020_03.csv": HEADERS, "2020_04 +.csv": ["Other", *reversed(HEADERS)], "2020_05.csv": [*(f"Other{i}" for i in range(40)), *HEADERS]}.items():
         with open(f"{scratch}/{name}", "w") as out:
             out.write("\t".join(order) + "\n" + ("\t".join(row.get(h, "z") for h in order) + "\n") * 2)
     got = files.load_reading_files(spark, scratch).collect()
-    assert sorted(r["source_file"] for r in got) == ["2020_03.csv"] * 2 + ["2020_04 +.csv"] * 2
+    assert sorted(r["source_file"] for r in got) == ["2020_03.csv"] * 2 + ["2020_04 +.csv"] * 2 + ["2020_05.csv"] * 2
     for r in got:
         assert (r["date_time"], r["unit_code"], r["unit_name"]) == (dt.datetime(2020, 3, 29, 2, 30), "u1", ' a\t"b" ')
         assert (r["map_code"], r["area_name"], r["actual_generation_output"], r["actual_consumption"]) == ("", None, 1.5, None)
