@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridtrack.llm import language, licenses, mixing, packing, phrases, quality, simhash, urlfilter, vectors, warc
+from gridtrack.llm import decontaminate, language, licenses, mixing, packing, phrases, quality, simhash, urlfilter, vectors, warc
 from gridtrack.llm.common import fold
 from gridtrack.sources.store import materialize
 from gridtrack.sources.tables import read_table
@@ -115,3 +115,16 @@ def packed_batches(spark: SparkSession, folder: str) -> DataFrame:
     """The batch of every document: length buckets that pad least, batches of 65,536 padded words."""
     lengths = materialize(read_table(spark, folder, "documents").select("doc_id", mixing.word_count("text").alias("n_words")))
     return packing.pack(lengths, F.col("n_words")).drop("pack_length")
+
+
+def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of every document lie in passages of benchmark items, and in which items.
+
+    A document is contaminated if it has any; ``items_sha256`` is the digest of the item ids.
+    """
+    found = decontaminate.contaminated(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+    n_hit = F.aggregate("spans", F.lit(0).cast("bigint"), lambda n, x: n + x["after"] - x["first"])
+    return found.select(
+        "doc_id", "n_words", n_hit.alias("n_hit"), F.size("items").cast("bigint").alias("n_items"),
+        F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"), (n_hit > 0).alias("contaminated"),
+    )
