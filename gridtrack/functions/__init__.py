@@ -10,11 +10,11 @@ from gridtrack.functions.recode import recode_grid_fuel, recode_production_type,
 from gridtrack.functions.periods import (
     cache_file_name, days_in_month, month_start, to_twh, window_from, window_to, year_end, year_start,
 )
-from gridtrack.functions.values import first_fields
+from gridtrack.functions.values import first_fields, named_fields
 
 __all__ = [
     "parse_date", "parse_day_time", "parse_number", "trim_space",
     "recode_grid_fuel", "recode_production_type", "recode_statistics_column",
     "cache_file_name", "days_in_month", "month_start", "to_twh", "window_from", "window_to",
-    "year_end", "year_start", "first_fields",
+    "year_end", "year_start", "first_fields", "named_fields",
 ]

@@ -229,7 +229,7 @@ def classify_parsed(parsed: DataFrame) -> DataFrame:
     """:func:`classify_responses` from responses already passed through ``parse_responses``."""
     rows = F.col("rows")
     need = F.coalesce(expected_length(F.col("feed")), F.lit(-1))
-    bad_length = F.exists(rows, lambda r: F.coalesce(F.size(r["V"]), F.lit(0)) != need)
+    bad_length = F.exists(rows, lambda r: F.coalesce(F.array_size(r["V"]), F.lit(0)) != need)
     bad_time = F.exists(rows, lambda r: parse_day_time(r["DF"], r["TF"]).isNull())
     reason = (
         F.when(F.col("status") != "ok", F.col("status"))

@@ -3,8 +3,9 @@
 Each response holds ``ResponseData.ValueRows``: one value row per hour with a
 day-first date ``DF``, a time ``TF`` and a vector ``V`` of objects whose first
 field is the value. The realized feed carries 13 fuels, the forecast feed 3.
-Bodies are parsed once with a declared schema; a cut-off or otherwise invalid
-body is caught through the parser's corrupt-record column, never by raising.
+Bodies are parsed once with a declared schema. Each is parsed as one field of a
+document that has another field after it: if that one is not reached, the body
+was cut off, has something behind it or is not JSON for another reason.
 """
 
 from __future__ import annotations
@@ -16,11 +17,13 @@ from pyspark.sql import functions as F
 
 from gridtrack import config
 from gridtrack.functions.text import parse_day_time
-from gridtrack.functions.values import first_fields
+from gridtrack.functions.values import first_fields, named_fields
 
+# The field that follows the body; no body has it.
+AFTER_BODY = "_after_the_body"
 RESPONSE_SCHEMA = (
-    "ResponseData struct<ValueRows: array<struct<DF: string, TF: string, V: array<map<string,string>>>>>,"
-    " _corrupt_record string"
+    "body struct<ResponseData: struct<ValueRows: array<struct<DF: string, TF: string, V: array<map<string,string>>>>>>, "
+    f"{AFTER_BODY} boolean"
 )
 
 # Length of a usable value vector per feed.
@@ -40,16 +43,6 @@ def expected_length(feed: Column) -> Column:
     )
 
 
-def _is_one_json_document(body: Column) -> Column:
-    """Whether a text is one valid JSON document of any shape, with nothing after it.
-
-    The parser stops at the end of the first document, so the text is checked as
-    the only element of an array.
-    """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), body, F.lit("]")))
-    return F.try_variant_get(wrapped, "$[0]", "variant").isNotNull() & F.try_variant_get(wrapped, "$[1]", "variant").isNull()
-
-
 def parse_responses(responses: DataFrame, partitions: int | None = None) -> DataFrame:
     """Add ``rows`` (the ValueRows array, NULL when absent) and ``status``.
 
@@ -58,41 +51,41 @@ def parse_responses(responses: DataFrame, partitions: int | None = None) -> Data
     deals the responses to that many partitions before parsing, which pays off
     for a table that Spark reads as one split; by default they stay as read.
     """
-    doc = F.from_json(
-        F.col("body"), RESPONSE_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"}
-    )
+    framed = F.concat(F.lit('{"body":'), F.col("body"), F.lit(f',"{AFTER_BODY}":true}}'))
+    doc = F.from_json(framed, RESPONSE_SCHEMA)
     # The optimizer copies a projected expression into every filter pushed
     # below it (the status check, the non-empty check it infers for the
     # explode, the quarantine reason), which would parse each body several
     # times. Producing the document through a one-element generator makes it
     # a column that no filter can be pushed beneath, so each body is parsed once.
-    valid = _is_one_json_document(F.col("body"))
     dealt = responses.repartition(partitions) if partitions else responses
-    parsed = dealt.select("*", F.inline(F.array(F.struct(doc.alias("_doc"), valid.alias("_valid")))))
+    parsed = dealt.select("*", F.inline(F.array(F.struct(doc.alias("_doc")))))
     status = (
         F.when(F.col("body").isNull(), F.lit("null_body"))
-        .when(~F.coalesce("_valid", F.lit(False)), F.lit("bad_json"))
+        .when(F.col(f"_doc.{AFTER_BODY}").isNull(), F.lit("bad_json"))
         .otherwise(F.lit("ok"))
     )
     return parsed.select(
         *[c for c in responses.columns if c != "body"],
         status.alias("status"),
-        F.col("_doc.ResponseData.ValueRows").alias("rows"),
+        F.col("_doc.body.ResponseData.ValueRows").alias("rows"),
     )
 
 
-def value_rows(responses: DataFrame) -> DataFrame:
+def value_rows(responses: DataFrame, value_field: str | None = None) -> DataFrame:
     """One row per value row of every parseable response, in document order.
 
     Columns: ``response_id, row_no`` (from 1), ``zone, feed, day, df, tf,
-    n_values, values`` (first fields as DOUBLE) and ``datetime`` (wall-clock,
-    NULL when DF or TF does not parse).
+    n_values, values`` (DOUBLE) and ``datetime`` (wall-clock, NULL when DF or TF
+    does not parse). A value is the field ``value_field`` of its object, by
+    default the first field, whatever its name.
     """
-    return value_rows_parsed(parse_responses(responses))
+    return value_rows_parsed(parse_responses(responses), value_field)
 
 
-def value_rows_parsed(parsed: DataFrame) -> DataFrame:
+def value_rows_parsed(parsed: DataFrame, value_field: str | None = None) -> DataFrame:
     """:func:`value_rows` from responses already passed through :func:`parse_responses`."""
+    values = first_fields(F.col("vr.V")) if value_field is None else named_fields(F.col("vr.V"), value_field)
     exploded = parsed.where(F.col("status") == "ok").select(
         "response_id", "zone", "feed", "day", F.posexplode("rows").alias("pos", "vr")
     )
@@ -104,8 +97,8 @@ def value_rows_parsed(parsed: DataFrame) -> DataFrame:
         "day",
         F.col("vr.DF").alias("df"),
         F.col("vr.TF").alias("tf"),
-        F.coalesce(F.size(F.col("vr.V")), F.lit(0)).cast("int").alias("n_values"),
-        first_fields(F.col("vr.V")).alias("values"),
+        F.coalesce(F.array_size("vr.V"), F.lit(0)).cast("int").alias("n_values"),
+        values.alias("values"),
         parse_day_time(F.col("vr.DF"), F.col("vr.TF")).alias("datetime"),
     )
 

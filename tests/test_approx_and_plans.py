@@ -108,7 +108,7 @@ def test_each_response_body_is_parsed_once(spark):
         ("sum_lenient", grid.sum_lenient(responses)),
         ("coverage", grid.response_hour_coverage(responses)),
     ):
-        assert plan_of(df).count("from_json(") == 1, name
+        assert plan_of(df).count("from_json(") == 1 and "parse_json" not in plan_of(df), name
 
 
 def test_responses_are_spread_only_on_request(spark):

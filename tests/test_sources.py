@@ -6,6 +6,7 @@ import datetime as dt
 import json
 
 from gridtrack.plans import grid, statistics, units
+from gridtrack.sources.grid import value_rows
 from gridtrack.sources.statistics import scan_statistics_cells
 
 # A made-up statistics file: title, preamble, two header lines, a line that
@@ -79,12 +80,35 @@ def test_validation_counts_the_lines_of_a_file_without_header(spark):
     assert tuple(r)[1:] == (False, 2, 2, 0, 0)
 
 
-def test_json_of_another_shape_is_valid_and_junk_is_not(spark):
-    # Made-up bodies: two valid documents of another shape, one followed by junk, one cut off, an empty one.
-    bodies = {'{"ResponseData":"maintenance"}': "no_rows", "[]": "no_rows", '{"ResponseData":{"ValueRows":[]}} x': "bad_json", '{"a"': "bad_json", "": "bad_json"}
+def test_each_body_is_judged_by_its_whole_text(spark):
+    # Made-up bodies: valid ones of any shape, and good documents that are cut off or have something behind them.
+    good = json.dumps({"ResponseData": {"ValueRows": [realized_row("02:00", list(range(13)))]}})
+    bodies = {
+        good: None, f" {good}\n": None, good.replace('"val": 0', '"val": 0, "val": 1'): None,
+        good.replace('"TF"', '"TF": "x", "TF"'): None, good[:-1] + ', "more": [{}]}': None,
+        good + "]": "bad_json", good + "] junk": "bad_json", good + "} junk": "bad_json", good + " " + good: "bad_json", good[:-1]: "bad_json", good[:-2]: "bad_json",
+        '{"ResponseData":"maintenance"}': "no_rows", "[]": "no_rows", "7": "no_rows", "null": "no_rows", "{}": "no_rows",
+        '{"ResponseData":{"ValueRows":[]}} x': "bad_json", '{"a"': "bad_json", "": "bad_json", "<html>": "bad_json",
+    }
     rows = [response(i, "realized", dt.date(2020, 1, 1), body) for i, body in enumerate(bodies)]
-    got = grid.quarantine_bad_responses(spark.createDataFrame(rows, SCHEMA)).collect()
-    assert {r["response_id"]: r["reason"] for r in got} == dict(enumerate(bodies.values()))
+    responses = spark.createDataFrame(rows, SCHEMA)
+    got = {r["response_id"]: r["reason"] for r in grid.quarantine_bad_responses(responses).collect()}
+    assert {body: got.get(i) for i, body in enumerate(bodies)} == bodies
+    assert value_rows(responses).count() == 5
+
+
+def test_value_rows_without_a_vector_and_by_field_name(spark):
+    # Made-up rows: one without V, one whose value field comes second.
+    rows = [{"DF": "01.01.2020", "TF": "01:00"}, {"DF": "01.01.2020", "TF": "02:00", "V": [{"flag": 5, "val": 7}, {"flag": 6}]}]
+    responses = spark.createDataFrame([response(1, "forecast", dt.date(2020, 1, 1), rows)], SCHEMA)
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    try:
+        for ansi in ("true", "false"):
+            spark.conf.set("spark.sql.ansi.enabled", ansi)
+            assert [(r["n_values"], r["values"]) for r in value_rows(responses).collect()] == [(0, []), (2, [5.0, 6.0])]
+            assert [r["values"] for r in value_rows(responses, value_field="val").collect()] == [[], [7.0, None]]
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", before)
 
 
 def response(rid, feed, day, rows, zone="AT", fetched=None):
