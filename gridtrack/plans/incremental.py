@@ -8,6 +8,8 @@ restarted after a stop at any point (see :mod:`gridtrack.sources.store`).
 from __future__ import annotations
 
 import datetime as dt
+import math
+from collections.abc import Iterable
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -25,7 +27,8 @@ CACHE_SCHEMA = (
     + ", ".join(f"{c} double" for c in config.ALL_FUEL_COLUMNS)
     + ", feed string, year int"
 )
-MANIFEST_SCHEMA = "feed string, year int"
+CACHE_KEYS = "feed string, year int"
+MANIFEST_SCHEMA = f"{CACHE_KEYS}, version string"
 SNAPSHOT_SCHEMA = "area_name string, production_type string, energy_mwh double, month date"
 READINGS_SCHEMA = (
     "unit_code string, date_time timestamp_ntz, area_name string, production_type string, "
@@ -58,23 +61,19 @@ def _cached_columns(df: DataFrame, feed: str, with_year: bool = True) -> DataFra
 
 def read_cache(spark: SparkSession, cache: str, feed: str, years: tuple[int, int] | None = None) -> DataFrame:
     """Stored hourly rows of one feed, optionally for a year range; only those partitions are read."""
-    rows = store.read_or_empty(spark, cache, CACHE_SCHEMA).where(F.col("feed") == feed)
-    if years is not None:
-        rows = rows.where(F.col("year").between(years[0], years[1]))
+    first, last = years or (-math.inf, math.inf)
+    rows = store.read_versions(spark, cache, CACHE_SCHEMA, CACHE_KEYS, lambda f, year: f == feed and first <= year <= last)
     return _cached_columns(rows, feed)
 
 
 def write_partitioned_cache(spark: SparkSession, responses: DataFrame, cache: str, feed: str, year: int) -> DataFrame:
     """Replace the (feed, year) partition of the cache with that year's hourly rows.
 
-    Other partitions are untouched; writing twice gives the same partition.
-    Returns the rows read back from the partition.
+    Other partitions are untouched; writing twice gives the same partition, and
+    a run stopped midway leaves its old rows. Returns the rows read back.
     """
-    store.replace_partition(_year_rows(responses, feed, [year]), cache, feed=feed, year=year)
-    rows = spark.read.schema(CACHE_SCHEMA).parquet(cache).where((F.col("feed") == feed) & (F.col("year") == year))
-    if not rows.isEmpty():
-        store.record_partitions(spark, cache, [(feed, year)], MANIFEST_SCHEMA)
-    return _cached_columns(rows, feed, with_year=False)
+    store.write_versions(_year_rows(responses, feed, [year]), cache, CACHE_KEYS, replaced=[(feed, year)])
+    return read_cache(spark, cache, feed, (year, year)).drop("year")
 
 
 def compact_cache(spark: SparkSession, cache: str, compacted: str, feed: str) -> DataFrame:
@@ -84,40 +83,38 @@ def compact_cache(spark: SparkSession, cache: str, compacted: str, feed: str) ->
     disjoint, sorted time ranges. The yearly partitions stay as they are, and
     compacting twice gives the same rows.
     """
-    rows = store.read_or_empty(spark, cache, CACHE_SCHEMA).where(F.col("feed") == feed)
+    rows = store.read_versions(spark, cache, CACHE_SCHEMA, CACHE_KEYS, lambda f, year: f == feed)
     ordered = rows.repartitionByRange("year", "datetime").sortWithinPartitions("year", "datetime")
-    store.overwrite_partitions(ordered, compacted, ["feed"])
+    store.write_versions(ordered, compacted, "feed string", replaced=[(feed,)])
     return read_compacted(spark, compacted, feed)
 
 
 def read_compacted(spark: SparkSession, compacted: str, feed: str, years: tuple[int, int] | None = None) -> DataFrame:
     """Rows of a feed's compacted cache, optionally for a year range."""
-    rows = store.read_or_empty(spark, compacted, CACHE_SCHEMA).where(F.col("feed") == feed)
+    rows = store.read_versions(spark, compacted, CACHE_SCHEMA, "feed string", lambda f: f == feed)
     if years is not None:
         rows = rows.where(F.col("year").between(years[0], years[1]))
     return _cached_columns(rows, feed)
 
 
 def backfill_cache(
-    spark: SparkSession, responses: DataFrame, cache: str, compacted: str, feed: str, years: tuple[int, int]
+    spark: SparkSession, responses: DataFrame, cache: str, compacted: str, feed: str, years: tuple[int, int],
+    reload: Iterable[int] = (),
 ) -> DataFrame:
-    """Store each year of the range that has no cache partition, then recompact the feed.
-
-    All missing years are loaded in one job and written one partition per
-    (feed, year); stored years are never reread from the responses. A year
-    without rows is not booked as stored, so rows that land later are loaded by
-    a later run. Returns the compacted rows of the feed.
+    """Store each year of the range that has no rows in the cache, then recompact the feed.
+
+    Years named in ``reload`` are loaded again even if stored, because they were
+    stored before all their responses had landed. All these years are loaded in
+    one job and become current together, so a run stopped midway leaves the old
+    rows readable. Other stored years are never reread from the responses. A year
+    without rows counts as not stored, whether nothing had landed for it, it was
+    emptied or its folder was deleted. Returns the compacted rows of the feed.
     """
-    stored = {
-        r["year"]
-        for r in store.stored_partitions(spark, cache, MANIFEST_SCHEMA).where(F.col("feed") == feed).collect()
-    }
-    todo = [y for y in range(years[0], years[1] + 1) if y not in stored]
+    reload = set(reload)
+    stored = {r["year"] for r in read_cache(spark, cache, feed).select("year").distinct().collect()}
+    todo = sorted(set(range(years[0], years[1] + 1)) - stored | reload)
     if todo:
-        store.overwrite_partitions(_year_rows(responses, feed, todo), cache, ["feed", "year"])
-        written = store.read_or_empty(spark, cache, CACHE_SCHEMA).where((F.col("feed") == feed) & F.col("year").isin(todo))
-        years_written = [r["year"] for r in written.select("year").distinct().collect()]
-        store.record_partitions(spark, cache, [(feed, y) for y in years_written], MANIFEST_SCHEMA)
+        store.write_versions(_year_rows(responses, feed, todo), cache, CACHE_KEYS, replaced=[(feed, year) for year in reload])
     return compact_cache(spark, cache, compacted, feed)
 
 

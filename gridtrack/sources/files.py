@@ -6,9 +6,14 @@ number do not matter, and adding one never changes another's rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterator, Sequence
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridtrack import config
+
 #: Columns of the per-unit reading files: header name, table column and type, in table order.
 READING_FILE_COLUMNS = (
     ("DateTime", "date_time", "timestamp_ntz"), ("ResolutionCode", "resolution_code", "string"),
@@ -52,28 +57,113 @@ def load_response_files(spark: SparkSession, folder: str, listing: DataFrame) ->
     return found.select("response_id", "zone", "feed", "day", "fetched_at", F.coalesce("text", F.lit("")).alias("body"))
 
 
+def _headers(spark: SparkSession, folder: str, sep: str, needed: Sequence[str], **options: str | bool) -> dict[str, list[str]]:
+    """The column names in the first line of each file below ``folder``, by path.
+
+    Only the start of each file is read. The result has one entry per file, like
+    the listing that any read of the folder needs. A file whose first line lacks
+    one of the ``needed`` names is an error.
+    """
+
+    def first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                yield batch.slice(0, 1)
+                return
+
+    # In a session of its own, so that each task gets one piece of one file: small files are not put together.
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.openCostInBytes", str(1 << 40))
+    lines = session.read.options(**options).text(folder).select(
+        F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_block_start").alias("start"), "value"
+    )
+    found = lines.mapInArrow(first, lines.schema).where("start = 0").collect()
+    headers = {r["path"]: [name.strip('"') for name in r["value"].removeprefix("\ufeff").rstrip("\r").split(sep)] for r in found}
+    for path, names in headers.items():
+        if absent := [name for name in needed if name not in names]:
+            raise ValueError(f"{path}: the header line has no column {', '.join(absent)}")
+    return headers
+
+
+def _columns_by_name(
+    spark: SparkSession, folder: str, sep: str, columns: Sequence[tuple[str, str, str]], needed: Sequence[str], **options: str | bool
+) -> DataFrame:
+    """Delimited files below ``folder``, each with a header line, whose columns may stand in any order.
+
+    ``columns`` are (header name, column, type); those a file lacks are NULL, and
+    others are ignored. An empty cell is NULL, a quoted empty one is empty text.
+    Adds ``path`` and the columns of partition folders. Each file is parsed once.
+    """
+    headers = _headers(spark, folder, sep, needed, **options)
+    cells = [f"c{i}" for i in range(max(map(len, headers.values()), default=1))]
+    raw = spark.read.options(**options).csv(
+        folder, ", ".join(f"{c} string" for c in cells), sep=sep, header=True, quote='"', escape='"', nullValue="", emptyValue=_QUOTED_EMPTY,
+        ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False,
+    )
+    rows = raw.select(
+        *[c for c in raw.columns if c not in cells], F.col("_metadata.file_path").alias("path"),
+        F.array(*[F.when(F.col(c) == _QUOTED_EMPTY, "").otherwise(F.col(c)) for c in cells]).alias("cells"),
+    )
+    places = [(path, [names.index(name) if name in names else -1 for name, _, _ in columns]) for path, names in headers.items()]
+    places = spark.createDataFrame(places, "path string, places array<int>")
+    value = [F.when(F.col("places")[i] >= 0, F.get("cells", F.col("places")[i])) for i in range(len(columns))]
+    return rows.join(places, "path").select(
+        "path", *[c for c in rows.columns if c not in ("path", "cells")], *[v.cast(kind).alias(column) for v, (_, column, kind) in zip(value, columns)]
+    )
+
+
 def load_reading_files(spark: SparkSession, folder: str) -> DataFrame:
     """The tab-separated per-unit reading files below ``folder`` as the readings table.
 
     Each file starts with a header line; columns are found by its names, so
     their order may differ between files, and others, however many, are ignored.
-    The header lines are looked up first, to know the widest. An empty cell is NULL, a quoted empty one is empty text.
-    ``source_file`` is the file's name, or that of the folder ``source_file=...``
-    it lies in when a month is stored as several files.
+    A header without DateTime or UnitCode is an error that names the file. An
+    empty cell is NULL, a quoted empty one is empty text. ``source_file`` is the
+    file's name, or that of the folder ``source_file=...`` it lies in when a
+    month is stored as several files.
     """
-    headers = spark.read.text(folder).where(F.col("value").contains("DateTime") & F.col("value").contains("UnitCode"))
-    widest = headers.agg(F.max(F.size(F.split("value", "\t")))).first()[0]
-    cells = [f"c{i}" for i in range(widest or 1)]
-    raw = spark.read.csv(
-        folder, ", ".join(f"{c} string" for c in cells), sep="\t", quote='"', escape='"', nullValue="", emptyValue=_QUOTED_EMPTY,
-        ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False,
-    )
-    name = F.col("source_file") if "source_file" in raw.columns else F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
-    rows = raw.select(F.col("_metadata.file_path").alias("path"), name.cast("string").alias("source_file"), F.array(*[F.when(F.col(c) == _QUOTED_EMPTY, "").otherwise(F.col(c)) for c in cells]).alias("cells"))
-    is_header = F.arrays_overlap("cells", F.array(F.lit("DateTime"))) & F.arrays_overlap("cells", F.array(F.lit("UnitCode")))
-    is_header = F.coalesce(is_header, F.lit(False))
-    places = [F.array_position("cells", header).cast("int").alias(column) for header, column, _ in READING_FILE_COLUMNS]
-    headers = rows.where(is_header).select("path", F.struct(*places).alias("at"))
-    return rows.where(~is_header).join(headers, "path").select(
-        *[F.get("cells", F.col(f"at.{column}") - 1).cast(kind).alias(column) for _, column, kind in READING_FILE_COLUMNS], "source_file"
+    rows = _columns_by_name(spark, folder, "\t", READING_FILE_COLUMNS, ("DateTime", "UnitCode"))
+    name = F.col("source_file").cast("string") if "source_file" in rows.columns else _unescaped(F.substring_index("path", "/", -1))
+    return rows.select(*[column for _, column, _ in READING_FILE_COLUMNS], name.alias("source_file"))
+
+
+def _unescaped(name: Column) -> Column:
+    """A file or folder name from a path; ``+`` is a plain sign there."""
+    return F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
+
+
+def load_cache_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Yearly CSV files of hourly grid values below ``folder`` as hourly rows: zone, feed, year, datetime and fuels.
+
+    A file, or a folder of its parts, is named ``<year>-<feed>-data-apg.csv`` and
+    lies in a folder named like its zone; both may be partition folders as
+    :func:`write_cache_files` makes them. Columns are found by the names in the
+    header line, in any order; fuels a file lacks are NULL, as are empty cells and
+    ``NA``. Times such as ``2019-01-31T23:00:00Z`` are wall-clock labels: nothing is
+    shifted. Files of other names are an error.
+    """
+    fuels = [(fuel, config.fuel_column(fuel), "string") for fuel in dict.fromkeys(config.FORECAST_FUELS + config.REALIZED_FUELS)]
+    rows = _columns_by_name(spark, folder, ",", [("datetime", "datetime", "string"), *fuels], ("datetime",), recursiveFileLookup=True)
+
+    def part(i: int) -> Column:
+        found = F.regexp_extract("path", r"([^/]*)/(?:file=)?([0-9]+)-([^/]*)-data-apg\.csv(?:/[^/]*)?$", i)
+        return F.when(found == "", F.raise_error(F.concat(F.col("path"), F.lit(" is not named <year>-<feed>-data-apg.csv")))).otherwise(_unescaped(found))
+
+    zone = F.when(part(1).startswith("zone="), _unescaped(F.substr(part(1), F.lit(6)))).otherwise(part(1))
+    return rows.select(
+        zone.alias("zone"), part(3).alias("feed"), part(2).cast("int").alias("year"), F.rtrim("datetime", F.lit("Z")).try_cast("timestamp_ntz").alias("datetime"),
+        *[F.col(c).try_cast("double").alias(c) for c in config.ALL_FUEL_COLUMNS],
     )
+
+
+def write_cache_files(rows: DataFrame, folder: str) -> None:
+    """Write hourly rows (zone, feed, year, datetime and fuels) as CSV files that :func:`load_cache_files` reads.
+
+    Each zone, feed and year gets a folder of its own below ``folder``, which must be new.
+    """
+    name = F.concat_ws("-", "year", "feed", F.lit("data-apg.csv"))
+    time = F.concat(F.replace(F.col("datetime").cast("string"), F.lit(" "), F.lit("T")), F.lit("Z"))
+    for feed, fuels in ((config.REALIZED, config.REALIZED_FUELS), (config.FORECAST, config.FORECAST_FUELS)):
+        columns = [F.col(config.fuel_column(fuel)).alias(fuel) for fuel in fuels]
+        chosen = rows.where(F.col("feed") == feed).select("zone", name.alias("file"), time.alias("datetime"), *columns)
+        chosen.repartition("zone", "file").write.mode("append").partitionBy("zone", "file").csv(folder, header=True, nullValue="NA")

@@ -1,15 +1,11 @@
-"""Stores the incremental jobs keep: partitioned Parquet with a small manifest.
-
-A partition becomes visible to the next run only after its manifest row is
-written, and a manifest row is written only after Spark has committed the
-partition. A run stopped anywhere therefore either left no trace or left a
-partition that the next run overwrites with the same rows: nothing is ever
-stored twice. Folders whose names start with ``_`` are hidden from Spark's
-file listing, so the manifest lives inside the dataset folder.
-
-Tables whose months change (:func:`write_months`) are never overwritten: each
-write adds a folder with new versions of the months it changes, and one manifest
-file then makes all of them current at once.
+"""Stores the incremental jobs keep: Parquet partitions in versions, with a small manifest.
+
+A stored table is never overwritten. Each write adds a folder with new versions
+of the partitions it changes, and one manifest file then makes all of them
+current at once. A run stopped anywhere before that leaves the table as it was,
+and running it again stores nothing twice. Folders whose names start with ``_``
+are hidden from Spark's file listing, so the manifest lives inside the table's
+folder.
 """
 
 from __future__ import annotations
@@ -17,7 +13,7 @@ from __future__ import annotations
 import datetime as dt
 import tempfile
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
@@ -28,10 +24,10 @@ from pyspark.sql.types import StructType
 MANIFEST = "_manifest"
 
 
-def read_or_empty(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+def read_or_empty(spark: SparkSession, path: str, schema: StructType | str, **options: str) -> DataFrame:
     """Read the Parquet dataset at ``path`` with ``schema``; an empty typed table when absent."""
     try:
-        return spark.read.schema(schema).parquet(path)
+        return spark.read.schema(schema).options(**options).parquet(path)
     except AnalysisException as err:
         if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
             return spark.createDataFrame([], schema)
@@ -43,15 +39,15 @@ def manifest_path(root: str) -> str:
 
 
 def stored_partitions(spark: SparkSession, root: str, schema: StructType | str) -> DataFrame:
-    """Partitions recorded in the manifest of ``root`` (distinct rows)."""
-    return read_or_empty(spark, manifest_path(root), schema).distinct()
+    """The partitions that the newest manifest file of ``root`` names."""
+    listed = read_or_empty(spark, manifest_path(root), "at string, " + schema).inputFiles()
+    newest = max(listed, key=lambda file: file.rsplit("/", 2)[-2], default=None)
+    return spark.createDataFrame([], schema) if newest is None else spark.read.schema(schema).parquet(newest)
 
 
-def record_partitions(spark: SparkSession, root: str, rows: Iterable[tuple], schema: StructType | str) -> None:
-    """Append partition keys to the manifest of ``root``."""
-    rows = list(rows)
-    if rows:
-        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(manifest_path(root))
+def record_partitions(spark: SparkSession, root: str, rows: Iterable[tuple], schema: StructType | str, at: str) -> None:
+    """Make ``rows`` the partitions of ``root``, with one new manifest file; ``at`` sorts after all earlier ones."""
+    spark.createDataFrame(list(rows), schema).coalesce(1).write.parquet(f"{manifest_path(root)}/at={at}")
 
 
 def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
@@ -70,47 +66,86 @@ def replace_partition(df: DataFrame, path: str, **keys: str | int) -> None:
     df.drop(*keys).write.mode("overwrite").parquet(f"{path.rstrip('/')}/{part}")
 
 
-_VERSIONS = "month date, version string"
+def current_versions(spark: SparkSession, root: str, keys: str) -> dict[tuple, str]:
+    """The current version of each partition of a table kept by :func:`write_versions`.
 
+    ``keys`` are the partition columns with their types. Partitions are months or
+    years, so there are as many as the calendar has, not as there are rows.
+    """
+    return {tuple(r)[:-1]: r["version"] for r in stored_partitions(spark, root, f"{keys}, version string").collect()}
 
-def current_months(spark: SparkSession, root: str) -> dict[dt.date | None, str]:
-    """The current version of each stored month of ``root``; as many entries as the calendar has months."""
-    latest = stored_partitions(spark, root, _VERSIONS).groupBy("month").agg(F.max("version").alias("version"))
-    return {r["month"]: r["version"] for r in latest.collect()}
 
+def read_versions(spark: SparkSession, root: str, schema: str, keys: str, wanted: Callable[..., bool] | None = None) -> DataFrame:
+    """The current rows of a table kept by :func:`write_versions`, or of the partitions whose keys are ``wanted``.
 
-def read_months(spark: SparkSession, root: str, schema: str, months: Iterable[dt.date | None] | None = None) -> DataFrame:
-    """The current rows of a table kept by :func:`write_months`, or only those of the given ``months``.
-
-    ``schema`` includes ``month``. Only the folders of current versions are
-    listed and read, and no later write changes them.
+    ``schema`` includes the keys. Only the folders of current versions are listed
+    and read, and no later write changes them. A partition whose folder was
+    emptied or deleted has no rows.
     """
-    current = current_months(spark, root)
-    wanted = current if months is None else [m for m in set(months) if m in current]
-    base = root.rstrip("/")
-    paths = [f"{base}/version={current[m]}/month={m or '__HIVE_DEFAULT_PARTITION__'}" for m in wanted]
-    if not paths:
+    names = [k.split()[0] for k in keys.split(", ")]
+    folders = [
+        "/".join([f"version={version}", *(f"{n}={'__HIVE_DEFAULT_PARTITION__' if v is None else v}" for n, v in zip(names, key))])
+        for key, version in current_versions(spark, root, keys).items() if wanted is None or wanted(*key)
+    ]
+    base, columns = root.rstrip("/"), spark.createDataFrame([], schema).columns
+    if not folders:
         return spark.createDataFrame([], schema)
-    names = spark.createDataFrame([], schema).columns
-    return spark.read.schema(schema).option("basePath", base).parquet(*paths).select(*names)
+    return read_or_empty(spark, f"{base}/{{{','.join(folders)}}}", schema, basePath=base).select(*columns)
 
 
-def write_months(df: DataFrame, root: str) -> None:
-    """Make the rows of ``df`` the whole content of each ``month`` they have; other months stay as they are.
+def write_versions(df: DataFrame, root: str, keys: str, replaced: Iterable[tuple] = ()) -> None:
+    """Make the rows of ``df`` the whole content of each partition they are in; others stay as they are.
 
-    The rows go to a new version folder, so ``df`` may read the table itself.
+    Partitions in ``replaced`` are emptied if ``df`` has no rows for them. The
+    rows go to a new version folder, so ``df`` may read the table itself.
     They become current together, with one manifest file: a run stopped before
     that leaves the table as it was. Superseded versions stay in place for
-    readers that still use them; whoever owns the table may remove them.
-    One job may write to a table at a time.
+    readers that still use them; :func:`superseded_folders` lists them for the
+    table's owner to remove. One job may write to a table at a time.
     """
-    spark, base = df.sparkSession, root.rstrip("/")
-    last = max(current_months(spark, base).values(), default="0")
+    spark, base, names = df.sparkSession, root.rstrip("/"), [k.split()[0] for k in keys.split(", ")]
+    current = current_versions(spark, base, keys)
+    last = max(current.values(), default="0")
     version = f"{int(last.split('-')[0]) + 1:010d}-{uuid.uuid4().hex}"
     folder = f"{base}/version={version}"
-    df.write.partitionBy("month").parquet(folder)
-    written = spark.read.schema(df.schema).parquet(folder).select("month").distinct().collect()
-    record_partitions(spark, base, [(r["month"], version) for r in written], _VERSIONS)
+    df.write.partitionBy(*names).parquet(folder)
+    written = spark.read.schema(df.schema).parquet(folder).select(*names).distinct().collect()
+    changed = {tuple(r) for r in written} | set(replaced)
+    if changed:
+        current |= dict.fromkeys(changed, version)
+        record_partitions(spark, base, [(*key, v) for key, v in current.items()], f"{keys}, version string", version)
+
+
+def superseded_folders(spark: SparkSession, root: str, keys: str) -> list[str]:
+    """The partition folders of ``root`` that are no longer current, oldest first.
+
+    No reader that starts now uses them. They are for the table's owner to
+    remove, once readers that started before the last write have finished.
+    """
+    base, depth = root.rstrip("/"), len(keys.split(", ")) + 1
+    current = set(current_versions(spark, base, keys).values())
+    files = read_or_empty(spark, f"{base}/version=*", "value string", basePath=base).inputFiles()
+    folders = {file.rsplit("/", 1)[0] for file in files}
+    kept = {folder.rsplit("/", 1)[0] for folder in read_versions(spark, base, keys, keys).inputFiles()} if current else set()
+    return sorted(folders - kept, key=lambda folder: folder.split("/")[-depth:])
+
+
+MONTH = "month date"
+
+
+def current_months(spark: SparkSession, root: str) -> dict[dt.date | None, str]:
+    """The current version of each month of a table stored by month."""
+    return {month: version for (month,), version in current_versions(spark, root, MONTH).items()}
+
+
+def read_months(spark: SparkSession, root: str, schema: str, months: Iterable[dt.date | None] | None = None) -> DataFrame:
+    """The current rows of a table stored by month, or only those of the given ``months``."""
+    return read_versions(spark, root, schema, MONTH, None if months is None else set(months).__contains__)
+
+
+def write_months(df: DataFrame, root: str) -> None:
+    """Make the rows of ``df`` the whole content of each ``month`` they have (see :func:`write_versions`)."""
+    write_versions(df, root, MONTH)
 
 
 def checkpoint_root(spark: SparkSession) -> str | None:

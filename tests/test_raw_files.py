@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
+
+import pytest
 
 from gridtrack.sources import files
 
@@ -42,3 +45,37 @@ def test_reading_columns_are_found_by_name(spark, scratch):
     for r in got:
         assert (r["date_time"], r["unit_code"], r["unit_name"]) == (dt.datetime(2020, 3, 29, 2, 30), "u1", ' a\t"b" ')
         assert (r["map_code"], r["area_name"], r["actual_generation_output"], r["actual_consumption"]) == ("", None, 1.5, None)
+
+
+def test_an_unknown_header_is_an_error_that_names_the_file(spark, scratch):
+    for name, unit in {"2020_03.csv": "UnitCode", "2020_04.csv": "Unit"}.items():
+        with open(f"{scratch}/{name}", "w") as out:
+            out.write(f"DateTime\t{unit}\n2020-03-01 00:00:00\tu1\n")
+    with pytest.raises(ValueError, match=r"2020_04\.csv.*UnitCode"):
+        files.load_reading_files(spark, scratch)
+
+
+def test_readings_are_parsed_in_one_scan(spark, scratch):
+    with open(f"{scratch}/2020_03.csv", "w") as out:
+        out.write("DateTime\tUnitCode\n2020-03-01 00:00:00\tu1\n")
+    plan = files.load_reading_files(spark, scratch)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") == 1
+
+
+def test_cache_files_are_read_by_name_and_written_back(spark, scratch):
+    contents = {
+        "A B/2019-realized-data-apg.csv": "Wind,datetime,Sonstige Erneuerbare,Other\n1.5,2019-03-31T02:30:00Z,NA,x\n,NA,2,x\n1.5,2019-03-31T02:30:00Z,NA,x\n",
+        "Ö/2020-forecast-data-apg.csv": "datetime,Gesamt,Wind,PV\r\n2020-01-01T00:00:00Z,7,8,9\r\n",
+    }
+    for name, text in contents.items():
+        os.makedirs(os.path.dirname(f"{scratch}/raw/{name}"))
+        with open(f"{scratch}/raw/{name}", "w", newline="") as out:
+            out.write(text)
+    columns = ("zone", "feed", "year", "datetime", "gesamt", "wind", "pv", "sonstige_erneuerbare", "gas")
+    # 02:30 does not exist on that day in the session's zone; it is a label and stays.
+    hour = ("A B", "realized", 2019, dt.datetime(2019, 3, 31, 2, 30), None, 1.5, None, None, None)
+    want = [hour, hour, ("A B", "realized", 2019, None, None, None, None, 2.0, None), ("Ö", "forecast", 2020, dt.datetime(2020, 1, 1), 7.0, 8.0, 9.0, None, None)]
+    loaded = files.load_cache_files(spark, f"{scratch}/raw")
+    files.write_cache_files(loaded, f"{scratch}/written")
+    for rows in (loaded, files.load_cache_files(spark, f"{scratch}/written")):
+        assert sorted(map(tuple, rows.select(*columns).collect()), key=str) == sorted(want, key=str)
