@@ -23,7 +23,7 @@ from gridtrack.sources import store
 from gridtrack.sources.grid import feed_columns, parse_responses, value_rows, value_rows_parsed, wide_value_rows
 
 CACHE_SCHEMA = (
-    "response_id bigint, row_no int, zone string, datetime timestamp_ntz, "
+    "response_id bigint, row_no int, zone string, day date, datetime timestamp_ntz, "
     + ", ".join(f"{c} double" for c in config.ALL_FUEL_COLUMNS)
     + ", feed string, year int"
 )
@@ -49,7 +49,7 @@ def _year_rows(responses: DataFrame, feed: str, years: list[int]) -> DataFrame:
     selected = responses.where((F.col("feed") == feed) & cond)
     rows = wide_value_rows(value_rows(selected))
     return rows.select(
-        "response_id", "row_no", "zone", "datetime", *config.ALL_FUEL_COLUMNS,
+        "response_id", "row_no", "zone", "day", "datetime", *config.ALL_FUEL_COLUMNS,
         "feed", F.year("day").cast("int").alias("year"),
     )
 
@@ -142,6 +142,35 @@ def history_plus_fresh(
     return out.select(*grid.WIDE_COLUMNS)
 
 
+def overlay_fresh_days(
+    spark: SparkSession,
+    responses: DataFrame,
+    compacted: str,
+    history_years: tuple[int, int],
+    fresh_start: dt.date,
+    fresh_end: dt.date,
+) -> DataFrame:
+    """Cached history of both feeds in which freshly fetched days replace the same days, so that each counts once.
+
+    Of each (zone, feed, day) in the fresh range the latest response counts. If it
+    has value rows, they are the day's rows, with origin ``fresh``; else the cached
+    rows stay, with origin ``cached``. ``day`` is the response's, whatever its
+    rows' times. Only cached days within the fresh range are compared; the rest of
+    the history passes as it is.
+    """
+    in_range = F.col("day").between(F.lit(fresh_start), F.lit(fresh_end))
+    landed = responses.where(in_range & F.col("feed").isin(*config.FEEDS))
+    latest = landed.join(grid.latest_response_per_day(landed).select("response_id"), "response_id", "left_semi")
+    # Read twice, for its rows and its days; the range is short beside the history.
+    fresh = store.materialize(wide_value_rows(value_rows(latest)))
+    history = store.read_versions(spark, compacted, CACHE_SCHEMA, "feed string", lambda feed: feed in config.FEEDS)
+    history = history.where(F.col("year").between(*history_years))
+    kept = history.where(in_range).join(fresh.select("zone", "feed", "day").distinct(), ["zone", "feed", "day"], "left_anti")
+    cached = history.where(~in_range).unionByName(kept)
+    columns = ["response_id", "row_no", "zone", "feed", "day", "origin", "datetime", *config.ALL_FUEL_COLUMNS]
+    return cached.withColumn("origin", F.lit("cached")).select(*columns).unionByName(fresh.withColumn("origin", F.lit("fresh")).select(*columns))
+
+
 def _month_ranges(months: list[dt.date]) -> list[tuple[dt.datetime, dt.datetime]]:
     """Contiguous runs of first-of-month dates as half-open timestamp ranges."""
     def next_month(d: dt.date) -> dt.date:

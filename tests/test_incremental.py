@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import random
+import shutil
 
 import pytest
 from pyspark.sql import functions as F
@@ -62,8 +64,6 @@ def test_late_and_empty_years(spark, scratch):
 
 
 def test_hourly_table_of_an_empty_range_is_empty_and_typed(spark, scratch):
-    import datetime as dt
-
     out = incremental.write_hourly(spark, tables(spark)["grid_responses"], scratch, "realized", dt.date(1999, 1, 1), dt.date(1999, 1, 2))
     assert out.count() == 0 and out.columns[-1] == config.REALIZED_COLUMNS[-1]
 
@@ -122,15 +122,11 @@ def test_history_plus_fresh_counts_every_row(spark, scratch):
     responses = t["grid_responses"]
     for feed in config.FEEDS:
         incremental.backfill_cache(spark, responses, f"{scratch}/cache", f"{scratch}/compacted", feed, (2019, 2021))
-    import datetime as dt
-
     out = incremental.history_plus_fresh(spark, responses, f"{scratch}/compacted", (2019, 2021), dt.date(2022, 1, 1), dt.date(2022, 2, 1))
     assert rows(out) == rows(grid.union_ragged_rows(responses))
 
 
 def test_hourly_write_quarantines_bad_responses(spark, scratch):
-    import datetime as dt
-
     responses = tables(spark)["grid_responses"]
     out = incremental.write_hourly(spark, responses, scratch, "realized", dt.date(2019, 1, 1), dt.date(2022, 2, 1))
     assert rows(out) == rows(hourly_rows(responses, "realized", dt.date(2019, 1, 1), dt.date(2022, 2, 1)))
@@ -172,3 +168,55 @@ def test_a_stopped_refresh_is_completed(spark, scratch, monkeypatch):
             incremental.refresh_monthly(spark, readings, scratch)
     assert incremental.load_snapshot(spark, scratch).count() == 0
     assert rows(incremental.refresh_monthly(spark, readings, scratch)) == rows(units.monthly_energy(readings))
+
+
+HOUR = '{"ResponseData":{"ValueRows":[{"DF":"%s","TF":"05:00","V":[{"val":%d},{"val":0},{"val":0}]}]}}'
+
+
+def landed(spark, rows):
+    """Made-up forecast responses of one value row each: (id, day, total); without a total the document has no rows."""
+    fetched = dt.datetime(2020, 1, 1)
+    bodies = [(i, "AT", "forecast", day, fetched + dt.timedelta(i), HOUR % (day.strftime("%d.%m.%Y"), total) if total else "{}") for i, day, total in rows]
+    return spark.createDataFrame(bodies, "response_id bigint, zone string, feed string, day date, fetched_at timestamp_ntz, body string")
+
+
+def totals(df):
+    return sorted((r["year"], r["total"]) for r in df.groupBy("year").agg(F.sum("gesamt").alias("total")).collect())
+
+
+def test_years_are_loaded_again_when_named_emptied_deleted_or_stopped(spark, scratch, monkeypatch):
+    cache, compacted, years = f"{scratch}/cache", f"{scratch}/compacted", (2019, 2021)
+    early = landed(spark, [(i, dt.date(year, 5, 1), 1) for i, year in enumerate(range(2019, 2022))])
+    later = early.unionByName(landed(spark, [(i + 10, dt.date(year, 6, 1), 10) for i, year in enumerate(range(2019, 2022))]))
+
+    def backfill(**named):
+        return totals(incremental.backfill_cache(spark, later, cache, compacted, "forecast", years, **named))
+
+    incremental.backfill_cache(spark, early, cache, compacted, "forecast", years)
+    assert backfill() == [(2019, 1), (2020, 1), (2021, 1)]
+    with monkeypatch.context() as patched:
+        patched.setattr(store, "record_partitions", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            backfill(reload=[2020])
+    assert totals(incremental.read_cache(spark, cache, "forecast")) == totals(incremental.read_compacted(spark, compacted, "forecast")) == [(2019, 1), (2020, 1), (2021, 1)]
+    assert backfill(reload=[2020]) == [(2019, 1), (2020, 11), (2021, 1)]
+    incremental.write_partitioned_cache(spark, later.limit(0), cache, "forecast", 2021)
+    assert totals(incremental.read_cache(spark, cache, "forecast")) == [(2019, 1), (2020, 11)]
+    assert backfill() == [(2019, 1), (2020, 11), (2021, 11)]
+    # A user deletes a year's folder to have it loaded again.
+    version = store.current_versions(spark, cache, incremental.CACHE_KEYS)["forecast", 2019]
+    shutil.rmtree(f"{cache}/version={version}/feed=forecast/year=2019")
+    assert backfill() == [(2019, 11), (2020, 11), (2021, 11)]
+    old = store.superseded_folders(spark, cache, incremental.CACHE_KEYS)
+    for folder in old:
+        shutil.rmtree(folder.removeprefix("file:"))
+    assert old and backfill() == [(2019, 11), (2020, 11), (2021, 11)]
+
+
+def test_fresh_days_replace_cached_ones_only_if_they_have_rows(spark, scratch):
+    cached = landed(spark, [(1, dt.date(2021, 5, 1), 1), (2, dt.date(2021, 7, 1), 2), (3, dt.date(2021, 7, 2), 3), (4, dt.date(2021, 7, 3), 4)])
+    incremental.backfill_cache(spark, cached, f"{scratch}/cache", f"{scratch}/compacted", "forecast", (2021, 2021))
+    again = landed(spark, [(5, dt.date(2021, 5, 1), 10), (6, dt.date(2021, 7, 1), 20), (7, dt.date(2021, 7, 2), None), (8, dt.date(2021, 7, 4), 50)])
+    out = incremental.overlay_fresh_days(spark, cached.unionByName(again), f"{scratch}/compacted", (2021, 2021), dt.date(2021, 7, 1), dt.date(2021, 7, 4))
+    got = {(r["day"].month, r["day"].day): (r["gesamt"], r["origin"]) for r in out.collect()}
+    assert got == {(5, 1): (1, "cached"), (7, 1): (20, "fresh"), (7, 2): (3, "cached"), (7, 3): (4, "fresh"), (7, 4): (50, "fresh")}
