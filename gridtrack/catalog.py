@@ -996,6 +996,106 @@ def reconcile_sources(spark: SparkSession, folder: str) -> DataFrame:
 
 # Stateful jobs --------------------------------------------------------------
 
+RENEWABLE_SHARE_SQL = f"""WITH {WIDE_ROWS_CTE}, latest AS ({LATEST_RESPONSE_PER_DAY_SQL}),
+timed AS (SELECT * FROM wide_rows WHERE datetime IS NOT NULL AND response_id IN (SELECT response_id FROM latest)),
+parts AS (
+  SELECT zone, datetime, feed, unnest(CASE feed WHEN 'forecast' THEN [pv]
+    ELSE [wind, biomasse, geothermie, pumpspeicher, laufwasserkraft, speicher, sonstige_erneuerbare, muell, andere] END) AS renewable, NULL AS fossil FROM timed
+  UNION ALL SELECT zone, datetime, feed, NULL, unnest([gas, kohle, oel]) FROM timed WHERE feed = 'realized'
+),
+hourly AS (
+  SELECT zone, datetime, coalesce(sum(renewable), 0) AS r, coalesce(sum(fossil), 0) AS f FROM parts GROUP BY ALL HAVING count(DISTINCT feed) = 2
+)
+SELECT zone, CAST(date_trunc('month', datetime) AS DATE) AS month, count(*) AS hours, sum(r) AS renewable_mwh, sum(f) AS fossil_mwh,
+  CASE WHEN sum(r) + sum(f) <> 0 THEN sum(r) / (sum(r) + sum(f)) END AS share, min(CASE WHEN r + f <> 0 THEN r / (r + f) END) AS lowest_share
+FROM hourly GROUP BY zone, date_trunc('month', datetime)"""
+
+
+def renewable_share(spark: SparkSession, folder: str) -> DataFrame:
+    """The renewable share of each zone's generation, per month and in its worst hour."""
+    return grid.renewable_share(_responses(spark, folder))
+
+
+ENERGY_AS_PUBLISHED_SQL = """WITH cutoffs AS (SELECT CAST(i AS INT) AS months_waited FROM range(0, 13) r(i)),
+priced AS (
+  SELECT *, CAST(date_trunc('month', date_time) AS DATE) AS month,
+    actual_generation_output * CASE resolution_code WHEN 'PT15M' THEN 0.25 WHEN 'PT60M' THEN 1 END AS energy FROM unit_generation
+),
+known AS (
+  SELECT * FROM priced, cutoffs WHERE update_time < month + to_months(months_waited + 1)
+  QUALIFY row_number() OVER (PARTITION BY unit_code, date_time, months_waited ORDER BY update_time DESC, actual_generation_output DESC NULLS LAST,
+    area_name, production_type, resolution_code) = 1
+),
+final AS (
+  SELECT area_name, production_type, month, sum(energy) AS final_mwh FROM (
+    FROM priced QUALIFY row_number() OVER (PARTITION BY unit_code, date_time ORDER BY update_time DESC, actual_generation_output DESC NULLS LAST,
+      area_name, production_type, resolution_code) = 1
+  ) GROUP BY ALL
+)
+SELECT g.*, c.months_waited, count(k.unit_code) AS readings, coalesce(sum(k.energy), 0) AS energy_mwh, coalesce(any_value(f.final_mwh), 0) AS final_mwh,
+  CASE WHEN any_value(f.final_mwh) <> 0 THEN coalesce(sum(k.energy), 0) / any_value(f.final_mwh) END AS share
+FROM (SELECT DISTINCT area_name, production_type, month FROM priced) g CROSS JOIN cutoffs c
+LEFT JOIN known k USING (area_name, production_type, month, months_waited) LEFT JOIN final f USING (area_name, production_type, month)
+GROUP BY ALL"""
+
+
+def energy_as_published(spark: SparkSession, folder: str) -> DataFrame:
+    """How each month's energy settled over the year after it, as readings were published and restated."""
+    return units.energy_as_published(_readings(spark, folder))
+
+
+CAPACITY_EXPANSION_SQL = f"""WITH span AS (
+  SELECT CAST(unnest(generate_series(date_trunc('month', min(date_time)), date_trunc('month', max(date_time)), INTERVAL 1 MONTH)) AS DATE) AS month
+  FROM unit_generation
+),
+held AS (
+  SELECT s.month, u.unit_code, u.area_name, {RECODE_TYPE_CASE} AS technology, installed_gen_capacity AS capacity,
+    s.month = min(s.month) OVER (PARTITION BY unit_code) AS new
+  FROM span s JOIN unit_generation u ON u.date_time < s.month + INTERVAL 1 MONTH AND u.installed_gen_capacity IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY unit_code, s.month ORDER BY date_time DESC, update_time DESC, capacity DESC, area_name, production_type) = 1
+),
+tracked AS (FROM held WHERE technology IN ('Biomasse', 'Wasserkraft', 'PV', 'Wind')),
+series AS (SELECT area_name, technology, min(month) AS first FROM tracked GROUP BY ALL)
+SELECT s.area_name, s.technology, span.month, count(t.unit_code) AS units, coalesce(sum(t.capacity), 0) AS capacity_mw,
+  count(*) FILTER (WHERE t.new) AS new_units, coalesce(sum(t.capacity) FILTER (WHERE t.new), 0) AS new_mw
+FROM series s JOIN span ON span.month >= s.first LEFT JOIN tracked t ON t.area_name = s.area_name AND t.technology = s.technology AND t.month = span.month
+GROUP BY ALL"""
+
+
+def capacity_expansion(spark: SparkSession, folder: str) -> DataFrame:
+    """How installed renewable capacity grows per area and technology."""
+    return units.capacity_expansion(_readings(spark, folder))
+
+
+NOWCAST_TRACKER_SQL = f"""WITH tracker AS ({BLENDED_TRACKER_PER_ZONE_SQL}), reconciled AS ({RECONCILE_SOURCES_SQL}),
+coverage AS ({RESPONSE_HOUR_COVERAGE_SQL}), monthly AS ({APG_MONTHLY_SQL}),
+present AS (
+  SELECT zone, month, technology FROM tracker WHERE series_type = 'Realisiert'
+  UNION SELECT z.zone, m.month, m.technology FROM control_zones z JOIN monthly m USING (zone)
+),
+both_sources AS (
+  SELECT p.*, r.statistics_twh AS s, m.value * c.expected_hours / c.value_rows AS g
+  FROM present p LEFT JOIN reconciled r USING (zone, month, technology) LEFT JOIN monthly m USING (zone, month, technology)
+  LEFT JOIN coverage c ON c.zone = p.zone AND c.month = p.month AND c.feed = 'realized'
+  WHERE p.technology IN ('Biomasse', 'Wasserkraft', 'Wind')
+),
+filled AS (
+  SELECT *, coalesce(s, g * sum(s) FILTER (WHERE g IS NOT NULL) OVER series / nullif(sum(g) FILTER (WHERE s IS NOT NULL) OVER series, 0)) AS twh
+  FROM both_sources WINDOW series AS (PARTITION BY zone, technology)
+)
+SELECT f.zone, f.month, f.technology, f.twh, f.s IS NULL AS estimated, CASE WHEN count(f.twh) OVER w = 12 THEN sum(f.twh) OVER w END AS trailing_twh,
+  t.value AS target_twh
+FROM filled f LEFT JOIN tracker t ON t.zone = f.zone AND t.month = f.month AND t.technology = f.technology AND t.series_type = 'Ziel'
+WINDOW w AS (PARTITION BY f.zone, f.technology ORDER BY f.month ROWS BETWEEN 11 PRECEDING AND CURRENT ROW)"""
+
+
+def nowcast_tracker(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each zone stands against its target today, with late statistics estimated from the grid feed."""
+    return trackers.nowcast_tracker(
+        read_table(spark, folder, "control_zones"), _lines(spark, folder), _responses(spark, folder), _targets(spark, folder)
+    )
+
+
 WRITE_PARTITIONED_CACHE_SQL = (
     f"WITH {WIDE_ROWS_CTE} SELECT response_id, row_no, zone, datetime, {REALIZED_FUEL_LIST} FROM wide_rows "
     "WHERE feed = 'realized' AND year(day) = 2020"

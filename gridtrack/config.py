@@ -58,6 +58,7 @@ ALL_FUEL_COLUMNS = ("gesamt",) + REALIZED_COLUMNS
 # Grid fuels folded into tracked technologies; other fuels keep their name.
 GRID_HYDRO_FUELS = ("Laufwasserkraft", "Speicher", "Pumpspeicher")
 GRID_BIOMASS_FUELS = ("Sonstige Erneuerbare", "Muell", "Andere")
+GRID_FOSSIL_FUELS = ("Gas", "Kohle", "Oel")
 # Which feed each tracked technology is taken from (PV from the forecast,
 # because the forecast includes self-consumption).
 GRID_FEED_BY_TECHNOLOGY = (("Biomasse", REALIZED), ("Wasserkraft", REALIZED), ("Wind", REALIZED), ("PV", FORECAST))

@@ -38,10 +38,13 @@ def power_to_energy(
 ) -> DataFrame:
     """Power readings (MW) to monthly energy (MWh) per ``keys``: strict sum / samples per hour.
 
+    ``samples_per_hour`` may be a column where areas or units report at different
+    rates; a reading whose rate is NULL then makes its month missing.
     Partial aggregation runs before the shuffle, so a hot area costs one
     partial row per task, not a hot partition.
     """
-    spp = samples_per_hour if isinstance(samples_per_hour, Column) else F.lit(float(samples_per_hour))
-    return readings.groupBy(month_start(F.col(time)).alias("month"), *keys).agg(
-        (strict_sum(value) / spp).alias("energy_mwh")
-    )
+    if isinstance(samples_per_hour, Column):
+        energy = strict_sum(F.col(value) / samples_per_hour)
+    else:
+        energy = strict_sum(value) / F.lit(float(samples_per_hour))
+    return readings.groupBy(month_start(F.col(time)).alias("month"), *keys).agg(energy.alias("energy_mwh"))

@@ -11,6 +11,8 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -43,6 +45,13 @@ def with_technologies(series: DataFrame, targets: DataFrame) -> DataFrame:
     return series.join(targets.select("technology", "increment_twh"))
 
 
+def join_series(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """Join on ``keys``, where null equals null: a series without a name is a series too."""
+    other = right.select(*[F.col(k).alias(f"_{k}") for k in keys], *[c for c in right.columns if c not in keys])
+    joined = left.join(other, reduce(and_, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys]), how)
+    return joined.withColumns({k: F.coalesce(k, f"_{k}") for k in keys}).drop(*[f"_{k}" for k in keys])
+
+
 def calendar_grid(targets: DataFrame, start: dt.date = config.TARGET_START, end: dt.date = config.TARGET_END) -> DataFrame:
     """Every month of the span for every technology of ``targets``."""
     return targets.select(F.explode(month_sequence(start, end)).alias("month"), "technology")
@@ -84,7 +93,7 @@ def join_baseline_targets(
     """
     grid = with_technologies(monthly.select(*keys).distinct(), targets)
     base = baseline_totals(monthly, keys, year, scale)
-    joined = grid.join(base, [*keys, "technology"], "full")
+    joined = join_series(grid, base, [*keys, "technology"], "full")
     return joined.select(
         *keys, "technology", "baseline_twh", "increment_twh",
         (F.col("baseline_twh") + F.col("increment_twh")).alias("target_twh"),
@@ -116,7 +125,7 @@ def densify_calendar(
     the months are expanded, so no month-level join is needed.
     """
     series = with_technologies(joined.select(*keys).distinct(), targets).drop("increment_twh")
-    anchored = series.join(joined.select(*keys, "technology", "baseline_twh", "target_twh"), [*keys, "technology"], "left")
+    anchored = join_series(series, joined.select(*keys, "technology", "baseline_twh", "target_twh"), [*keys, "technology"], "left")
     months = anchored.select("*", F.explode(month_sequence(start, end)).alias("month"))
     value = F.when(F.col("month") == F.lit(start), F.col("baseline_twh")).when(
         F.col("month") == F.lit(end), F.col("target_twh")
@@ -143,7 +152,7 @@ def target_path(
     steps = months_between(start, end)
     series = with_technologies(monthly.select(*keys).distinct(), targets)
     base = baseline_totals(monthly, keys, year, scale)
-    lines = series.join(base, [*keys, "technology"], "left")
+    lines = join_series(series, base, [*keys, "technology"], "left")
     months = lines.select("*", F.posexplode(month_sequence(start, end)).alias("i", "month"))
     value = F.col("baseline_twh") + F.col("increment_twh") * F.col("i") / F.lit(float(steps))
     return months.select(*keys, "month", "technology", F.lit(label).alias("series_type"), value.alias("value"))

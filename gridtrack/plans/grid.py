@@ -17,12 +17,13 @@ from pyspark.sql import functions as F
 from gridtrack import config
 from gridtrack.functions.periods import days_in_month, month_start, to_twh
 from gridtrack.functions.text import parse_day_time
+from gridtrack.operators.aggregate import lenient_sum
 from gridtrack.operators.periods import expected_days, missing
 from gridtrack.operators.reshape import recode_fuels, unpivot_fuels
 from gridtrack.operators.targets import target_path
 from gridtrack.operators.timeseries import trailing_sum
 from gridtrack.sources.store import materialize
-from gridtrack.sources.grid import expected_length, parse_responses, value_rows, wide_value_rows
+from gridtrack.sources.grid import VECTOR_LENGTH, expected_length, parse_responses, position_columns, value_rows, wide_value_rows
 
 WIDE_COLUMNS = ("response_id", "row_no", "zone", "feed", "datetime") + config.ALL_FUEL_COLUMNS
 
@@ -215,6 +216,57 @@ def forecast_vs_realized(responses: DataFrame, technologies: Sequence[str] = ("W
     )
 
 
+def renewable_share(responses: DataFrame) -> DataFrame:
+    """The renewable share of each zone's generation per month, and in the month's worst hour.
+
+    Rows (zone, month, hours, renewable_mwh, fossil_mwh, share, lowest_share). The
+    latest response of each day counts, and an hour only if both feeds have it. PV
+    is the forecast feed's, which includes self-consumption; all else is realized.
+    """
+    latest = responses.join(latest_response_per_day(responses).select("response_id"), "response_id", "left_semi")
+    rows = wide_value_rows(value_rows(latest)).where(F.col("datetime").isNotNull())
+    realized = F.col("feed") == config.REALIZED
+    fossil = [config.fuel_column(fuel) for fuel in config.GRID_FOSSIL_FUELS]
+    renewable = [c for c in config.REALIZED_COLUMNS if c not in fossil and c != "pv"]
+    hourly = rows.groupBy("zone", "datetime").agg(
+        F.count(F.when(realized, 1)).alias("n_realized"), F.count(F.when(F.col("feed") == config.FORECAST, 1)).alias("n_forecast"),
+        lenient_sum(F.when(realized, _row_value(renewable)).otherwise(F.col("pv"))).alias("renewable"),
+        lenient_sum(F.when(realized, _row_value(fossil))).alias("fossil"),
+    ).where("n_realized > 0 and n_forecast > 0")
+
+    def share(renewable: Column, fossil: Column) -> Column:
+        return F.when(renewable + fossil != 0, renewable / (renewable + fossil))
+
+    monthly = hourly.groupBy("zone", month_start(F.col("datetime")).alias("month")).agg(
+        F.count(F.lit(1)).alias("hours"), F.sum("renewable").alias("renewable_mwh"), F.sum("fossil").alias("fossil_mwh"),
+        F.min(share(F.col("renewable"), F.col("fossil"))).alias("lowest_share"),
+    )
+    return monthly.withColumn("share", share(F.col("renewable_mwh"), F.col("fossil_mwh"))).select(
+        "zone", "month", "hours", "renewable_mwh", "fossil_mwh", "share", "lowest_share"
+    )
+
+
+def realized_full_months(responses: DataFrame, technologies: Sequence[str]) -> DataFrame:
+    """Monthly TWh of the realized feed per zone and technology, scaled up for the hours that have not landed.
+
+    The total is that of :func:`apg_monthly`, times the month's hours over the
+    value rows landed for it. Both come from one pass over the responses.
+    """
+    rows = value_rows(responses.where(F.col("feed") == config.REALIZED)).where(F.col("datetime").isNotNull())
+    usable = F.col("n_values") == VECTOR_LENGTH[config.REALIZED]
+    named = rows.select("zone", month_start(F.col("datetime")).alias("month"), usable.alias("usable"), *position_columns(F.col("values"), F.col("feed")))
+    fuels = dict(grid_technologies(config.REALIZED))
+    grouped = named.groupBy("zone", "month").agg(
+        F.count(F.lit(1)).alias("landed"), F.count(F.when(F.col("usable"), 1)).alias("n"),
+        *[F.sum(F.when(F.col("usable"), _row_value(fuels[t]))).alias(f"s_{t}") for t in technologies],
+    ).where("n > 0")
+    stacked = F.array(*[F.struct(F.lit(t).alias("technology"), F.nullif(F.col(f"s_{t}"), F.lit(0.0)).alias("value")) for t in technologies])
+    hours = days_in_month(F.col("month")) * 24
+    return grouped.select("zone", "month", "landed", F.inline(stacked)).select(
+        "zone", "month", "technology", (to_twh(F.col("value")) * hours / F.col("landed")).alias("value")
+    )
+
+
 def classify_responses(responses: DataFrame) -> DataFrame:
     """Every response with ``reason``: the first problem found, NULL for a usable response.
 

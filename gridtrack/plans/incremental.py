@@ -10,6 +10,8 @@ from __future__ import annotations
 import datetime as dt
 import math
 from collections.abc import Iterable
+from functools import reduce
+from operator import or_
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -30,6 +32,10 @@ CACHE_SCHEMA = (
 CACHE_KEYS = "feed string, year int"
 MANIFEST_SCHEMA = f"{CACHE_KEYS}, version string"
 SNAPSHOT_SCHEMA = "area_name string, production_type string, energy_mwh double, month date"
+REVISED_SCHEMA = (
+    "month date, area_name string, production_type string, readings bigint, missing bigint, energy_mwh double, "
+    "known_mwh double, published timestamp_ntz"
+)
 READINGS_SCHEMA = (
     "unit_code string, date_time timestamp_ntz, area_name string, production_type string, "
     "actual_generation_output double, update_time timestamp_ntz"
@@ -217,6 +223,28 @@ def refresh_monthly(spark: SparkSession, readings: DataFrame, snapshot: str) ->
     return load_snapshot(spark, snapshot)
 
 
+def revise_monthly_energy(spark: SparkSession, readings: DataFrame, table: str, reload: Iterable[dt.date] = ()) -> DataFrame:
+    """Keep the stored monthly energy right as readings are restated, computing again only the months they touch.
+
+    A month is computed as a whole if a row has been published since it was stored,
+    or if ``reload`` names its first day (for rows that landed late under an old
+    date); its rows are those of :func:`units.current_energy`. Other months stay as
+    stored, and so does a changed one if the run stops midway. Returns the table
+    with ``previous_mwh``, the known energy before the last run that changed
+    anything, so a run without new rows gives the same rows again.
+    """
+    months = readings.groupBy(month_start(F.col("date_time")).alias("month")).agg(F.max("update_time").alias("published"))
+    stored = {r["month"]: r["published"] for r in store.read_months(spark, table, REVISED_SCHEMA).select("month", "published").distinct().collect()}
+    landed, reload = {r["month"]: r["published"] for r in months.collect()}, set(reload)
+    todo = [m for m, published in landed.items() if m not in stored or published > stored[m] or m in reload]
+    if todo:
+        touched = readings.where(reduce(or_, [(F.col("date_time") >= _ntz(a)) & (F.col("date_time") < _ntz(b)) for a, b in _month_ranges(todo)]))
+        store.write_months(units.current_energy(touched).join(months, "month"), table)
+    columns = ("month", "area_name", "production_type", "readings", "missing", "energy_mwh", "known_mwh")
+    before = store.read_months(spark, table, REVISED_SCHEMA, back=1).select(*columns[:3], F.col("known_mwh").alias("previous_mwh"))
+    return store.read_months(spark, table, REVISED_SCHEMA).select(*columns).join(before, list(columns[:3]), "left")
+
+
 def load_snapshot(spark: SparkSession, snapshot: str) -> DataFrame:
     """The stored monthly snapshot, or an empty typed table when there is none."""
     return store.read_months(spark, snapshot, SNAPSHOT_SCHEMA).select(

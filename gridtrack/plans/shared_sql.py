@@ -286,3 +286,12 @@ CACHED_ROWS_TEMPLATE = (
 
 # Reading columns most per-unit jobs keep.
 READING_COLUMNS = "date_time, area_name, unit_code, production_type, actual_generation_output, update_time"
+
+# Monthly energy per area and production type from the rows that meet {where}, each reading counted once.
+CURRENT_ENERGY_TEMPLATE = """SELECT CAST(date_trunc('month', date_time) AS DATE) AS month, area_name, production_type, count(*) AS readings,
+  count(*) - count(energy) AS missing, CASE WHEN count(energy) = count(*) THEN sum(energy) END AS energy_mwh, coalesce(sum(energy), 0) AS known_mwh
+FROM (
+  SELECT *, actual_generation_output * CASE resolution_code WHEN 'PT15M' THEN 0.25 WHEN 'PT60M' THEN 1 END AS energy FROM unit_generation WHERE {where}
+  QUALIFY row_number() OVER (PARTITION BY unit_code, date_time ORDER BY update_time DESC, actual_generation_output DESC NULLS LAST,
+    area_name, production_type, resolution_code) = 1
+) GROUP BY ALL"""

@@ -13,8 +13,11 @@ from pyspark.sql import functions as F
 
 from gridtrack import config
 from gridtrack.functions.periods import to_twh
+from gridtrack.operators.targets import target_path
+from gridtrack.operators.timeseries import trailing_sum
 from gridtrack.plans import grid, statistics, units
 from gridtrack.sources.statistics import file_parts
+from gridtrack.sources.store import materialize
 
 _FROM_STATISTICS = tuple(t for t, s in config.BLEND_SOURCE_BY_TECHNOLOGY if s == config.STATISTICS_SOURCE)
 _FROM_GRID = tuple(t for t, s in config.BLEND_SOURCE_BY_TECHNOLOGY if s == config.GRID_SOURCE)
@@ -167,6 +170,31 @@ def blended_tracker_per_zone(zones: DataFrame, lines: DataFrame, responses: Data
     return blend(stat.drop("file_name").join(places, "region"), apg.join(places, "zone")).select(*columns)
 
 
+def nowcast_tracker(zones: DataFrame, lines: DataFrame, responses: DataFrame, targets: DataFrame) -> DataFrame:
+    """Each zone's monthly and trailing generation up to now, with late statistics estimated from the grid feed.
+
+    Rows (zone, month, technology, twh, estimated, trailing_twh, target_twh) for
+    the technologies whose tracker follows the statistics. A month that the latest
+    release of the zone's region lacks is the grid feed's, scaled by the ratio of
+    both sources over the months they share. Every zone is judged by its own rows.
+    """
+    places = zones.select("zone", "region")
+    latest = statistics.latest_release_per_region(lines).join(places, "region", "left_semi").drop("region")
+    monthly = materialize(statistics.econtrol_monthly(latest))
+    stat = monthly.where(F.col("technology").isin(*_FROM_STATISTICS)).select(_region_of_file(), "month", "technology", to_twh(F.col("value")).alias("s"))
+    apg = grid.realized_full_months(responses.join(places, "zone", "left_semi"), _FROM_STATISTICS).withColumnRenamed("value", "g")
+    keys = ["zone", "month", "technology"]
+    both = materialize(stat.join(places, "region").select(*keys, "s").join(apg, keys, "full"))
+    shared = both.where("s is not null and g is not null").groupBy("zone", "technology").agg(
+        (F.sum("s") / F.nullif(F.sum("g"), F.lit(0.0))).alias("factor")
+    )
+    twh = F.coalesce("s", F.col("g") * F.col("factor"))
+    filled = both.join(shared, ["zone", "technology"], "left").select(*keys, twh.alias("twh"), F.col("s").isNull().alias("estimated"))
+    trailing = trailing_sum(filled.withColumn("trailing_twh", F.col("twh")), ["zone", "technology"], value="trailing_twh")
+    path = target_path(monthly, targets, ["file_name"]).select(_region_of_file(), "month", "technology", F.col("value").alias("target_twh"))
+    return trailing.join(path.join(places, "region").drop("region"), keys, "left").select(*keys, "twh", "estimated", "trailing_twh", "target_twh")
+
+
 def target_outlook(tracker: DataFrame) -> DataFrame:
     """Where each zone's technologies will stand in the target month if their trend goes on, against the target.
 

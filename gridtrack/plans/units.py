@@ -10,13 +10,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridtrack import config
 from gridtrack.functions.periods import days_in_month, month_start, to_twh
 from gridtrack.functions.recode import recode_production_type
-from gridtrack.operators.aggregate import power_to_energy, strict_sum
+from gridtrack.operators.aggregate import lenient_sum, power_to_energy, strict_sum
 from gridtrack.operators.periods import expected_months
 from gridtrack.operators.timeseries import trailing_sum
 
@@ -203,3 +203,114 @@ def unit_capacity_factor(readings: DataFrame) -> DataFrame:
         "unit_code", "month", "energy_mwh", "capacity_mw", hours.alias("hours"),
         F.when(F.col("capacity_mw") > 0, F.col("energy_mwh") / (F.col("capacity_mw") * hours)).alias("capacity_factor"),
     )
+
+
+def publications(readings: DataFrame) -> DataFrame:
+    """Every row with ``replaced_at``: when a later one for the same (unit_code, date_time) was published, NULL for the last.
+
+    Of rows published together the one with the largest output counts, NULL last,
+    then that with the smallest area, production type and resolution. The others,
+    and all but one of exact repeats, are replaced at the time they appear.
+    """
+    reading = Window.partitionBy("unit_code", "date_time").orderBy(
+        F.col("update_time").asc(), F.col("actual_generation_output").asc_nulls_first(),
+        F.col("area_name").desc(), F.col("production_type").desc(), F.col("resolution_code").desc(),
+    )
+    return readings.withColumn("replaced_at", F.lead("update_time").over(reading))
+
+
+def reading_energy() -> Column:
+    """A reading's MWh: its output times its interval's length; NULL without an output or a known resolution."""
+    code = F.col("resolution_code")
+    return F.col("actual_generation_output") * F.when(code == "PT15M", F.lit(0.25)).when(code == "PT60M", F.lit(1.0))
+
+
+def energy_as_published(readings: DataFrame, most_months: int = 12) -> DataFrame:
+    """Each month's energy as it was known 0 to ``most_months`` months after its end, against what is known now.
+
+    Rows (area_name, production_type, month, months_waited, readings, energy_mwh,
+    final_mwh, share). A publication counts from the first cut-off after it to the
+    last one before its replacement, so every row is read once and summed into the
+    cut-offs it counts for, before the shuffle by month.
+    """
+    month = month_start(F.col("date_time"))
+
+    def waited(published: Column) -> Column:
+        """Months to wait after ``month`` until ``published`` lies before the cut-off."""
+        return (F.year(published) - F.year("date_time")) * 12 + F.month(published) - F.month("date_time")
+
+    never = F.lit(most_months + 1)
+    rows = publications(readings).select(
+        "area_name", "production_type", month.alias("month"), reading_energy().alias("energy"), F.col("replaced_at").isNull().alias("final"),
+        F.greatest(F.lit(0), waited(F.col("update_time"))).alias("start"),
+        F.when(F.col("replaced_at").isNull(), never).otherwise(F.greatest(F.lit(0), waited(F.col("replaced_at")))).alias("after"),
+    )
+    known = []
+    for wait in range(most_months + 1):
+        counts = (F.col("start") <= wait) & (F.col("after") > wait)
+        known += [F.count(F.when(counts, 1)).alias(f"n{wait}"), lenient_sum(F.when(counts, F.col("energy"))).alias(f"e{wait}")]
+    sums = rows.groupBy("area_name", "production_type", "month").agg(*known, lenient_sum(F.when(F.col("final"), F.col("energy"))).alias("final_mwh"))
+    waits = F.array(*[
+        F.struct(F.lit(w).alias("months_waited"), F.col(f"n{w}").alias("readings"), F.col(f"e{w}").alias("energy_mwh")) for w in range(most_months + 1)
+    ])
+    return sums.select("area_name", "production_type", "month", F.inline(waits), "final_mwh").withColumn(
+        "share", F.when(F.col("final_mwh") != 0, F.col("energy_mwh") / F.col("final_mwh"))
+    )
+
+
+def current_energy(readings: DataFrame) -> DataFrame:
+    """Monthly energy per area and production type, each reading counted once, in its latest publication.
+
+    Rows (month, area_name, production_type, readings, missing, energy_mwh,
+    known_mwh): ``missing`` readings have no energy and make ``energy_mwh`` NULL;
+    ``known_mwh`` sums the others.
+    """
+    latest = publications(readings).where(F.col("replaced_at").isNull()).withColumn("energy", reading_energy())
+    return latest.groupBy(month_start(F.col("date_time")).alias("month"), "area_name", "production_type").agg(
+        F.count(F.lit(1)).alias("readings"), F.count(F.when(F.col("energy").isNull(), 1)).alias("missing"),
+        strict_sum("energy").alias("energy_mwh"), lenient_sum("energy").alias("known_mwh"),
+    )
+
+
+def capacity_expansion(readings: DataFrame, technologies: Sequence[str] = config.TECHNOLOGIES) -> DataFrame:
+    """Installed capacity per area, technology and month, and what was new in it.
+
+    Rows (area_name, technology, month, units, capacity_mw, new_units, new_mw). A
+    unit has the capacity, area and type of its latest row that states a capacity,
+    from that row's month on, with or without readings. Readings are reduced to
+    one row per unit and month before anything else, and only those are spread
+    over the months they hold for.
+    """
+    far = F.lit("9999-01-01 00:00:00").cast("timestamp_ntz")
+    # The least of these is the latest row; times are turned round so that names can stay in order.
+    latest = F.struct(
+        (far - F.col("date_time")).alias("date_time"), (far - F.col("update_time")).alias("update_time"),
+        (-F.col("installed_gen_capacity")).alias("capacity"), "area_name", "production_type",
+    )
+    stated = readings.where(F.col("installed_gen_capacity").isNotNull())
+    monthly = stated.groupBy("unit_code", month_start(F.col("date_time")).alias("month")).agg(F.min(latest).alias("x"))
+    last = readings.agg(month_start(F.max("date_time"))).head()[0]
+    unit = Window.partitionBy("unit_code").orderBy("month")
+    until = F.coalesce(F.add_months(F.lead("month").over(unit), -1), F.lit(last).cast("date"))
+    step = F.expr("INTERVAL 1 MONTH")
+    held = monthly.select(
+        "month", until.alias("until"), F.min("month").over(unit).alias("first"), F.col("x.area_name").alias("area_name"),
+        recode_production_type(F.col("x.production_type")).alias("technology"), (-F.col("x.capacity")).alias("capacity"),
+    ).where(F.col("technology").isin(*technologies))
+    months = held.select("area_name", "technology", "capacity", "first", F.explode(F.sequence("month", "until", step)).alias("month"))
+    new = F.col("month") == F.col("first")
+    counted = months.groupBy("area_name", "technology", "month").agg(
+        F.count(F.lit(1)).alias("units"), F.sum("capacity").alias("capacity_mw"),
+        F.count(F.when(new, 1)).alias("new_units"), lenient_sum(F.when(new, F.col("capacity"))).alias("new_mw"),
+    )
+    # Months in which all units of an area had moved to another area or type still get a row.
+    series = Window.partitionBy("area_name", "technology").orderBy("month")
+    gap = F.coalesce(F.add_months(F.lead("month").over(series), -1), F.lit(last).cast("date"))
+    spread = counted.withColumn("gap", gap).withColumn("at", F.explode(F.sequence("month", "gap", step)))
+    own = F.col("at") == F.col("month")
+    none = F.lit(0).cast("bigint")
+    return spread.select(
+        "area_name", "technology", F.col("at").alias("month"), F.when(own, F.col("units")).otherwise(none).alias("units"),
+        F.when(own, F.col("capacity_mw")).otherwise(0.0).alias("capacity_mw"),
+        F.when(own, F.col("new_units")).otherwise(none).alias("new_units"), F.when(own, F.col("new_mw")).otherwise(0.0).alias("new_mw"),
+    )

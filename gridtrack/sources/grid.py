@@ -103,7 +103,7 @@ def value_rows_parsed(parsed: DataFrame, value_field: str | None = None) -> Data
     )
 
 
-def _position_columns(values: Column, feed: Column) -> list[Column]:
+def position_columns(values: Column, feed: Column) -> list[Column]:
     """The 14 fuel columns of the union of both feeds, filled from the vector by feed."""
     realized = feed == config.REALIZED
     forecast = feed == config.FORECAST
@@ -127,7 +127,7 @@ def wide_value_rows(rows: DataFrame) -> DataFrame:
     usable = rows.where(F.col("n_values") == expected_length(F.col("feed")))
     return usable.select(
         "response_id", "row_no", "zone", "feed", "day", "datetime",
-        *_position_columns(F.col("values"), F.col("feed")),
+        *position_columns(F.col("values"), F.col("feed")),
     )
 
 

@@ -28,7 +28,15 @@ def file_parts(file_name: Column) -> tuple[Column, Column]:
 
 
 def _cells(line: Column) -> Column:
-    return F.transform(F.split(line, ";", -1), trim_space)
+    """The trimmed cells of a line. A quoted cell may hold semicolons, and a doubled quote stands for one."""
+    quoted = F.regexp_extract_all(F.concat(F.lit(";"), line), F.lit(r';(\s*"(?:[^"]++|"")*+"[^;]*|[^;]*)'))
+    plain = F.transform(F.split(line, ";", -1), trim_space)
+    return F.when(F.contains(line, F.lit('"')), F.transform(quoted, lambda c: _unquoted(trim_space(c)))).otherwise(plain)
+
+
+def _unquoted(cell: Column) -> Column:
+    inner = F.regexp_extract(cell, r'(?s)^"(.*)"$', 1)
+    return F.when(cell.rlike(r'(?s)^".*"$'), trim_space(F.replace(inner, F.lit('""'), F.lit('"')))).otherwise(cell)
 
 
 def statistics_header(lines: DataFrame) -> DataFrame:
@@ -39,7 +47,7 @@ def statistics_header(lines: DataFrame) -> DataFrame:
     cells of both pasted per position; where a name repeats, its first position wins.
     """
     starts = (
-        lines.where(trim_space(F.substring_index("line", ";", 1)) == config.STATISTICS_HEADER_CELL)
+        lines.where(_unquoted(trim_space(F.substring_index("line", ";", 1))) == config.STATISTICS_HEADER_CELL)
         .groupBy("file_name").agg(F.min("line_no").alias("header_line"))
     )
 

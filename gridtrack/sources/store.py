@@ -38,11 +38,11 @@ def manifest_path(root: str) -> str:
     return f"{root.rstrip('/')}/{MANIFEST}"
 
 
-def stored_partitions(spark: SparkSession, root: str, schema: StructType | str) -> DataFrame:
-    """The partitions that the newest manifest file of ``root`` names."""
+def stored_partitions(spark: SparkSession, root: str, schema: StructType | str, back: int = 0) -> DataFrame:
+    """The partitions that the newest manifest file of ``root`` names, or the one ``back`` writes earlier."""
     listed = read_or_empty(spark, manifest_path(root), "at string, " + schema).inputFiles()
-    newest = max(listed, key=lambda file: file.rsplit("/", 2)[-2], default=None)
-    return spark.createDataFrame([], schema) if newest is None else spark.read.schema(schema).parquet(newest)
+    newest = sorted(listed, key=lambda file: file.rsplit("/", 2)[-2], reverse=True)[back : back + 1]
+    return spark.read.schema(schema).parquet(*newest) if newest else spark.createDataFrame([], schema)
 
 
 def record_partitions(spark: SparkSession, root: str, rows: Iterable[tuple], schema: StructType | str, at: str) -> None:
@@ -66,26 +66,27 @@ def replace_partition(df: DataFrame, path: str, **keys: str | int) -> None:
     df.drop(*keys).write.mode("overwrite").parquet(f"{path.rstrip('/')}/{part}")
 
 
-def current_versions(spark: SparkSession, root: str, keys: str) -> dict[tuple, str]:
+def current_versions(spark: SparkSession, root: str, keys: str, back: int = 0) -> dict[tuple, str]:
     """The current version of each partition of a table kept by :func:`write_versions`.
 
     ``keys`` are the partition columns with their types. Partitions are months or
     years, so there are as many as the calendar has, not as there are rows.
     """
-    return {tuple(r)[:-1]: r["version"] for r in stored_partitions(spark, root, f"{keys}, version string").collect()}
+    return {tuple(r)[:-1]: r["version"] for r in stored_partitions(spark, root, f"{keys}, version string", back).collect()}
 
 
-def read_versions(spark: SparkSession, root: str, schema: str, keys: str, wanted: Callable[..., bool] | None = None) -> DataFrame:
+def read_versions(spark: SparkSession, root: str, schema: str, keys: str, wanted: Callable[..., bool] | None = None, back: int = 0) -> DataFrame:
     """The current rows of a table kept by :func:`write_versions`, or of the partitions whose keys are ``wanted``.
 
     ``schema`` includes the keys. Only the folders of current versions are listed
     and read, and no later write changes them. A partition whose folder was
-    emptied or deleted has no rows.
+    emptied or deleted has no rows. ``back`` reads the table as it was that many
+    writes ago, as far as its folders are still there.
     """
     names = [k.split()[0] for k in keys.split(", ")]
     folders = [
         "/".join([f"version={version}", *(f"{n}={'__HIVE_DEFAULT_PARTITION__' if v is None else v}" for n, v in zip(names, key))])
-        for key, version in current_versions(spark, root, keys).items() if wanted is None or wanted(*key)
+        for key, version in current_versions(spark, root, keys, back).items() if wanted is None or wanted(*key)
     ]
     base, columns = root.rstrip("/"), spark.createDataFrame([], schema).columns
     if not folders:
@@ -138,9 +139,9 @@ def current_months(spark: SparkSession, root: str) -> dict[dt.date | None, str]:
     return {month: version for (month,), version in current_versions(spark, root, MONTH).items()}
 
 
-def read_months(spark: SparkSession, root: str, schema: str, months: Iterable[dt.date | None] | None = None) -> DataFrame:
-    """The current rows of a table stored by month, or only those of the given ``months``."""
-    return read_versions(spark, root, schema, MONTH, None if months is None else set(months).__contains__)
+def read_months(spark: SparkSession, root: str, schema: str, months: Iterable[dt.date | None] | None = None, back: int = 0) -> DataFrame:
+    """The current rows of a table stored by month, or only those of the given ``months`` (see :func:`read_versions`)."""
+    return read_versions(spark, root, schema, MONTH, None if months is None else set(months).__contains__, back)
 
 
 def write_months(df: DataFrame, root: str) -> None:

@@ -5,8 +5,12 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
-from gridtrack.plans import grid, statistics, trackers, units
+from gridtrack.operators import targets
+from gridtrack.operators.aggregate import power_to_energy
+from gridtrack.plans import grid, incremental, statistics, trackers, units
+from gridtrack.sources.statistics import scan_statistics_cells
 from tests.test_sources import SCHEMA, STATISTICS_FILE, lines_df, response
 
 READINGS = (
@@ -93,3 +97,155 @@ def test_distinct_units_stay_within_five_percent_for_many_large_groups(spark):
     )
     got = [r["units"] for r in units.approx_distinct_units(rows).collect()]
     assert len(got) == 300 and all(abs(n - 20_000) <= 1_000 for n in got)
+
+
+def hour(at, values):
+    """A made-up value row: ``at`` is (day, month, year, hour)."""
+    return {"DF": "{:02d}.{:02d}.{}".format(*at), "TF": f"{at[3]:02d}:00", "V": [{"val": v} for v in values]}
+
+
+def realized(wind=0, pv=0, biomass=0, gas=0, river=0):
+    return [wind, pv, biomass, gas, 0, 0, 0, 0, river, 0, 0, 0, 0]
+
+
+def test_refetch_plan(spark):
+    # Good on the 2nd and 5th; the 3rd is broken, the 4th was never fetched, the 6th has one good and one broken response.
+    good = [hour((1, 1, 2020, 0), [1, 2, 3])]
+    bodies = {2: [good], 3: ["{"], 5: [good], 6: [None, good]}
+    rows = [response(10 * day + i, "forecast", dt.date(2020, 1, day), body) for day, all_of in bodies.items() for i, body in enumerate(all_of)]
+    plan = grid.refetch_plan(spark.createDataFrame(rows, SCHEMA), dt.date(2020, 1, 1), dt.date(2020, 1, 7))
+    got = {(r["feed"], r["first_day"].day, r["last_day"].day, r["missing_days"], r["bad_days"]) for r in plan.collect()}
+    assert got == {("forecast", 1, 1, 1, 0), ("forecast", 3, 4, 1, 1), ("forecast", 7, 7, 1, 0), ("realized", 1, 7, 7, 0)}
+
+
+def test_hour_coverage_and_forecast_against_realized(spark):
+    rows = [
+        response(1, "realized", dt.date(2020, 2, 1), [hour((1, 2, 2020, 0), realized(4, 1)), hour((1, 2, 2020, 0), realized(2, 0)), hour((1, 2, 2020, 1), [9])]),
+        response(2, "forecast", dt.date(2020, 2, 1), [hour((1, 2, 2020, 0), [20, 9, None])]),
+        response(3, "forecast", dt.date(2020, 3, 1), [hour((1, 3, 2020, 0), [20, 9, 1])]),
+    ]
+    responses = spark.createDataFrame(rows, SCHEMA)
+    coverage = {(r["feed"], r["month"].month): tuple(r)[3:] for r in grid.response_hour_coverage(responses).collect()}
+    assert coverage == {("realized", 2): (3, 2, 696, 1), ("forecast", 2): (1, 1, 696, 0), ("forecast", 3): (1, 1, 744, 0)}
+    got = {r["technology"]: (r["month"].month, r["realized_mwh"], r["forecast_mwh"], r["ratio"]) for r in grid.forecast_vs_realized(responses).collect()}
+    assert got == {"Wind": (2, 6.0, 9.0, 1.5), "PV": (2, 1.0, 0.0, 0.0)}
+
+
+def test_target_outlook_follows_the_line_through_known_months(spark):
+    # One TWh more each month from January 2020: 131 more by December 2030.
+    first, last = dt.date(2020, 1, 1), dt.date(2030, 12, 1)
+    rows = [("AT", "Wind", "Realisiert", dt.date(2020, m, 1), float(m)) for m in (1, 2, 4)] + [("AT", "Wind", "Realisiert", dt.date(2020, 5, 1), None)]
+    rows += [("AT", "Wind", "Ziel", first, 5.0), ("AT", "Wind", "Ziel", last, 140.0), ("AT", "PV", "Realisiert", first, 1.0)]
+    tracker = spark.createDataFrame(rows, "zone string, technology string, series_type string, month date, value double")
+    got = {r["technology"]: tuple(r)[2:] for r in trackers.target_outlook(tracker).collect()}
+    assert got["Wind"] == (3, pytest.approx(12), pytest.approx(132), 140.0, pytest.approx(8)) and got["PV"] == (1, None, None, None, None)
+
+
+def zone_tables(spark):
+    """Made-up sources of one zone: statistics for 2020 (wind 2 TWh a month), the grid feed from December 2020 on (1 TWh an hour landed)."""
+    zones = spark.createDataFrame([("AT", "r9", "AT CTY"), ("XX", "r8", None)], "zone string, region string, area_name string")
+    months = [f"2020-{m:02d}-01;1000000;0;7;0;2000000;0" for m in range(1, 13)]
+    lines = lines_df(spark, STATISTICS_FILE[:13] + months, "el_dataset_mn_r9_202012.csv")
+    rows = [hour((1, 12, 2020, 0), realized(1_000_000, river=1_000_000)), hour((1, 1, 2021, 0), realized(3_000_000, river=0))]
+    responses = spark.createDataFrame([response(1, "realized", dt.date(2020, 12, 1), rows)], SCHEMA)
+    targets = spark.createDataFrame([("Wasserkraft", 5.0), ("Wind", 131.0), ("PV", 1.0)], "technology string, increment_twh double")
+    return zones, lines, responses, targets
+
+
+def test_trackers_per_zone(spark):
+    zones, lines, responses, targets = zone_tables(spark)
+    got = {(r["zone"], r["technology"], r["series_type"], r["month"]): (r["value"], r["source"]) for r in trackers.blended_tracker_per_zone(zones, lines, responses, targets).collect()}
+    assert got["AT", "Wind", "Ziel", dt.date(2020, 2, 1)] == (25.0, "econtrol") and got["AT", "Wind", "Realisiert", dt.date(2020, 12, 1)] == (24.0, "econtrol")
+    assert {zone for zone, *_ in got} == {"AT"}
+    readings = spark.createDataFrame([reading("a", 0, 8_000_000.0)], READINGS)
+    rows = {(r["technology"], r["month"]): tuple(r)[3:] for r in trackers.reconcile_sources(zones, lines, responses, readings).collect()}
+    assert rows["Wind", dt.date(2020, 12, 1)] == (1.0, 2.0, None, -0.5, None)
+    assert rows["PV", dt.date(2021, 2, 1)] == (None, None, 2.0, None, None)
+
+
+def test_nowcast_scales_the_grid_feed_to_the_statistics(spark):
+    got = {(r["technology"], r["month"]): tuple(r)[3:] for r in trackers.nowcast_tracker(*zone_tables(spark)).collect()}
+    # One of 744 hours landed, so December's grid total counts 744 times: the factor is 2 / 744, and January gets 3 x 744 x 2 / 744.
+    assert got["Wind", dt.date(2020, 12, 1)] == (2.0, False, 24.0, pytest.approx(24 + 11))
+    assert got["Wind", dt.date(2021, 1, 1)] == (pytest.approx(6), True, pytest.approx(28), pytest.approx(24 + 12))
+    # A grid total of zero is a missing one.
+    assert got["Wasserkraft", dt.date(2021, 1, 1)] == (None, True, None, pytest.approx(12 + 5 * 12 / 131))
+
+
+def test_renewable_share_counts_hours_that_both_feeds_have(spark):
+    day = dt.date(2020, 1, 1)
+    real = [hour((1, 1, 2020, 0), realized(wind=6, pv=100, gas=2)), hour((1, 1, 2020, 1), realized(gas=10)), hour((1, 1, 2020, 2), realized(wind=50))]
+    rows = [
+        response(1, "realized", day, [hour((1, 1, 2020, 0), realized(wind=999))]), response(2, "realized", day, real),
+        response(3, "forecast", day, [hour((1, 1, 2020, 0), [0, 7, 2]), hour((1, 1, 2020, 1), [0, 7, None])]),
+    ]
+    (got,) = grid.renewable_share(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert tuple(got)[2:] == (2, 8.0, 12.0, 0.4, 0.0)
+
+
+def published(unit, at, output, when, area="A", resolution="PT60M", capacity=None):
+    return (unit, at, resolution, area, "Solar", output, capacity, when)
+
+
+def test_energy_as_published(spark):
+    at = dt.datetime(2021, 2, 1)
+    rows = [
+        published("a", at, 4.0, dt.datetime(2021, 2, 20)), published("a", at, 6.0, dt.datetime(2021, 4, 1)),  # the last counts from two months on
+        published("b", at, 1.0, dt.datetime(2021, 2, 2)), published("b", at, 1.0, dt.datetime(2021, 2, 2)), published("b", at, None, dt.datetime(2021, 2, 2)),
+        published("c", at, 8.0, dt.datetime(2022, 6, 1), resolution="PT15M"),
+    ]
+    got = {r["months_waited"]: (r["readings"], r["energy_mwh"], r["final_mwh"]) for r in units.energy_as_published(spark.createDataFrame(rows, READINGS)).collect()}
+    assert got == {w: (2, 5.0 if w < 2 else 7.0, 9.0) for w in range(13)}
+
+
+def test_capacity_expansion_follows_units_that_move_or_fall_silent(spark):
+    when = dt.datetime(2022, 1, 1)
+    rows = [
+        published("a", dt.datetime(2021, 1, 5), 1.0, when, capacity=10.0), published("a", dt.datetime(2021, 3, 5), 1.0, when, area="B", capacity=12.0),
+        published("b", dt.datetime(2021, 4, 5), None, when, capacity=5.0), published("b", dt.datetime(2021, 5, 5), 1.0, when),
+    ]
+    got = {(r["area_name"], r["month"].month): tuple(r)[3:] for r in units.capacity_expansion(spark.createDataFrame(rows, READINGS)).collect()}
+    assert got == {
+        ("A", 1): (1, 10.0, 1, 10.0), ("A", 2): (1, 10.0, 0, 0.0), ("A", 3): (0, 0.0, 0, 0.0), ("A", 4): (1, 5.0, 1, 5.0), ("A", 5): (1, 5.0, 0, 0.0),
+        ("B", 3): (1, 12.0, 0, 0.0), ("B", 4): (1, 12.0, 0, 0.0), ("B", 5): (1, 12.0, 0, 0.0),
+    }
+
+
+def test_revised_months_and_named_ones(spark, scratch):
+    january, february = dt.datetime(2021, 1, 1), dt.datetime(2021, 2, 1)
+    first = [published("a", january, 1.0, january), published("a", february, 2.0, february)]
+    late = published("b", january, 10.0, dt.datetime(2020, 1, 1))  # landed late, under an old date
+
+    def run(rows, **named):
+        out = incremental.revise_monthly_energy(spark, spark.createDataFrame(rows, READINGS), scratch, **named)
+        return {r["month"].month: (r["readings"], r["energy_mwh"], r["previous_mwh"]) for r in out.collect()}
+
+    assert run(first) == {1: (1, 1.0, None), 2: (1, 2.0, None)}
+    restated = [*first, late, published("a", february, 3.0, dt.datetime(2021, 5, 1))]
+    assert run(restated) == run(restated) == {1: (1, 1.0, 1.0), 2: (1, 3.0, 2.0)}
+    assert run(restated, reload=[january.date()]) == {1: (2, 11.0, 1.0), 2: (1, 3.0, 3.0)}
+
+
+def test_areas_may_report_at_different_rates(spark):
+    rows = [reading("a", 0, 4.0), reading("a", 15, 4.0), reading("b", 0, 4.0, "PT60M"), reading("c", 0, 1.0, None)]
+    rate = F.when(F.col("resolution_code") == "PT15M", 4).when(F.col("resolution_code") == "PT60M", 1)
+    energy = power_to_energy(spark.createDataFrame(rows, READINGS), ["unit_code"], samples_per_hour=rate)
+    assert {r["unit_code"]: r["energy_mwh"] for r in energy.collect()} == {"a": 2.0, "b": 4.0, "c": None}
+
+
+def test_a_series_without_a_name_has_a_target(spark):
+    monthly = spark.createDataFrame([(None, dt.date(2020, 1, 1), "PV", 3e6), ("x", dt.date(2020, 1, 1), "PV", 1e6)], "zone string, month date, technology string, value double")
+    goals = spark.createDataFrame([("PV", 131.0)], "technology string, increment_twh double")
+    second = dt.date(2020, 2, 1)
+    assert {r["zone"]: r["value"] for r in targets.target_path(monthly, goals, ["zone"]).where(F.col("month") == F.lit(second)).collect()} == {None: 4.0, "x": 2.0}
+    joined = targets.join_baseline_targets(monthly, goals, ["zone"])
+    assert {r["zone"]: r["target_twh"] for r in joined.collect()} == {None: 134.0, "x": 132.0}
+    dense = targets.densify_calendar(joined, goals, ["zone"]).where("value is not null")
+    assert sorted((r["zone"] or "", r["value"]) for r in dense.collect()) == [("", 3.0), ("", 134.0), ("x", 1.0), ("x", 132.0)]
+
+
+def test_quoted_statistics_cells(spark):
+    lines = ['"Gliederung1";Hydr;"PV"', "Gliederung2;_;_", *["meta"] * 7, '2020-01-01;"1.234,5";"a;b"', '"say ""x""";5" pipe;', ';"open;2']
+    cells = {(r["line_no"], r["column_name"]): r["cell"] for r in scan_statistics_cells(lines_df(spark, lines, "f.csv")).collect()}
+    by_line = [[cells[n, c] for c in ("Gliederung1Gliederung2", "Hydr_", "PV_")] for n in (10, 11, 12)]
+    assert by_line == [["2020-01-01", "1.234,5", "a;b"], ['say "x"', '5" pipe', ""], ["", '"open', "2"]]
