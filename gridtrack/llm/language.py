@@ -10,10 +10,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridtrack.llm.common import bounded_sample, utf8
+from gridtrack.sources.store import materialize
 
 LETTERS = re.compile(r"[^\W\d_]+")
 UNDETERMINED = "und"
@@ -23,16 +24,13 @@ UNDETERMINED = "und"
 class Settings:
     """``rows`` bounds the documents learned from.
 
-    Of each language the ``words`` most frequent words and, for each length up to
-    ``longest``, the ``grams`` most frequent character n-grams are kept; a word must
-    occur at least ``least`` times.
+    Of these, every word and every character n-gram up to ``longest`` characters
+    is kept that a language has at least ``least`` times; 1 keeps all.
     """
 
     rows: int = 8_192
-    words: int = 20_000
-    grams: int = 10_000
     longest: int = 4
-    least: int = 3
+    least: int = 1
 
 
 @dataclass(frozen=True)
@@ -65,8 +63,8 @@ def grams_of(word: str, size: int) -> list[str]:
 def train(examples: DataFrame, key: str = "doc_id", text: str = "text", language: str = "lang", settings: Settings = Settings()) -> Model:
     """Learn word and n-gram frequencies from texts whose language is known.
 
-    Rows without a language or text are ignored. The model's size is bounded by
-    the settings, so it can be held by every task.
+    Rows without a language or text are ignored. The model is bounded by the
+    documents learned from, so it can be held by every task.
     """
     known = bounded_sample(examples.filter(F.col(language).isNotNull() & F.col(text).isNotNull()), key, settings.rows)
 
@@ -95,33 +93,29 @@ def train(examples: DataFrame, key: str = "doc_id", text: str = "text", language
         .mapInArrow(count, "language string, size int, piece string, n bigint")
         .groupBy("language", "size", "piece").agg(F.sum("n").alias("n"))
     )
-    group = Window.partitionBy("language", "size")
-    kept = (
-        pieces.withColumn("total", F.sum("n").over(group))
-        .withColumn("place", F.row_number().over(group.orderBy(F.desc("n"), "piece")))
-        .filter(F.when(F.col("size") == 0, (F.col("place") <= settings.words) & (F.col("n") >= settings.least)).otherwise(F.col("place") <= settings.grams))
-        .drop("place").collect()
-    )
-    totals = {(r["language"], r["size"]): r["total"] for r in kept}
-    languages = sorted({r["language"] for r in kept})
+    pieces = materialize(pieces)
+    totals = {(r["language"], r["size"]): r["n"] for r in pieces.groupBy("language", "size").agg(F.sum("n").alias("n")).collect()}
+    kept = pieces.filter(F.col("n") >= settings.least).orderBy("size", "piece").toArrow()
+    kept = list(zip(*(kept[x].to_pylist() for x in ("language", "size", "piece", "n")), strict=True))
+    languages = sorted({of for of, _ in totals})
     column = {x: i for i, x in enumerate(languages)}
     words: dict[str, int] = {}
     grams: dict[str, int] = {}
-    for r in sorted(kept, key=lambda r: (r["size"], r["piece"])):
-        (grams if r["size"] else words).setdefault(r["piece"], len(words) + len(grams))
+    for _, size, piece, _ in kept:
+        (grams if size else words).setdefault(piece, len(words) + len(grams))
     counts = np.full((len(words) + len(grams), len(languages)), 0.5)
     scale = np.ones_like(counts)
-    for r in kept:
-        counts[(grams if r["size"] else words)[r["piece"]], column[r["language"]]] += r["n"]
+    for of, size, piece, n in kept:
+        counts[(grams if size else words)[piece], column[of]] += n
     for pieces_, sized in ((words, lambda _: 0), (grams, len)):
         for piece, row in pieces_.items():
             scale[row] = [totals.get((x, sized(piece)), 0) + 1 for x in languages]
     share = np.array([totals.get((x, 1), 0) + 1 for x in languages], float)
     # N-grams met only once stand for those that a new text has and the model lacks.
     usual = np.zeros(len(languages))
-    for r in kept:
-        if r["size"] == settings.longest and r["n"] > 1:
-            usual[column[r["language"]]] += r["n"] / r["total"]
+    for of, size, _, n in kept:
+        if size == settings.longest and n > 1:
+            usual[column[of]] += n / totals[of, size]
     return Model(languages, np.log(share / share.sum()) if languages else share, words, grams, np.log(counts / scale), settings.longest, usual)
 
 

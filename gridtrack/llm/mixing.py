@@ -146,7 +146,7 @@ def mix(
     special = units.filter("block < 0").select("number", "unit", F.col("block").alias("own"), F.lit(None).cast("array<bigint>").alias("once")).union(
         singles.join(dealt.filter(F.col("block") == SINGLES), "number").select("number", "unit", F.lit(None).cast("bigint"), "shards")
     )
-    planned = placed.join(F.broadcast(special), ["number", "unit"], "left").withColumn("block", F.coalesce("own", "block")).join(dealt, ["number", "block"], "left")
+    planned = placed.join(special, ["number", "unit"], "left").withColumn("block", F.coalesce("own", "block")).join(dealt, ["number", "block"], "left")
     none = F.array().cast("array<bigint>")
     shards = F.when(F.col("size") == 0, none).otherwise(F.concat(F.coalesce("shards", none), F.coalesce("once", none)))
     return planned.select(F.col("id").alias(key), F.col("source").alias(source), "size", "source_size", "target", shards.alias("shards"))
@@ -184,7 +184,7 @@ def _singles(units: DataFrame, blocks: DataFrame) -> DataFrame:
     tried = materialize(_in_turn(units.join(opened, ["number", "block"]).withColumn("turn", F.xxhash64(F.lit(SEED), "unit")), "unit"))
     gaps = tried.groupBy("number").agg(F.first("gap").alias("left"))
     fitting = (
-        units.join(others.select("number", "block"), ["number", "block"]).join(F.broadcast(gaps), "number").filter("size <= left")
+        units.join(others.select("number", "block"), ["number", "block"]).join(gaps, "number").filter("size <= left")
         .join(tried.filter("taken").select("number", "unit"), ["number", "unit"], "left_anti")
     )
     fitting = materialize(fitting)

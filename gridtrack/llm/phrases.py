@@ -106,8 +106,10 @@ def compare_neighbours(docs: DataFrame, key: str = "doc_id", text: str = "text",
     before = spark.createDataFrame([(first, firsts[i - 1][0]) for i, (_, first) in enumerate(firsts)], "turn bigint, before int")
     dealt = (
         ranged.join(F.broadcast(before), "turn", "left")
-        .withColumn("to", F.explode(F.array_compact(F.array("range", "before"))))
-        .select("key", "turn", "text", F.col("to").alias("range"), (F.col("to") != F.col("range")).alias("ahead"))
+        .withColumn("to", F.explode(F.array_compact(F.array(
+            F.struct("range", F.lit(False).alias("ahead")), F.when(F.col("before").isNotNull(), F.struct(F.col("before").alias("range"), F.lit(True).alias("ahead")))
+        ))))
+        .select("key", "turn", "text", "to.range", "to.ahead")
         .repartition(ranges // 4, "range").sortWithinPartitions("range", "ahead", "turn", "text")
     )
 

@@ -94,16 +94,25 @@ def _links(radius: int) -> Column:
     return links
 
 
-def near_links(prints: DataFrame, radius: int = 4, parts: int = 5, tile_rows: int = 4096) -> DataFrame:
+def parts_for(prints: int, radius: int, tile_rows: int = 4096) -> int:
+    """The fewest parts with which groups of ``prints`` random fingerprints stay within a tile."""
+    parts = radius + 1
+    while parts < BITS and prints > tile_rows * 2 ** (BITS * (parts - radius) // parts):
+        parts += 1
+    return parts
+
+
+def near_links(prints: DataFrame, radius: int = 4, parts: int | None = None, tile_rows: int = 4096) -> DataFrame:
     """Links (left, right) that connect all ``prints`` (node, bits) within ``radius`` bits of each other.
 
     The 64 bits are cut into ``parts`` parts. Two fingerprints within the radius
     agree in at least ``parts - radius`` whole parts, so only fingerprints that
     share those are compared; none is missed. With more parts the groups
-    compared get smaller and their number larger: 5 suit up to some ten million
-    different fingerprints, 6 to 8 suit billions. A group of more than
-    ``tile_rows`` is cut into tiles, and each pair of tiles is a task's work of its own.
+    compared get smaller and their number larger; by default it follows from the
+    number of fingerprints, and the links connect the same ones with any. A group
+    of more than ``tile_rows`` is cut into tiles, and each pair of tiles is a task's work of its own.
     """
+    parts = parts or parts_for(prints.count(), radius, tile_rows)
     if parts <= radius:
         raise ValueError("parts must exceed radius")
     edges = [BITS * i // parts for i in range(parts + 1)]
@@ -129,7 +138,7 @@ def near_links(prints: DataFrame, radius: int = 4, parts: int = 5, tile_rows: in
     return dealt.select(F.explode(_links(radius)("members")).alias("link")).select("link.*")
 
 
-def simhash_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", shingle_words: int = 4, radius: int = 4, parts: int = 5) -> DataFrame:
+def simhash_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", shingle_words: int = 4, radius: int = 4, parts: int | None = None) -> DataFrame:
     """Each document's fingerprint and group of near-duplicates: rows (key, bits, component_id).
 
     ``component_id`` is the smallest key reachable over documents whose

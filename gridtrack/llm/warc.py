@@ -29,6 +29,14 @@ PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 RECORDS = "page_id bigint, url string, payload_bytes bigint, payload_digest string, record_type string, refers_to bigint, payload binary"
 
 
+def arrow_uri(folder: str) -> str:
+    """A folder's address for PyArrow, which knows Hadoop's ``s3a`` and ``s3n`` as ``s3`` and wants a scheme for local paths."""
+    if folder.startswith("/"):
+        return f"file://{folder}"
+    scheme, colon, rest = folder.partition(":")
+    return {"s3a": "s3", "s3n": "s3"}.get(scheme, scheme) + colon + rest
+
+
 def record_id(page: int | None) -> str:
     """A record's identifier; it holds the page's number."""
     return f"<urn:uuid:{uuid.UUID(int=1 << 64 if page is None else page % (1 << 64))}>"
@@ -128,7 +136,7 @@ def write_archives(pages: DataFrame, folder: str, key: str = "page_id", url: str
         rows.filter(F.length("payload") >= least_bytes).groupBy("digest")
         .agg(F.min("page").alias("original"), F.count("*").alias("n")).filter("n > 1").drop("n")
     )
-    to, start = fs.FileSystem.from_uri(folder if "://" in folder or folder.startswith("file:") else f"file://{folder}")
+    to, start = fs.FileSystem.from_uri(arrow_uri(folder))
 
     def archive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def records():
@@ -152,7 +160,7 @@ def write_archives(pages: DataFrame, folder: str, key: str = "page_id", url: str
 
 def read_archives(archives: DataFrame, folder: str) -> DataFrame:
     """All records of the listed archives, with their payloads: see ``RECORDS``."""
-    source, _ = fs.FileSystem.from_uri(folder if "://" in folder or folder.startswith("file:") else f"file://{folder}")
+    source, _ = fs.FileSystem.from_uri(arrow_uri(folder))
     names = [x.split()[0] for x in RECORDS.split(", ")]
     types = [pa.int64(), pa.string(), pa.int64(), pa.string(), pa.string(), pa.int64(), pa.binary()]
 

@@ -10,6 +10,8 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import xxhash
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from gridtrack.llm import components, language, licenses, mixing, packing, phrases, quality, simhash, urlfilter, vectors, warc
@@ -134,19 +136,29 @@ def test_licenses_are_found_by_their_common_names():
     # Statement and the labels of its rules, one or more for each family.
     stated = {
         "SPDX-License-Identifier: MIT": "mit", "SPDX-License-Identifier: Apache-2.0": "apache-2.0", "SPDX-License-Identifier: GPL-3.0-only": "gpl-3.0",
-        "SPDX-License-Identifier: GPL-2.0-or-later OR MIT": "gpl-2.0 mit", "SPDX-License-Identifier: (MIT AND BSD-3-Clause)": "mit bsd-3.clause",
-        "SPDX-License-Identifier: Artistic-2.0": "artistic-2.0", "SPDX-License-Identifier: BSL-1.0": "bsl-1.0", "SPDX-License-Identifier: 0BSD": "bsd-0.clause",
+        "SPDX-License-Identifier: GPL-2.0-or-later OR MIT": "gpl-2.0 mit", "SPDX-License-Identifier: (MIT AND BSD-3-Clause)": "mit bsd-3-clause",
+        "SPDX-License-Identifier: Artistic-2.0": "artistic-2.0", "SPDX-License-Identifier: BSL-1.0": "bsl-1.0", "SPDX-License-Identifier: 0BSD": "bsd-0-clause",
         "SPDX-License-Identifier: CECILL-2.1": "cecill-2.1", "SPDX-License-Identifier: EPL-2.0": "epl-2.0", "SPDX-License-Identifier: ISC": "isc",
         "SPDX-License-Identifier: MS-PL": "ms-pl", "SPDX-License-Identifier: OFL-1.1": "ofl-1.1", "SPDX-License-Identifier: PSF-2.0": "psf-2.0",
         "SPDX-License-Identifier: Unlicense": "unlicense", "SPDX-License-Identifier: Zlib": "zlib", "SPDX-License-Identifier: ZPL-2.1": "zpl-2.1",
         "AGPL-3.0": "agpl-3.0", "Apache-2.0": "apache-2.0", "released under the GPLv3": "gpl-3", "LGPL-2.1": "lgpl-2.1", "MPL 2.0": "mpl-2.0",
         "GNU General Public License as published by the Free Software Foundation, either version 3 of the License": "gpl-3",
-        "Apache License v2.0": "apache-2.0", "3-Clause BSD License": "bsd-3.clause", "2-clause BSD": "bsd-2.clause", "licensed under MIT": "mit",
+        "Apache License v2.0": "apache-2.0", "3-Clause BSD License": "bsd-3-clause", "2-clause BSD": "bsd-2-clause", "licensed under MIT": "mit",
         "Creative Commons Attribution 4.0 International": "cc-by-4.0", "CC BY 3.0": "cc-by-3.0", "CC0 1.0": "cc0-1.0",
         "Creative Commons Attribution-ShareAlike 4.0": "cc-by-sa-4.0", "Creative Commons Attribution-NonCommercial 4.0": "cc-by-nc-4.0",
         "Creative Commons Attribution-NoDerivatives 4.0": "cc-by-nd-4.0", "CC BY-NC-SA 2.5": "cc-by-nc-sa-2.5", "CC-BY-NC-ND-4.0": "cc-by-nc-nd-4.0",
         "CDDL-1.0": "cddl-1.0", "EUPL-1.2": "eupl-1.2", "GFDL 1.3": "gfdl-1.3", "ODbL 1.0": "odbl-1.0", "WTFPL": "wtfpl",
-        "Sie kommt mit Apache Kafka 2.4, released under artistic direction": "",
+        "http://creativecommons.org/licenses/by-sa/3.0/": "cc-by-sa-3.0", "https://www.apache.org/licenses/LICENSE-2.0": "apache-2.0",
+        "https://opensource.org/licenses/MIT": "mit", "https://spdx.org/licenses/BSD-2-Clause.html": "bsd-2-clause", "www.gnu.org/licenses/gpl-3.0.html": "gpl-3.0",
+        "Server Side Public License": "sspl", "BUSL-1.1": "busl-1.1", "the OpenSSL License": "openssl", "PostgreSQL Licence": "postgresql",
+        "* Redistributions of source code must retain the above copyright\n * notice, this list of conditions": "bsd",
+        "Neither the name of the University of Somewhere nor the names of its contributors may be used to endorse or promote products": "bsd-3-clause",
+        "This program is free software: you can redistribute it and/or modify it": "gpl", "under the same terms as Perl itself": "perl",
+        "You may not use this file except in compliance with the License.": "apache-2.0", "The Software shall be used for Good, not Evil.": "json",
+        "The origin of this software must not be misrepresented; you must not claim": "zlib", "Licence Ouverte / Open Licence": "etalab",
+        "No part of this book may be reproduced": "proprietary", "Ce logiciel est régi par la licence CeCILL": "cecill", "licensed under BSD": "bsd",
+        "Sie kommt mit Apache Kafka 2.4, released under artistic direction": "", "This runs on BSD systems and on Ruby 3": "", "We redistribute source code; the elastic band": "",
+        "permission to use the hall was granted, free of charge, to any person": "", "an open government needs license plates": "", "good, not evil": "",
     }
     for text, labels in stated.items():
         assert [x[0] for x in scan(text.encode())[1] if not x[4]] == labels.split(), text
@@ -156,6 +168,15 @@ def test_licenses_are_found_by_their_common_names():
     assert all(any(x == label or x.startswith(f"{label}-") for x in found) for label, *_ in licenses.FAMILIES)
 
 
+@settings(max_examples=10, deadline=None)
+@given(st.data())
+def test_every_license_sentence_is_found_where_it_stands_alone(data):
+    scan = licenses.Scanner(licenses.default_rules())
+    for label, keyword, pattern in licenses.SENTENCES:
+        text = data.draw(st.from_regex(pattern, fullmatch=True, alphabet="abcdefghijklmnopqrstuvwxyzé0123456789 "))
+        assert keyword in text and label in [x[0] for x in scan(f"so {text} so".encode())[1]], text
+
+
 def test_url_rules_longest_wins(spark):
     urls = [None, "no scheme", "http://EXAMPLE.net/en/1?x", "https://a.example.net/de", "http://net", "http://x.org/fr/", "http://xnet/", "a://b.net/c://d.org/fr/"]
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id bigint, url string")
@@ -234,3 +255,39 @@ def test_languages_are_learned_and_unseen_words_fall_back(spark):
     assert [r["x"]["lang"] for r in got[:6]] == ["en", "de", "en", "und", "und", "und"]
     assert got[6]["x"]["lang"] in samples and got[3]["x"]["score"] == 0
     assert model.languages == ["de", "en"]
+
+
+def test_phrases_of_repeated_keys(spark):
+    for keys in ([5, 5, 5], [5] * 40 + [7], [None, None, 3, 3], [1]):
+        rows = [(k, f"text {i} of {k}" * 3) for i, k in enumerate(keys)]
+        got = phrases.compare_neighbours(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+        ordered = sorted(rows, key=lambda r: (r[0] is not None, r[0] or 0, r[1]))
+        want = []
+        for (key, text), (_, after) in zip(ordered, ordered[1:] + ordered[:1]):
+            half = len(text) // 2
+            want.append((key, hashlib.sha256((text[: len(text) - half] + after[:half]).encode()).hexdigest()))
+        assert Counter((r["doc_id"], r["edited_sha256"]) for r in got) == Counter(want), keys
+
+
+def test_groups_are_the_same_with_any_number_of_parts(spark):
+    assert [simhash.parts_for(n, 4) for n in (0, 10**7, 10**9, 10**11)] == [5, 5, 6, 7]
+    rng = np.random.default_rng(3)
+    seeds = rng.integers(-(1 << 63), 1 << 63, 40)
+    flips = np.array([np.bitwise_or.reduce(np.int64(1) << rng.integers(0, 63, n)) for n in rng.integers(1, 6, 400)])
+    prints = spark.createDataFrame([(i, int(x)) for i, x in enumerate(np.concatenate([seeds, seeds[rng.integers(0, 40, 400)] ^ flips]))], "node bigint, bits bigint")
+    groups = []
+    for parts in (None, 5, 8):
+        links = [tuple(r) for r in simhash.near_links(prints, 4, parts).collect()]
+        groups.append(smallest_reachable(range(440), links))
+    assert groups[0] == groups[1] == groups[2] and len(set(groups[0].values())) < 200
+
+
+def test_a_rare_word_is_known_to_the_language_model(spark):
+    rows = [(i, "the house and the river", "en") for i in range(50)] + [(i, "das haus und der fluss", "de") for i in range(50, 100)] + [(100, "quixotry", "en")]
+    model = language.train(spark.createDataFrame(rows, "doc_id bigint, text string, lang string"))
+    assert "quixotry" in model.words and language.Scorer(model)("quixotry")[0] == "en"
+
+
+def test_archive_folders_of_hadoop_stores():
+    uris = {"/a b": "file:///a b", "file:/a": "file:/a", "s3a://b/c": "s3://b/c", "s3n://b/c": "s3://b/c", "hdfs://h/c": "hdfs://h/c"}
+    assert {folder: warc.arrow_uri(folder) for folder in uris} == uris
