@@ -30,7 +30,7 @@ class Settings:
 
     rows: int = 16_384
     slots: int = 1 << 18
-    alpha: float = 2.0
+    alpha: float = 16.0
     beta: float = 1.0
     l1: float = 0.02
     l2: float = 0.01
@@ -118,6 +118,25 @@ def train(examples: DataFrame, key: str = "doc_id", text: str = "text", label: s
     return np.frombuffer(learned[0]["weights"], np.float32) if learned else np.zeros(settings.slots, np.float32)
 
 
+def cross_validated_loss(examples: DataFrame, settings: Settings, key: str = "doc_id", text: str = "text", label: str = "quality", folds: int = 4) -> float:
+    """The mean log loss of labelled texts, each scored by a classifier learned from the other folds.
+
+    Compare settings by it. Whatever data a classifier is measured on in the end
+    must not be among ``examples``.
+    """
+    known = examples.filter(F.col(label).isNotNull())
+    fold = F.pmod(F.xxhash64(F.lit(7), F.col(key)), F.lit(folds))
+    total = count = 0
+    for held in range(folds):
+        weights = train(known.filter(fold != held), key, text, label, settings)
+        chance = F.greatest(F.lit(1e-6), F.least(F.lit(1 - 1e-6), F.col("score")))
+        loss = -F.log(F.when(F.col(label) == 1, chance).otherwise(1 - chance))
+        scored = known.filter(fold == held).select(label, quality_score(known.sparkSession, weights, text).alias("score"))
+        part, n = scored.agg(F.sum(loss), F.count("*")).first()
+        total, count = total + (part or 0.0), count + n
+    return total / count if count else 0.0
+
+
 def quality_score(spark: SparkSession, weights: np.ndarray, text: str | Column = "text") -> Column:
     """The probability (0 to 1) that a text is of label 1; null and empty texts get the base rate."""
     shared = spark.sparkContext.broadcast(weights)
