@@ -80,6 +80,57 @@ def compare(vectors: np.ndarray, weights: np.ndarray, side: np.ndarray, least: f
     return links, root
 
 
+def apart(vectors: np.ndarray, most: int) -> np.ndarray:
+    """Up to ``most`` of the vectors, at length one, no two of which are within 60 degrees."""
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    kept = unit[:1]
+    for row in unit[1:]:
+        if len(kept) < most and (kept @ row).max() < 0.5:
+            kept = np.vstack([kept, row])
+    return kept
+
+
+def cells_of(vectors: np.ndarray, centres: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
+    """Each vector's cell, that of its nearest centre, and whether each cell can hold vectors near to it.
+
+    Everything in another cell lies beyond the plane halfway between the two
+    centres. A vector further from that plane than the sine of the widest angle
+    allowed has no cosine of ``least`` with anything there, so this loses no pair.
+    """
+    closeness = vectors @ centres.T / np.linalg.norm(vectors, axis=1, keepdims=True)
+    cell = closeness.argmax(axis=1)
+    between = np.linalg.norm(centres[:, None] - centres[None], axis=2)
+    np.fill_diagonal(between, 1)
+    distance = (closeness.max(axis=1, keepdims=True) - closeness) / between[cell]
+    return cell, distance <= np.sqrt(1 - max(least, 0.0) ** 2) + 1e-6
+
+
+def _cells(centres: dict[int, np.ndarray], least: float) -> Column:
+    """The cell of each ``vector`` and the cells to compare it with; cell 0 alone for lengths without centres."""
+
+    @F.arrow_udf("struct<cell:int,near:array<int>>")
+    def cells(vectors: pa.Array) -> pa.Array:
+        cell, near = np.zeros(len(vectors), np.int32), [[0]] * len(vectors)
+        lengths = vectors.value_lengths().to_numpy(zero_copy_only=False)
+        for length in np.intersect1d(lengths, list(centres)):
+            at = np.nonzero(lengths == length)[0]
+            rows = vectors.take(pa.array(at)).flatten().to_numpy(zero_copy_only=False).reshape(len(at), -1).astype(np.float64)
+            cell[at], reached = cells_of(rows, centres[length], least)
+            for i, row in zip(at, reached):
+                near[i] = np.nonzero(row)[0].tolist()
+        return pa.StructArray.from_arrays([pa.array(cell, pa.int32()), pa.array(near, pa.list_(pa.int32()))], ["cell", "near"])
+
+    return cells("vector") if centres else F.struct(F.lit(0).alias("cell"), F.array(F.lit(0)).alias("near"))
+
+
+def _centres(distinct: DataFrame, most: int) -> dict[int, np.ndarray]:
+    """Centres of cells by vector length, from at most four times ``most`` vectors chosen by a hash of their key."""
+    if most < 2:
+        return {}
+    sample = [np.array(r["vector"], np.float64) for r in distinct.orderBy(F.xxhash64("node"), "node").select("vector").limit(4 * most).collect()]
+    return {n: apart(np.array([v for v in sample if len(v) == n]), most) for n in {len(v) for v in sample}}
+
+
 def _compared(least: float) -> Column:
     @F.arrow_udf("array<struct<node:bigint,links:bigint,root:bigint>>")
     def compared(groups: pa.Array) -> pa.Array:
@@ -99,7 +150,7 @@ def _compared(least: float) -> Column:
     return compared
 
 
-def near_vectors(rows: DataFrame, key: str = "vec_id", vector: str = "embedding", label: str = "label", least: float = 0.93, tile_rows: int = 2048) -> DataFrame:
+def near_vectors(rows: DataFrame, key: str = "vec_id", vector: str = "embedding", label: str = "label", least: float = 0.93, tile_rows: int = 2048, most_cells: int = 256) -> DataFrame:
     """Each vector's number of near vectors and its group: rows (key, n_links, component_id).
 
     Vectors are compared with all others of their label and length. A group is
@@ -108,19 +159,32 @@ def near_vectors(rows: DataFrame, key: str = "vec_id", vector: str = "embedding"
     nothing and is its own group. Equal vectors are compared once, however many
     rows have them. A label with many vectors is cut into tiles of about
     ``tile_rows``; each pair of tiles is work of its own, so a label that holds
-    most rows is spread over all tasks.
+    most rows is spread over all tasks. Tiles lie within cells around up to
+    ``most_cells`` centres, and a vector is sent only to cells that can hold a
+    near one, so clusters that lie apart are never compared.
     """
     given = rows.select(F.col(key).alias("id"), F.col(label).alias("label"), F.col(vector).alias("vector"))
     square = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
     usable = F.col("label").isNotNull() & F.col("id").isNotNull() & F.coalesce((square > 0) & (square < float("inf")), F.lit(False))
     given = given.withColumn("vector", F.when(usable, F.col("vector")))
     distinct = materialize(given.filter("vector is not null").groupBy("label", "vector").agg(F.min("id").alias("node"), F.count("*").alias("copies")))
-    group = ["label", "length"]
-    sized = distinct.withColumn("length", F.size("vector"))
-    sizes = sized.groupBy(*group).agg(F.ceil(F.count("*") / tile_rows).alias("tiles"))
+    group, each = ["label", "length"], F.size("vector").alias("length")
+    largest = distinct.groupBy("label", each).count().agg(F.max("count")).first()[0] or 0
+    cells = _cells(_centres(distinct, min(most_cells, -(-largest // tile_rows))), least)
+    sized = materialize(distinct.select("*", each, cells.alias("x")).select(*distinct.columns, "length", "x.*"))
+    tiles = sized.groupBy(*group, "cell").agg(F.ceil(F.count("*") / tile_rows).alias("n"))
+    tiles = tiles.groupBy(*group).agg(F.map_from_entries(F.collect_list(F.struct("cell", "n"))).alias("tiles"))
+
+    def tile(cell: Column, part: Column) -> Column:
+        return F.shiftleft(cell.cast("bigint"), 40) + part
+
+    def tiles_of(cell: Column) -> Column:
+        parts = F.coalesce(F.col("tiles")[cell], F.lit(0))
+        return F.when(parts > 0, F.transform(F.sequence(F.lit(0).cast("bigint"), parts - 1), lambda part: tile(cell, part))).otherwise(F.array().cast("array<bigint>"))
+
     pairs = (
-        sized.join(sizes, group).withColumn("mine", F.pmod(F.xxhash64("node"), F.col("tiles")))
-        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("tiles") - 1)))
+        sized.join(tiles, group).withColumn("mine", tile(F.col("cell"), F.pmod(F.xxhash64("node"), F.col("tiles")[F.col("cell")])))
+        .withColumn("other", F.explode(F.flatten(F.transform("near", tiles_of))))
         .groupBy(*group, F.least("mine", "other").alias("one"), F.greatest("mine", "other").alias("two"))
         .agg(F.collect_list(F.struct("node", "copies", "vector", F.when(F.col("mine") == F.col("other"), 0).when(F.col("mine") < F.col("other"), 1).otherwise(2).alias("side"))).alias("members"))
     )

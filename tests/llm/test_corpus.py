@@ -92,6 +92,27 @@ def test_vectors_equal_all_pairs_within_labels(spark):
     assert {i: (r["n_links"], r["component_id"]) for i, r in got.items()} == {i: (degree[i], want[i]) for i in range(126)}
 
 
+def test_vectors_in_clusters_are_compared_within_reach_only(spark):
+    rng = np.random.default_rng(5)
+    unit = np.linalg.qr(rng.standard_normal((64, 64)))[0]
+    # Three clusters of vectors about 0.9 to 0.97 alike, and some in no cluster.
+    rows = np.vstack([unit[i % 3] + rng.standard_normal(64) * rng.uniform(0.01, 0.05) for i in range(400)] + [rng.standard_normal((100, 64))])
+    exact = rows / np.linalg.norm(rows, axis=1, keepdims=True)
+    near = (exact @ exact.T >= 0.93) & ~np.eye(len(rows), dtype=bool)
+    centres = vectors.apart(rows, 16)
+    cell, reached = vectors.cells_of(rows, centres, 0.93)
+    assert all(reached[i, cell[j]] for i, j in zip(*np.nonzero(near)))
+    assert reached[:400].mean() < 0.5
+    data = spark.createDataFrame([(i, 1, row.tolist()) for i, row in enumerate(rows)], "vec_id long, label int, embedding array<double>")
+    got = {r["vec_id"]: (r["n_links"], r["component_id"]) for r in vectors.near_vectors(data, least=0.93, tile_rows=30).collect()}
+    group = list(range(len(rows)))
+    for _ in rows:
+        group = [min([group[i], *(group[j] for j in np.nonzero(near[i])[0])]) for i in range(len(rows))]
+        if all(group[i] == group[j] for i, j in zip(*np.nonzero(near))):
+            break
+    assert got == {i: (int(near[i].sum()), group[i]) for i in range(len(rows))}
+
+
 def test_phrase_fingerprints_follow_the_next_document(spark):
     rows = list(enumerate(texts(40)))
     random.Random(3).shuffle(rows)
