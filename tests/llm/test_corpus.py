@@ -113,6 +113,16 @@ def test_vectors_in_clusters_are_compared_within_reach_only(spark):
     assert got == {i: (int(near[i].sum()), group[i]) for i in range(len(rows))}
 
 
+def test_vectors_of_several_lengths_unusable_ones_and_none_at_all(spark):
+    kind = "vec_id long, label int, embedding array<double>"
+    usable = [(i, 1, [1.0, i / 1000]) for i in range(12)] + [(i, 1, [1.0, 0.0, i / 1000]) for i in range(20, 32)] + [(40, 1, [-1.0, 0.0])]
+    rows = [*usable, (3, 1, [1.0, 0.003]), (50, None, [1.0, 0.0]), (51, 1, None), (52, 1, []), (53, 1, [0.0, 0.0]), (54, 1, [1.0, None]), (55, 1, [float("nan"), 1.0])]
+    got = sorted(tuple(r) for r in vectors.near_vectors(spark.createDataFrame(rows, kind), tile_rows=4).collect())
+    alone = [(i, 0, i) for i in (40, 50, 51, 52, 53, 54, 55)]
+    assert got == sorted([(i, 12, 0) for i in [*range(12), 3]] + [(i, 11, 20) for i in range(20, 32)] + alone)
+    assert vectors.near_vectors(spark.createDataFrame([], kind)).collect() == []
+
+
 def test_phrase_fingerprints_follow_the_next_document(spark):
     rows = list(enumerate(texts(40)))
     random.Random(3).shuffle(rows)
