@@ -11,7 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import xxhash
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,17 +26,27 @@ GRAM = 5
 FACTOR, MIX = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xFF51AFD7ED558CCD)
 
 
-class WordCodes(dict):
-    """A 64-bit code for each word, remembered for up to a million words."""
+class WordCodes:
+    """A 64-bit code for each word: from its length and its first and last eight bytes.
 
-    def __missing__(self, word: bytes) -> int:
-        code = xxhash.xxh64_intdigest(word)
-        if len(self) < 1_000_000:
-            self[word] = code
-        return code
+    Equal words have equal codes. Long words that differ only inside may share
+    one, which costs a needless candidate at most.
+    """
 
     def of(self, words: list[bytes]) -> np.ndarray:
-        return np.fromiter(map(self.__getitem__, words), np.uint64, len(words))
+        return self.within(b" ".join(words))[2]
+
+    def within(self, line: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Where the words of a folded text start and end, and their codes."""
+        padded = b" " * 8 + line + b" " * 8
+        letter = np.frombuffer(padded, np.uint8) != 32
+        edges = np.flatnonzero(letter[1:] != letter[:-1]) + 1
+        starts, ends = edges[::2], edges[1::2]
+        eight = np.ndarray(len(padded) - 7, "<u8", padded, strides=(1,))  # the eight bytes from each place on
+        sizes = (ends - starts).astype(np.uint64)
+        others = np.uint64(64) - np.uint64(8) * np.minimum(sizes, np.uint64(8))  # bits that belong to a short word's neighbours
+        codes = ((eight[starts] << others) + sizes) * FACTOR ^ (eight[ends - 8] >> others)
+        return starts - 8, ends - 8, codes
 
 
 def gram_hashes(codes: np.ndarray, size: int) -> np.ndarray:
@@ -81,25 +91,38 @@ def item_parts(text: bytes, codes: WordCodes) -> tuple[list[int], list[str], int
     return np.unique(prints).view(np.int64).tolist(), sorted(windows), size
 
 
-def candidate_windows(text: bytes, codes: WordCodes, short: list[int], listed) -> tuple[int, dict[str, list[int]]]:
-    """The number of words, and the windows around fingerprints that ``listed`` knows, with the places where they start.
+def candidate_windows(texts: list[bytes], codes: WordCodes, short: list[int], listed) -> tuple[list[int], list[dict[str, list[int]]]]:
+    """Each text's number of words, and its windows around fingerprints that ``listed`` knows, with the places where they start.
 
     ``short`` are the lengths of items below ``SPAN`` words; such items are looked up in full at every place.
+    The texts are searched as one line, which keeps every fingerprint that each has alone; windows across two texts are dropped.
     """
-    words = text.translate(FOLD).split()
-    numbers, found = codes.of(words), {}
+    line = b" ".join(texts).translate(FOLD)
+    starts, ends, numbers = codes.within(line)
+    sizes = np.array([len(x) + 1 for x in texts])
+    first = np.searchsorted(starts, np.cumsum(sizes) - sizes)
+    after = np.append(first[1:], len(starts))
     grams = gram_hashes(numbers, GRAM)
     kept = winnowed(grams, SPAN - GRAM + 1)
     kept = kept[listed(grams[kept])]
-    starts = np.unique(kept[:, None] - np.arange(SPAN - GRAM + 1))
-    places = [(SPAN, starts[(starts >= 0) & (starts <= len(words) - SPAN)])]
-    for size in short:
-        hashes = gram_hashes(numbers, size)
-        places.append((size, np.nonzero(listed(hashes))[0]))
-    for size, starts in places:
-        for i in starts.tolist():
-            found.setdefault(joined(words[i : i + size]), []).append(i)
-    return len(words), found
+    places = [(SPAN, np.unique(kept[:, None] - np.arange(SPAN - GRAM + 1)))]
+    places += [(size, np.nonzero(listed(gram_hashes(numbers, size)))[0]) for size in short]
+    found = [{} for _ in texts]
+    for size, at in places:
+        at = at[at >= 0]
+        text = np.searchsorted(first, at, "right") - 1
+        whole = at + size <= after[text]
+        at, text = at[whole], text[whole]
+        for i, place, a, b in zip(text.tolist(), (at - first[text]).tolist(), starts[at].tolist(), ends[at + size - 1].tolist()):
+            found[i].setdefault(joined(line[a:b].split()), []).append(place)
+    return (after - first).tolist(), found
+
+
+def pieces(texts: pa.Array, size: int = 1 << 17) -> Iterator[list[bytes]]:
+    """The texts in order, in lists of about ``size`` bytes, or one text if it is longer."""
+    ends = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False), dtype=np.int64)
+    cuts = [0, *(np.flatnonzero(np.diff(ends // size)) + 1).tolist(), len(texts)]
+    return (texts[a:b].to_pylist() for a, b in zip(cuts, cuts[1:]) if a < b)
 
 
 def merged_spans(starts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -147,7 +170,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", tex
     def scan(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         codes, kind = WordCodes(), pa.list_(pa.struct([("window", pa.string()), ("starts", pa.list_(pa.int32()))]))
         for batch in texts:
-            rows = [candidate_windows(x.as_py(), codes, short, listed) for x in batch]
+            rows = [row for piece in pieces(batch) for row in zip(*candidate_windows(piece, codes, short, listed))]
             found = [[{"window": w, "starts": s} for w, s in x.items()] for _, x in rows]
             yield pa.StructArray.from_arrays([pa.array([n for n, _ in rows], pa.int64()), pa.array(found, kind)], ["n_words", "found"])
 

@@ -6,6 +6,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 
 from gridtrack.llm import decontaminate
 
@@ -72,6 +73,31 @@ def test_texts_sharing_a_span_keep_a_common_fingerprint():
         assert kept[0] & kept[1]
 
 
+def test_texts_are_searched_together_as_each_alone():
+    # Made-up texts, some empty and some with words that differ only inside.
+    pick = random.Random(10)
+    texts = [" ".join(pick.choice(["a", "B-c", "Ärzte", "abcdefgh1ijklmnop", "abcdefgh2ijklmnop"]) for _ in range(pick.randrange(40))).encode() for _ in range(200)]
+    calls = []
+
+    def listed(hashes: np.ndarray) -> np.ndarray:
+        calls.append(len(hashes))
+        return hashes % np.uint64(3) == 0
+
+    codes = decontaminate.WordCodes()
+    counts, found = decontaminate.candidate_windows(texts, codes, [2], listed)
+    assert len(calls) == 2
+    assert counts == [len(words(x.decode())) for x in texts]
+    for text, windows in zip(texts, found, strict=True):
+        alone = decontaminate.candidate_windows([text], codes, [2], listed)[1][0]
+        # Together, a text's ends may keep fingerprints that it would not keep alone.
+        assert all(set(places) <= set(windows[w]) for w, places in alone.items())
+        every = words(text.decode())
+        assert all(every[i : i + len(w.split())] == w.split() for w, places in windows.items() for i in places)
+    assert sum(map(bool, found)) > 100
+    batch = pa.array([*texts, b"x" * 300, b"", None], pa.binary()).fill_null(b"")
+    assert [x for piece in decontaminate.pieces(batch, 100) for x in piece] == batch.to_pylist()
+
+
 def test_empty_tables(spark):
     docs, items = spark.createDataFrame([(1, "a b")], "doc_id bigint, text string"), spark.createDataFrame([], "item_id bigint, text string")
     assert [tuple(r) for r in decontaminate.contaminated(docs, items).collect()] == [(1, 2, [], [])]
