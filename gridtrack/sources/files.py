@@ -107,7 +107,8 @@ def _columns_by_name(
     places = [(path, [names.index(name) if name in names else -1 for name, _, _ in columns]) for path, names in headers.items()]
     places = spark.createDataFrame(places, "path string, places array<int>")
     value = [F.when(F.col("places")[i] >= 0, F.get("cells", F.col("places")[i])) for i in range(len(columns))]
-    return rows.join(places, "path").select(
+    # One row for each file, from the headers above: sent to the tasks, so that the data are not shuffled.
+    return rows.join(F.broadcast(places), "path").select(
         "path", *[c for c in rows.columns if c not in ("path", "cells")], *[v.cast(kind).alias(column) for v, (_, column, kind) in zip(value, columns)]
     )
 

@@ -62,6 +62,14 @@ def test_readings_are_parsed_in_one_scan(spark, scratch):
     assert plan.count("FileScan") == 1
 
 
+def test_readings_are_not_shuffled(spark, scratch):
+    for name, order in {"2020_03.csv": "DateTime\tUnitCode", "2020_04.csv": "UnitCode\tDateTime"}.items():
+        with open(f"{scratch}/{name}", "w") as out:
+            out.write(f"{order}\n")
+    plan = files.load_reading_files(spark, scratch)._jdf.queryExecution().executedPlan().toString()
+    assert "FileScan" in plan and "hashpartitioning" not in plan
+
+
 def test_cache_files_are_read_by_name_and_written_back(spark, scratch):
     contents = {
         "A B/2019-realized-data-apg.csv": "Wind,datetime,Sonstige Erneuerbare,Other\n1.5,2019-03-31T02:30:00Z,NA,x\n,NA,2,x\n1.5,2019-03-31T02:30:00Z,NA,x\n",
