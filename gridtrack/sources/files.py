import_csv_cache: parse each file's name once, not for every row

Symptom: Taking over yearly CSV cache files used far more CPU than reading and converting their cells needs.
Evidence: The stage that reads the files spent 29 s of JVM CPU on 185,025 rows. Its plan ran the regular expressions that take zone, feed and year from the path for every row; without them the same read took about a quarter of the CPU.
Fix: Zone, feed and year are worked out in the small table that has one row per file and is already joined to the rows. Rows of files with other names are still an error.
Effect: at 1 GB of input CPU 941 -> 498 s, shuffle 0.09 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.40 GB, longest task 19 -> 8 s, peak JVM execution memory of a task 38 -> 38 MB; at 6 GB of input CPU 3884 -> 1962 s, shuffle 0.52 -> 0.52 GB, spill 0.00 -> 0.00 GB, read 2.38 -> 2.38 GB, longest task 20 -> 20 s, peak JVM execution memory of a task 117 -> 117 MB; with hot keys, at 1 GB of input CPU 848 -> 592 s, shuffle 0.09 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.40 GB, longest task 18 -> 11 s, peak JVM execution memory of a task 38 -> 38 MB.

@@ -86,13 +86,15 @@ def _headers(spark: SparkSession, folder: str, sep: str, needed: Sequence[str],
 
 
 def _columns_by_name(
-    spark: SparkSession, folder: str, sep: str, columns: Sequence[tuple[str, str, str]], needed: Sequence[str], **options: str | bool
+    spark: SparkSession, folder: str, sep: str, columns: Sequence[tuple[str, str, str]], needed: Sequence[str],
+    of_path: Sequence[Column] = (), **options: str | bool,
 ) -> DataFrame:
     """Delimited files below ``folder``, each with a header line, whose columns may stand in any order.
 
     ``columns`` are (header name, column, type); those a file lacks are NULL, and
     others are ignored. An empty cell is NULL, a quoted empty one is empty text.
-    Adds ``path`` and the columns of partition folders. Each file is parsed once.
+    Adds ``path``, the columns of partition folders and those of ``of_path``, which are
+    made from ``path`` once for each file, not for each row. Each file is parsed once.
     """
     headers = _headers(spark, folder, sep, needed, **options)
     cells = [f"c{i}" for i in range(max(map(len, headers.values()), default=1))]
@@ -105,11 +107,12 @@ def _columns_by_name(
         F.array(*[F.when(F.col(c) == _QUOTED_EMPTY, "").otherwise(F.col(c)) for c in cells]).alias("cells"),
     )
     places = [(path, [names.index(name) if name in names else -1 for name, _, _ in columns]) for path, names in headers.items()]
-    places = spark.createDataFrame(places, "path string, places array<int>")
+    places = spark.createDataFrame(places, "path string, places array<int>").select("path", "places", *of_path)
     value = [F.when(F.col("places")[i] >= 0, F.get("cells", F.col("places")[i])) for i in range(len(columns))]
     # One row for each file, from the headers above: sent to the tasks, so that the data are not shuffled.
     return rows.join(F.broadcast(places), "path").select(
-        "path", *[c for c in rows.columns if c not in ("path", "cells")], *[v.cast(kind).alias(column) for v, (_, column, kind) in zip(value, columns)]
+        "path", *[c for c in rows.columns if c not in ("path", "cells")], *places.columns[2:],
+        *[v.cast(kind).alias(column) for v, (_, column, kind) in zip(value, columns)],
     )
 
 
@@ -144,15 +147,22 @@ def load_cache_files(spark: SparkSession, folder: str) -> DataFrame:
     shifted. Files of other names are an error.
     """
     fuels = [(fuel, config.fuel_column(fuel), "string") for fuel in dict.fromkeys(config.FORECAST_FUELS + config.REALIZED_FUELS)]
-    rows = _columns_by_name(spark, folder, ",", [("datetime", "datetime", "string"), *fuels], ("datetime",), recursiveFileLookup=True)
 
     def part(i: int) -> Column:
-        found = F.regexp_extract("path", r"([^/]*)/(?:file=)?([0-9]+)-([^/]*)-data-apg\.csv(?:/[^/]*)?$", i)
-        return F.when(found == "", F.raise_error(F.concat(F.col("path"), F.lit(" is not named <year>-<feed>-data-apg.csv")))).otherwise(_unescaped(found))
+        return F.nullif(_unescaped(F.regexp_extract("path", r"([^/]*)/(?:file=)?([0-9]+)-([^/]*)-data-apg\.csv(?:/[^/]*)?$", i)), F.lit(""))
 
     zone = F.when(part(1).startswith("zone="), _unescaped(F.substr(part(1), F.lit(6)))).otherwise(part(1))
+    rows = _columns_by_name(
+        spark, folder, ",", [("datetime", "datetime", "string"), *fuels], ("datetime",),
+        of_path=[zone.alias("zone"), part(3).alias("feed"), part(2).alias("year")], recursiveFileLookup=True,
+    )
+
+    def named(column: str) -> Column:
+        return F.coalesce(column, F.raise_error(F.concat("path", F.lit(" is not named <year>-<feed>-data-apg.csv"))).cast("string"))
+
     return rows.select(
-        zone.alias("zone"), part(3).alias("feed"), part(2).cast("int").alias("year"), F.rtrim("datetime", F.lit("Z")).try_cast("timestamp_ntz").alias("datetime"),
+        named("zone").alias("zone"), named("feed").alias("feed"), named("year").cast("int").alias("year"),
+        F.rtrim("datetime", F.lit("Z")).try_cast("timestamp_ntz").alias("datetime"),
         *[F.col(c).try_cast("double").alias(c) for c in config.ALL_FUEL_COLUMNS],
     )
 

@@ -87,3 +87,26 @@ def test_cache_files_are_read_by_name_and_written_back(spark, scratch):
     files.write_cache_files(loaded, f"{scratch}/written")
     for rows in (loaded, files.load_cache_files(spark, f"{scratch}/written")):
         assert sorted(map(tuple, rows.select(*columns).collect()), key=str) == sorted(want, key=str)
+
+
+def test_names_of_cache_files_are_parsed_once_for_each_file(spark, scratch):
+    os.makedirs(f"{scratch}/AT")
+    with open(f"{scratch}/AT/2019-realized-data-apg.csv", "w") as out:
+        out.write("datetime,Wind\n2019-01-01T00:00:00Z,1\n")
+    plan = files.load_cache_files(spark, scratch)._jdf.queryExecution().executedPlan().toString()
+    for_rows, for_files = plan.split("BroadcastExchange")
+    assert "regexp_extract" in for_files and "regexp_extract" not in for_rows
+
+
+def test_rows_of_cache_files_with_other_names_are_an_error(spark, scratch):
+    os.makedirs(f"{scratch}/AT")
+    for name, rows in {"2019-realized-data-apg.csv": "2019-01-01T00:00:00Z\n", "notes.csv": ""}.items():
+        with open(f"{scratch}/AT/{name}", "w") as out:
+            out.write(f"datetime\n{rows}")
+    assert [(r["zone"], r["feed"], r["year"]) for r in files.load_cache_files(spark, scratch).collect()] == [("AT", "realized", 2019)]
+    for name in ("2019.csv", "2019--data-apg.csv"):
+        os.makedirs(f"{scratch}/{name}/AT")
+        with open(f"{scratch}/{name}/AT/{name}", "w") as out:
+            out.write("datetime\n2019-01-01T00:00:00Z\n")
+        with pytest.raises(Exception, match=f"{name} is not named"):
+            files.load_cache_files(spark, f"{scratch}/{name}").collect()
