reading_coverage: count readings per six hours before counting per month

Symptom: Counting how complete each unit's months are spilled to disk, both where the readings are read and after the shuffle.
Evidence: Counting distinct times made every task keep one hash entry per reading: 6,091,047 rows went in and 5,623,165 came out into the shuffle. With a 1 GB heap shared by 4 tasks, these readings spilled 1,728 MB from memory (90 MB on disk).
Fix: Readings are first counted per unit and six hours, with a column for each quarter-hour that says whether it was reported. Times between quarter-hours still get an entry each, so any time counts exactly once.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 501 -> 201 s, shuffle 0.81 -> 0.12 GB, spill 0.58 -> 0.00 GB, read 0.31 -> 0.31 GB, longest task 27 -> 9 s, peak JVM execution memory of a task 672 -> 235 MB; at 6 GB of input CPU 1354 -> 645 s, shuffle 5.89 -> 0.74 GB, spill 0.64 -> 0.00 GB, read 1.89 -> 1.89 GB, longest task 17 -> 10 s, peak JVM execution memory of a task 772 -> 587 MB; with hot keys, at 1 GB of input CPU 423 -> 206 s, shuffle 0.81 -> 0.12 GB, spill 0.58 -> 0.00 GB, read 0.31 -> 0.31 GB, longest task 21 -> 11 s, peak JVM execution memory of a task 672 -> 235 MB.

@@ -101,16 +101,29 @@ def reading_coverage(readings: DataFrame) -> DataFrame:
     The resolution is judged from counts (rows with a code, rows with each
     code) rather than the smallest and largest code: counters are fixed-width,
     so the aggregation stays a hash aggregate instead of sorting every row.
+
+    Readings are first counted per unit and six hours, with a column for each
+    quarter-hour that says whether it was reported. So tasks hold and send one row
+    for up to 24 intervals. Times between quarter-hours get a row each.
     """
-    code = F.col("resolution_code")
-    agg = readings.groupBy("unit_code", month_start(F.col("date_time")).alias("month")).agg(
+    time, code = F.col("date_time"), F.col("resolution_code")
+    quarter = F.hour(time) % 6 * 4 + (F.minute(time) / 15).cast("int")
+    between = (F.minute(time) % 15 != 0) | (F.extract(F.lit("SECOND"), time) != 0)
+    reported = [f"_reported{i}" for i in range(24)]
+    parts = readings.groupBy(
+        "unit_code", time.cast("date").alias("day"), (F.hour(time) / 6).cast("int").alias("part"), F.when(between, time).alias("between")
+    ).agg(
+        *[F.bool_or(quarter == i).alias(c) for i, c in enumerate(reported)],
         F.count(F.lit(1)).alias("rows"),
-        F.count_distinct("date_time").alias("intervals"),
         F.count(code).alias("_coded"),
         F.count(F.when(code == "PT15M", 1)).alias("_quarter_hours"),
         F.count(F.when(code == "PT60M", 1)).alias("_hours"),
         F.count(F.when(F.col("actual_generation_output").isNull(), 1)).alias("null_outputs"),
     )
+    agg = parts.groupBy("unit_code", month_start(F.col("day")).alias("month")).agg(
+        F.coalesce(F.sum(sum(F.col(c).cast("int") for c in reported)), F.lit(0)).alias("intervals"),
+        *[F.sum(c).alias(c) for c in ("rows", "_coded", "_quarter_hours", "_hours", "null_outputs")],
+    )
     coded = F.col("_coded")
     per_day = (
         F.when((coded > 0) & (F.col("_quarter_hours") == coded), F.lit(96))

@@ -74,6 +74,27 @@ def test_reading_coverage(spark):
     assert (b["rows"], b["intervals"], b["expected"], b["share"]) == (2, 2, None, None)
 
 
+def test_reading_coverage_counts_every_distinct_time_once(spark):
+    at = dt.datetime(2021, 2, 1)
+    times = [at + dt.timedelta(minutes=15 * i) for i in range(200)]
+    times += [at + dt.timedelta(**x) for x in ({"minutes": 5}, {"minutes": 20}, {"seconds": 1}, {"microseconds": 1}, {"hours": 12, "minutes": 14, "seconds": 59})]
+    rows = [("a", x, "PT15M", "A", "Solar", 1.0, None, at) for x in times * 2]
+    # A clock change in the session's zone: 02:30 is a label like any other.
+    rows += [("b", dt.datetime(2021, 3, 28, hour, 30), code, "A", "Solar", None, None, at) for hour, code in ((2, "PT60M"), (3, "PT60M"), (3, None))]
+    rows += [("c", None, "PT15M", "A", "Solar", 1.0, None, at), (None, at, None, "A", "Solar", 1.0, None, at)]
+    got = units.reading_coverage(spark.createDataFrame(rows, READINGS)).drop("share").collect()
+    assert sorted(map(tuple, got), key=str) == sorted([
+        ("a", dt.date(2021, 2, 1), 410, 205, 28 * 96, 0), ("b", dt.date(2021, 3, 1), 3, 2, 31 * 24, 3),
+        ("c", None, 1, 0, None, 0), (None, dt.date(2021, 2, 1), 1, 1, None, 0),
+    ], key=str)
+
+
+def test_reading_coverage_groups_no_rows_by_their_time(spark):
+    plan = units.reading_coverage(spark.createDataFrame([], READINGS).repartition(2))._jdf.queryExecution().executedPlan().toString()
+    keys = [line.split("functions=")[0] for line in plan.splitlines() if "Aggregate(" in line]
+    assert len(keys) == 4 and not any("date_time" in key for key in keys) and "SortAggregate" not in plan
+
+
 def test_capacity_factor_counts_each_interval_once(spark):
     rows = [reading("a", 0, 100.0), reading("a", 0, 200.0, published=2), reading("a", 15, 40.0), reading("b", 0, 5.0, capacity=None)]
     got = {r["unit_code"]: r for r in units.unit_capacity_factor(spark.createDataFrame(rows, READINGS)).collect()}
