energy_as_published: shuffle publications by unit and month

Symptom: The query wrote and read 202 MB of shuffle for 83 MB of readings.
Evidence: 200 MB of it moved readings to find when each publication is replaced. They were dealt out by unit and time, which scatters a unit's rows over all partitions, so that neighbouring rows have little in common and compress badly. It also left 57,191 partial sums for the second shuffle.
Fix: Rows are dealt out by unit and month, and the window names the month too, so no further shuffle is needed. All of the session's shuffle partitions are kept: merged by compressed size they would hold more rows each. revise_monthly_energy uses the same step.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 441 -> 376 s, shuffle 2.19 -> 1.26 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 0.57 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 302 -> 84 MB; at 6 GB of input CPU 1721 -> 1337 s, shuffle 13.14 -> 7.54 GB, spill 0.00 -> 0.00 GB, read 3.43 -> 3.43 GB, longest task 16 -> 9 s, peak JVM execution memory of a task 336 -> 369 MB; with hot keys, at 1 GB of input CPU 437 -> 340 s, shuffle 2.19 -> 1.26 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 0.57 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 302 -> 84 MB.

@@ -224,12 +224,19 @@ def publications(readings: DataFrame) -> DataFrame:
     Of rows published together the one with the largest output counts, NULL last,
     then that with the smallest area, production type and resolution. The others,
     and all but one of exact repeats, are replaced at the time they appear.
+
+    Rows are dealt out by unit and month. Those of a unit repeat its names and lie
+    close in time, so they compress well, and later sums by month combine before
+    their shuffle. All of the session's shuffle partitions are used: merged by
+    their compressed size, they would give a task more rows to sort.
     """
-    reading = Window.partitionBy("unit_code", "date_time").orderBy(
+    month = month_start(F.col("date_time"))
+    parts = int(readings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    reading = Window.partitionBy("unit_code", month, "date_time").orderBy(
         F.col("update_time").asc(), F.col("actual_generation_output").asc_nulls_first(),
         F.col("area_name").desc(), F.col("production_type").desc(), F.col("resolution_code").desc(),
     )
-    return readings.withColumn("replaced_at", F.lead("update_time").over(reading))
+    return readings.repartition(parts, "unit_code", month).withColumn("replaced_at", F.lead("update_time").over(reading))
 
 
 def reading_energy() -> Column:

@@ -219,6 +219,20 @@ def test_energy_as_published(spark):
     assert got == {w: (2, 5.0 if w < 2 else 7.0, 9.0) for w in range(13)}
 
 
+def test_publications_without_a_unit_or_time_replace_each_other_too(spark):
+    january, february, when = dt.datetime(2021, 1, 31, 23), dt.datetime(2021, 2, 1), [dt.datetime(2021, 3, day) for day in (1, 2, 3)]
+    rows = [published(unit, at, float(i), when[i]) for unit, at in (("a", january), ("a", february), (None, january), ("a", None), (None, None)) for i in (0, 1, 1, 2)]
+    got = units.publications(spark.createDataFrame(rows, READINGS)).select("unit_code", "date_time", "actual_generation_output", "replaced_at").collect()
+    want = [(*r[:2], r[5], until) for r, until in zip(rows, [when[1], when[1], when[2], None] * 5)]
+    assert sorted(map(tuple, got), key=str) == sorted(want, key=str)
+
+
+def test_publications_are_dealt_out_by_unit_and_month(spark):
+    plan = units.energy_as_published(spark.createDataFrame([], READINGS))._jdf.queryExecution().executedPlan().toString()
+    exchanges = [line for line in plan.splitlines() if "Exchange" in line]
+    assert len(exchanges) == 2 and "hashpartitioning(unit_code" in exchanges[1] and "month), 8)" in exchanges[1]
+
+
 def test_capacity_expansion_follows_units_that_move_or_fall_silent(spark):
     when = dt.datetime(2022, 1, 1)
     rows = [
