energy_as_published: keep names together in shuffled publications

Symptom: The query still wrote and read 171 MB of shuffle for 83 MB of readings.
Evidence: The columns were shuffled in the order of the stored table, where times and outputs, which change from row to row, stand between the names. The same rows took 170 MB in that order and 139 MB with the names side by side.
Fix: The query selects the seven columns it needs with times and outputs first and the names after them.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 441 -> 376 s, shuffle 2.19 -> 1.26 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 0.57 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 302 -> 84 MB; at 6 GB of input CPU 1721 -> 1337 s, shuffle 13.14 -> 7.54 GB, spill 0.00 -> 0.00 GB, read 3.43 -> 3.43 GB, longest task 16 -> 9 s, peak JVM execution memory of a task 336 -> 369 MB; with hot keys, at 1 GB of input CPU 437 -> 340 s, shuffle 2.19 -> 1.26 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 0.57 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 302 -> 84 MB.

@@ -260,7 +260,9 @@ def energy_as_published(readings: DataFrame, most_months: int = 12) -> DataFrame
         return (F.year(published) - F.year("date_time")) * 12 + F.month(published) - F.month("date_time")
 
     never = F.lit(most_months + 1)
-    rows = publications(readings).select(
+    # Times and outputs first, then the names: text that repeats from row to row compresses better in the shuffle when it stands together.
+    columns = ("date_time", "update_time", "actual_generation_output", "unit_code", "area_name", "production_type", "resolution_code")
+    rows = publications(readings.select(*columns)).select(
         "area_name", "production_type", month.alias("month"), reading_energy().alias("energy"), F.col("replaced_at").isNull().alias("final"),
         F.greatest(F.lit(0), waited(F.col("update_time"))).alias("start"),
         F.when(F.col("replaced_at").isNull(), never).otherwise(F.greatest(F.lit(0), waited(F.col("replaced_at")))).alias("after"),

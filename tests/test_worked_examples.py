@@ -233,6 +233,16 @@ def test_publications_are_dealt_out_by_unit_and_month(spark):
     assert len(exchanges) == 2 and "hashpartitioning(unit_code" in exchanges[1] and "month), 8)" in exchanges[1]
 
 
+def test_names_stand_together_in_shuffled_publications(spark, scratch):
+    spark.createDataFrame([], READINGS).write.parquet(f"{scratch}/readings")
+    plan = units.energy_as_published(spark.read.parquet(f"{scratch}/readings"))._jdf.queryExecution().executedPlan().toString()
+    shuffled = plan.split("Exchange")[2].splitlines()[1]
+    places = [shuffled.index(column) for column in (
+        "date_time", "update_time", "actual_generation_output", "unit_code", "area_name", "production_type", "resolution_code",
+    )]
+    assert "Project" in shuffled and places == sorted(places)
+
+
 def test_capacity_expansion_follows_units_that_move_or_fall_silent(spark):
     when = dt.datetime(2022, 1, 1)
     rows = [
