energy_as_published: deal out readings in this query only

Symptom: revise_monthly_energy shares the step that finds when a publication is replaced, and held more in a task since that step dealt readings out by unit and month.
Evidence: In revise_monthly_energy the largest sorting tasks held 67 and 59 MB instead of 59 and 42 MB, as its few months fill partitions less evenly.
Fix: energy_as_published deals the readings out itself and tells the shared step by which month column; without one, that step shuffles by unit and time as before.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 441 -> 376 s, shuffle 2.19 -> 1.26 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 0.57 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 302 -> 84 MB; at 6 GB of input CPU 1721 -> 1337 s, shuffle 13.14 -> 7.54 GB, spill 0.00 -> 0.00 GB, read 3.43 -> 3.43 GB, longest task 16 -> 9 s, peak JVM execution memory of a task 336 -> 369 MB; with hot keys, at 1 GB of input CPU 437 -> 340 s, shuffle 2.19 -> 1.26 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 0.57 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 302 -> 84 MB.

@@ -218,25 +218,21 @@ def unit_capacity_factor(readings: DataFrame) -> DataFrame:
     )
 
 
-def publications(readings: DataFrame) -> DataFrame:
+def publications(readings: DataFrame, by: Sequence[Column] = ()) -> DataFrame:
     """Every row with ``replaced_at``: when a later one for the same (unit_code, date_time) was published, NULL for the last.
 
     Of rows published together the one with the largest output counts, NULL last,
     then that with the smallest area, production type and resolution. The others,
     and all but one of exact repeats, are replaced at the time they appear.
 
-    Rows are dealt out by unit and month. Those of a unit repeat its names and lie
-    close in time, so they compress well, and later sums by month combine before
-    their shuffle. All of the session's shuffle partitions are used: merged by
-    their compressed size, they would give a task more rows to sort.
+    ``by`` are functions of the key (such as the month of ``date_time``): readings
+    partitioned by them and ``unit_code`` are not shuffled again.
     """
-    month = month_start(F.col("date_time"))
-    parts = int(readings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    reading = Window.partitionBy("unit_code", month, "date_time").orderBy(
+    reading = Window.partitionBy("unit_code", *by, "date_time").orderBy(
         F.col("update_time").asc(), F.col("actual_generation_output").asc_nulls_first(),
         F.col("area_name").desc(), F.col("production_type").desc(), F.col("resolution_code").desc(),
     )
-    return readings.repartition(parts, "unit_code", month).withColumn("replaced_at", F.lead("update_time").over(reading))
+    return readings.withColumn("replaced_at", F.lead("update_time").over(reading))
 
 
 def reading_energy() -> Column:
@@ -252,6 +248,11 @@ def energy_as_published(readings: DataFrame, most_months: int = 12) -> DataFrame
     final_mwh, share). A publication counts from the first cut-off after it to the
     last one before its replacement, so every row is read once and summed into the
     cut-offs it counts for, before the shuffle by month.
+
+    Readings are dealt out by unit and month. Those of a unit repeat its names and
+    lie close in time, so they compress well, and few sums are left to shuffle. All
+    of the session's shuffle partitions are used: merged by their compressed size,
+    they would give a task more rows to sort.
     """
     month = month_start(F.col("date_time"))
 
@@ -262,7 +263,8 @@ def energy_as_published(readings: DataFrame, most_months: int = 12) -> DataFrame
     never = F.lit(most_months + 1)
     # Times and outputs first, then the names: text that repeats from row to row compresses better in the shuffle when it stands together.
     columns = ("date_time", "update_time", "actual_generation_output", "unit_code", "area_name", "production_type", "resolution_code")
-    rows = publications(readings.select(*columns)).select(
+    parts = int(readings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows = publications(readings.select(*columns).repartition(parts, "unit_code", month), by=[month]).select(
         "area_name", "production_type", month.alias("month"), reading_energy().alias("energy"), F.col("replaced_at").isNull().alias("final"),
         F.greatest(F.lit(0), waited(F.col("update_time"))).alias("start"),
         F.when(F.col("replaced_at").isNull(), never).otherwise(F.greatest(F.lit(0), waited(F.col("replaced_at")))).alias("after"),
